@@ -1,0 +1,50 @@
+"""Placing orders one by one, each of them whole or not at all."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopwright.operators.admission import refused_requests
+from shopwright.plans.changes.delivery import (
+    DUPLICATE_KEY,
+    OUT_OF_STOCK,
+    Delivery,
+    commit_orders,
+    screen,
+)
+from shopwright.shop import LINE_FEED, ORDER_FEED, ORDERS
+from shopwright.sources.snapshots import open_target
+from shopwright.sources.tables import read_tables
+
+
+def place_orders(
+    spark: SparkSession, source: str, target: str | None = None, *, feeds: str | None = None
+) -> DataFrame:
+    """Place every sent order as its own transaction, and return the outcome of each.
+
+    Outcomes are those of running the transactions one at a time in the order they were sent. A
+    refused one takes no key and no stock, and goes to `refused_orders` and `refused_order_items`.
+    Committed orders are read back by key. A rerun finds their keys stored and refuses them.
+    """
+    shop = open_target(spark, source, target)
+    sent = read_tables(spark, feeds or source, ORDER_FEED, LINE_FEED)
+    delivery = serve_in_turn(screen(shop, *sent))
+    placed = delivery.sound()
+    shop = commit_orders(shop, placed.headers, placed.lines, delivery.quarantine())
+
+    columns = ["request_id", "order_id", "order_date"]
+    stored = shop.read(ORDERS).join(placed.headers.select("request_id", "order_id"), "order_id")
+    refused = delivery.headers.where("fault IS NOT NULL")
+    return stored.selectExpr(*columns, "'committed' AS outcome").union(
+        refused.select(*columns, "fault")
+    )
+
+
+def serve_in_turn(delivery: Delivery) -> Delivery:
+    """Refuse the requests that find a key taken, or too little stock, when their turn comes."""
+    sound = delivery.sound()
+    refused = refused_requests(sound.key_claims().union(sound.stock_claims()))
+    lost_key = F.arrays_overlap("beaten_to", F.lit(["order_id", "item_id"]))
+    reason = F.when(lost_key, DUPLICATE_KEY).otherwise(OUT_OF_STOCK)
+    return delivery.refuse(refused.select("request_id", reason.alias("reason")))

@@ -1,0 +1,29 @@
+"""Cleaning listings as they are collected."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from shopwright.functions.rows import row_digest
+from shopwright.plans.listings.steps import fill_gaps, with_amounts
+from shopwright.shop import LISTINGS
+from shopwright.sources.scratch import scratch_path
+from shopwright.streaming.runner import first_arrivals, read_stream, run_stream
+
+
+def clean_listing_stream(
+    spark: SparkSession, source: str, target: str | None = None, *, every: str | None = None
+) -> DataFrame:
+    """Append cleaned listings to `cleaned_listings`, never repeating an earlier row.
+
+    The state remembers a digest of each row rather than its text.
+    """
+    target = target or scratch_path(spark, "listings")
+    filled = fill_gaps(read_stream(spark, source, LISTINGS))
+    unseen = first_arrivals(filled.withColumn("digest", row_digest(filled.schema)), ["digest"])
+    cleaned = with_amounts(unseen.drop("digest"))
+
+    path = f"{target}/cleaned_listings.parquet"
+    writer = cleaned.writeStream.format("parquet").option("path", path)
+    run_stream(spark, writer, target, "cleaned_listings", every)
+    return spark.read.schema(cleaned.schema).parquet(path)

@@ -1,0 +1,91 @@
+"""Checking and placing orders as they arrive."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopwright.functions.rows import first_that_applies
+from shopwright.operators.constraints import row_faults
+from shopwright.operators.intake import with_defaults
+from shopwright.operators.joins import flag_matches, lookup, narrowed, union_all
+from shopwright.plans.changes.delivery import Delivery, commit_orders, screen
+from shopwright.plans.changes.orders import serve_in_turn
+from shopwright.shop import CUSTOMERS, LINE_FEED, ORDER_FEED, ORDERS
+from shopwright.sources.scratch import materialize
+from shopwright.sources.snapshots import Snapshot, no_rows
+from shopwright.sources.tables import read_table
+from shopwright.streaming.runner import commit_each_batch, first_arrivals, read_stream
+
+_VERDICTS = (
+    "request_id bigint, order_id bigint, order_date date, status string, first_name string, "
+    "last_name string, verdict string"
+)
+_DECISIONS = "request_id bigint, order_id bigint, eligible boolean, committed boolean"
+
+
+def check_order_stream(
+    spark: SparkSession, source: str, target: str | None = None, *, every: str | None = None
+) -> DataFrame:
+    """Judge each header by itself, and route it to `passed_headers` or `quarantined_headers`.
+
+    Returns the verdict on every request so far, with the name of its customer.
+    """
+    headers = first_arrivals(read_stream(spark, source, ORDER_FEED), ["request_id"])
+    tables = commit_each_batch(headers, _route, source, target, name="order_checks", every=every)
+    routed = union_all(
+        tables.read_or_empty(name, _VERDICTS) for name in ("passed_headers", "quarantined_headers")
+    )
+    return routed.select(*no_rows(spark, _VERDICTS).columns)
+
+
+def place_order_stream(
+    spark: SparkSession, source: str, target: str | None = None, *, every: str | None = None
+) -> DataFrame:
+    """Place each arriving order whole or not at all, never overselling and never twice.
+
+    A request's lines must have arrived before its header. Each batch is served in the order it
+    was sent, against the tables as the last batch left them. Returns `order_decisions`, which
+    tells for every request whether it was sound by itself (`eligible`) and whether it committed.
+    """
+
+    def place(shop: Snapshot, batch: DataFrame) -> Snapshot:
+        decided = shop.read_or_empty("order_decisions", _DECISIONS).select("request_id")
+        fresh = batch.distinct().join(narrowed(decided, batch, "request_id"), "request_id", "anti")
+        headers = materialize(fresh, spark)
+        all_lines = read_table(spark, source, LINE_FEED)
+        lines = lookup(all_lines, headers.select("request_id"), "request_id", "left_semi")
+        return _place(shop, headers, materialize(lines))
+
+    shop = commit_each_batch(
+        read_stream(spark, source, ORDER_FEED), place, source, target, name="orders", every=every
+    )
+    return shop.read_or_empty("order_decisions", _DECISIONS)
+
+
+def _route(tables: Snapshot, batch: DataFrame) -> Snapshot:
+    headers = materialize(with_defaults(batch, ORDER_FEED), tables.spark)
+    names = tables.read(CUSTOMERS).select("customer_id", "first_name", "last_name")
+    known = lookup(headers, names.withColumn("named", F.lit(True)), "customer_id")
+    known = flag_matches(known, tables.read(ORDERS), "order_id", "stored", origin=headers)
+    against_stored = [("primary_key", F.col("stored")), ("foreign_key", F.isnull("named"))]
+    verdict = first_that_applies([*row_faults(ORDERS), *against_stored], "passed")
+    judged = materialize(known.withColumn("verdict", verdict).drop("stored", "named"))
+    return tables.commit(
+        append={
+            "passed_headers": judged.where("verdict = 'passed'"),
+            "quarantined_headers": judged.where("verdict != 'passed'"),
+        }
+    )
+
+
+def _place(shop: Snapshot, headers: DataFrame, lines: DataFrame) -> Snapshot:
+    screened = screen(shop, headers, lines)
+    noted = screened.headers.withColumn("eligible", F.isnull("fault"))
+    served = serve_in_turn(Delivery(noted, screened.lines))
+    decisions = served.headers.selectExpr(
+        "request_id", "order_id", "eligible", "fault IS NULL AS committed"
+    )
+    placed = served.sound()
+    logs = {**served.quarantine(), "order_decisions": decisions}
+    return commit_orders(shop, placed.headers, placed.lines, logs)

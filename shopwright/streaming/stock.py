@@ -1,0 +1,66 @@
+"""Following stock against arriving order lines."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shopwright.operators.joins import lookup
+from shopwright.operators.running import sum_before, with_running
+from shopwright.shop import LINE_FEED, PRODUCTS
+from shopwright.sources.keyed import KeyedTable
+from shopwright.sources.scratch import materialize
+from shopwright.sources.snapshots import Snapshot
+from shopwright.streaming.runner import commit_each_batch, first_arrivals, read_stream
+
+STOCK_LEVELS = KeyedTable(
+    "stock_levels",
+    key=("product_id",),
+    ddl="product_id bigint, stock_qty bigint, demand bigint, remaining bigint, "
+    "oversold_at timestamp",
+)
+
+
+def track_stock_levels(
+    spark: SparkSession, source: str, target: str | None = None, *, every: str | None = None
+) -> DataFrame:
+    """Keep each ordered product's demand, remaining stock and moment of overselling up to date.
+
+    A late line can move that moment back. So quantities are logged in `demand_log` by the
+    instant they were received, and the log is consulted for oversold products only.
+    """
+    sent = read_stream(spark, source, LINE_FEED).where("quantity > 0 AND product_id IS NOT NULL")
+    lines = first_arrivals(sent, LINE_FEED.columns).select("product_id", "received_at", "quantity")
+    tables = commit_each_batch(lines, _apply, source, target, name=STOCK_LEVELS.name, every=every)
+    return STOCK_LEVELS.read(tables)
+
+
+def _apply(tables: Snapshot, batch: DataFrame) -> Snapshot:
+    lines = materialize(batch, tables.spark)
+    added = lines.groupBy("product_id").agg(F.sum("quantity").alias("added"))
+    levels = materialize(
+        added.join(tables.read(PRODUCTS), "product_id")
+        .join(STOCK_LEVELS.read(tables).select("product_id", "demand"), "product_id", "left")
+        .selectExpr("product_id", "stock_qty", "coalesce(demand, 0) + added AS demand")
+        .withColumn("remaining", F.col("stock_qty") - F.col("demand"))
+    )
+    log = lines.unionByName(tables.read_or_empty("demand_log", lines.schema))
+    moments = _overselling_moments(log, levels.where("remaining < 0"))
+    changed = levels.join(moments, "product_id", "left")
+    return STOCK_LEVELS.upsert(tables, changed, append={"demand_log": lines})
+
+
+def _overselling_moments(log: DataFrame, oversold: DataFrame) -> DataFrame:
+    """Find for each product the first instant by which more was ordered than is in stock."""
+    instants = (
+        lookup(log, oversold.select("product_id", "stock_qty"), "product_id", "inner")
+        .groupBy("product_id", "stock_qty", "received_at")
+        .agg(F.sum("quantity").alias("quantity"))
+    )
+    earlier = {"earlier": sum_before(F.col("quantity"))}
+    return (
+        with_running(instants, "product_id", ["received_at"], earlier)
+        .where("earlier + quantity > stock_qty")
+        .groupBy("product_id")
+        .agg(F.min("received_at").alias("oversold_at"))
+    )
