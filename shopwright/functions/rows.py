@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructField
 
 
-def named(name: str) -> Column:
-    """Refer to a column whose name comes from a file and may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """Quote a column name that comes from a file, and so may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def is_floating(field: StructField) -> bool:
@@ -42,9 +42,7 @@ def row_digest(fields: Iterable[StructField]) -> Column:
     """
     parts = []
     for field in fields:
-        value = named(field.name)
-        if is_floating(field):
-            value = value + 0.0  # turns -0.0 into 0.0
-        text = value.cast("string")
-        parts += [F.coalesce(F.octet_length(text), F.lit(-1)), text]
-    return F.unhex(F.sha2(F.concat_ws(":", *parts), 256))
+        # Adding zero turns -0.0 into 0.0.
+        text = f"string({quoted(field.name)}{' + 0' if is_floating(field) else ''})"
+        parts += [f"coalesce(octet_length({text}), -1)", text]
+    return F.expr(f"unhex(sha2(concat_ws(':', {', '.join(parts)}), 256))")

@@ -1,10 +1,14 @@
 """Tidying text and reading numbers from it."""
 
+from unicodedata import category
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The look-behind keeps the search linear on long runs of inner white space.
-_OUTER_WHITE_SPACE = r"(?U)\A\s++|(?<!\s)\s++\z"
+# Unicode white space: six control characters and all separators, of which U+3000 is the last.
+WHITE_SPACE = "\t\n\v\f\r\x85" + "".join(
+    character for character in map(chr, range(0x3001)) if category(character).startswith("Z")
+)
 
 # A plain cast would also accept "12d", "0x1p3", "NaN" and "Infinity".
 _INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
@@ -13,7 +17,7 @@ _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z
 
 def strip_white_space(text: Column) -> Column:
     """Remove outer Unicode white space; `trim` would leave tabs and no-break spaces."""
-    return F.regexp_replace(text, _OUTER_WHITE_SPACE, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def remove_characters(text: Column, characters: str) -> Column:

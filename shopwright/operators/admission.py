@@ -21,7 +21,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.operators.joins import lookup, union_all
@@ -33,16 +33,26 @@ from shopwright.sources.scratch import materialize
 TURN = ("sent_at", "request_id")
 
 
-def claims_on(
-    rows: DataFrame, column: str, amount: Column | int = 1, capacity: Column | int = 1
+def contested_claims(
+    rows: DataFrame, column: str, amount: str = "1L", capacity: str = "1L"
 ) -> DataFrame:
-    """Let each row claim the value in `column`. A request may claim a value only once."""
-    return rows.select(
-        *TURN,
-        F.lit(column).alias("kind"),
-        F.concat_ws(":", F.lit(column), column).alias("resource"),
-        F.lit(amount).cast("bigint").alias("amount"),
-        F.lit(capacity).cast("bigint").alias("capacity"),
+    """Let each row claim the value in `column`, and keep the claims that cannot all be met.
+
+    `amount` and `capacity` name bigint columns; by default the value is a key. Rows of one
+    request that name the same value make one claim.
+    """
+    wishes = rows.selectExpr(*TURN, column, f"{amount} AS amount", f"{capacity} AS capacity")
+    return (
+        _oversubscribed(wishes, column)
+        .groupBy(*TURN, column, "capacity")
+        .agg(F.sum("amount").alias("amount"))
+        .selectExpr(
+            *TURN,
+            f"'{column}' AS kind",
+            f"concat('{column}:', {column}) AS resource",
+            "amount",
+            "capacity",
+        )
     )
 
 
@@ -52,7 +62,7 @@ def refused_requests(claims: DataFrame) -> DataFrame:
     `beaten_to` lists the kinds of resource that the request claims and that a granted request
     took some of before its turn. For a key this means that it was no longer free.
     """
-    contested = materialize(contested_claims(claims))
+    contested = materialize(claims)
     refused = _settle(contested)
 
     turn = F.struct(*TURN)
@@ -67,10 +77,9 @@ def refused_requests(claims: DataFrame) -> DataFrame:
     )
 
 
-def contested_claims(claims: DataFrame) -> DataFrame:
-    """Keep the claims on resources that cannot cover all of their demand."""
-    demand = claims.groupBy("resource").agg((F.sum("amount") > F.min("capacity")).alias("short"))
-    return lookup(claims, demand.where("short").select("resource"), "resource", "left_semi")
+def _oversubscribed(claims: DataFrame, resource: str) -> DataFrame:
+    demand = claims.groupBy(resource).agg(F.expr("sum(amount) > min(capacity) AS short"))
+    return lookup(claims, demand.where("short").select(resource), resource, "left_semi")
 
 
 def _settle(claims: DataFrame) -> DataFrame:
@@ -80,7 +89,8 @@ def _settle(claims: DataFrame) -> DataFrame:
     while open_count > limit:
         verdicts = materialize(_serve_earliest(claims, limit) if stalled else _sure_cases(claims))
         decided.append(verdicts)
-        claims = materialize(contested_claims(materialize(_still_open(claims, verdicts))))
+        undecided = materialize(_still_open(claims, verdicts))
+        claims = materialize(_oversubscribed(undecided, "resource"))
         count_earlier, open_count = open_count, claims.count()
         stalled = not stalled and count_earlier - open_count < limit
     decided.append(materialize(_serve_in_turn(claims, last_is_cut=False)))

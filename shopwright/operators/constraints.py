@@ -66,9 +66,10 @@ def with_violations(
 ) -> DataFrame:
     """Judge rows by every rule of their table, each rule on its own.
 
-    Adds `violations`: an array with one (`rule`, `column_names`) for each kind of rule that the
-    row breaks. A key or unique value is at fault if another of the rows, or a `stored` one, has
-    it too. `parents` holds, by table name, the distinct keys that foreign keys may point to.
+    Adds `violations`, which lists for each kind of rule the columns at fault, and `sound`, which
+    says that there are none. A key or unique value is at fault if another of the rows, or a
+    `stored` one, has it too. `parents` holds, by table name, the distinct keys that foreign keys
+    may point to.
     """
     broken = {rule: {} for rule in RULES}
     broken.update(not_null=missing_values(table), check=failed_checks(table))
@@ -89,15 +90,13 @@ def with_violations(
         keys = parents[parent.name].select(F.col(parent.key).alias(column))
         broken["foreign_key"][column] = F.isnotnull(column) & ~is_among(keys, column)
 
-    found = [
-        F.when(
-            any_true(conditions.values()),
-            F.struct(F.lit(rule).alias("rule"), names_where(conditions).alias("column_names")),
-        )
-        for rule, conditions in broken.items()
-        if conditions
-    ]
-    return flagged.select(*rows.columns, F.array_compact(F.array(*found)).alias("violations"))
+    rules = [rule for rule in RULES if broken[rule]]
+    at_fault = F.array(*(names_where(broken[rule]) for rule in rules))
+    return flagged.select(
+        *rows.columns,
+        F.map_from_arrays(F.lit(rules), at_fault).alias("violations"),
+        (~any_true(fault for rule in rules for fault in broken[rule].values())).alias("sound"),
+    )
 
 
 def list_violations(judged: DataFrame, table: Table, table_name: str) -> DataFrame:
@@ -106,11 +105,14 @@ def list_violations(judged: DataFrame, table: Table, table_name: str) -> DataFra
     `rule_no` numbers the rules that one row breaks from 1, so the entries with `rule_no` 1
     count the bad rows even where keys are null or repeated.
     """
-    request = F.col("request_id") if "request_id" in judged.columns else F.lit(None).cast("bigint")
-    return judged.select("*", F.posexplode("violations").alias("index", "violation")).select(
-        F.lit(table_name).alias("table_name"),
-        request.alias("request_id"),
-        F.col(table.key).alias("row_key"),
-        "violation.*",
-        (F.col("index") + 1).alias("rule_no"),
+    broken = "map_filter(violations, (rule, names) -> size(names) > 0)"
+    return (
+        judged.where("NOT sound")
+        .selectExpr(
+            f"'{table_name}' AS table_name",
+            "request_id" if "request_id" in judged.columns else "bigint(NULL) AS request_id",
+            f"{table.key} AS row_key",
+            f"posexplode({broken}) AS (rule_no, rule, column_names)",
+        )
+        .withColumn("rule_no", F.col("rule_no") + 1)
     )

@@ -21,8 +21,9 @@ from shopwright.operators.sizing import (
 _SALTS_PER_GROUP = 8
 _MOST_SALTS = 8_192
 
-# Narrowing a table pays once it is this many times larger than the keys asked of it.
-_WORTH_NARROWING = 10
+# Narrowing pays for a table of some size that is several times larger than the keys asked of it.
+_NARROW_FROM_BYTES = 1024 * 1024
+_NARROW_FROM_RATIO = 2
 
 
 def lookup(
@@ -45,10 +46,10 @@ def lookup(
         origin: the plain table that the rows' keys come from. Keys are measured there, which
             saves computing `rows` twice.
     """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
     origin = rows if origin is None else origin
     table = narrowed(table, origin, key)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
     hot = find_hot_keys(origin, key)
     if not hot:
         return rows.join(table, key, how)
@@ -60,8 +61,11 @@ def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
     A small delivery then costs one scan of a large stored table, not a shuffle of it.
     """
+    size = estimated_bytes(table)
+    if size < _NARROW_FROM_BYTES:
+        return table
     keys = rows.select(key).distinct()
-    if fits_broadcast(keys) and estimated_bytes(keys) * _WORTH_NARROWING < estimated_bytes(table):
+    if fits_broadcast(keys) and estimated_bytes(keys) * _NARROW_FROM_RATIO < size:
         return table.join(F.broadcast(keys), key, "left_semi")
     return table
 

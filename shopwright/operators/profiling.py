@@ -4,80 +4,85 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.functions.rows import named
+from shopwright.functions.rows import first_that_applies, quoted
 from shopwright.functions.text import is_decimal, parse_integer
 from shopwright.operators.tidying import nan_as_null
 
-# 2**15 registers give a standard error of about 0.6%, in 32 KB per sketch.
-_SKETCH_BITS = 15
-
-
-def distinct_sketch(value: Column) -> Column:
-    """Aggregate the non-null values into a HyperLogLog sketch, which can be merged with others."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
+# A HyperLogLog sketch with 2**15 registers has a standard error of about 0.6%, in 32 KB.
+SKETCH_BITS = 15
 
 
 def shape(rows: DataFrame) -> DataFrame:
     """Return one row with the `row_count` and the `column_count`."""
-    return rows.agg(F.count("*").alias("row_count"), F.lit(len(rows.columns)).alias("column_count"))
+    return rows.selectExpr("count(*) AS row_count", f"{len(rows.columns)} AS column_count")
 
 
 def missing_counts(rows: DataFrame) -> DataFrame:
     """Count the nulls and NaNs of each column."""
-    return _per_column(nan_as_null(rows), lambda value: [_missing_count(value)]).drop("position")
+    return _per_column(rows, lambda value: f"count_if({value} IS NULL) AS missing_count")
 
 
 def distinct_estimates(rows: DataFrame) -> DataFrame:
     """Count each column's missing and present values, and estimate its distinct ones."""
 
-    def measures(value: Column) -> list[Column]:
-        return [
-            _missing_count(value),
-            F.count(value).alias("present_count"),
-            F.hll_sketch_estimate(distinct_sketch(value)).alias("approx_distinct"),
-        ]
-
-    return _per_column(nan_as_null(rows), measures).drop("position")
-
-
-def text_profile(rows: DataFrame) -> DataFrame:
-    """Describe untyped text columns: their inferred type, missing values and the table's shape."""
-
-    def measures(text: Column) -> list[Column]:
-        return [
-            _inferred_type(text).alias("inferred_type"),
-            _missing_count(text),
-            F.count("*").alias("row_count"),
-            F.lit(len(rows.columns)).alias("column_count"),
-        ]
+    # Values are hashed first, since the sketch takes no doubles and skips empty text.
+    def measures(value: str) -> str:
+        sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({value}), NULL), {SKETCH_BITS})"
+        return f"""
+            count_if({value} IS NULL) AS missing_count,
+            count({value}) AS present_count,
+            hll_sketch_estimate({sketch}) AS approx_distinct
+        """
 
     return _per_column(rows, measures)
 
 
-def _per_column(rows: DataFrame, measures: Callable[[Column], list[Column]]) -> DataFrame:
-    described = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(position).alias("position"),
-            *measures(named(name)),
+def text_profile(rows: DataFrame) -> DataFrame:
+    """Describe untyped text columns: their inferred type, missing values and the table's shape.
+
+    The type is the narrowest that holds every present value, and double if there is none.
+    """
+    text = F.col("text")
+    cells = rows.select(F.posexplode(F.array(*map(quoted, rows.columns))).alias("index", "text"))
+    counts = cells.groupBy("index").agg(
+        F.count("*").alias("row_count"),
+        F.count(text).alias("present"),
+        F.count_if(is_decimal(text)).alias("decimals"),
+        F.count(parse_integer(text)).alias("integers"),
+    )
+    inferred_type = first_that_applies(
+        [
+            ("string", F.expr("decimals < present")),
+            ("bigint", F.expr("integers = present AND present > 0")),
+        ],
+        "double",
+    )
+    names = rows.sparkSession.tvf.posexplode(F.lit(rows.columns)).toDF("index", "column_name")
+    return (
+        names.join(counts, "index", "left")
+        .fillna(0)
+        .withColumn("inferred_type", inferred_type)
+        .selectExpr(
+            "column_name",
+            "index + 1 AS position",
+            "inferred_type",
+            "row_count - present AS missing_count",
+            "row_count",
+            f"{len(rows.columns)} AS column_count",
         )
-        for position, name in enumerate(rows.columns, start=1)
-    ]
-    return rows.agg(F.array(*described).alias("columns")).select(F.inline("columns"))
-
-
-def _missing_count(value: Column) -> Column:
-    return F.count_if(value.isNull()).alias("missing_count")
+    )
 
 
-def _inferred_type(text: Column) -> Column:
-    """Name the narrowest type that holds every present value; double if there is none."""
-    present = F.count(text)
+def _per_column(rows: DataFrame, measures: Callable[[str], str]) -> DataFrame:
+    """Evaluate the same SQL aggregates for each column, and return one row per column."""
+    described = ", ".join(f"struct({measures(quoted(name))})" for name in rows.columns)
+    by_name = F.map_from_arrays(F.lit(rows.columns), F.expr(f"array({described})"))
     return (
-        F.when(F.count_if(is_decimal(text)) < present, "string")
-        .when((F.count(parse_integer(text)) == present) & (present > 0), "bigint")
-        .otherwise("double")
+        nan_as_null(rows)
+        .agg(by_name.alias("by_name"))
+        .select(F.explode("by_name").alias("column_name", "measures"))
+        .select("column_name", "measures.*")
     )

@@ -7,15 +7,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.functions.rows import is_floating, named, row_digest
+from shopwright.functions.rows import is_floating, quoted, row_digest
 
 
 def nan_as_null(rows: DataFrame) -> DataFrame:
     """Leave null as the only form of a missing value. Spark holds NaN larger than any number."""
-    floating = [field for field in rows.schema if is_floating(field)]
-    return rows.withColumns(
-        {f.name: F.nanvl(named(f.name), F.lit(None).cast(f.dataType)) for f in floating}
-    )
+    floating = [field.name for field in rows.schema if is_floating(field)]
+    return rows.withColumns({name: F.nanvl(quoted(name), F.lit(None)) for name in floating})
 
 
 def fill_missing(rows: DataFrame, placeholders: Mapping[str, str | float]) -> DataFrame:
@@ -25,7 +23,7 @@ def fill_missing(rows: DataFrame, placeholders: Mapping[str, str | float]) -> Da
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """Keep one of the rows that are equal in all columns, with their number in `copies`."""
-    return rows.groupBy(*map(named, rows.columns)).agg(F.count("*").alias("copies"))
+    return rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("copies"))
 
 
 def digest_except(rows: DataFrame, kept: Sequence[str]) -> DataFrame:

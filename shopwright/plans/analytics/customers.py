@@ -11,12 +11,11 @@ from shopwright.functions.rows import any_true
 from shopwright.functions.text import fold_spelling
 from shopwright.operators.components import connected_components
 from shopwright.operators.joins import lookup
-from shopwright.operators.profiling import distinct_sketch
+from shopwright.operators.profiling import SKETCH_BITS
 from shopwright.operators.ranking import first_per_group
 from shopwright.operators.running import count_before, max_before, sum_before, with_running
 from shopwright.plans.analytics.sold import live, sold_lines
 from shopwright.shop import CANCELLED, CUSTOMERS, LINES, ORDERS, PRODUCTS, SHOP_TABLES
-from shopwright.sources.scratch import materialize
 from shopwright.sources.tables import Source, read_table, read_tables
 
 # Two accounts are linked if they agree in all columns of one of these.
@@ -107,7 +106,8 @@ def category_buyers(spark: SparkSession, source: Source) -> DataFrame:
         lines, orders, products, of_order=("customer_id", month), of_product=("category",)
     )
     monthly = sold.groupBy("category", "month_start").agg(
-        F.count("*").alias("line_count"), distinct_sketch(F.col("customer_id")).alias("buyers")
+        F.count("*").alias("line_count"),
+        F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("buyers"),
     )
     periods = [("category", "month_start"), ("category",)]
     return monthly.groupingSets(periods, "category", "month_start").agg(

@@ -43,7 +43,7 @@ def build_sales_facts(spark: SparkSession, source: Source, target: str | None =
     amounts = [gross_amount().alias("gross_amount"), net_amount().alias("net_amount")]
     facts = wide.select("item_id", *headers.columns, *goods.columns, "quantity", *amounts)
     target = target or scratch_path(spark, "facts")
-    return decimals_as_double(save_by_month(facts, "order_date", target, "sales_facts").drop(MONTH))
+    return save_by_month(decimals_as_double(facts), "order_date", target, "sales_facts").drop(MONTH)
 
 
 def reconcile_order_totals(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.errors import DataQualityError
-from shopwright.operators.admission import contested_claims
 from shopwright.operators.constraints import list_violations, with_violations
 from shopwright.operators.intake import distinct_requests
 from shopwright.operators.joins import union_all
@@ -70,19 +69,20 @@ def commit_screened_batch(
     shop = open_target(spark, source, target)
     delivery = screen(shop, *read_tables(spark, feeds or source, ORDER_FEED, LINE_FEED))
     # A request with a stored key still contests its other keys.
-    well_formed = delivery.only(f"fault IS NULL OR fault = '{DUPLICATE_KEY}'")
+    well_formed = delivery.requests(f"fault IS NULL OR fault = '{DUPLICATE_KEY}'")
     delivery = _refuse_rivals(delivery, well_formed.key_claims(), DUPLICATE_KEY)
     delivery = _refuse_rivals(delivery, delivery.sound().stock_claims(), OUT_OF_STOCK)
 
     batch = delivery.sound()
-    attempt = apply_batch(shop, batch.headers, batch.lines, delivery.quarantine())
+    headers, lines = batch.headers, materialize(batch.lines.select("request_id", *LINES.columns))
+    attempt = apply_batch(shop, headers, lines, delivery.quarantine())
     if not attempt.accepted:
         raise DataQualityError(f"The screened batch breaks rules; see {shop.folder} for which.")
 
-    products = batch.lines.select("product_id").distinct()
+    products = lines.select("product_id").distinct()
     changed = union_all(
         rows.select(F.lit(table.name).alias("table_name"))
-        for table, rows in ((ORDERS, batch.headers), (LINES, batch.lines), (PRODUCTS, products))
+        for table, rows in ((ORDERS, headers), (LINES, lines), (PRODUCTS, products))
     )
     totals = _control_totals(attempt.shop, changed, "changed_rows")
     return totals.select("table_name", "row_count", "changed_rows", "max_key", "total")
@@ -120,7 +120,7 @@ def _violations(shop: Snapshot, headers: DataFrame, lines: DataFrame) -> DataFra
 
 
 def _refuse_rivals(delivery: Delivery, claims: DataFrame, reason: str) -> Delivery:
-    rivals = contested_claims(claims).select("request_id").distinct()
+    rivals = claims.select("request_id").distinct()
     return delivery.refuse(rivals.withColumn("reason", F.lit(reason)))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.functions.rows import first_that_applies
-from shopwright.operators.admission import claims_on
+from shopwright.operators.admission import TURN, contested_claims
 from shopwright.operators.constraints import is_invalid
 from shopwright.operators.intake import conform, distinct_requests
 from shopwright.operators.joins import flag_matches, lookup
@@ -23,10 +23,30 @@ UNKNOWN_PARENT = "unknown_parent"
 DUPLICATE_KEY = "duplicate_key"
 OUT_OF_STOCK = "out_of_stock"
 
+# Why a line is refused that belongs to no request.
+NO_HEADER = "no_header"
+
+
+@dataclass(frozen=True)
+class Requests:
+    """Some order requests: their headers, and exactly their lines, each with its `sent_at`."""
+
+    headers: DataFrame
+    lines: DataFrame
+
+    def key_claims(self) -> DataFrame:
+        """Return the claims on order ids and item ids that are wanted more than once."""
+        orders = contested_claims(self.headers, "order_id")
+        return orders.union(contested_claims(self.lines, "item_id"))
+
+    def stock_claims(self) -> DataFrame:
+        """Return the claims on products whose stock is less than their demand."""
+        return contested_claims(self.lines, "product_id", "quantity", "stock_qty")
+
 
 @dataclass(frozen=True)
 class Delivery:
-    """Order requests: one header each, and the lines that carry its `request_id`.
+    """All distinct headers and lines that were sent. They belong together by `request_id`.
 
     A header's `fault` is null as long as nothing speaks against the request. Lines carry the
     `stock_qty` of their product.
@@ -35,13 +55,13 @@ class Delivery:
     headers: DataFrame
     lines: DataFrame
 
-    def only(self, condition: str) -> Delivery:
-        """Keep the requests whose header meets a condition, with their lines."""
+    def requests(self, condition: str) -> Requests:
+        """Return the requests whose header meets a condition."""
         headers = self.headers.where(condition)
-        return Delivery(headers, self._lines_beside(headers.select("request_id"), "left_semi"))
+        return Requests(headers, lookup(self.lines, headers.select(*TURN), "request_id", "inner"))
 
-    def sound(self) -> Delivery:
-        return self.only("fault IS NULL")
+    def sound(self) -> Requests:
+        return self.requests("fault IS NULL")
 
     def refuse(self, reasons: DataFrame) -> Delivery:
         """Give sound requests the `reason` listed for their `request_id` as their fault."""
@@ -49,32 +69,18 @@ class Delivery:
         headers = marked.withColumn("fault", F.coalesce("fault", "reason")).drop("reason")
         return Delivery(materialize(headers), self.lines)
 
-    def key_claims(self) -> DataFrame:
-        """Return each request's claims on its order id and its item ids."""
-        return claims_on(self.headers, "order_id").union(claims_on(self._timed_lines(), "item_id"))
-
-    def stock_claims(self) -> DataFrame:
-        """Return each request's claims on the stock of its products."""
-        per_product = self._timed_lines().groupBy("sent_at", "request_id", "product_id", "stock_qty")
-        wanted = per_product.agg(F.sum("quantity").alias("units"))
-        return claims_on(wanted, "product_id", F.col("units"), F.col("stock_qty"))
-
     def quarantine(self) -> dict[str, DataFrame]:
         """Return the refused headers, and the lines that are refused or have no header."""
-        lines = self._lines_beside(self.headers.selectExpr("request_id", "fault", "true AS headed"))
-        lines = lines.selectExpr(*LINE_FEED.columns, "if(headed, fault, 'no_header') AS fault")
+        faults = self.headers.selectExpr("request_id", "fault", "true AS has_header")
+        lines = lookup(self.lines, faults, "request_id").selectExpr(
+            *LINE_FEED.columns, f"if(has_header, fault, '{NO_HEADER}') AS fault"
+        )
         headers = self.headers.select(*ORDER_FEED.columns, "fault")
         return {
             "refused_orders": headers.where("fault IS NOT NULL"),
             "refused_order_items": lines.where("fault IS NOT NULL"),
         }
 
-    def _timed_lines(self) -> DataFrame:
-        return self._lines_beside(self.headers.select("request_id", "sent_at"), "inner")
-
-    def _lines_beside(self, headers: DataFrame, how: str = "left") -> DataFrame:
-        return lookup(self.lines, headers, "request_id", how)
-
 
 def screen(shop: Snapshot, sent_headers: DataFrame, sent_lines: DataFrame) -> Delivery:
     """Judge each request by itself against the rules and the stored tables."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopwright.functions.money import decimals_as_double
 from shopwright.functions.rows import any_true, first_that_applies
-from shopwright.operators.admission import TURN, claims_on, refused_requests
+from shopwright.operators.admission import TURN, contested_claims, refused_requests
 from shopwright.operators.constraints import held_values, is_invalid, row_faults
 from shopwright.operators.intake import conform, distinct_requests, with_defaults
 from shopwright.operators.joins import flag_matches, lookup, union_all
@@ -86,7 +86,7 @@ def judge_inserts(requests: DataFrame, table: Table, stored: DataFrame) -> DataF
     # With one unique column the earliest candidate simply takes each value. With more, it may
     # lose on another column and leave the value to a later one.
     if len(table.unique_rules) > 1:
-        claims = union_all(claims_on(takers, column) for column in table.unique_rules)
+        claims = union_all(contested_claims(takers, column) for column in table.unique_rules)
         takers = takers.join(refused_requests(claims), "request_id", "left_anti")
 
     turn, faults, judged = F.struct(*TURN), row_faults(table), flagged

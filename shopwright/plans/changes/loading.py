@@ -57,7 +57,7 @@ def bulk_append(
     judged = materialize(with_violations(requests, feed.table, shop, shop[table]))
     changed = tables.commit(
         append={
-            table: conform(judged.where("size(violations) = 0"), feed.table),
+            table: conform(judged.where("sound"), feed.table),
             "append_violations": list_violations(judged, feed.table, table),
         }
     )

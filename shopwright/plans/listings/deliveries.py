@@ -34,12 +34,6 @@ from shopwright.sources.tables import Source, has_table, read_table, save_table
 log = logging.getLogger(__name__)
 
 
-def read_delivered_records(spark: SparkSession, source: Source) -> DataFrame:
-    if has_table(spark, source, LISTING_RECORDS):
-        return read_table(spark, source, LISTING_RECORDS)
-    return materialize(read_csv_records(spark, [source]))
-
-
 def profile_listing_files(spark: SparkSession, source: Source, *, preview: int = 5) -> DataFrame:
     """Describe delivered files before cleaning: shape, inferred types and missing values.
 
@@ -104,4 +98,8 @@ def clean_listing_files(
 
 
 def _parse(spark: SparkSession, source: Source) -> DataFrame:
-    return parse_records(read_delivered_records(spark, source), LISTINGS.columns)
+    if has_table(spark, source, LISTING_RECORDS):
+        records = read_table(spark, source, LISTING_RECORDS)
+    else:
+        records = materialize(read_csv_records(spark, [source]))
+    return parse_records(records, LISTINGS.columns)

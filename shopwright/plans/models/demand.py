@@ -61,11 +61,19 @@ def daily_shares(history: np.ndarray, days: int) -> list[float]:
     # The median of the slopes between distant weeks is not moved by a festive season.
     totals, gap = weeks.sum(axis=1), len(weeks) // 2
     growth_per_day = np.median(totals[gap:] - totals[:-gap]) / gap / 7**2
-    rhythm = weeks.sum(axis=0) / weeks.sum() * 7
 
     ahead = np.arange(days)
     trend = recent.mean() + growth_per_day * (ahead + (len(recent) + 1) / 2)
-    return (np.maximum(trend, 0) * rhythm[ahead % 7] / recent.sum()).tolist()
+    return (np.maximum(trend, 0) * _weekly_rhythm(weeks)[ahead % 7] / recent.sum()).tolist()
+
+
+def _weekly_rhythm(weeks: np.ndarray) -> np.ndarray:
+    """Return each weekday's typical ratio to the mean of the seven days around it."""
+    days = weeks.ravel()
+    around = np.convolve(days, np.ones(7) / 7, mode="same")
+    ratios = np.divide(days, around, out=np.ones(len(days)), where=around > 0)
+    rhythm = np.median(ratios.reshape(-1, 7), axis=0)
+    return rhythm / rhythm.mean() if rhythm.any() else np.ones(7)
 
 
 def _shop_history(past: DataFrame) -> np.ndarray:

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, Normalizer, RegexTokenizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwright.functions.text import fold_spelling
-from shopwright.operators.joins import union_all
-from shopwright.operators.sizing import use_all_cores
+from shopwright.operators.joins import lookup, union_all
 from shopwright.plans.listings.steps import TEXT_PLACEHOLDERS
 from shopwright.session import run_together
 from shopwright.shop import LISTINGS
@@ -21,75 +19,87 @@ from shopwright.sources.tables import Source, read_table
 LOWEST_RATING = 1.0
 HIGHEST_RATING = 5.0
 
-_WORD_SLOTS = 2**14
-_SELLER_SLOTS = 2**16
+# Few enough for the regression to be solved directly, from one pass over the listings.
+WORD_SLOTS = 512
 
-# A feature's weight is halved when about this many listings have it.
-_PENALTY_ROWS = 2.0
+# The ridge penalty, and the pull of a seller's effect towards zero, each as a number of listings.
+WORD_PENALTY = 2.0
+SELLER_PENALTY = 5.0
 
 
 def estimate_ratings(spark: SparkSession, source: Source, *, folds: int = 3) -> DataFrame:
     """Give each listing its known rating, if any, and an estimate made without that rating.
 
-    Listings are dealt into folds by their id. Each fold is estimated by a ridge regression that
-    is fitted on the others, so no model has seen any row of a listing that it estimates.
+    The estimate is a ridge regression on the words of the review, plus the amount by which the
+    seller's other listings beat that regression. Listings are dealt into folds by their id, and
+    each fold's model is fitted on the others, so it has seen no row of a listing it estimates.
     """
-    listings = _one_row_per_listing(read_table(spark, source, LISTINGS))
+    listings = _with_word_features(_one_row_per_listing(read_table(spark, source, LISTINGS)))
     fold = F.pmod(F.xxhash64("listing_id"), F.lit(folds)).alias("fold")
     examples = materialize(
-        _with_features(listings).select("listing_id", "known_rating", "features", fold)
+        listings.select("listing_id", "known_rating", "seller_name", "features", fold)
+    )
+    fits = [partial(_predict_from_words, examples, number) for number in range(folds)]
+    predicted = materialize(union_all(run_together(spark, fits)))
+
+    surplus = F.col("known_rating") - F.col("prediction")
+    effects = (
+        predicted.where("NOT held_out")
+        .groupBy("model_and_seller")
+        .agg((F.sum(surplus) / (F.count(surplus) + SELLER_PENALTY)).alias("effect"))
+    )
+    estimate = f"greatest(prediction + coalesce(effect, 0), {LOWEST_RATING})"
+    return lookup(predicted.where("held_out"), effects, "model_and_seller").selectExpr(
+        "listing_id", "known_rating", f"least({estimate}, {HIGHEST_RATING}) AS estimated_rating"
     )
-    fits = [partial(_estimate_fold, examples, number) for number in range(folds)]
-    return union_all(run_together(spark, fits))
 
 
 def _one_row_per_listing(listings: DataFrame) -> DataFrame:
+    """Average each listing's distinct valid ratings, and pick one review and one seller."""
+
     def given(name: str) -> Column:
         return F.coalesce(F.max(F.nullif(name, F.lit(TEXT_PLACEHOLDERS[name]))), F.lit(""))
 
     rating = F.when(F.col("rating").between(LOWEST_RATING, HIGHEST_RATING), F.col("rating"))
-    texts = [given(name).alias(name) for name in ("what_customers_said", "seller_name")]
-    identified = listings.where("listing_id IS NOT NULL")
-    per_rating = identified.groupBy("listing_id", rating.alias("rating")).agg(*texts)
-    merged = per_rating.groupBy("listing_id").agg(F.avg("rating").alias("known_rating"), *texts)
-    return use_all_cores(merged, "listing_id")
-
-
-def _with_features(listings: DataFrame) -> DataFrame:
-    """Hash the review's words, scaled to unit length, and the seller into one vector."""
-    rows = listings.withColumns(
-        {
-            "words": F.split(F.lower("what_customers_said"), r"(?U)[\s.,!?]+"),
-            "sellers": F.array(fold_spelling(F.col("seller_name"))),
-        }
+    return (
+        listings.where("listing_id IS NOT NULL")
+        .groupBy("listing_id")
+        .agg(
+            F.try_divide(F.sum_distinct(rating), F.count_distinct(rating)).alias("known_rating"),
+            given("what_customers_said").alias("review"),
+            given("seller_name").alias("seller_name"),
+        )
     )
+
+
+def _with_word_features(listings: DataFrame) -> DataFrame:
     for step in (
-        HashingTF(inputCol="words", outputCol="word_counts", numFeatures=_WORD_SLOTS),
-        Normalizer(inputCol="word_counts", outputCol="wording"),
-        HashingTF(inputCol="sellers", outputCol="seller", numFeatures=_SELLER_SLOTS),
-        VectorAssembler(inputCols=["wording", "seller"], outputCol="features"),
+        RegexTokenizer(inputCol="review", outputCol="words", pattern=r"[\s.,;!?]+"),
+        HashingTF(inputCol="words", outputCol="word_counts", numFeatures=WORD_SLOTS),
+        Normalizer(inputCol="word_counts", outputCol="features"),
     ):
-        rows = step.transform(rows)
-    return rows
-
-
-def _estimate_fold(examples: DataFrame, fold: int) -> DataFrame:
-    training = examples.where((F.col("fold") != fold) & F.isnotnull("known_rating"))
-    held_out = examples.where(F.col("fold") == fold)
-    size, lowest, highest = training.selectExpr(
-        "count(*)", "min(known_rating)", "max(known_rating)"
-    ).first()
-    if lowest == highest:
-        guess = lowest or (LOWEST_RATING + HIGHEST_RATING) / 2
-        estimated = held_out.withColumn("prediction", F.lit(guess))
-    else:
+        listings = step.transform(listings)
+    return listings
+
+
+def _predict_from_words(examples: DataFrame, fold: int) -> DataFrame:
+    """Predict all listings with a model that leaves one fold out."""
+    training = examples.where(f"fold != {fold} AND known_rating IS NOT NULL")
+    size = training.count()
+    if size:
         ridge = LinearRegression(
             labelCol="known_rating",
-            regParam=_PENALTY_ROWS / size,
+            solver="normal",
+            regParam=WORD_PENALTY / size,
             standardization=False,
-            maxIter=20,
-            tol=1e-3,
         )
-        estimated = ridge.fit(training).transform(held_out)
-    on_scale = F.least(F.greatest("prediction", F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING))
-    return estimated.select("listing_id", "known_rating", on_scale.alias("estimated_rating"))
+        predicted = ridge.fit(training).transform(examples)
+    else:
+        predicted = examples.withColumn("prediction", F.lit((LOWEST_RATING + HIGHEST_RATING) / 2))
+    return predicted.selectExpr(
+        "listing_id",
+        "known_rating",
+        "prediction",
+        f"fold = {fold} AS held_out",
+        f"concat('{fold}:', seller_name) AS model_and_seller",
+    )

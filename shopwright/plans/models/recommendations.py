@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,9 @@ from shopwright.operators.cooccurrence import top_partners
 from shopwright.operators.joins import lookup, union_all
 from shopwright.operators.ranking import top_per_group
 from shopwright.operators.running import count_before, with_running
+from shopwright.operators.sizing import use_all_cores
 from shopwright.plans.analytics.sold import sold_lines
+from shopwright.session import run_together
 from shopwright.shop import SHOP_TABLES
 from shopwright.sources.scratch import materialize
 from shopwright.sources.tables import Source, read_tables
@@ -40,15 +43,12 @@ def recommend_products(
     purchases = materialize(
         sold.selectExpr("customer_id", "order_id AS basket", "product_id AS item").distinct()
     )
-    owned = purchases.select("customer_id", "item").distinct()
-
-    evidence = union_all(
-        [
-            _votes(purchases, owned),
-            _best_sellers_for(owned, count),
-            owned.withColumn("owned", F.lit(True)),
-        ]
+    owned = materialize(purchases.select("customer_id", "item").distinct())
+
+    suggestions = run_together(
+        spark, [partial(_votes, purchases, owned), partial(_best_sellers_for, owned, count)]
     )
+    evidence = union_all([*suggestions, owned.withColumn("owned", F.lit(True))])
     candidates = evidence.groupBy("customer_id", "item").agg(
         F.sum("vote").alias("score"), F.min("rank").alias("rank"), F.max("owned").alias("owned")
     )
@@ -62,13 +62,13 @@ def _votes(purchases: DataFrame, owned: DataFrame) -> DataFrame:
     vote = (F.col("shared") * 1e6 / (F.col("baskets") + PRIOR_BASKETS)).cast("bigint")
     neighbours = top_partners(purchases.select("basket", "item"), NEIGHBOURS)
     weights = materialize(neighbours.select("item", "partner", vote.alias("vote")))
-    votes = lookup(owned, weights, "item", "inner", origin=purchases)
+    votes = lookup(use_all_cores(owned, "customer_id"), weights, "item", "inner", origin=owned)
     return votes.selectExpr("customer_id", "partner AS item", "vote")
 
 
 def _best_sellers_for(owned: DataFrame, count: int) -> DataFrame:
     """List for each customer so many best sellers that `count` of them must be new to them."""
-    buyers = materialize(owned.groupBy("item").agg(F.count("*").alias("buyers")))
+    buyers = owned.groupBy("item").agg(F.count("*").alias("buyers"))
     ranking = with_running(buyers, None, [F.desc("buyers"), "item"], {"rank": count_before()})
 
     # The long list of a customer who owns very much is made in pages, by several tasks.

@@ -35,7 +35,7 @@ def customer_segments(
         .withColumn("recency_days", F.datediff(last_day, "last_order"))
         .select("customer_id", *_MEASURES)
     )
-    if buyers.isEmpty():
+    if buyers.select(*_MEASURES).distinct().limit(2).count() < 2:
         return buyers.withColumn("segment", F.lit(0))
 
     logged = buyers.withColumn("logs", array_to_vector(F.array(*map(F.log1p, _MEASURES))))

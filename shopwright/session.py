@@ -20,6 +20,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide the skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Recording the Python call site of every column expression makes plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs of many steps would otherwise evict generated code and compile it again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -8,13 +8,14 @@ missing value, so delivered records are split with a pattern instead.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.errors import CsvLayoutError
-from shopwright.functions.rows import first_that_applies, named
+from shopwright.functions.rows import first_that_applies, quoted
 from shopwright.functions.text import parse_decimal, parse_integer
 from shopwright.operators.joins import lookup
 from shopwright.operators.sizing import use_all_cores
@@ -46,7 +47,8 @@ def parse_records(records: DataFrame, expected: Sequence[str]) -> DataFrame:
     )
     layouts = _layouts(headers) or [list(expected)]
     names = list(dict.fromkeys(name for layout in layouts for name in layout))
-    _check_names(layouts, names)
+    for group in (*layouts, [*{*names, *expected}, *ORIGIN, *_FAULT]):
+        _require_distinct(group)
 
     data = use_all_cores(records.where("record_no > 0"), "file_name", "record_no")
     if len(layouts) == 1:
@@ -95,13 +97,15 @@ def with_declared_types(values: DataFrame, declared: Dataset) -> DataFrame:
 
     An unreadable number is null, as is a declared column that the files lack.
     """
-    readers = {"bigint": parse_integer, "double": parse_decimal, "string": lambda text: text}
-    typed = []
+    readers = {"bigint": parse_integer, "double": parse_decimal}
+    typed = {}
     for field in declared.fields:
-        text = F.col(field.name) if field.name in values.columns else F.lit(None).cast("string")
-        typed.append(readers[field.type](text).alias(field.name))
-    further = [named(name) for name in values.columns if name not in declared.columns]
-    return values.select(*typed, *further)
+        if field.name not in values.columns:
+            typed[field.name] = F.lit(None).cast(field.type)
+        elif field.type in readers:
+            typed[field.name] = readers[field.type](F.col(field.name))
+    further = [quoted(name) for name in values.columns if name not in declared.columns]
+    return values.withColumns(typed).select(*declared.columns, *further)
 
 
 def _raw_fields() -> Column:
@@ -127,9 +131,7 @@ def _layouts(headers: DataFrame) -> list[list[str]]:
     return layouts
 
 
-def _check_names(layouts: list[list[str]], names: list[str]) -> None:
-    for group in (*layouts, [*names, *ORIGIN, *_FAULT]):
-        folded = [name.lower() for name in group]
-        clashing = sorted({name for name in folded if folded.count(name) > 1})
-        if clashing:
-            raise CsvLayoutError(f"Column names are repeated or reserved: {clashing}")
+def _require_distinct(names: list[str]) -> None:
+    clashing = sorted(name for name, count in Counter(map(str.lower, names)).items() if count > 1)
+    if clashing:
+        raise CsvLayoutError(f"Column names are repeated, reserved or vary in case: {clashing}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,11 @@ from shopwright.functions.rows import first_that_applies
 from shopwright.operators.constraints import row_faults
 from shopwright.operators.intake import with_defaults
 from shopwright.operators.joins import flag_matches, lookup, narrowed, union_all
-from shopwright.plans.changes.delivery import Delivery, commit_orders, screen
-from shopwright.plans.changes.orders import serve_in_turn
+from shopwright.plans.changes.delivery import commit_orders, screen
+from shopwright.plans.changes.placement import serve_in_turn
 from shopwright.shop import CUSTOMERS, LINE_FEED, ORDER_FEED, ORDERS
 from shopwright.sources.scratch import materialize
-from shopwright.sources.snapshots import Snapshot, no_rows
+from shopwright.sources.snapshots import Snapshot, no_rows, open_snapshot, open_target
 from shopwright.sources.tables import read_table
 from shopwright.streaming.runner import commit_each_batch, first_arrivals, read_stream
 
@@ -23,6 +25,9 @@ _VERDICTS = (
 )
 _DECISIONS = "request_id bigint, order_id bigint, eligible boolean, committed boolean"
 
+# The mark that remembers which version of the tables the order stream started from.
+_FIRST_VERSION = "orders_first_version"
+
 
 def check_order_stream(
     spark: SparkSession, source: str, target: str | None = None, *, every: str | None = None
@@ -46,20 +51,15 @@ def place_order_stream(
 
     A request's lines must have arrived before its header. Each batch is served in the order it
     was sent, against the tables as the last batch left them. Returns `order_decisions`, which
-    tells for every request whether it was sound by itself (`eligible`) and whether it committed.
+    tells for every request whether it `committed`, and whether it was `eligible`: sound by itself
+    against the tables as they were before the stream first ran.
     """
-
-    def place(shop: Snapshot, batch: DataFrame) -> Snapshot:
-        decided = shop.read_or_empty("order_decisions", _DECISIONS).select("request_id")
-        fresh = batch.distinct().join(narrowed(decided, batch, "request_id"), "request_id", "anti")
-        headers = materialize(fresh, spark)
-        all_lines = read_table(spark, source, LINE_FEED)
-        lines = lookup(all_lines, headers.select("request_id"), "request_id", "left_semi")
-        return _place(shop, headers, materialize(lines))
-
-    shop = commit_each_batch(
-        read_stream(spark, source, ORDER_FEED), place, source, target, name="orders", every=every
-    )
+    shop = open_target(spark, source, target)
+    if _FIRST_VERSION not in shop.marks:
+        shop = shop.marked(_FIRST_VERSION, shop.version + 1).commit()
+    headers = read_stream(spark, source, ORDER_FEED)
+    place = partial(_place, feeds=source)
+    shop = commit_each_batch(headers, place, source, shop.folder, name="orders", every=every)
     return shop.read_or_empty("order_decisions", _DECISIONS)
 
 
@@ -79,13 +79,28 @@ def _route(tables: Snapshot, batch: DataFrame) -> Snapshot:
     )
 
 
-def _place(shop: Snapshot, headers: DataFrame, lines: DataFrame) -> Snapshot:
-    screened = screen(shop, headers, lines)
-    noted = screened.headers.withColumn("eligible", F.isnull("fault"))
-    served = serve_in_turn(Delivery(noted, screened.lines))
-    decisions = served.headers.selectExpr(
+def _place(shop: Snapshot, batch: DataFrame, feeds: str) -> Snapshot:
+    headers, lines = _undecided_requests(shop, batch, feeds)
+    screened = alone = screen(shop, headers, lines)
+    if shop.version > shop.marks[_FIRST_VERSION]:
+        at_first = open_snapshot(shop.spark, shop.folder, shop.marks[_FIRST_VERSION])
+        alone = screen(at_first, headers, lines)
+    served = serve_in_turn(screened)
+
+    eligibility = alone.headers.selectExpr("request_id", "fault IS NULL AS eligible")
+    decisions = served.headers.join(eligibility, "request_id").selectExpr(
         "request_id", "order_id", "eligible", "fault IS NULL AS committed"
     )
     placed = served.sound()
     logs = {**served.quarantine(), "order_decisions": decisions}
     return commit_orders(shop, placed.headers, placed.lines, logs)
+
+
+def _undecided_requests(shop: Snapshot, batch: DataFrame, feeds: str) -> tuple[DataFrame, DataFrame]:
+    """Return the batch's headers that no earlier batch has brought, and their lines."""
+    decided = shop.read_or_empty("order_decisions", _DECISIONS).select("request_id")
+    fresh = batch.distinct().join(narrowed(decided, batch, "request_id"), "request_id", "left_anti")
+    headers = materialize(fresh, shop.spark)
+    all_lines = read_table(shop.spark, feeds, LINE_FEED)
+    lines = lookup(all_lines, headers.select("request_id"), "request_id", "left_semi")
+    return headers, materialize(lines)

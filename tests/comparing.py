@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -38,6 +40,13 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str | Path) -> None:
         assert got == wanted or all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def plan_of(frame: DataFrame) -> str:
+    """Return a frame's physical plan as `explain` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
@@ -46,13 +55,10 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     def plain(value: object) -> object:
         return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
-    def sort_key(row: tuple) -> list:
-        exact = [(value is None, value) for value, kind in zip(row, kinds) if kind != pa.float64()]
-        inexact = [(value is None, value) for value, kind in zip(row, kinds) if kind == pa.float64()]
-        return exact + inexact
-
-    kinds = table.schema.types
-    return sorted(zip(*(map(plain, column.to_pylist()) for column in table)), key=sort_key)
+    # Doubles are compared last, so that their rounding cannot change the order.
+    places = sorted(range(table.num_columns), key=lambda place: table[place].type == pa.float64())
+    rows = zip(*(map(plain, column.to_pylist()) for column in table))
+    return sorted(rows, key=lambda row: [(row[place] is None, row[place]) for place in places])
 
 
 def _close(got: object, wanted: object) -> bool:
