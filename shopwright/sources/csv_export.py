@@ -7,6 +7,8 @@ break. These options keep all of them as they are.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shopwright.sources.files import replacing
+
 # A file with line breaks inside its fields is read by one task, so files are kept short.
 RECORDS_PER_FILE = 250_000
 
@@ -26,10 +28,10 @@ def save_csv(rows: DataFrame, target: str, name: str) -> DataFrame:
 
     Null and empty text are both written as an empty field, and come back as null.
     """
-    path = f"{target}/{name}"
     writer = rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE)
-    writer.csv(path, mode="overwrite")
-    return read_saved_csv(rows.sparkSession, path, rows.schema)
+    with replacing(rows.sparkSession, target, name) as path:
+        writer.csv(path)
+    return read_saved_csv(rows.sparkSession, f"{target}/{name}", rows.schema)
 
 
 def read_saved_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,6 +31,12 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def move_to(self, path: str) -> None:
+        destination = Location(self._spark, path)
+        self._fs.mkdirs(destination._path.getParent())
+        if destination.exists() or not self._fs.rename(self._path, destination._path):
+            raise OSError(f"Cannot move {self.uri} to {path}.")
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -61,3 +70,21 @@ class OwnFolder(Location):
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
+
+
+@contextmanager
+def replacing(spark: SparkSession, target: str, name: str) -> Iterator[str]:
+    """Yield a path to write to, which becomes `target`/`name` once the block has succeeded.
+
+    A failed run thus leaves the last output in place. A replaced output is not deleted, but kept
+    under `target`/_earlier for its owner to prune.
+    """
+    staging = OwnFolder(spark, target, "_staging")
+    try:
+        yield f"{staging.uri}/{name}"
+        output = Location(spark, f"{target}/{name}")
+        if output.exists():
+            output.move_to(f"{target}/_earlier/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+        Location(spark, f"{staging.uri}/{name}").move_to(output.uri)
+    finally:
+        staging.remove()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.functions.dates import month_start
+from shopwright.sources.tables import save_table
 
 MONTH = "month"
 
@@ -18,11 +19,8 @@ def save_by_month(rows: DataFrame, day: str, target: str, name: str) -> DataFram
     Undated rows get a folder of their own. Rebalancing splits a crowded month over many tasks
     and merges quiet ones, so that files come out at an even size.
     """
-    path = f"{target}/{name}"
     dated = rows.withColumn(MONTH, month_start(F.col(day)))
-    writer = dated.hint("rebalance", MONTH).write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=MONTH)
-    return rows.sparkSession.read.schema(dated.schema).parquet(path)
+    return save_table(dated.hint("rebalance", MONTH), target, name, divided_by=MONTH)
 
 
 def days_between(monthly: DataFrame, day: str, first_day: date, last_day: date) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopwright.schema import Dataset
 from shopwright.shop import SHOP_TABLES
+from shopwright.sources.files import replacing
 from shopwright.sources.snapshots import open_snapshot
 
 # A folder of tables, or the caller's own DataFrames by table name.
@@ -44,8 +45,8 @@ def register_shop(spark: SparkSession, source: Source) -> None:
         rows.createOrReplaceTempView(name)
 
 
-def save_table(rows: DataFrame, target: str, name: str) -> DataFrame:
+def save_table(rows: DataFrame, target: str, name: str, divided_by: str | None = None) -> DataFrame:
     """Write a job's output `name` under `target`, in place of the last run's, and read it back."""
-    path = f"{target}/{name}"
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    with replacing(rows.sparkSession, target, name) as path:
+        rows.write.parquet(path, partitionBy=divided_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{target}/{name}")

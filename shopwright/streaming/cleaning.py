@@ -20,7 +20,7 @@ def clean_listing_stream(
     """
     target = target or scratch_path(spark, "listings")
     filled = fill_gaps(read_stream(spark, source, LISTINGS))
-    unseen = first_arrivals(filled.withColumn("digest", row_digest(filled.schema)), ["digest"])
+    unseen = first_arrivals(filled.withColumn("digest", row_digest(filled.schema)), key=["digest"])
     cleaned = with_amounts(unseen.drop("digest"))
 
     path = f"{target}/cleaned_listings.parquet"

@@ -36,7 +36,7 @@ def check_order_stream(
 
     Returns the verdict on every request so far, with the name of its customer.
     """
-    headers = first_arrivals(read_stream(spark, source, ORDER_FEED), ["request_id"])
+    headers = first_arrivals(read_stream(spark, source, ORDER_FEED), key=["request_id"])
     tables = commit_each_batch(headers, _route, source, target, name="order_checks", every=every)
     routed = union_all(
         tables.read_or_empty(name, _VERDICTS) for name in ("passed_headers", "quarantined_headers")
@@ -101,6 +101,6 @@ def _undecided_requests(shop: Snapshot, batch: DataFrame, feeds: str) -> tuple[D
     decided = shop.read_or_empty("order_decisions", _DECISIONS).select("request_id")
     fresh = batch.distinct().join(narrowed(decided, batch, "request_id"), "request_id", "left_anti")
     headers = materialize(fresh, shop.spark)
-    all_lines = read_table(shop.spark, feeds, LINE_FEED)
-    lines = lookup(all_lines, headers.select("request_id"), "request_id", "left_semi")
+    sent, wanted = read_table(shop.spark, feeds, LINE_FEED), headers.select("request_id")
+    lines = lookup(sent.distinct(), wanted, "request_id", "left_semi", origin=sent)
     return headers, materialize(lines)

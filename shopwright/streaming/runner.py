@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shopwright.operators.joins import union_all
 from shopwright.schema import Dataset
 from shopwright.sources.files import escape_glob
 from shopwright.sources.scratch import scratch_path, scratch_scope
@@ -39,13 +40,14 @@ def read_stream(spark: SparkSession, source: str, table: Dataset) -> DataFrame:
     return reader.parquet(f"{escape_glob(source)}/{table.name}[.]parquet")
 
 
-def first_arrivals(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Pass on one row for each key, however far apart its copies arrive.
+def first_arrivals(*file_streams: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Merge streams and pass on one row for each key, however far apart its copies arrive.
 
     Streaming deduplication does nothing before its shuffle, so all copies of a row would meet in
     one task. They are first thinned out in separate lanes, which leaves few to meet.
     """
-    laned = rows.withColumn("_lane", F.spark_partition_id() % _LANES)
+    lane = F.col("_metadata.row_index") % _LANES
+    laned = union_all(rows.withColumn("_lane", lane) for rows in file_streams)
     return laned.dropDuplicates([*key, "_lane"]).drop("_lane").dropDuplicates(list(key))
 
 

@@ -30,13 +30,13 @@ def track_stock_levels(
     instant they were received, and the log is consulted for oversold products only.
     """
     sent = read_stream(spark, source, LINE_FEED).where("quantity > 0 AND product_id IS NOT NULL")
-    lines = first_arrivals(sent, LINE_FEED.columns).select("product_id", "received_at", "quantity")
+    lines = first_arrivals(sent, key=LINE_FEED.columns)
     tables = commit_each_batch(lines, _apply, source, target, name=STOCK_LEVELS.name, every=every)
     return STOCK_LEVELS.read(tables)
 
 
 def _apply(tables: Snapshot, batch: DataFrame) -> Snapshot:
-    lines = materialize(batch, tables.spark)
+    lines = materialize(batch.select("product_id", "received_at", "quantity"), tables.spark)
     added = lines.groupBy("product_id").agg(F.sum("quantity").alias("added"))
     levels = materialize(
         added.join(tables.read(PRODUCTS), "product_id")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shopwright.functions.money import decimals_as_double, gross_amount
 from shopwright.functions.rows import first_that_applies
-from shopwright.operators.joins import union_all
 from shopwright.shop import LINE_FEED, ORDER_FEED, ORDERS
 from shopwright.sources.keyed import KeyedTable
 from shopwright.streaming.runner import commit_each_batch, first_arrivals, read_stream
@@ -56,7 +55,7 @@ def track_hourly_requests(
         "greatest(total_amount, 0) AS amount",
     )
     hours = (
-        first_arrivals(requests, ["request_id"])
+        first_arrivals(requests, key=["request_id"])
         .groupBy(F.window("sent_at", "1 hour")["start"].alias("hour_start"))
         .agg(
             F.count("*").alias("request_count"),
@@ -75,13 +74,11 @@ def match_headers_and_lines(
     The two streams are merged and aggregated. An outer join of streams would need a watermark,
     and could not take back an unmatched row when its partner arrives after all.
     """
-    parts = union_all(
-        read_stream(spark, source, feed).withColumn("is_line", F.lit(feed is LINE_FEED))
-        for feed in (LINE_FEED, ORDER_FEED)
-    )
+    lines = read_stream(spark, source, LINE_FEED).withColumn("is_line", F.lit(True))
+    headers = read_stream(spark, source, ORDER_FEED).withColumn("is_line", F.lit(False))
     priced = F.when(F.expr("quantity > 0 AND unit_price > 0"), gross_amount()).otherwise(0)
     requests = (
-        first_arrivals(parts, ["is_line", *LINE_FEED.columns])
+        first_arrivals(lines, headers, key=["is_line", *LINE_FEED.columns])
         .groupBy("request_id")
         .agg(
             F.expr("max(order_id) FILTER (WHERE NOT is_line) AS order_id"),

@@ -88,7 +88,7 @@ def test_sql_parameters_are_values_and_never_code(spark, small_shop):
 def test_a_rerun_replaces_the_saved_answers(spark, small_shop, shop_with, target):
     report.sales_report(spark, small_shop, target)
     report.sales_report(spark, shop_with(shop_orders=[order(1)]), target)
-    assert {path.name for path in Path(target).iterdir()} == set(report.STANDING_QUESTIONS)
+    assert {path.name for path in Path(target).glob("[a-z]*")} == set(report.STANDING_QUESTIONS)
     assert values_of(spark.read.parquet(f"{target}/filter_equals"), "order_id") == [1]
 
 

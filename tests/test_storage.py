@@ -12,6 +12,7 @@ from shopwright.shop import PRODUCTS
 from shopwright.sources import keyed
 from shopwright.sources.scratch import materialize, scratch_path, scratch_scope
 from shopwright.sources.snapshots import open_snapshot, open_target
+from shopwright.sources.tables import save_table
 from tests.building import frame, product
 from tests.comparing import rows_of, values_of
 
@@ -20,6 +21,10 @@ def file_of(rows):
     return Path(urlparse(rows.inputFiles()[0]).path)
 
 
+def failing_rows(spark):
+    return spark.range(1).selectExpr("bigint(raise_error('a made-up failure')) AS id")
+
+
 def test_every_version_stays_readable(spark, target):
     tables = open_snapshot(spark, target)
     for number in range(5):
@@ -33,9 +38,8 @@ def test_every_version_stays_readable(spark, target):
 
 def test_a_failed_write_changes_no_table(spark, target):
     tables = open_snapshot(spark, target).commit(append={"a": spark.range(1)})
-    failing = spark.range(1).selectExpr("bigint(raise_error('disk full')) AS id")
     with pytest.raises(PySparkException):
-        tables.commit(append={"a": spark.range(5), "b": failing})
+        tables.commit(append={"a": spark.range(5), "b": failing_rows(spark)})
     latest = open_snapshot(spark, target)
     assert (latest.version, latest.read("a").count(), latest.has("b")) == (1, 1, False)
 
@@ -75,6 +79,17 @@ def test_a_keyed_table_shows_the_latest_rows_before_and_after_a_rewrite(spark, t
     assert len(tables.paths("totals")) == 2
 
 
+def test_an_output_is_replaced_only_by_a_complete_one_and_is_never_deleted(spark, target):
+    save_table(spark.range(1), target, "out")
+    with pytest.raises(PySparkException):
+        save_table(failing_rows(spark), target, "out")
+    assert [path.name for path in Path(target).iterdir()] == ["out"]
+
+    assert values_of(save_table(spark.range(5, 6), target, "out"), "id") == [5]
+    [earlier] = Path(target).glob("_earlier/out-*")
+    assert values_of(spark.read.parquet(str(earlier)), "id") == [0]
+
+
 def test_scratch_tables_lie_in_the_shared_folder_and_a_scope_frees_only_its_own(spark):
     kept = file_of(materialize(spark.range(3)))
     with scratch_scope(spark):
