@@ -10,6 +10,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from typing import get_args, get_type_hints
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from shopwright.errors import ShopwrightError
@@ -64,7 +65,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and show its result. Return 1 if the job reports a failure."""
+    """Run one job and show its result. Return 1 if it reports a failure or cannot be planned."""
     options = vars(build_parser().parse_args(arguments))
     job, show, save = options.pop("job"), options.pop("show"), options.pop("save")
     logging.basicConfig(format="%(message)s")
@@ -76,6 +77,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except ShopwrightError as error:
         log.error("%s", error)
         return 1
+    except AnalysisException as error:
+        log.error("%s", error.getMessage())
+        return 1
     if save:
         result.write.parquet(save)
         result = spark.read.parquet(save)
@@ -93,7 +97,9 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
         kind = (get_args(hint) or [hint])[0]
         flag = "--" + parameter.name.replace("_", "-")
         if parameter.name == "target":
-            command.add_argument("target", nargs="?", help="the folder to write to; omit to try out")
+            command.add_argument("target", nargs="?", help="where to write; omit for a trial run")
+        elif parameter.name == "feeds":
+            command.add_argument(flag, help="the folder of the sent rows, if not the source")
         elif kind is bool:
             command.add_argument(flag, action="store_true")
         elif parameter.default is parameter.empty:

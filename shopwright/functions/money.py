@@ -15,7 +15,7 @@ PRICE_MARKS = '₹,"'
 MID_RANGE_FROM = 1000
 MID_RANGE_TO = 3000
 
-# Multiplying by this keeps every digit, whereas Spark rounds a decimal division.
+# Multiplying by this keeps every digit, whereas a decimal division may lose some.
 _ONE_PERCENT = Decimal("0.01")
 
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from shopwright.operators.joins import lookup, union_all
 from shopwright.operators.running import count_before, sum_before, with_running
-from shopwright.operators.sizing import group_limit
+from shopwright.operators.sizing import group_limit, materialize_if_large
 from shopwright.sources.scratch import materialize
 
 # The order in which requests are served.
@@ -79,7 +79,8 @@ def refused_requests(claims: DataFrame) -> DataFrame:
 
 def _oversubscribed(claims: DataFrame, resource: str) -> DataFrame:
     demand = claims.groupBy(resource).agg(F.expr("sum(amount) > min(capacity) AS short"))
-    return lookup(claims, demand.where("short").select(resource), resource, "left_semi")
+    short = materialize_if_large(demand.where("short").select(resource))
+    return lookup(claims, short, resource, "left_semi")
 
 
 def _settle(claims: DataFrame) -> DataFrame:

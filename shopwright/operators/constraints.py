@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.functions.rows import any_true, names_where
-from shopwright.operators.joins import flag_matches
+from shopwright.operators.joins import flag_listed, flag_taken, flag_unknown
+from shopwright.operators.sizing import materialize_if_large
 from shopwright.schema import Table
 
 RULES = ("not_null", "check", "primary_key", "unique", "foreign_key")
@@ -74,21 +75,18 @@ def with_violations(
     broken = {rule: {} for rule in RULES}
     broken.update(not_null=missing_values(table), check=failed_checks(table))
     flagged = rows
-
-    def is_among(keys: DataFrame, column: str) -> Column:
-        nonlocal flagged
-        flag = f"_found_{len(flagged.columns)}"
-        flagged = flag_matches(flagged, keys, column, flag, origin=rows)
-        return F.col(flag)
-
     for column, rule in table.unique_rules.items():
-        clash = is_among(rows.groupBy(column).count().where("count > 1"), column)
+        repeated = materialize_if_large(rows.groupBy(column).count().where("count > 1"))
+        flagged = flag_listed(flagged, repeated, column, f"{column}_repeated", rows)
+        broken[rule][column] = F.col(f"{column}_repeated")
         if stored is not None:
-            clash |= is_among(held_values(stored, table, column), column)
-        broken[rule][column] = clash
+            held = held_values(stored, table, column)
+            flagged = flag_taken(flagged, held, column, f"{column}_stored", rows)
+            broken[rule][column] |= F.col(f"{column}_stored")
     for column, parent in table.parents.items():
         keys = parents[parent.name].select(F.col(parent.key).alias(column))
-        broken["foreign_key"][column] = F.isnotnull(column) & ~is_among(keys, column)
+        flagged = flag_unknown(flagged, keys, column, f"{column}_unknown", rows)
+        broken["foreign_key"][column] = F.col(f"{column}_unknown")
 
     rules = [rule for rule in RULES if broken[rule]]
     at_fault = F.array(*(names_where(broken[rule]) for rule in rules))

@@ -15,7 +15,9 @@ from shopwright.operators.sizing import (
     find_hot_keys,
     fits_broadcast,
     group_limit,
+    shuffle_partitions,
 )
+from shopwright.sources.scratch import materialize
 
 # A hot key is cut into several times the pieces it needs, since pieces may hash to one task.
 _SALTS_PER_GROUP = 8
@@ -38,7 +40,8 @@ def lookup(
     """Join rows, whose keys may be skewed, to a table that has few rows per key.
 
     A table that passes the size check is broadcast. Otherwise the rows of hot keys are salted
-    over many tasks, and the table's rows for those keys are repeated once per salt.
+    over many tasks, and the table's rows for those keys are repeated once per salt. If each
+    task's part of the table passes the check, it is hashed, which saves sorting the rows.
 
     Args:
         how: "inner", "left", "left_semi" or "left_anti".
@@ -50,6 +53,8 @@ def lookup(
     table = narrowed(table, origin, key)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
+    if fits_broadcast(table, parts=shuffle_partitions(rows.sparkSession)):
+        table = table.hint("shuffle_hash")
     hot = find_hot_keys(origin, key)
     if not hot:
         return rows.join(table, key, how)
@@ -70,12 +75,43 @@ def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return table
 
 
-def flag_matches(
-    rows: DataFrame, keys: DataFrame, key: str, flag: str, *, origin: DataFrame | None = None
+def flag_listed(
+    rows: DataFrame, keys: DataFrame, key: str, flag: str, origin: DataFrame
 ) -> DataFrame:
     """Add the boolean `flag`: whether a row's key is among the distinct `keys`."""
     found = lookup(rows, keys.select(key, F.lit(True).alias(flag)), key, origin=origin)
-    return found.withColumn(flag, F.col(flag).isNotNull())
+    return found.withColumn(flag, F.isnotnull(flag))
+
+
+def flag_taken(
+    rows: DataFrame, keys: DataFrame, key: str, flag: str, origin: DataFrame
+) -> DataFrame:
+    """Flag the rows, normally few, whose key is among the distinct `keys`.
+
+    With many keys, the clashing ones are found first, so that the rows need not be shuffled. New
+    keys tend to lie beyond the stored range, and then the stored keys are not shuffled either.
+    """
+    keys = keys.select(key)
+    if not fits_broadcast(keys):
+        within = F.col(key) <= keys.agg(F.max(key)).scalar()
+        suspects = materialize(origin.select(key).where(within).distinct())
+        keys = materialize(keys.join(suspects, key, "left_semi"))
+    return flag_listed(rows, keys, key, flag, origin)
+
+
+def flag_unknown(
+    rows: DataFrame, keys: DataFrame, key: str, flag: str, origin: DataFrame
+) -> DataFrame:
+    """Flag the rows, normally few, whose key is neither null nor among the distinct `keys`.
+
+    With many keys, the unknown ones are found first, so that the rows need not be shuffled.
+    """
+    keys = keys.select(key)
+    if fits_broadcast(keys):
+        known = flag_listed(rows, keys, key, flag, origin)
+        return known.withColumn(flag, F.isnotnull(key) & ~F.col(flag))
+    unknown = origin.select(key).distinct().join(narrowed(keys, origin, key), key, "left_anti")
+    return flag_listed(rows, materialize(unknown), key, flag, origin)
 
 
 def join_parents(children: DataFrame, parents: DataFrame, key: str, keep: str) -> DataFrame:

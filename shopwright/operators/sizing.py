@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopwright.sources.scratch import materialize
+
 # A group with more rows than this is split over several tasks.
 GROUP_LIMIT_SETTING = "spark.shopwright.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
@@ -34,10 +36,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Check the rows' size against `spark.sql.autoBroadcastJoinThreshold`."""
+def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
+    """Check the rows, or one of their equal `parts`, against Spark's broadcast threshold."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold() * parts
+
+
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """Write rows down, to reuse them or learn their size, unless they are known to be few."""
+    return rows if fits_broadcast(rows) else materialize(rows)
 
 
 def use_all_cores(rows: DataFrame, *spread_by: str) -> DataFrame:

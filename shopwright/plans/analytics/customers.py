@@ -14,6 +14,7 @@ from shopwright.operators.joins import lookup
 from shopwright.operators.profiling import SKETCH_BITS
 from shopwright.operators.ranking import first_per_group
 from shopwright.operators.running import count_before, max_before, sum_before, with_running
+from shopwright.operators.sizing import materialize_if_large
 from shopwright.plans.analytics.sold import live, sold_lines
 from shopwright.shop import CANCELLED, CUSTOMERS, LINES, ORDERS, PRODUCTS, SHOP_TABLES
 from shopwright.sources.tables import Source, read_table, read_tables
@@ -44,7 +45,8 @@ def purchase_summaries(spark: SparkSession, source: Source) -> DataFrame:
     return (
         customers.select("customer_id")
         .join(habits, "customer_id", "left")
-        .join(favourites.selectExpr("customer_id", "category AS top_category"), "customer_id", "left")
+        .join(favourites.drop("units"), "customer_id", "left")
+        .withColumnRenamed("category", "top_category")
         .fillna(0, ["order_count", "cancelled_count", "total_spent"])
     )
 
@@ -146,5 +148,8 @@ def _account_links(customers: DataFrame) -> DataFrame:
         F.col("customer_id").alias("node"), F.explode(F.array(*identities)).alias("identity")
     ).where("identity IS NOT NULL")
 
-    holders = accounts.groupBy("identity").agg(F.min("node").alias("other"), F.count("*").alias("n"))
-    return lookup(accounts, holders.where("n > 1"), "identity", "inner").where("node != other")
+    holders = accounts.groupBy("identity").agg(
+        F.min("node").alias("other"), F.count("*").alias("holders")
+    )
+    shared = materialize_if_large(holders.where("holders > 1"))
+    return lookup(accounts, shared, "identity", "inner").where("node != other")

@@ -91,7 +91,8 @@ def top_products_by_state(spark: SparkSession, source: Source, *, count: int = 5
 def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
     """Rank the catalogue by net sales, and split it into the vital few, the middle and the tail."""
     lines, orders, products = read_tables(spark, source, LINES, ORDERS, PRODUCTS)
-    sales = in_live_orders(lines, orders).groupBy("product_id").agg(F.sum(net_amount()).alias("net"))
+    by_product = in_live_orders(lines, orders).groupBy("product_id")
+    sales = by_product.agg(F.sum(net_amount()).alias("net"))
     catalogue = materialize(
         products.join(sales, "product_id", "left").selectExpr(
             "product_id", "coalesce(net, 0) AS net_amount"

@@ -11,6 +11,7 @@ from shopwright.errors import DataQualityError
 from shopwright.operators.constraints import list_violations, with_violations
 from shopwright.operators.intake import distinct_requests
 from shopwright.operators.joins import union_all
+from shopwright.operators.sizing import materialize_if_large
 from shopwright.plans.changes.delivery import (
     DUPLICATE_KEY,
     OUT_OF_STOCK,
@@ -48,8 +49,8 @@ def attempt_order_batch(
     headers, lines = read_tables(spark, feeds or source, ORDER_FEED, LINE_FEED)
     attempt = apply_batch(
         open_target(spark, source, target),
-        distinct_requests(headers, ORDER_FEED),
-        distinct_requests(lines, LINE_FEED),
+        materialize_if_large(distinct_requests(headers, ORDER_FEED)),
+        materialize_if_large(distinct_requests(lines, LINE_FEED)),
     )
     bad_rows = attempt.violations.where("rule_no = 1").select("table_name")
     totals = _control_totals(attempt.shop, bad_rows, "bad_rows")

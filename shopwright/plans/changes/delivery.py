@@ -11,7 +11,7 @@ from shopwright.functions.rows import first_that_applies
 from shopwright.operators.admission import TURN, contested_claims
 from shopwright.operators.constraints import is_invalid
 from shopwright.operators.intake import conform, distinct_requests
-from shopwright.operators.joins import flag_matches, lookup
+from shopwright.operators.joins import flag_taken, flag_unknown, lookup
 from shopwright.plans.changes.stock import lowered_stock
 from shopwright.shop import CUSTOMERS, LINE_FEED, LINES, ORDER_FEED, ORDERS, PRODUCTS
 from shopwright.sources.scratch import materialize
@@ -86,7 +86,7 @@ def screen(shop: Snapshot, sent_headers: DataFrame, sent_lines: DataFrame) -> De
     """Judge each request by itself against the rules and the stored tables."""
     stock = shop.read(PRODUCTS).select("product_id", "stock_qty")
     lines = lookup(distinct_requests(sent_lines, LINE_FEED), stock, "product_id", origin=sent_lines)
-    lines = flag_matches(lines, shop.read(LINES), "item_id", "item_stored", origin=sent_lines)
+    lines = flag_taken(lines, shop.read(LINES), "item_id", "item_stored", sent_lines)
     lines = materialize(lines)
 
     repeats_item = F.count("item_id") > F.count_distinct("item_id")
@@ -100,13 +100,13 @@ def screen(shop: Snapshot, sent_headers: DataFrame, sent_lines: DataFrame) -> De
 
     requests = distinct_requests(sent_headers, ORDER_FEED)
     headers = requests.join(line_findings, "request_id", "left")
-    for table, flag in ((CUSTOMERS, "customer_stored"), (ORDERS, "order_stored")):
-        headers = flag_matches(headers, shop.read(table), table.key, flag, origin=sent_headers)
+    headers = flag_unknown(headers, shop.read(CUSTOMERS), "customer_id", "stranger", sent_headers)
+    headers = flag_taken(headers, shop.read(ORDERS), "order_id", "order_stored", sent_headers)
     stray_line = F.expr("lowest_order_id != order_id OR highest_order_id != order_id")
     fault = first_that_applies(
         [
             (INVALID, is_invalid(ORDERS) | F.col("invalid_line") | stray_line),
-            (UNKNOWN_PARENT, F.expr("NOT customer_stored OR unknown_product")),
+            (UNKNOWN_PARENT, F.expr("stranger OR unknown_product")),
             (DUPLICATE_KEY, F.expr("order_stored OR duplicate_item")),
         ]
     )

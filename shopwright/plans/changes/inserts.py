@@ -10,7 +10,7 @@ from shopwright.functions.rows import any_true, first_that_applies
 from shopwright.operators.admission import TURN, contested_claims, refused_requests
 from shopwright.operators.constraints import held_values, is_invalid, row_faults
 from shopwright.operators.intake import conform, distinct_requests, with_defaults
-from shopwright.operators.joins import flag_matches, lookup, union_all
+from shopwright.operators.joins import flag_listed, flag_taken, lookup, union_all
 from shopwright.operators.ranking import first_per_group
 from shopwright.schema import Feed, Table
 from shopwright.shop import CUSTOMER_FEED, PRODUCT_FEED, PRODUCTS
@@ -55,7 +55,7 @@ def upsert_products(
     stored, sent = tables.read(PRODUCTS), read_table(spark, feeds or source, PRODUCT_FEED)
     valid = with_defaults(sent, PRODUCT_FEED).where(~is_invalid(PRODUCTS))
     latest = conform(first_per_group(valid, ["product_id"], [*map(F.desc, TURN)]), PRODUCTS)
-    changed = flag_matches(latest, stored, "product_id", "known", origin=sent).selectExpr(
+    changed = flag_listed(latest, stored, "product_id", "known", sent).selectExpr(
         *PRODUCTS.columns, "if(known, 'replaced', 'inserted') AS action"
     )
     changed = materialize(changed)
@@ -78,7 +78,7 @@ def judge_inserts(requests: DataFrame, table: Table, stored: DataFrame) -> DataF
     flagged = requests
     for column in table.unique_rules:
         values = held_values(stored, table, column)
-        flagged = flag_matches(flagged, values, column, f"{column}_stored", origin=requests)
+        flagged = flag_taken(flagged, values, column, f"{column}_stored", requests)
     flagged = materialize(flagged)
 
     is_stored = any_true(F.col(f"{column}_stored") for column in table.unique_rules)

@@ -12,6 +12,7 @@ from shopwright.functions.money import decimals_as_double
 from shopwright.operators.constraints import list_violations, with_violations
 from shopwright.operators.intake import conform, distinct_requests
 from shopwright.operators.joins import union_all
+from shopwright.operators.sizing import materialize_if_large
 from shopwright.shop import ORDER_FEED, ORDERS, SHOP_TABLES, feed_for
 from shopwright.sources.scratch import materialize, scratch_path
 from shopwright.sources.snapshots import Snapshot, open_snapshot, open_target
@@ -53,7 +54,8 @@ def bulk_append(
     feed = feed_for(table)
     tables = open_target(spark, source, target)
     shop = {stored.name: tables.read(stored) for stored in SHOP_TABLES}
-    requests = distinct_requests(read_table(spark, feeds or source, feed), feed)
+    sent = read_table(spark, feeds or source, feed)
+    requests = materialize_if_large(distinct_requests(sent, feed))
     judged = materialize(with_violations(requests, feed.table, shop, shop[table]))
     changed = tables.commit(
         append={

@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopwright.errors import ShopwrightError
 from shopwright.operators.profiling import text_profile
 from shopwright.plans.listings.steps import (
     fill_gaps,
@@ -21,7 +22,7 @@ from shopwright.plans.listings.steps import (
 from shopwright.session import run_together
 from shopwright.shop import LISTING_RECORDS, LISTINGS
 from shopwright.sources.csv_export import save_csv
-from shopwright.sources.csv_files import read_csv_records
+from shopwright.sources.csv_files import list_csv_files, read_csv_records
 from shopwright.sources.csv_records import (
     malformed,
     parse_records,
@@ -100,6 +101,8 @@ def clean_listing_files(
 def _parse(spark: SparkSession, source: Source) -> DataFrame:
     if has_table(spark, source, LISTING_RECORDS):
         records = read_table(spark, source, LISTING_RECORDS)
+    elif list_csv_files(spark, source).isEmpty():
+        raise ShopwrightError(f"There are no CSV files in {source}.")
     else:
         records = materialize(read_csv_records(spark, [source]))
     return parse_records(records, LISTINGS.columns)

@@ -87,7 +87,9 @@ FROM names LEFT JOIN cells ON place = position
 GROUP BY column_name, position
 """
 
-INFERRED_LISTING_SCHEMA = f"SELECT position, column_name, inferred_type FROM ({LISTING_FILE_PROFILE})"
+INFERRED_LISTING_SCHEMA = f"""
+SELECT position, column_name, inferred_type FROM ({LISTING_FILE_PROFILE})
+"""
 
 LISTING_LOAD_HISTORY = f"""{_DELIVERED},
 firsts AS (SELECT min(file_date) AS file_date FROM {_filled("dated")} GROUP BY {_COLUMNS})

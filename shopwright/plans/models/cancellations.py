@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,10 +37,9 @@ def cancellation_risk(
         return _scores(labelled.where("NOT past"), F.lit(shop_rate))
 
     examples = materialize(_with_inputs(labelled, customers, shop_rate))
-    examples = examples.withColumn("features", array_to_vector(F.col("inputs")))
-    model = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4).fit(examples.where("past"))
-    scored = model.transform(examples.where("NOT past"))
-    return _scores(scored, vector_to_array(F.col("probability"))[1])
+    training = examples.where("past").withColumn("features", array_to_vector(F.col("inputs")))
+    model = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4).fit(training)
+    return _scores(examples.where("NOT past"), _probability(model))
 
 
 def _with_inputs(labelled: DataFrame, customers: DataFrame, shop_rate: float) -> DataFrame:
@@ -70,5 +69,12 @@ def _with_inputs(labelled: DataFrame, customers: DataFrame, shop_rate: float) ->
     return known.select("order_id", "cancelled", "past", "label", numbers.alias("inputs"))
 
 
+def _probability(model: LogisticRegressionModel) -> Column:
+    """Apply the model. Its last digits vary with the order in which tasks end, and are dropped."""
+    weights = model.coefficients.toArray().round(6).tolist()
+    terms = (F.col("inputs")[place] * weight for place, weight in enumerate(weights))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(round(model.intercept, 6)))))
+
+
 def _scores(orders: DataFrame, probability: Column) -> DataFrame:
     return orders.select("order_id", "cancelled", probability.alias("cancel_probability"))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.operators.joins import lookup, union_all
+from shopwright.operators.sizing import use_all_cores
 from shopwright.plans.listings.steps import TEXT_PLACEHOLDERS
 from shopwright.session import run_together
 from shopwright.shop import LISTINGS
@@ -34,10 +35,11 @@ def estimate_ratings(spark: SparkSession, source: Source, *, folds: int = 3) ->
     seller's other listings beat that regression. Listings are dealt into folds by their id, and
     each fold's model is fitted on the others, so it has seen no row of a listing it estimates.
     """
-    listings = _with_word_features(_one_row_per_listing(read_table(spark, source, LISTINGS)))
-    fold = F.pmod(F.xxhash64("listing_id"), F.lit(folds)).alias("fold")
+    listings = read_table(spark, source, LISTINGS).where("listing_id IS NOT NULL")
     examples = materialize(
-        listings.select("listing_id", "known_rating", "seller_name", "features", fold)
+        _descriptions(listings)
+        .join(_known_ratings(listings), "listing_id", "left")
+        .withColumn("fold", F.pmod(F.xxhash64("listing_id"), F.lit(folds)))
     )
     fits = [partial(_predict_from_words, examples, number) for number in range(folds)]
     predicted = materialize(union_all(run_together(spark, fits)))
@@ -54,32 +56,29 @@ def estimate_ratings(spark: SparkSession, source: Source, *, folds: int = 3) ->
     )
 
 
-def _one_row_per_listing(listings: DataFrame) -> DataFrame:
-    """Average each listing's distinct valid ratings, and pick one review and one seller."""
+def _known_ratings(listings: DataFrame) -> DataFrame:
+    """Average each listing's distinct valid ratings."""
+    valid = listings.where(F.col("rating").between(LOWEST_RATING, HIGHEST_RATING))
+    return valid.groupBy("listing_id").agg(F.expr("avg(DISTINCT rating) AS known_rating"))
+
+
+def _descriptions(listings: DataFrame) -> DataFrame:
+    """Pick one seller and one review for each listing, and turn the review into `features`."""
 
     def given(name: str) -> Column:
         return F.coalesce(F.max(F.nullif(name, F.lit(TEXT_PLACEHOLDERS[name]))), F.lit(""))
 
-    rating = F.when(F.col("rating").between(LOWEST_RATING, HIGHEST_RATING), F.col("rating"))
-    return (
-        listings.where("listing_id IS NOT NULL")
-        .groupBy("listing_id")
-        .agg(
-            F.try_divide(F.sum_distinct(rating), F.count_distinct(rating)).alias("known_rating"),
-            given("what_customers_said").alias("review"),
-            given("seller_name").alias("seller_name"),
-        )
+    described = listings.groupBy("listing_id").agg(
+        given("what_customers_said").alias("review"), given("seller_name").alias("seller_name")
     )
-
-
-def _with_word_features(listings: DataFrame) -> DataFrame:
+    described = use_all_cores(described)
     for step in (
         RegexTokenizer(inputCol="review", outputCol="words", pattern=r"[\s.,;!?]+"),
         HashingTF(inputCol="words", outputCol="word_counts", numFeatures=WORD_SLOTS),
         Normalizer(inputCol="word_counts", outputCol="features"),
     ):
-        listings = step.transform(listings)
-    return listings
+        described = step.transform(described)
+    return described.select("listing_id", "seller_name", "features")
 
 
 def _predict_from_words(examples: DataFrame, fold: int) -> DataFrame:

@@ -1 +1,4 @@
-"""Checks of the feeds and the stored tables against the declared rules."""
+"""Checks of the feeds and the stored tables against the declared rules.
+
+Checks that compare the two take the sent rows from `feeds`, by default from `source`.
+"""

@@ -17,7 +17,7 @@ from shopwright.shop import CUSTOMER_FEED, CUSTOMERS, FEEDS, LINE_FEED, ORDER_FE
 from shopwright.sources.tables import Source, read_shop, read_table, read_tables
 
 
-def key_clashes(spark: SparkSession, source: Source) -> DataFrame:
+def key_clashes(spark: SparkSession, source: Source, *, feeds: Source | None = None) -> DataFrame:
     """Find the primary keys that would be null or repeated if the feeds were appended."""
     shop = read_shop(spark, source)
     return union_all(
@@ -27,13 +27,14 @@ def key_clashes(spark: SparkSession, source: Source) -> DataFrame:
             "stored_rows",
             "incoming_rows",
         )
-        for feed, requests in _all_requests(spark, source)
+        for feed, requests in _all_requests(spark, feeds or source)
     )
 
 
-def email_clashes(spark: SparkSession, source: Source) -> DataFrame:
+def email_clashes(spark: SparkSession, source: Source, *, feeds: Source | None = None) -> DataFrame:
     """Find the emails that more than one stored or incoming customer claims."""
-    stored, sent = read_tables(spark, source, CUSTOMERS, CUSTOMER_FEED)
+    stored = read_table(spark, source, CUSTOMERS)
+    sent = read_table(spark, feeds or source, CUSTOMER_FEED)
     return contested_values(stored, sent.distinct(), "email").where("email IS NOT NULL")
 
 

@@ -36,8 +36,14 @@ sent_lines AS (
 
 # For each feed: its stored table, and its required columns with the key first.
 _FEEDS = {
-    "sent_customers": ("shop_customers", "customer_id first_name last_name email city state join_date"),
-    "sent_products": ("shop_products", "product_id product_name category brand unit_price stock_qty"),
+    "sent_customers": (
+        "shop_customers",
+        "customer_id first_name last_name email city state join_date",
+    ),
+    "sent_products": (
+        "shop_products",
+        "product_id product_name category brand unit_price stock_qty",
+    ),
     "sent_orders": ("shop_orders", "order_id customer_id status total_amount"),
     "sent_lines": ("shop_order_items", "item_id order_id product_id quantity unit_price"),
 }

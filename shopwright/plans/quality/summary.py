@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,32 +11,36 @@ from shopwright.errors import DataQualityError
 from shopwright.operators.constraints import RULES, list_violations, with_violations
 from shopwright.operators.intake import distinct_requests
 from shopwright.operators.joins import union_all
+from shopwright.operators.sizing import materialize_if_large
+from shopwright.schema import Feed
+from shopwright.session import run_together
 from shopwright.shop import FEEDS
 from shopwright.sources.scratch import scratch_path
 from shopwright.sources.tables import Source, read_shop, read_tables, save_table
 
 
-def quality_report(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def quality_report(
+    spark: SparkSession, source: Source, target: str | None = None, *, feeds: Source | None = None
+) -> DataFrame:
     """Count, for each feed and kind of rule, the distinct rows that break it.
 
     Every finding is written to `violations`. A foreign key may point to a stored row or to any
     row of the parent's feed, since both may be loaded together.
     """
     shop = read_shop(spark, source)
-    sent = read_tables(spark, source, *FEEDS)
+    sent = read_tables(spark, feeds or source, *FEEDS)
     parents = {}
     for feed, rows in zip(FEEDS, sent):
         name, key = feed.table.name, feed.table.key
         parents[name] = shop[name].select(key).union(rows.select(key)).distinct()
 
-    findings, sizes = [], []
-    for feed, rows in zip(FEEDS, sent):
-        requests = distinct_requests(rows, feed)
+    def check(feed: Feed, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        requests = materialize_if_large(distinct_requests(rows, feed))
         judged = with_violations(requests, feed.table, parents, shop[feed.table.name])
-        findings.append(list_violations(judged, feed.table, feed.name))
-        sizes.append(
-            requests.agg(F.lit(feed.name).alias("table_name"), F.count("*").alias("rows_checked"))
-        )
+        size = requests.selectExpr(f"'{feed.name}' AS table_name", "count(*) AS rows_checked")
+        return list_violations(judged, feed.table, feed.name), size
+
+    findings, sizes = zip(*run_together(spark, [partial(check, *one) for one in zip(FEEDS, sent)]))
     target = target or scratch_path(spark, "quality")
     violations = save_table(union_all(findings), target, "violations")
 
@@ -43,9 +49,11 @@ def quality_report(spark: SparkSession, source: Source, target: str | None = Non
     return every_rule.join(failed, ["table_name", "rule"], "left").fillna({"rows_failed": 0})
 
 
-def quality_gate(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
+def quality_gate(
+    spark: SparkSession, source: Source, target: str | None = None, *, feeds: Source | None = None
+) -> DataFrame:
     """Run the quality report, and fail with `DataQualityError` if any rule is broken."""
-    report = quality_report(spark, source, target)
+    report = quality_report(spark, source, target, feeds=feeds)
     broken = report.where("rows_failed > 0").orderBy("table_name", "rule").collect()
     if broken:
         listed = "; ".join(f"{row.table_name} {row.rule}: {row.rows_failed}" for row in broken)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopwright.functions.money import MID_RANGE_TO, exact_mean
@@ -84,8 +84,9 @@ def _leaders(
     scored = rows.groupBy(F.col(subject).alias("subject")).agg(
         measure.cast("double").alias("measure"), score.alias("score")
     )
-    last_place = scored.orderBy(F.desc("score")).limit(places).agg(F.min("score")).scalar()
-    return scored.where(F.col("score") >= last_place)
+    # Spark applies the limit in every task first, so only contenders reach the final ranking.
+    place = F.rank().over(Window.orderBy(F.desc("score")))
+    return scored.withColumn("place", place).where(F.col("place") <= places)
 
 
 def _mean_for_ranking(price: Column) -> Column:

@@ -34,7 +34,8 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     """
     spark = session or rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    # Building dictionaries would double the time to write, for a table that is read a few times.
+    rows.write.option("parquet.enable.dictionary", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

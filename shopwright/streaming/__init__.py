@@ -3,4 +3,5 @@
 Each job keeps its output tables and its checkpoint in `target`, and resumes from there. By
 default it handles what has arrived, stops and returns its result; given `every`, such as
 "1 minute", it runs until stopped. No job sets a watermark, because no row is too late to count.
+Jobs that also need the stored tables can take the arriving files from a separate folder, `feeds`.
 """

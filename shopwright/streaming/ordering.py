@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shopwright.functions.rows import first_that_applies
 from shopwright.operators.constraints import row_faults
 from shopwright.operators.intake import with_defaults
-from shopwright.operators.joins import flag_matches, lookup, narrowed, union_all
+from shopwright.operators.joins import flag_taken, lookup, narrowed, union_all
 from shopwright.plans.changes.delivery import commit_orders, screen
 from shopwright.plans.changes.placement import serve_in_turn
 from shopwright.shop import CUSTOMERS, LINE_FEED, ORDER_FEED, ORDERS
@@ -30,13 +30,18 @@ _FIRST_VERSION = "orders_first_version"
 
 
 def check_order_stream(
-    spark: SparkSession, source: str, target: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    feeds: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Judge each header by itself, and route it to `passed_headers` or `quarantined_headers`.
 
     Returns the verdict on every request so far, with the name of its customer.
     """
-    headers = first_arrivals(read_stream(spark, source, ORDER_FEED), key=["request_id"])
+    headers = first_arrivals(read_stream(spark, feeds or source, ORDER_FEED), key=["request_id"])
     tables = commit_each_batch(headers, _route, source, target, name="order_checks", every=every)
     routed = union_all(
         tables.read_or_empty(name, _VERDICTS) for name in ("passed_headers", "quarantined_headers")
@@ -45,7 +50,12 @@ def check_order_stream(
 
 
 def place_order_stream(
-    spark: SparkSession, source: str, target: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    feeds: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Place each arriving order whole or not at all, never overselling and never twice.
 
@@ -57,8 +67,8 @@ def place_order_stream(
     shop = open_target(spark, source, target)
     if _FIRST_VERSION not in shop.marks:
         shop = shop.marked(_FIRST_VERSION, shop.version + 1).commit()
-    headers = read_stream(spark, source, ORDER_FEED)
-    place = partial(_place, feeds=source)
+    headers = read_stream(spark, feeds or source, ORDER_FEED)
+    place = partial(_place, feeds=feeds or source)
     shop = commit_each_batch(headers, place, source, shop.folder, name="orders", every=every)
     return shop.read_or_empty("order_decisions", _DECISIONS)
 
@@ -67,7 +77,7 @@ def _route(tables: Snapshot, batch: DataFrame) -> Snapshot:
     headers = materialize(with_defaults(batch, ORDER_FEED), tables.spark)
     names = tables.read(CUSTOMERS).select("customer_id", "first_name", "last_name")
     known = lookup(headers, names.withColumn("named", F.lit(True)), "customer_id")
-    known = flag_matches(known, tables.read(ORDERS), "order_id", "stored", origin=headers)
+    known = flag_taken(known, tables.read(ORDERS), "order_id", "stored", headers)
     against_stored = [("primary_key", F.col("stored")), ("foreign_key", F.isnull("named"))]
     verdict = first_that_applies([*row_faults(ORDERS), *against_stored], "passed")
     judged = materialize(known.withColumn("verdict", verdict).drop("stored", "named"))
@@ -80,7 +90,7 @@ def _route(tables: Snapshot, batch: DataFrame) -> Snapshot:
 
 
 def _place(shop: Snapshot, batch: DataFrame, feeds: str) -> Snapshot:
-    headers, lines = _undecided_requests(shop, batch, feeds)
+    headers, lines = _new_requests(shop, batch, feeds)
     screened = alone = screen(shop, headers, lines)
     if shop.version > shop.marks[_FIRST_VERSION]:
         at_first = open_snapshot(shop.spark, shop.folder, shop.marks[_FIRST_VERSION])
@@ -96,7 +106,7 @@ def _place(shop: Snapshot, batch: DataFrame, feeds: str) -> Snapshot:
     return commit_orders(shop, placed.headers, placed.lines, logs)
 
 
-def _undecided_requests(shop: Snapshot, batch: DataFrame, feeds: str) -> tuple[DataFrame, DataFrame]:
+def _new_requests(shop: Snapshot, batch: DataFrame, feeds: str) -> tuple[DataFrame, DataFrame]:
     """Return the batch's headers that no earlier batch has brought, and their lines."""
     decided = shop.read_or_empty("order_decisions", _DECISIONS).select("request_id")
     fresh = batch.distinct().join(narrowed(decided, batch, "request_id"), "request_id", "left_anti")

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shopwright.errors import ShopwrightError
 from shopwright.operators.joins import union_all
 from shopwright.schema import Dataset
 from shopwright.sources.files import escape_glob
 from shopwright.sources.scratch import scratch_path, scratch_scope
-from shopwright.sources.snapshots import Snapshot, open_target
+from shopwright.sources.snapshots import Snapshot, open_snapshot, open_target
 
 FILES_PER_BATCH_SETTING = "spark.shopwright.filesPerBatch"
 DEFAULT_FILES_PER_BATCH = 1_000
@@ -34,6 +35,8 @@ _LANES = 1_024
 
 def read_stream(spark: SparkSession, source: str, table: Dataset) -> DataFrame:
     """Follow a table's files with its declared schema."""
+    if table.name in open_snapshot(spark, source).tables:
+        raise ShopwrightError(f"{table.name} in {source} has versions; a stream needs plain files.")
     files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
     reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a pattern matches a single file as well.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwright.operators.joins import lookup
+from shopwright.operators.joins import lookup, narrowed
 from shopwright.operators.running import sum_before, with_running
 from shopwright.shop import LINE_FEED, PRODUCTS
 from shopwright.sources.keyed import KeyedTable
@@ -22,15 +22,20 @@ STOCK_LEVELS = KeyedTable(
 
 
 def track_stock_levels(
-    spark: SparkSession, source: str, target: str | None = None, *, every: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    feeds: str | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Keep each ordered product's demand, remaining stock and moment of overselling up to date.
 
     A late line can move that moment back. So quantities are logged in `demand_log` by the
     instant they were received, and the log is consulted for oversold products only.
     """
-    sent = read_stream(spark, source, LINE_FEED).where("quantity > 0 AND product_id IS NOT NULL")
-    lines = first_arrivals(sent, key=LINE_FEED.columns)
+    sent = read_stream(spark, feeds or source, LINE_FEED)
+    lines = first_arrivals(sent.where("quantity > 0"), key=LINE_FEED.columns)
     tables = commit_each_batch(lines, _apply, source, target, name=STOCK_LEVELS.name, every=every)
     return STOCK_LEVELS.read(tables)
 
@@ -38,9 +43,10 @@ def track_stock_levels(
 def _apply(tables: Snapshot, batch: DataFrame) -> Snapshot:
     lines = materialize(batch.select("product_id", "received_at", "quantity"), tables.spark)
     added = lines.groupBy("product_id").agg(F.sum("quantity").alias("added"))
+    so_far = narrowed(STOCK_LEVELS.read(tables).select("product_id", "demand"), lines, "product_id")
     levels = materialize(
         added.join(tables.read(PRODUCTS), "product_id")
-        .join(STOCK_LEVELS.read(tables).select("product_id", "demand"), "product_id", "left")
+        .join(so_far, "product_id", "left")
         .selectExpr("product_id", "stock_qty", "coalesce(demand, 0) + added AS demand")
         .withColumn("remaining", F.col("stock_qty") - F.col("demand"))
     )
@@ -52,7 +58,7 @@ def _apply(tables: Snapshot, batch: DataFrame) -> Snapshot:
 
 def _overselling_moments(log: DataFrame, oversold: DataFrame) -> DataFrame:
     """Find for each product the first instant by which more was ordered than is in stock."""
-    instants = (
+    instants = materialize(
         lookup(log, oversold.select("product_id", "stock_qty"), "product_id", "inner")
         .groupBy("product_id", "stock_qty", "received_at")
         .agg(F.sum("quantity").alias("quantity"))

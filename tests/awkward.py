@@ -28,11 +28,15 @@ _DAYS = [
     ).split()
 ]
 _PRICE_TEXTS = [
-    *("1299", "₹1,299", '"₹1,299.00"', "\t₹ 1,23,456.50\n", " ₹3000 ", "1e3", "+.5", "5."),
-    *("-0", "0", "", " ", "₹", "12d", "1 299", "Infinity", "NaN", "1e999", "१२९९", "0x10", None),
+    *("1299", "₹1,299", '"₹1,299.00"', "\t₹ 1,23,456.50\n", "\u00a0₹3000\u2009"),
+    *("1e3", "+.5", "5.", "-0", "0"),
+    *("", " ", "₹", "12d", "1 299", "Infinity", "NaN", "1e999", "१२९९", "0x10", None),
 ]
 _TEXTS = ["a", "A", " a ", "", " ", "NA", 'say "hi", then\nleave', "back\\", '\\"', "#1", "😀", None]
-_CSV_NUMBERS = ["35", "35.0", " 35 ", '"35"', "+35", "-0.0", "0", "3.5e1", "x", "", '"NaN"', "9" * 20]
+_CSV_NUMBERS = [
+    *("35", "35.0", " 35 ", '"35"', "+35", "-0.0", "0", "3.5e1"),
+    *("x", "", '"NaN"', "9" * 20),
+]
 _CSV_TEXTS = [
     *("a", '"a"', " a", " ", "", '""', '""""', "N/A", '"None"', "na", "No Review"),
     *('5" nail', 'a""b', ' "a"', '"x,\ny ""z"""', "back\\", '"back\\"', '"₹1,299"', "1299"),

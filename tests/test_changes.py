@@ -44,7 +44,10 @@ def shop_with_order(shop_with):
         shop_orders=[order(1)],
         shop_order_items=[line(1, 1, 1)],
         incoming_orders=[sent(1, order(2, status=None), status_omitted=True)] * 2,
-        incoming_order_items=[sent(1, line(2, 2, 1, quantity=4)), sent(1, line(3, 2, 1, quantity=6))],
+        incoming_order_items=[
+            sent(1, line(2, 2, 1, quantity=4)),
+            sent(1, line(3, 2, 1, quantity=6)),
+        ],
     )
 
 
@@ -132,14 +135,15 @@ def test_awkward_sign_ups_keep_ids_and_emails_unique(spark, awkward_shop, as_if_
     assert rows_of(register_customers(spark, awkward_shop, target)) == expected
     assert "inserted" not in outcomes_of(register_customers(spark, awkward_shop, target))
 
-    ids, emails = zip(*rows_of(open_snapshot(spark, target).read(CUSTOMERS), "customer_id", "email"))
+    accounts = open_snapshot(spark, target).read(CUSTOMERS)
+    ids, emails = zip(*rows_of(accounts, "customer_id", "email"))
     stored = open_snapshot(spark, awkward_shop).read(CUSTOMERS).count()
     inserted = sum(row[-1] == "inserted" for row in expected)
     assert len(ids) == len(set(ids)) == len(set(emails)) == stored + inserted
 
 
 def test_a_corrected_retry_of_a_refused_product_is_inserted(spark, shop_with, target):
-    versions = [product(2, unit_price=-50), product(2), product(2), product(1), product(3, brand=None)]
+    versions = [product(2, unit_price=-50), product(2), product(2), product(1), product(None)]
     source = shop_with(
         shop_products=[product(1)], incoming_products=[sent(n, p) for n, p in enumerate(versions)]
     )

@@ -38,6 +38,14 @@ def test_a_result_is_shown_and_saved(spark, run, shop_with, target, capsys):
     assert values_of(spark.read.parquet(target), "order_id") == [42]
 
 
+@pytest.mark.parametrize(
+    ("job", "message"), [("order-count", "does not exist"), ("clean-listing-files", "no CSV files")]
+)
+def test_a_wrong_folder_is_not_taken_for_an_empty_one(run, tmp_path, caplog, job, message):
+    assert run(job, str(tmp_path)) == 1
+    assert message in caplog.text
+
+
 def test_a_reported_failure_sets_the_exit_status(run, awkward_shop, caplog):
     assert run("parsed-prices", awkward_shop, "--strict") == 1
     assert "Some prices are no number" in caplog.text

@@ -20,7 +20,7 @@ from tests.building import csv_file, frame
 from tests.comparing import rows_of, values_of
 
 DAY = date(2025, 4, 1)
-TRICKY = 'ab ,"\\\n\r\t#\0é😀﻿ '
+TRICKY = 'ab ,"\\\n\r\t#\0é😀\ufeff\u2028'
 
 
 def random_text(random):
@@ -98,7 +98,7 @@ def test_an_unclosed_quote_does_not_swallow_the_rest_of_its_file(spark, tmp_path
 def test_compressed_files_with_odd_names_and_windows_line_ends(spark, tmp_path):
     path = tmp_path / "day=2025-04-01" / "a+b [100%].csv.gz"
     path.parent.mkdir()
-    path.write_bytes(gzip.compress('﻿a,b\r\n1,"x\r\ny"\r\n'.encode()))
+    path.write_bytes(gzip.compress('\ufeffa,b\r\n1,"x\r\ny"\r\n'.encode()))
     (tmp_path / "notes.txt").write_text("not a delivery")
 
     [(name, day)] = rows_of(list_csv_files(spark, str(tmp_path)))

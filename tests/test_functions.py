@@ -27,12 +27,12 @@ def test_prices_are_read_through_their_decoration_and_nothing_else_is(spark, con
         '"₹1,299.00"': 1299.0,
         "₹1,23,456.50": 123456.5,
         "\t₹ 75\n": 75.0,
-        " ₹75 　": 75.0,
+        "\u00a0₹75\u2009\u3000": 75.0,
         "-1.5e3": -1500.0,
         ".5": 0.5,
         "+5.": 5.0,
     }
-    unreadable = [None, "", "₹", ".", "12d", "12f", "1 299", "Infinity", "NaN", "1e999", "१२९९", "$5"]
+    unreadable = [None, "", "1 299", *"₹ . 12d 12f Infinity NaN 1e999 १२९९ $5".split()]
     assert_maps(spark, parse_price, "string", readable | dict.fromkeys(unreadable))
 
 
@@ -42,7 +42,7 @@ def test_integers_must_fit_64_bits(spark):
 
 
 def test_only_outer_white_space_is_stripped(spark):
-    expected = {"\r\n a  b\x85": "a  b", "  ": "", "​a": "​a"}
+    expected = {"\r\n a \u00a0b\x85": "a \u00a0b", "\u2028 ": "", "\u200ba": "\u200ba"}
     assert_maps(spark, strip_white_space, "string", expected)
 
 

@@ -149,7 +149,7 @@ def test_a_model_copes_with_next_to_no_data(spark, shop_with, model, rows):
         shop_products=[product(1)],
         shop_orders=[order(1), order(2, order_date=date(2025, 2, 1))],
         shop_order_items=[line(1, 1, 1)],
-        raw_listings=[{"listing_id": n, "rating": rating} for n, rating in enumerate([4, 2, 2, None])],
+        raw_listings=[{"listing_id": n, "rating": r} for n, r in enumerate([4, 2, 2, None])],
     )
     last_column = [row[-1] for row in rows_of(model(spark, source))]
     assert len(last_column) == rows

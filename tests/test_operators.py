@@ -36,7 +36,8 @@ def many_tasks(configure):
 
 def skewed_rows(spark, count):
     """A third of the rows have key 1, a third have no key, and the others a key of their own."""
-    return spark.range(count).selectExpr("id", "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS key")
+    key = F.expr("CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END")
+    return spark.range(count).withColumn("key", key)
 
 
 def largest_task_share(rows):
@@ -101,7 +102,10 @@ def refused_by_spark(spark, requests, capacities):
         for request_id, wanted in enumerate(requests)
         for resource, amount in wanted.items()
     ]
-    ddl = "sent_at timestamp, request_id long, kind string, resource string, amount long, capacity long"
+    ddl = (
+        "sent_at timestamp, request_id bigint, kind string, resource string, amount bigint, "
+        "capacity bigint"
+    )
     return values_of(refused_requests(frame(spark, claims, ddl)), "request_id")
 
 

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shopwright.errors import ShopwrightError
 from shopwright.shop import LINE_FEED, LINES, LISTINGS, ORDER_FEED, ORDERS, PRODUCTS
 from shopwright.sources.files import Location
 from shopwright.sources.snapshots import open_snapshot
@@ -118,6 +119,13 @@ def test_a_stream_may_start_before_its_first_file(spark, tmp_path, target, job):
     assert job(spark, str(tmp_path), target).isEmpty()
 
 
+def test_a_stream_refuses_a_table_whose_files_it_would_not_see(spark, empty_shop, target):
+    orders = open_snapshot(spark, empty_shop).read(ORDERS)
+    open_snapshot(spark, target).commit(append={ORDERS.name: orders})
+    with pytest.raises(ShopwrightError, match="plain files"):
+        track_revenue_by_status(spark, target)
+
+
 def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, empty_shop):
     before = spark.conf.getAll
     track_revenue_by_status(spark, empty_shop)
