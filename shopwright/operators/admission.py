@@ -16,6 +16,7 @@ in parallel passes:
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -32,6 +33,8 @@ from shopwright.sources.scratch import materialize
 # The order in which requests are served.
 TURN = ("sent_at", "request_id")
 
+log = logging.getLogger(__name__)
+
 
 def contested_claims(
     rows: DataFrame, column: str, amount: str = "1L", capacity: str = "1L"
@@ -88,6 +91,7 @@ def _settle(claims: DataFrame) -> DataFrame:
     limit = group_limit(claims.sparkSession)
     decided, stalled, open_count = [], False, claims.count()
     while open_count > limit:
+        log.info("Pass %d: %d contested claims are open.", len(decided) + 1, open_count)
         verdicts = materialize(_serve_earliest(claims, limit) if stalled else _sure_cases(claims))
         decided.append(verdicts)
         undecided = materialize(_still_open(claims, verdicts))

@@ -83,17 +83,15 @@ def _count_in_large(pairs: DataFrame, bulk: DataFrame) -> DataFrame:
     reach = bulk.groupBy("item").count()
     known = lookup(pairs, reach.toDF("item", "item_reach"), "item", "inner")
     known = lookup(known, reach.toDF("partner", "partner_reach"), "partner", "inner", origin=pairs)
-    oriented = materialize(
-        known.selectExpr(
-            "if(item_reach <= partner_reach, item, partner) AS item",
-            "if(item_reach <= partner_reach, partner, item) AS partner",
-        )
+    oriented = known.selectExpr(
+        "if(item_reach <= partner_reach, item, partner) AS rarer",
+        "if(item_reach <= partner_reach, partner, item) AS other",
     )
-    probes = lookup(oriented, bulk.select("item", "basket"), "item", "inner")
-    with_partner = bulk.selectExpr("basket", "item AS partner")
+    # Either side of these joins may have hot keys, so adaptive execution is left to split them.
     return (
-        probes.join(with_partner, ["basket", "partner"], "left_semi")
-        .selectExpr("least(item, partner) AS item", "greatest(item, partner) AS partner")
+        oriented.join(bulk.selectExpr("basket", "item AS rarer"), "rarer")
+        .join(bulk.selectExpr("basket", "item AS other"), ["basket", "other"], "left_semi")
+        .selectExpr("least(rarer, other) AS item", "greatest(rarer, other) AS partner")
         .groupBy("item", "partner")
         .agg(F.count("*").alias("shared"))
     )

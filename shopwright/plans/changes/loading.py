@@ -66,6 +66,12 @@ def bulk_append(
     return decimals_as_double(changed.read(feed.table))
 
 
+def compact_table(spark: SparkSession, source: str, *, table: str) -> DataFrame:
+    """Rewrite a table that many small appends have scattered, as the source's next version."""
+    tables = open_snapshot(spark, source)
+    return tables.commit(overwrite={table: tables.read(table).hint("rebalance")}).read(table)
+
+
 def typed_requests(spark: SparkSession, source: Source, *, table: str = ORDERS.name) -> DataFrame:
     """Show a feed's distinct rows with exactly the columns, types and defaults of its table."""
     feed = feed_for(table)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,9 @@ _STATE_ON_DISK = {
 
 _LANES = 1_024
 
+# Streams start one at a time, since each borrows the session's settings while it does.
+_starting = Lock()
+
 
 def read_stream(spark: SparkSession, source: str, table: Dataset) -> DataFrame:
     """Follow a table's files with its declared schema."""
@@ -60,7 +64,7 @@ def run_stream(
     """Run a stream from its checkpoint: until it has caught up or, given `every`, until stopped."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{target}/checkpoints/{name}")
-    with _state_settings(spark):
+    with _starting, _state_settings(spark):
         query = writer.start()
     try:
         query.awaitTermination()

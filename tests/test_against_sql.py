@@ -1,5 +1,7 @@
 """Every job that SQL can state returns what DuckDB computes from the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shopwright.plans.analytics import baskets, customers, orders, products
@@ -110,39 +112,45 @@ STATEMENTS = {
     ordering.check_order_stream: streaming_sql.ORDER_VERDICTS,
 }
 
-# Jobs that return rows even for empty tables, or that make a decision from a count.
-SENSITIVE_TO_EMPTY_INPUT = [
-    deliveries.clean_listing_files,
-    deliveries.profile_listing_files,
-    incremental.load_new_listing_files,
-    reports.cleaning_audit,
-    report.sales_insights,
-    questions.order_count,
-    questions.delivered_revenue,
-    questions.delivery_counts,
-    adhoc.store_orders_by_month,
-    summary.quality_report,
-    batches.attempt_order_batch,
-    products.category_brand_sales,
-    products.product_abc_classes,
-    products.stock_cover,
-    products.best_sellers,
-    customers.duplicate_accounts,
-    baskets.frequent_baskets,
-    stock_levels.track_stock_levels,
-]
+
+@pytest.fixture(scope="module")
+def comparisons():
+    """The finished comparisons of each test function, by job."""
+    return {}
+
+
+@pytest.fixture
+def compare(request, spark, comparisons):
+    """Compare a job with its SQL.
+
+    Such small jobs leave most cores idle, so all selected cases of a test are run together when
+    the first one is due. Each case then reports its own outcome.
+    """
+    cases = [item for item in request.session.items if item.function is request.function]
+
+    def check(job, folder):
+        assert_matches_sql(job(spark, folder), STATEMENTS[job], folder)
+
+    def outcome(job, folder):
+        if request.function not in comparisons:
+            with ThreadPoolExecutor(6) as pool:
+                jobs = [case.callspec.params["job"] for case in cases]
+                comparisons[request.function] = {j: pool.submit(check, j, folder) for j in jobs}
+        comparisons[request.function][job].result()
+
+    return outcome
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_ordinary_tables(spark, small_shop, job):
-    assert_matches_sql(job(spark, small_shop), STATEMENTS[job], small_shop)
+def test_ordinary_tables(compare, small_shop, job):
+    compare(job, small_shop)
 
 
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_awkward_tables_on_the_paths_for_large_data(spark, awkward_shop, as_if_large, job):
-    assert_matches_sql(job(spark, awkward_shop), STATEMENTS[job], awkward_shop)
+def test_awkward_tables_on_the_paths_for_large_data(compare, awkward_shop, as_if_large, job):
+    compare(job, awkward_shop)
 
 
-@pytest.mark.parametrize("job", SENSITIVE_TO_EMPTY_INPUT)
-def test_empty_tables(spark, empty_shop, job):
-    assert_matches_sql(job(spark, empty_shop), STATEMENTS[job], empty_shop)
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_empty_tables(compare, empty_shop, job):
+    compare(job, empty_shop)

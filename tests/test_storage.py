@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from shopwright.errors import ConcurrentChangeError, ShopwrightError
+from shopwright.plans.changes.loading import compact_table
 from shopwright.shop import PRODUCTS
 from shopwright.sources import keyed
 from shopwright.sources.scratch import materialize, scratch_path, scratch_scope
@@ -67,6 +68,15 @@ def test_a_target_starts_from_its_source_without_copying_or_changing_it(spark, s
     assert len(list(Path(target).rglob("*.parquet"))) == 1
 
 
+def test_compacting_keeps_the_rows_in_fewer_files(spark, target):
+    tables = open_snapshot(spark, target)
+    for _ in range(3):
+        tables = tables.commit(append={"log": spark.range(4)})
+    compacted = compact_table(spark, target, table="log")
+    assert rows_of(compacted) == rows_of(tables.read("log"))
+    assert len(compacted.inputFiles()) == 1
+
+
 def test_a_keyed_table_shows_the_latest_rows_before_and_after_a_rewrite(spark, target, monkeypatch):
     monkeypatch.setattr(keyed, "CHANGES_BEFORE_REWRITE", 2)
     table = keyed.KeyedTable("totals", ("key",), "key int, value int")
