@@ -44,7 +44,9 @@ def contested_claims(
     `amount` and `capacity` name bigint columns; by default the value is a key. Rows of one
     request that name the same value make one claim.
     """
-    wishes = rows.selectExpr(*TURN, column, f"{amount} AS amount", f"{capacity} AS capacity")
+    # One unit too many fails as surely as any larger amount, and keeps the sums from overflowing.
+    needed = f"least({amount}, try_add({capacity}, 1)) AS amount"
+    wishes = rows.selectExpr(*TURN, column, needed, f"{capacity} AS capacity")
     return (
         _oversubscribed(wishes, column)
         .groupBy(*TURN, column, "capacity")

@@ -14,10 +14,12 @@ from shopwright.plans.listings.steps import (
     PLACEHOLDERS,
     fill_gaps,
     price_outcomes,
+    rated_above,
     require_readable,
     with_amounts,
 )
 from shopwright.shop import LISTINGS
+from shopwright.sources.scratch import materialize
 from shopwright.sources.tables import Source, read_table
 
 
@@ -84,7 +86,7 @@ def seller_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("seller_name")
         .agg(
             F.count("*").alias("listing_count"),
-            F.count_if(F.col("rating") > GOOD_RATING).alias("high_rated_count"),
+            F.count_if(rated_above(GOOD_RATING)).alias("high_rated_count"),
             F.avg("rating").alias("avg_rating"),
             F.avg("final_price").alias("avg_price"),
             F.avg("discount").alias("avg_discount"),
@@ -96,11 +98,10 @@ def seller_scorecard(spark: SparkSession, source: Source) -> DataFrame:
 def top_rated_listings(spark: SparkSession, source: Source, *, count: int = 20) -> DataFrame:
     """Find the well-rated listings with the largest amount in each price tier, with all ties."""
     columns = ["listing_id", "title", "rating", "ratings_count", "final_price"]
-    listings = nan_as_null(read_table(spark, source, LISTINGS).select(*columns))
+    well_rated = read_table(spark, source, LISTINGS).where(rated_above(GOOD_RATING))
     candidates = (
-        with_amounts(listings.where(F.col("rating") > GOOD_RATING))
+        materialize(with_amounts(well_rated.select(*columns)).distinct())
         .where("total_amount IS NOT NULL")
-        .distinct()
         .withColumn("price_tier", price_tier(F.col("final_price")))
     )
     ranked = top_with_ties(candidates, "price_tier", "total_amount", count)

@@ -6,7 +6,7 @@ equal by filling collapse, while two spellings of one price both stay.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.errors import UnreadablePriceError
@@ -31,6 +31,11 @@ GOOD_RATING = 4.0
 _EXAMPLES_IN_ERROR = 5
 
 
+def rated_above(threshold: float) -> Column:
+    """Tell whether a listing's rating is above a threshold, in a form that reaches the scan."""
+    return (F.col("rating") > threshold) & ~F.isnan("rating")
+
+
 def fill_gaps(listings: DataFrame) -> DataFrame:
     return fill_missing(listings, PLACEHOLDERS)
 

@@ -18,6 +18,7 @@ from shopwright.plans.listings.steps import (
     NUMBER_PLACEHOLDERS,
     TEXT_PLACEHOLDERS,
     fill_gaps,
+    rated_above,
     with_amounts,
 )
 from shopwright.shop import LISTINGS
@@ -70,7 +71,7 @@ def well_rated_listings(
     spark: SparkSession, source: Source, *, above: float = GOOD_RATING
 ) -> DataFrame:
     """List the filled, deduplicated listings that are rated above a threshold."""
-    return fill_gaps(read_table(spark, source, LISTINGS)).where(F.col("rating") > above).distinct()
+    return fill_gaps(read_table(spark, source, LISTINGS).where(rated_above(above))).distinct()
 
 
 def slim_listings(spark: SparkSession, source: Source) -> DataFrame:

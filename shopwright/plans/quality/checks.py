@@ -4,18 +4,30 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopwright.functions.money import decimals_as_double
 from shopwright.functions.rows import any_true, names_where
+from shopwright.functions.text import fold_spelling
 from shopwright.operators.constraints import contested_values, failed_checks, missing_values
 from shopwright.operators.intake import distinct_requests
 from shopwright.operators.joins import lookup, union_all
 from shopwright.schema import Feed
-from shopwright.shop import CUSTOMER_FEED, CUSTOMERS, FEEDS, LINE_FEED, ORDER_FEED, SHOP_TABLES
+from shopwright.shop import (
+    CUSTOMER_FEED,
+    CUSTOMERS,
+    FEEDS,
+    LINE_FEED,
+    ORDER_FEED,
+    PRODUCTS,
+    SHOP_TABLES,
+)
 from shopwright.sources.tables import Source, read_shop, read_table, read_tables
 
+# The free-text columns that reports group by.
+LABEL_COLUMNS = ((CUSTOMERS, ["city", "state"]), (PRODUCTS, ["category", "brand"]))
+
 
 def key_clashes(spark: SparkSession, source: Source, *, feeds: Source | None = None) -> DataFrame:
     """Find the primary keys that would be null or repeated if the feeds were appended."""
@@ -100,6 +112,23 @@ def defaulted_values(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def spelling_variants(spark: SparkSession, source: Source) -> DataFrame:
+    """Find stored labels that differ from a commoner one only in case or outer spaces.
+
+    They break no rule, but text compares exactly, so each splits its group in every report. Of
+    equally common spellings, the first in code point order counts as the usual one.
+    """
+    shop = read_shop(spark, source)
+    labels = union_all(
+        shop[table.name].unpivot([], columns, "column_name", "spelling")
+        for table, columns in LABEL_COLUMNS
+    )
+    counts = labels.groupBy("column_name", "spelling").agg(F.count("*").alias("row_count"))
+    alike = Window.partitionBy("column_name", fold_spelling(F.col("spelling")))
+    usual = F.first("spelling").over(alike.orderBy(F.desc("row_count"), "spelling"))
+    return counts.withColumn("usual_spelling", usual).where("spelling != usual_spelling")
+
+
 def _all_requests(spark: SparkSession, source: Source) -> Iterator[tuple[Feed, DataFrame]]:
     for feed, sent in zip(FEEDS, read_tables(spark, source, *FEEDS)):
         yield feed, distinct_requests(sent, feed)

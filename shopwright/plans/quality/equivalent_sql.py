@@ -137,6 +137,18 @@ SELECT 'shop_order_items', item_id, 'product_id', product_id
 FROM shop_order_items ANTI JOIN shop_products USING (product_id)
 """
 
+SPELLING_VARIANTS = """
+WITH labels(column_name, spelling) AS (
+    SELECT 'city', city FROM shop_customers
+    UNION ALL SELECT 'state', state FROM shop_customers
+    UNION ALL SELECT 'category', category FROM shop_products
+    UNION ALL SELECT 'brand', brand FROM shop_products)
+SELECT column_name, spelling, count(*) AS row_count,
+    first(spelling) OVER (PARTITION BY column_name, lower(trim(spelling, ' '))
+        ORDER BY count(*) DESC, spelling) AS usual_spelling
+FROM labels GROUP BY column_name, spelling QUALIFY spelling != usual_spelling
+"""
+
 DEFAULTED_VALUES = f"""
 WITH {SENT_ROWS}
 SELECT table_name, request_id, row_key, is_premium FROM sent_customers

@@ -77,6 +77,7 @@ STATEMENTS = {
     checks.discounts_out_of_range: quality_sql.DISCOUNTS_OUT_OF_RANGE,
     checks.orphans: quality_sql.ORPHANS,
     checks.defaulted_values: quality_sql.DEFAULTED_VALUES,
+    checks.spelling_variants: quality_sql.SPELLING_VARIANTS,
     summary.quality_report: quality_sql.QUALITY_REPORT,
     loading.load_shop_tables: changes_sql.LOADED_SHOP_TABLES,
     loading.typed_requests: changes_sql.TYPED_ORDER_REQUESTS,

@@ -77,7 +77,7 @@ def test_placing_awkward_orders_leaves_the_tables_as_one_by_one(
 
 
 def test_a_refused_order_leaves_its_key_and_stock_to_later_ones(spark, shop_with):
-    wishes = [(7, 11), (7, 6), (7, 99), (8, 5), (9, 4)]
+    wishes = [(7, 11), (7, 6), (7, 2**63 - 1), (8, 5), (9, 4)]
     source = shop_with(
         shop_customers=[customer(1)],
         shop_products=[product(1, stock_qty=10)],

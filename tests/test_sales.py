@@ -10,6 +10,7 @@ import pytest
 from shopwright.errors import ShopwrightError
 from shopwright.plans.analytics import customers, orders, products
 from shopwright.plans.analytics.equivalent_sql import SOLD_LINES
+from shopwright.plans.listings import views
 from shopwright.plans.quality import checks
 from shopwright.plans.sales import adhoc, questions, report
 from shopwright.shop import ORDERS, SHOP_TABLES
@@ -110,6 +111,7 @@ def test_a_range_of_days_opens_only_its_months(spark, shop_with, target):
         (questions.live_orders_between, "LessThanOrEqual(order_date,2024-08-25)"),
         (questions.find_order, "EqualTo(order_id,1011)"),
         (adhoc.state_category_sales, "EqualTo(status,Delivered)"),
+        (views.well_rated_listings, "GreaterThan(rating,4.0)"),
     ],
 )
 def test_filters_reach_the_scan(spark, small_shop, question, pushed):
