@@ -84,8 +84,7 @@ def _in_slices(
 ) -> DataFrame:
     # Range bounds come from a sample, so the slices are written down to stay the same for both
     # of their uses. Wrapping the key in a struct lets a null key match itself.
-    slices = shuffle_partitions(rows.sparkSession)
-    ranges = rows.repartitionByRange(slices, *groups, *order)
+    ranges = rows.repartitionByRange(*groups, *order)
     labels = {"_group": F.struct(*groups) if groups else F.lit(0), "_slice": F.spark_partition_id()}
     sliced = materialize(ranges.withColumns(labels))
 
@@ -107,5 +106,5 @@ def _in_slices(
     for name, running in columns.items():
         own = running.aggregate(running.value).over(earlier_rows)
         merged[name] = _finished(running.merge(F.col("_carried")[name], own), running)
-    one_per_task = sliced.repartitionById(slices, "_slice")
+    one_per_task = sliced.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
     return one_per_task.join(offsets, list(labels)).withColumns(merged).drop(*labels, "_carried")

@@ -29,7 +29,7 @@ from shopwright.sources.csv_records import (
     well_formed,
     with_declared_types,
 )
-from shopwright.sources.scratch import materialize, scratch_path
+from shopwright.sources.scratch import materialize, scratch_path, scratch_scope
 from shopwright.sources.tables import Source, has_table, read_table, save_table
 
 log = logging.getLogger(__name__)
@@ -61,16 +61,10 @@ def load_listing_files(spark: SparkSession, source: Source, target: str | None =
     Writes `listings` and, for the records that cannot be split, `malformed_records`.
     """
     target = target or scratch_path(spark, "listings")
-    parsed = materialize(_parse(spark, source))
-    typed = with_declared_types(well_formed(parsed), LISTINGS)
-    listings, _ = run_together(
-        spark,
-        [
-            partial(save_table, typed, target, "listings"),
-            partial(save_table, malformed(parsed), target, "malformed_records"),
-        ],
-    )
-    return listings
+    with scratch_scope(spark):
+        parsed = materialize(_parse(spark, source))
+        save_table(malformed(parsed), target, "malformed_records")
+        return save_table(with_declared_types(well_formed(parsed), LISTINGS), target, "listings")
 
 
 def clean_listing_files(
@@ -83,7 +77,11 @@ def clean_listing_files(
     price becomes null or, if `strict`, fails the job before any cleaned row is written.
     """
     target = target or scratch_path(spark, "listings")
-    parsed = materialize(_parse(spark, source))
+    with scratch_scope(spark):
+        return _clean(materialize(_parse(spark, source)), target, strict)
+
+
+def _clean(parsed: DataFrame, target: str, strict: bool) -> DataFrame:
     typed = with_declared_types(well_formed(parsed), LISTINGS)
     unreadable = price_outcomes(typed).where("outcome = 'unreadable'").drop("price")
     reports = {"profile": text_profile(well_formed(parsed)), "malformed_records": malformed(parsed)}
@@ -95,7 +93,7 @@ def clean_listing_files(
     cleaned = with_amounts(fill_gaps(typed).distinct())
     writes = [partial(save_csv, cleaned, target, "cleaned_listings")]
     writes += [partial(save_table, rows, target, name) for name, rows in reports.items()]
-    return run_together(spark, writes)[0]
+    return run_together(parsed.sparkSession, writes)[0]
 
 
 def _parse(spark: SparkSession, source: Source) -> DataFrame:

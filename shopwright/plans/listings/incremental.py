@@ -18,7 +18,7 @@ from shopwright.sources.csv_records import (
     well_formed,
     with_declared_types,
 )
-from shopwright.sources.scratch import materialize, scratch_path
+from shopwright.sources.scratch import materialize, scratch_path, scratch_scope
 from shopwright.sources.snapshots import Snapshot, no_rows, open_snapshot
 from shopwright.sources.tables import Source, has_table, read_table
 
@@ -30,25 +30,30 @@ def load_new_listing_files(
 ) -> DataFrame:
     """Load the files not loaded yet, up to a day if given, and return the history by day.
 
-    A row is added to `listings`, with its gaps filled, unless an equal one is there. It is
-    credited to the first day that brought it. The rows, the `malformed_records` and the list of
-    `loaded_files` are committed together, so a restart loads every file exactly once.
+    A row's declared columns are added to `listings`, with their gaps filled, unless an equal row
+    is there. It is credited to the first day that brought it. The rows, the `malformed_records`
+    and the `loaded_files` are committed together, so a restart loads every file exactly once.
     """
     tables = open_snapshot(spark, target or scratch_path(spark, "listings"))
-    records = _new_records(source, tables, until)
-    if not tables.has("loaded_files") or not records.isEmpty():
-        parsed = materialize(parse_records(records, LISTINGS.columns))
-        files = records.groupBy(*_FILE).agg(F.expr("count_if(record_no > 0) AS record_count"))
-        tables = tables.commit(
-            append={
-                "listings": _unseen_listings(parsed, tables),
-                "malformed_records": malformed(parsed),
-                "loaded_files": files,
-            }
-        )
+    with scratch_scope(spark):
+        records = _new_records(source, tables, until)
+        if not tables.has("loaded_files") or not records.isEmpty():
+            tables = _load(records, tables)
     return _history(tables)
 
 
+def _load(records: DataFrame, tables: Snapshot) -> Snapshot:
+    parsed = materialize(parse_records(records, LISTINGS.columns))
+    files = records.groupBy(*_FILE).agg(F.expr("count_if(record_no > 0) AS record_count"))
+    return tables.commit(
+        append={
+            "listings": _unseen_listings(parsed, tables),
+            "malformed_records": malformed(parsed),
+            "loaded_files": files,
+        }
+    )
+
+
 def _new_records(source: Source, tables: Snapshot, until: date | None) -> DataFrame:
     spark = tables.spark
 
