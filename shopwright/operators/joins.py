@@ -36,6 +36,7 @@ def lookup(
     *,
     spread_by: str | None = None,
     origin: DataFrame | None = None,
+    narrow: bool = True,
 ) -> DataFrame:
     """Join rows, whose keys may be skewed, to a table that has few rows per key.
 
@@ -48,9 +49,12 @@ def lookup(
         spread_by: a column that varies within a key, to salt by. By default, all columns.
         origin: the plain table that the rows' keys come from. Keys are measured there, which
             saves computing `rows` twice.
+        narrow: whether a few rows may filter the table first. Turn it off for exploded rows,
+            whose number the planner underestimates.
     """
     origin = rows if origin is None else origin
-    table = narrowed(table, origin, key)
+    if narrow:
+        table = narrowed(table, origin, key)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     if fits_broadcast(table, parts=shuffle_partitions(rows.sparkSession)):

@@ -38,18 +38,24 @@ class Location:
             raise OSError(f"Cannot move {self.uri} to {path}.")
 
     def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def publish_text(self, text: str) -> bool:
+        return self.publish(text.encode())
+
+    def publish(self, content: bytes) -> bool:
         """Create this file in one step, never half written. Return False if it exists."""
         draft = self._path.suffix(f".{uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         published = not self.exists() and self._fs.rename(draft, self._path)

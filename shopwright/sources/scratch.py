@@ -26,6 +26,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
 
 
+def lasting_path(spark: SparkSession, label: str) -> str:
+    """Return an unused path that outlasts any `scratch_scope`, until the application ends."""
+    return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
+
+
 def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Compute rows once and return them from a written table, in their own or another session.
 
