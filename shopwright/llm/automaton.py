@@ -5,45 +5,42 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Mapping
 
+import numpy as np
+
 ROOT = 0
+NO_PATTERN = -1
 
 
 class Automaton:
-    """The trie of some non-empty patterns. A state stands for the text that leads to it.
+    """The trie of some non-empty byte patterns, with its failure links folded into its moves.
 
     Attributes:
-        moves: per state, the state that each next character leads to.
-        pattern: the id of the pattern that a state spells, or None.
-        failure: the state of its longest proper suffix in the trie.
-        output: the state of its longest proper suffix that is a pattern, or `ROOT`.
+        moves: the next state, by state and byte.
+        longest: by state, the id of the longest pattern that the text read so far ends with.
+        output: by pattern id, the id of the longest other pattern that it ends with.
     """
 
-    def __init__(self, patterns: Mapping[str, int]):
-        self.moves: list[dict[str, int]] = [{}]
-        self.pattern: list[int | None] = [None]
+    def __init__(self, patterns: Mapping[bytes, int]):
+        children: list[dict[int, int]] = [{}]
+        spelt = {}
         for text, number in patterns.items():
             state = ROOT
-            for character in text:
-                if character not in self.moves[state]:
-                    self.moves[state][character] = len(self.moves)
-                    self.moves.append({})
-                    self.pattern.append(None)
-                state = self.moves[state][character]
-            self.pattern[state] = number
-
-        self.failure = [ROOT] * len(self.moves)
-        self.output = [ROOT] * len(self.moves)
-        waiting = deque(self.moves[ROOT].values())
+            for byte in text:
+                state = children[state].setdefault(byte, len(children))
+                if state == len(children):
+                    children.append({})
+            spelt[state] = number
+
+        self.moves = np.zeros((len(children), 256), np.min_scalar_type(len(children)))
+        self.longest = np.full(len(children), NO_PATTERN)
+        self.output = np.full(max(patterns.values()) + 1, NO_PATTERN)
+        waiting = deque([(ROOT, ROOT)])
         while waiting:
-            state = waiting.popleft()
-            for character, child in self.moves[state].items():
-                suffix = self.failure[child] = self.step(self.failure[state], character)
-                is_pattern = self.pattern[suffix] is not None
-                self.output[child] = suffix if is_pattern else self.output[suffix]
-                waiting.append(child)
-
-    def step(self, state: int, character: str) -> int:
-        """Return the state after reading one more character."""
-        while state != ROOT and character not in self.moves[state]:
-            state = self.failure[state]
-        return self.moves[state].get(character, ROOT)
+            state, failure = waiting.popleft()
+            self.moves[state] = self.moves[failure]
+            self.longest[state] = spelt.get(state, self.longest[failure])
+            if state in spelt:
+                self.output[spelt[state]] = self.longest[failure]
+            for byte, child in children[state].items():
+                waiting.append((child, self.moves.item(state, byte)))
+                self.moves[state, byte] = child

@@ -1,20 +1,9 @@
-"""SentencePiece encoding and decoding, by Viterbi's algorithm over an Aho-Corasick automaton.
-
-The automaton reads a text once. At each position its output links list the pieces that end there,
-and each of them may improve the best score of the text so far.
-
-In a unigram model a piece scores its log-probability. A BPE model has only priorities of merges,
-but its encoding is the one sequence of pieces in which any two neighbours, merged from their
-characters on their own, come out as just those two. So a piece scores 0 after a piece with which it
-is stable in this sense, and cannot follow any other. Either way the ids are SentencePiece's own.
-"""
+"""SentencePiece encoding and decoding of whole tables. `segmenter` chooses the pieces."""
 
 from __future__ import annotations
 
-from array import array
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import pairwise
-from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -22,16 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.llm.automaton import ROOT, Automaton
 from shopwright.llm.piece_model import Kind, PieceModel
-from shopwright.llm.support.arrays import Ragged, dense_ids
+from shopwright.llm.segmenter import Segmenter
+from shopwright.llm.support.arrays import Ragged, dense_ids, ranges
 from shopwright.llm.support.tasks import Columns, with_computed
 
-# In a unigram model, a character without a piece scores this much less than the rarest piece.
-_UNKNOWN_PENALTY = 10.0
-_REMEMBERED = 1 << 18
-_ID_BYTES = 4
-
 
 def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add `token_ids` and `n_tokens` for the whole `text` of each row, without control tokens.
@@ -85,10 +69,10 @@ class Tokenizer:
         cuts[content.offsets] = True
         bounds = np.flatnonzero(cuts)
         numbers, parts = dense_ids(Ragged(content.values, bounds).to_binary())
-        encoded = pa.array(map(self._segmenter.packed_ids, parts.to_pylist()), pa.large_binary())
-        packed = Ragged.of_bytes(encoded.take(numbers))
-        offsets = packed.offsets[bounds.searchsorted(content.offsets)] // _ID_BYTES
-        return Ragged(packed.values.view(np.int32), offsets)
+        encoded = self._segmenter.segment(Ragged.of_bytes(parts))
+        chosen = ranges(encoded.offsets[numbers], encoded.lengths[numbers])
+        offsets = chosen.offsets[bounds.searchsorted(content.offsets)]
+        return Ragged(encoded.values[chosen.values], offsets)
 
     def decode(self, ids: Ragged) -> Ragged:
         """Return the bytes of each row of ids."""
@@ -104,8 +88,8 @@ class Tokenizer:
         return Ragged(np.delete(texts.values, spaces), offsets)
 
     @cached_property
-    def _segmenter(self) -> _Segmenter:
-        return _Segmenter(self.model)
+    def _segmenter(self) -> Segmenter:
+        return Segmenter(self.model)
 
     @cached_property
     def _separable(self) -> np.ndarray:
@@ -128,67 +112,3 @@ class Tokenizer:
 
         spellings = map(spell, self.model.texts, self.model.kinds)
         return pa.array([*spellings, unknown], pa.large_binary())
-
-
-class _Segmenter:
-    """The search for the best pieces. The id None stands for a character that has no piece."""
-
-    def __init__(self, model: PieceModel):
-        self._model = model
-        pieces, byte_pieces = model.ids_of(Kind.NORMAL), model.ids_of(Kind.BYTE)
-        self._automaton = Automaton(pieces)
-        self._lengths = [len(text) for text in model.texts]
-        self._priorities = {text: model.scores[piece] for text, piece in pieces.items()}
-        self._gains = [0.0] * len(model.texts) if model.is_bpe else model.scores
-        self._unknown_gain = min(self._gains[piece] for piece in pieces.values()) - _UNKNOWN_PENALTY
-        self._byte_ids = [byte_pieces[f"<0x{byte:02X}>"] for byte in range(256)]
-        self.packed_ids = lru_cache(_REMEMBERED)(self._packed_ids)
-        self._may_follow = lru_cache(_REMEMBERED)(self._are_stable)
-
-    def _packed_ids(self, part: bytes) -> bytes:
-        text = part.decode(errors="surrogateescape")
-        last_pieces = self._viterbi(text)
-        ids, end = array("i"), len(text)
-        while end:
-            if (piece := last_pieces[end]) is None:
-                end -= 1
-                spelt = text[end].encode(errors="surrogateescape")
-                ids.extend(self._byte_ids[byte] for byte in reversed(spelt))
-            else:
-                end -= self._lengths[piece]
-                ids.append(piece)
-        return ids[::-1].tobytes()
-
-    def _viterbi(self, text: str) -> list[int | None]:
-        """Return, for each prefix of the text, the last piece of its best segmentation."""
-        step, pattern, output = self._automaton.step, self._automaton.pattern, self._automaton.output
-        lengths, gains, is_bpe = self._lengths, self._gains, self._model.is_bpe
-        state, scores, last_pieces = ROOT, [0.0], [None]
-        for character in text:
-            state = step(state, character)
-            known = character in self._priorities
-            best, last = -inf if known else scores[-1] + self._unknown_gain, None
-            match = output[state] if pattern[state] is None else state
-            while match != ROOT:
-                piece = pattern[match]
-                score = scores[-lengths[piece]] + gains[piece]
-                if score > best and (
-                    not is_bpe or self._may_follow(last_pieces[-lengths[piece]], piece)
-                ):
-                    best, last = score, piece
-                match = output[match]
-            scores.append(best)
-            last_pieces.append(last)
-        return last_pieces
-
-    def _are_stable(self, left: int | None, right: int) -> bool:
-        """Tell whether merging by priority, leftmost first, makes just these pieces of their text."""
-        pieces = [self._model.texts[piece] for piece in (left, right) if piece is not None]
-        parts = list("".join(pieces))
-        while len(parts) > 1:
-            priorities = [self._priorities.get(one + other, -inf) for one, other in pairwise(parts)]
-            if (highest := max(priorities)) == -inf:
-                break
-            place = priorities.index(highest)
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts == pieces
