@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,9 @@ MOST_HOT_KEYS = 10_000
 # A key at the group limit is expected this often in the sample that looks for hot keys.
 _SIGHTINGS_AT_LIMIT = 100
 
+# The values of fixed width, such as ids, that a counted table may have and still be broadcast.
+_MOST_BROADCAST_VALUES = 2_000_000
+
 # Below this many bytes per core, an input tends to have fewer row groups than there are cores.
 _SMALL_INPUT_PER_CORE = 16 * 1024 * 1024
 
@@ -38,8 +42,23 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame, parts: int = 1) -> bool:
     """Check the rows, or one of their equal `parts`, against Spark's broadcast threshold."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold() * parts
+    return estimated_bytes(rows) <= _broadcast_threshold(rows.sparkSession) * parts
+
+
+def has_few_values(rows: DataFrame, values: int | None = None) -> bool:
+    """Check by counting whether a written table of numbers is small enough to broadcast.
+
+    A count is a proof, where a size on disk is a hint, so it can admit larger tables. Give the
+    number of `values` if some are in arrays. A session that has turned broadcasts off admits none.
+    """
+    if _broadcast_threshold(rows.sparkSession) < 0:
+        return False
+    return (rows.count() * len(rows.columns) if values is None else values) <= _MOST_BROADCAST_VALUES
+
+
+def broadcast_if_few(rows: DataFrame, values: int | None = None) -> DataFrame:
+    """Mark a table that `has_few_values` for broadcast. A join with any other one shuffles."""
+    return F.broadcast(rows) if has_few_values(rows, values) else rows
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
@@ -84,3 +103,10 @@ def find_hot_keys(rows: DataFrame, column: str) -> HotKeys:
     counts = sample.groupBy(column).agg((F.count("*") / fraction).alias("estimate"))
     hot = counts.where(F.col("estimate") > limit).orderBy(F.desc("estimate")).take(MOST_HOT_KEYS)
     return HotKeys(column, [row[0] for row in hot], round(hot[0].estimate) if hot else 0)
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    """Return the session's broadcast threshold in bytes. It may be written as, say, "10MB"."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ("", *"kmgtp").index(unit)
