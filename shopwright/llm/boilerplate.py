@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shopwright.llm.support.identity import one_row_per_id
 from shopwright.llm.support.words import WORD_CHARACTER
 from shopwright.operators.joins import lookup
+from shopwright.operators.sizing import broadcast_if_few
 from shopwright.sources.scratch import materialize
 
 
@@ -54,6 +55,7 @@ def drop_boilerplate_lines(
 
     hits = lookup(lines, boilerplate, "line", "inner", spread_by="doc_id").where("site = its_site")
     dropped = materialize(hits.groupBy("doc_id").agg(F.collect_list("place").alias("dropped")))
+    dropped = broadcast_if_few(dropped, dropped.agg(F.expr("sum(size(dropped) + 1)")).first()[0])
 
     # The caller's columns travel in one struct, where none can clash with the working ones.
     marked = pages.select("doc_id", F.struct("*").alias("page")).join(dropped, "doc_id", "left")

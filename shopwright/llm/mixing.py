@@ -18,6 +18,7 @@ from shopwright.llm.support.tasks import Columns, map_partitions, pieces_of, wit
 from shopwright.llm.support.words import Words
 from shopwright.operators.joins import lookup
 from shopwright.operators.running import count_before, sum_before, with_running
+from shopwright.operators.sizing import broadcast_if_few
 from shopwright.sources.scratch import materialize
 
 # A weight by source, or weights that the sources take in turn, by code point and with null last.
@@ -73,11 +74,12 @@ def mix_sources(
     docs = one_row_per_id(docs, "doc_id", "text", "source")
     plan = plan_mixture(docs, weights, volume, max_epochs, seed).where("taken > 0")
     plan = materialize(plan.selectExpr("doc_id", "taken DIV size AS whole", "taken % size AS part"))
-    cut = docs.selectExpr("bigint(doc_id)", "text").join(materialize(plan.where("part > 0")), "doc_id")
+    parts = broadcast_if_few(plan.where("part > 0"))
+    cut = docs.selectExpr("bigint(doc_id)", "text").join(parts, "doc_id")
     ends = materialize(map_partitions(cut, _ends_of_parts, "doc_id long, part_bytes int"))
 
-    taken = docs.select("doc_id", F.struct("*").alias("row")).join(plan, "doc_id")
-    copies = taken.join(ends, "doc_id", "left").withColumn(
+    taken = docs.select("doc_id", F.struct("*").alias("row")).join(broadcast_if_few(plan), "doc_id")
+    copies = taken.join(broadcast_if_few(ends), "doc_id", "left").withColumn(
         "epoch", F.expr("explode(sequence(1, whole + int(part > 0)))")
     )
     text = F.expr("if(epoch <= whole, row.text, string(substr(binary(row.text), 1, part_bytes)))")
@@ -122,4 +124,5 @@ def _ends_of_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for docs in pieces_of(batches, "text"):
         words = Words.of(docs["text"])
         last_words = words.starts.offsets[:-1] + docs["part"].to_numpy() - 1
-        yield {"doc_id": docs["doc_id"], "part_bytes": words.ends[last_words]}
+        ends = words.ends[last_words] - words.texts.offsets[:-1]
+        yield {"doc_id": docs["doc_id"], "part_bytes": ends}
