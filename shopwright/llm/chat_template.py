@@ -1,4 +1,4 @@
-"""How a turn is written: `<|im_start|>`, the role, a line feed, the text, `<|im_end|>`, a line feed.
+"""A turn is `<|im_start|>`, the role, a line feed, the text, `<|im_end|>` and a line feed.
 
 No role or text can imitate a marker, because a backslash is put into every "<|". One is added as
 well where backslashes stand there already, which makes the change reversible.

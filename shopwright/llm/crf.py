@@ -1,4 +1,4 @@
-"""A linear-chain conditional random field with two labels (Lafferty, McCallum and Pereira, 2001)."""
+"""A linear-chain conditional random field with two labels (Lafferty and others, 2001)."""
 
 from __future__ import annotations
 
@@ -69,7 +69,7 @@ class ChainCrf:
         return unpacked(_minimise(objective, prior))
 
     def loss(self, features: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-        """Return the negative log-likelihood and its gradient, by the forward-backward algorithm."""
+        """Return the negative log-likelihood and its gradient, by a forward and a backward pass."""
         scores = np.stack([np.zeros(labels.shape), features @ self.weights], axis=2)
         forward, backward = scores.copy(), np.zeros_like(scores)
         for item in range(1, labels.shape[1]):
@@ -98,7 +98,8 @@ def _minimise(
         step = -inverse @ gradient
         if -step @ gradient <= _TOLERANCE * (1 + value):
             break
-        while (trial := objective(point + step))[0] > value + _SUFFICIENT_DECREASE * step @ gradient:
+        least_slope = _SUFFICIENT_DECREASE * gradient
+        while (trial := objective(point + step))[0] > value + step @ least_slope:
             step /= 2
         change = trial[1] - gradient
         update = np.eye(len(point)) - np.outer(step, change) / (step @ change)

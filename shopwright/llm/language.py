@@ -26,6 +26,9 @@ from shopwright.sources.scratch import materialize
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
 
+# Up to this count Spark thins out a language's examples before it gathers them in one task.
+MOST_PER_LANGUAGE = 1000
+
 _GRAM_BITS = 8 * LONGEST_GRAM
 _SCORED_AT_ONCE = 1 << 18
 
@@ -86,7 +89,7 @@ def fit_language_model(
 
     Args:
         max_examples: the bound on the sample of distinct, whole texts. The languages take turns
-            in filling it, each in the order of a hash of the text.
+            in filling it, each in the order of a hash of the text, up to `MOST_PER_LANGUAGE`.
         landmarks, landmark_chars: how many examples also serve as landmarks, and how long a
             landmark may be. They bound the size of the model.
         ridge: the penalty on the norm of each regression function.
@@ -94,7 +97,8 @@ def fit_language_model(
     keyed = examples.where(F.isnotnull("lang") & _has_letter()).select(
         F.xxhash64("text", "lang").alias("key"), "lang", F.make_valid_utf8("text").alias("text")
     )
-    turns = top_per_group(keyed.select("lang", "key").distinct(), ["lang"], ["key"], max_examples)
+    keys = keyed.select("lang", "key").distinct()
+    turns = top_per_group(keys, ["lang"], ["key"], MOST_PER_LANGUAGE)
     chosen = turns.orderBy("position", "lang").limit(max_examples)
     sample = materialize(keyed.join(F.broadcast(chosen), ["lang", "key"]).distinct())
 

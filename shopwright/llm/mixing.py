@@ -103,7 +103,8 @@ def _targets(sized: DataFrame, weights: Weights, volume: float, max_epochs: int)
     # weight that fill the mixture if just those before it do, and the highest proposal is right.
     words, all_weights = sources.agg(F.sum("source_size"), F.sum("weight")).first()
     dry = {"dry_words": sum_before(F.col("most")), "dry_weight": sum_before(F.col("weight"))}
-    drying = with_running(sources.where("weight > 0"), None, [F.expr("most / weight"), "label"], dry)
+    order = [F.expr("most / weight"), "label"]
+    drying = with_running(sources.where("weight > 0"), None, order, dry)
     weight_left = F.greatest("weight", F.lit(all_weights) - F.col("dry_weight"))
     proposal = (F.lit(words) * float(volume) - F.col("dry_words")) / weight_left
     level = drying.agg(F.max(proposal)).first()[0] or 0.0

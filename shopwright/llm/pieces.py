@@ -17,19 +17,26 @@ from shopwright.llm.support.arrays import Ragged, dense_ids, ranges
 from shopwright.llm.support.tasks import Columns, with_computed
 
 
-def encode_texts(docs: DataFrame, model: PieceModel) -> DataFrame:
+def encode_texts(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
     """Add `token_ids` and `n_tokens` for the whole `text` of each row, without control tokens.
 
     A null text has null ids and an empty one has none; both count 0. Characters without a piece
-    become their UTF-8 bytes. So does "▁", which SentencePiece itself would turn into a space.
+    become their UTF-8 bytes. So does "▁", which SentencePiece would turn into a space; otherwise
+    the ids are its own. With `verify` they are decoded again on the spot, and `round_trip` tells
+    whether that gives back the text.
     """
     tokenizer = docs.sparkSession.sparkContext.broadcast(Tokenizer(model))
 
     def encode(texts: pa.Array) -> Columns:
         ids = tokenizer.value.encode(texts)
-        return {"token_ids": ids.to_lists(nulls=texts.is_null()), "n_tokens": ids.lengths}
-
-    return with_computed(docs, "text", encode, "token_ids array<int>, n_tokens long")
+        columns = {"token_ids": ids.to_lists(nulls=texts.is_null()), "n_tokens": ids.lengths}
+        if verify:
+            decoded, given = tokenizer.value.decode(ids), Ragged.of_bytes(texts)
+            columns["round_trip"] = pc.equal(decoded.to_binary(), given.to_binary())
+        return columns
+
+    schema = "token_ids array<int>, n_tokens long" + (", round_trip boolean" if verify else "")
+    return with_computed(docs, "text", encode, schema)
 
 
 def decode_tokens(rows: DataFrame, model: PieceModel) -> DataFrame:

@@ -12,7 +12,7 @@ from shopwright.llm.language import fit_language_model, identify_languages
 from shopwright.llm.mixing import plan_mixture
 from shopwright.llm.near_duplicates import near_duplicate_classes
 from shopwright.llm.piece_model import PieceModel
-from shopwright.llm.pieces import decode_tokens, encode_texts
+from shopwright.llm.pieces import encode_texts
 from shopwright.llm.quality import assess_quality, fit_line_model
 from shopwright.llm.repeats import remove_repeats
 
@@ -67,12 +67,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
     """Encode each document, decode it again, and say whether that gives back its text."""
-    model = PieceModel.load(spark, model_file)
-    digest = F.xxhash64("text", F.isnull("text"))
-    docs = corpus_table(spark, folder, "documents").select("doc_id", "text", digest.alias("digest"))
-    decoded = decode_tokens(encode_texts(docs, model), model)
-    round_trip = (digest == F.col("digest")).alias("round_trip")
-    return decoded.select("doc_id", "token_ids", "n_tokens", round_trip)
+    docs = corpus_table(spark, folder, "documents")
+    encoded = encode_texts(docs, PieceModel.load(spark, model_file), verify=True)
+    return encoded.select("doc_id", "token_ids", "n_tokens", "round_trip")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -211,9 +211,8 @@ def _hashed(*columns: np.ndarray) -> np.ndarray:
 def _fragments_by_shard(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[Columns]:
     """Pack each batch's fragments into one row per shard. Those of hot anchors go to any shard."""
     for batch in batches:
-        pieces = [
-            _fragments(piece, layout.window) for piece in pieces_of([batch], "text", _HASHED_AT_ONCE)
-        ]
+        divided = pieces_of([batch], "text", _HASHED_AT_ONCE)
+        pieces = [_fragments(piece, layout.window) for piece in divided]
         found = {name: np.concatenate([piece[name] for piece in pieces]) for name in pieces[0]}
         hot = layout.estimated_bytes(found["anchor"]) > 0
         shards = _hashed(found["anchor"], found["id"] * hot) % layout.shards

@@ -92,7 +92,7 @@ class RunLengthIndex:
         return pointers, np.minimum(lengths, limit)
 
     def _stream_pointers(self) -> np.ndarray:
-        """Walk the text backwards. Within a run a match extends; at its start a sample takes over."""
+        """Walk the text backwards. A match extends within a run, and at its start uses a sample."""
         rows, pointers = self.lane_rows, self.lane_pointers
         streamed = np.empty((_LANE, len(rows)), np.int64)
         for step in reversed(range(_LANE)):

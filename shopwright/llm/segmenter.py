@@ -88,7 +88,7 @@ class Segmenter:
 
     def _forward_alone(self, text: bytes) -> list[int]:
         """Do the same as `_forward_together` for one text, and return its last pieces."""
-        automaton, state = self._automaton, ROOT
+        automaton, is_bpe, state = self._automaton, self._model.is_bpe, ROOT
         scores, last_pieces = [0.0], [self._byte_ids.item(0)]
         for byte in text:
             state = automaton.moves.item(state, byte)
@@ -97,7 +97,7 @@ class Segmenter:
             while piece != NO_PATTERN:
                 before = -self._lengths.item(piece)
                 offer = scores[before] + self._gains.item(piece)
-                if offer > best and (not self._model.is_bpe or self._is_stable(last_pieces[before], piece)):
+                if offer > best and (not is_bpe or self._is_stable(last_pieces[before], piece)):
                     best, last = offer, piece
                 piece = automaton.output.item(piece)
             scores.append(best)
