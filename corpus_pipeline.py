@@ -6,6 +6,8 @@ All but the last return the columns of the documents.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from shopwright.llm.piece_model import PieceModel
 from shopwright.llm.pieces import encode_texts
 from shopwright.llm.quality import drop_low_quality, fit_line_model
 from shopwright.llm.queries import MIXTURE, corpus_table
+from shopwright.session import start_session
 from shopwright.sources.scratch import materialize
 
 
@@ -40,8 +43,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its `token_ids` and `n_tokens`."""
-    return encode_texts(docs, PieceModel.load(spark)).drop("text")
+    """Replace each text by its `token_ids` and `n_tokens`, and check its `round_trip`."""
+    return encode_texts(docs, PieceModel.load(spark), verify=True).drop("text")
 
 
 STAGES = [
@@ -61,8 +64,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("source", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("target", help="a new folder for the token ids")
+    options = parser.parse_args()
+    run(start_session(), options.source).write.parquet(options.target)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring `n_chars`, if the documents have it, in line with their changed texts."""
     if "n_chars" not in docs.columns:
         return docs
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    main()
