@@ -13,9 +13,5 @@ class DataQualityError(ShopwrightError):
     """Rows break the declared rules where none may."""
 
 
-class CsvLayoutError(ShopwrightError):
-    """The headers of the delivered files do not describe one table."""
-
-
 class ConcurrentChangeError(ShopwrightError):
     """Another writer committed first. Nothing was changed, and the job can be run again."""

@@ -53,7 +53,7 @@ def has_few_values(rows: DataFrame, values: int | None = None) -> bool:
     """
     if _broadcast_threshold(rows.sparkSession) < 0:
         return False
-    return (rows.count() * len(rows.columns) if values is None else values) <= _MOST_BROADCAST_VALUES
+    return (values or rows.count() * len(rows.columns)) <= _MOST_BROADCAST_VALUES
 
 
 def broadcast_if_few(rows: DataFrame, values: int | None = None) -> DataFrame:

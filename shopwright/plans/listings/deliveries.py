@@ -9,7 +9,8 @@ from __future__ import annotations
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from shopwright.errors import ShopwrightError
 from shopwright.operators.profiling import text_profile
@@ -32,19 +33,42 @@ from shopwright.sources.csv_records import (
 from shopwright.sources.scratch import materialize, scratch_path, scratch_scope
 from shopwright.sources.tables import Source, has_table, read_table, save_table
 
+_PLACE = ("file_name", "record_no")
+
 log = logging.getLogger(__name__)
 
 
+def preview_listings(spark: SparkSession, source: Source, *, count: int = 5) -> DataFrame:
+    """Return the first delivered listings as loaded and as cleaned, the same on every run.
+
+    Records are in the order of their file's name and their place in it, and a cleaned row stands
+    at the first record that it stems from. `price_text` is the price as it was delivered.
+    """
+    values = well_formed(_parse(spark, source), keep=_PLACE)
+    loaded = with_declared_types(values, LISTINGS).withColumn("place", F.struct(*_PLACE))
+    distinct = fill_gaps(loaded).groupBy(*LISTINGS.columns).agg(F.min("place").alias("place"))
+
+    def first(rows: DataFrame, stage: str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy("stage").orderBy("place"))
+        shown = rows.orderBy("place").limit(count).withColumn("stage", F.lit(stage))
+        return shown.withColumns({"position": position, "price_text": F.col("final_price")})
+
+    unpriced = first(loaded, "loaded").withColumn("final_price", F.lit(None).cast("string"))
+    both = with_amounts(unpriced.drop(*_PLACE).unionByName(first(distinct, "cleaned")))
+    columns = ["stage", "position", *LISTINGS.columns, "total_amount"]
+    columns.insert(columns.index("final_price"), "price_text")
+    return both.select(columns)
+
+
 def profile_listing_files(spark: SparkSession, source: Source, *, preview: int = 5) -> DataFrame:
     """Describe delivered files before cleaning: shape, inferred types and missing values.
 
     No types are assumed, and every well-formed record bears on them. The first `preview` records
-    are shown in the log.
+    are shown in the log; `preview_listings` returns them.
     """
     parsed = _parse(spark, source)
     if preview and log.isEnabledFor(logging.INFO):
-        place = ["file_name", "record_no"]
-        first = well_formed(parsed, keep=place).orderBy(*place).limit(preview).drop(*place)
+        first = well_formed(parsed, keep=_PLACE).orderBy(*_PLACE).limit(preview).drop(*_PLACE)
         log.info("First records:\n%s", first.toPandas().to_string(max_colwidth=24))
     return text_profile(well_formed(parsed))
 
@@ -62,7 +86,7 @@ def load_listing_files(spark: SparkSession, source: Source, target: str | None =
     """
     target = target or scratch_path(spark, "listings")
     with scratch_scope(spark):
-        parsed = materialize(_parse(spark, source))
+        parsed = _parse(spark, source, reused=True)
         save_table(malformed(parsed), target, "malformed_records")
         return save_table(with_declared_types(well_formed(parsed), LISTINGS), target, "listings")
 
@@ -78,7 +102,7 @@ def clean_listing_files(
     """
     target = target or scratch_path(spark, "listings")
     with scratch_scope(spark):
-        return _clean(materialize(_parse(spark, source)), target, strict)
+        return _clean(_parse(spark, source, reused=True, further_columns=True), target, strict)
 
 
 def _clean(parsed: DataFrame, target: str, strict: bool) -> DataFrame:
@@ -96,11 +120,14 @@ def _clean(parsed: DataFrame, target: str, strict: bool) -> DataFrame:
     return run_together(parsed.sparkSession, writes)[0]
 
 
-def _parse(spark: SparkSession, source: Source) -> DataFrame:
+def _parse(
+    spark: SparkSession, source: Source, *, reused: bool = False, further_columns: bool = False
+) -> DataFrame:
+    """Parse the source's records. If they are to be `reused`, they are split only once."""
+    parse = partial(parse_records, expected=LISTINGS.columns, further_columns=further_columns)
     if has_table(spark, source, LISTING_RECORDS):
-        records = read_table(spark, source, LISTING_RECORDS)
-    elif list_csv_files(spark, source).isEmpty():
+        parsed = parse(read_table(spark, source, LISTING_RECORDS))
+        return materialize(parsed) if reused else parsed
+    if list_csv_files(spark, source).isEmpty():
         raise ShopwrightError(f"There are no CSV files in {source}.")
-    else:
-        records = materialize(read_csv_records(spark, [source]))
-    return parse_records(records, LISTINGS.columns)
+    return parse(read_csv_records(spark, [source]))

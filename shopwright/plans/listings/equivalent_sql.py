@@ -51,18 +51,18 @@ WITH records AS (
     SELECT *, regexp_full_match(record_text, '({_FIELD})(,({_FIELD})){{10}}') AS sound
     FROM listing_csv),
 split AS (
-    SELECT file_date, [
+    SELECT file_date, (file_name, record_no) AS origin, [
         CASE WHEN raw[1] = '"' THEN replace(raw[2:-2], '""', '"') ELSE raw END
         FOR raw IN regexp_extract_all(record_text || ',', '({_FIELD}),', 1)] AS texts
     FROM records WHERE sound AND record_no > 0),
 fields AS (
-    SELECT file_date, [
+    SELECT file_date, origin, [
         CASE WHEN t NOT IN ('', 'NA', 'N/A', 'NULL', 'null', 'NaN', 'None') THEN t END
         FOR t IN texts] AS f
     FROM split),
-dated({_COLUMNS}, file_date) AS (
+dated({_COLUMNS}, file_date, origin) AS (
     SELECT {_integer("f[1]")}, f[2], {_decimal("f[3]")}, {_integer("f[4]")}, f[5],
-        {_decimal("f[6]")}, f[7], f[8], f[9], f[10], f[11], file_date
+        {_decimal("f[6]")}, f[7], f[8], f[9], f[10], f[11], file_date, origin
     FROM fields),
 typed AS (SELECT {_COLUMNS} FROM dated)
 """
@@ -74,6 +74,19 @@ deduplicated AS (SELECT DISTINCT * FROM {_filled("typed")})
 SELECT * FROM {_priced("deduplicated")}
 """
 
+FIRST_LISTINGS = f"""{_DELIVERED},
+stages AS (
+    SELECT 'loaded' AS stage, {_COLUMNS}, origin FROM dated
+    UNION ALL SELECT 'cleaned', {_COLUMNS}, min(origin) FROM {_filled("dated")} GROUP BY ALL),
+shown AS (
+    SELECT * REPLACE (if(stage = 'cleaned', final_price, NULL) AS final_price),
+        final_price AS price_text,
+        (row_number() OVER (PARTITION BY stage ORDER BY origin))::INTEGER AS position
+    FROM stages)
+SELECT stage, position, {_COLUMNS.replace("final_price", "price_text, final_price")}, total_amount
+FROM {_priced("shown")} WHERE position <= 5
+"""
+
 LISTING_FILE_PROFILE = f"""{_DELIVERED},
 names AS (SELECT unnest({_NAMES}) AS column_name, unnest(range(1, 12))::INTEGER AS position),
 cells AS (SELECT unnest(f) AS cell, unnest(range(1, 12)) AS place FROM fields)

@@ -30,9 +30,10 @@ def load_new_listing_files(
 ) -> DataFrame:
     """Load the files not loaded yet, up to a day if given, and return the history by day.
 
-    A row's declared columns are added to `listings`, with their gaps filled, unless an equal row
-    is there. It is credited to the first day that brought it. The rows, the `malformed_records`
-    and the `loaded_files` are committed together, so a restart loads every file exactly once.
+    A row is added to `listings`, with its gaps filled, unless an equal row is there. It is credited
+    to the first day that brought it. The rows, the `malformed_records` and the `loaded_files` are
+    committed together, so a restart loads every file exactly once. A real file is known by its
+    path, and is not read again when it changes.
     """
     tables = open_snapshot(spark, target or scratch_path(spark, "listings"))
     with scratch_scope(spark):
@@ -57,19 +58,20 @@ def _load(records: DataFrame, tables: Snapshot) -> Snapshot:
 def _new_records(source: Source, tables: Snapshot, until: date | None) -> DataFrame:
     spark = tables.spark
 
-    def pending(rows: DataFrame) -> DataFrame:
+    def pending(rows: DataFrame, identity: list[str]) -> DataFrame:
         due = rows.where(F.col("file_date") <= until) if until else rows
         if not tables.has("loaded_files"):
             return due
-        return due.join(tables.read("loaded_files"), _FILE, "left_anti")
+        return due.join(tables.read("loaded_files"), identity, "left_anti")
 
     if has_table(spark, source, LISTING_RECORDS):
-        return pending(read_table(spark, source, LISTING_RECORDS))
+        return pending(read_table(spark, source, LISTING_RECORDS), _FILE)
     # Only names are fetched, from a listing that Spark holds in memory for any file scan.
-    paths = [row.file_name for row in pending(list_csv_files(spark, source)).collect()]
+    files = pending(list_csv_files(spark, source), ["file_name"])
+    paths = [row.file_name for row in files.collect()]
     if not paths:
         return no_rows(spark, LISTING_RECORDS.ddl)
-    return materialize(read_csv_records(spark, paths))
+    return read_csv_records(spark, paths)
 
 
 def _unseen_listings(parsed: DataFrame, tables: Snapshot) -> DataFrame:

@@ -1,65 +1,94 @@
 """Cutting a folder of CSV files into records, with many tasks on each large file.
 
 A quoted field may hold line feeds, so Spark's multi-line CSV reader gives a whole file to one
-task. Here files are read as plain lines, in blocks. A line ends a record unless it ends inside
-quotes, and that depends only on the line and on whether it starts inside quotes. Every block is
-worked out for both cases, and a window over the blocks of a file then picks the true one.
+task. Here files are read as plain lines, in blocks, and each line is split as if it were a record.
+That is written down once, without a shuffle. A few flags per line then tell which lines belong
+together, and only those are gathered and split again.
+
+Whether a line ends inside quotes depends only on the line and on whether it starts inside. Every
+block is worked out for both cases, and a window over the blocks of a file picks the true one.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shopwright.functions.dates import utc_date
-from shopwright.sources.csv_records import QUOTED_REST
+from shopwright.operators.joins import lookup, union_all
+from shopwright.operators.running import max_before, with_running
+from shopwright.operators.sizing import broadcast_if_few
+from shopwright.sources.csv_records import FIELD, ORIGIN, QUOTED_TEXT, raw_fields, with_fields
 from shopwright.sources.files import escape_glob
 from shopwright.sources.scratch import materialize
 
-_LISTING_OPTIONS = {"pathGlobFilter": "*.{csv,csv.gz,csv.bz2}", "recursiveFileLookup": True}
+# A quote that stays open for more than this many bytes is taken for a stray one.
+RECORD_LIMIT_SETTING = "spark.shopwright.maxRecordBytes"
+DEFAULT_RECORD_LIMIT = 16 * 1024 * 1024
+
+_CSV_GLOB = "*.[cC][sS][vV]{,.[gG][zZ],.[bB][zZ]2}"
+_CSV_PATTERN = r"(?i)\.csv(\.gz|\.bz2)?\z"
 _ISO_DATE = r".*([0-9]{4}-[0-9]{2}-[0-9]{2})"
+_EXAMPLES_IN_WARNING = 5
 
-# Lines that end outside quotes. Text after a closing quote makes a record malformed, but does
-# not keep it open.
-_FIELD = rf'(?:"{QUOTED_REST}|(?!"))[^,]*+'
-_CLOSED_FROM_OUTSIDE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_CLOSED_FROM_INSIDE = rf"\A{QUOTED_REST}[^,]*+(?:,{_FIELD})*+\z"
+# Well-formed lines that leave a quoted field open, and those that do not.
+_OPEN = rf'\A(?:{FIELD},)*+"{QUOTED_TEXT}\z'
+_CLOSED = rf"\A(?:{FIELD},)*+{FIELD}\z"
 
-_BLOCK = ["file_name", "block"]
+log = logging.getLogger(__name__)
 
 
 def list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """List the `file_name` and `file_date` of the CSV files in a folder, without opening any."""
-    files = spark.read.format("binaryFile").options(**_LISTING_OPTIONS).load(escape_glob(folder))
-    return files.select(*_file_columns())
+    """List the `file_name` and `file_date` of the CSV files in a folder, without opening any.
+
+    Their names end in .csv, .csv.gz or .csv.bz2, in any case. Other files are logged as a warning.
+    """
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(escape_glob(folder)).select(*_file_columns())
+    is_csv = F.col("file_name").rlike(_CSV_PATTERN)
+    if examples := [row.file_name for row in files.where(~is_csv).take(_EXAMPLES_IN_WARNING)]:
+        count = files.where(~is_csv).count()
+        log.warning("Skipping %d files not named like CSV, such as %s", count, ", ".join(examples))
+    return files.where(is_csv)
 
 
 def read_csv_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read CSV files or folders as `file_name`, `file_date`, `record_no` and `record_text`.
-
-    A file's date is the last YYYY-MM-DD in its path, or else the day it was last written. After
-    a quote that is never closed, each remaining line of the file is a record by itself.
-    """
-    lines = materialize(_lines_in_blocks(spark, paths))
-    placed = lines.join(_block_starts(lines), _BLOCK)
+    """Read CSV files or folders as records: their origin, `record_text`, `fields` and `broken`.
 
-    starts_inside = F.col("starts_inside")
-    ends_before = F.when(starts_inside, F.col("ends_if_inside")).otherwise(F.col("ends_if_outside"))
-    record_no = F.col("records_before") + ends_before
-    place = F.struct("block", "line")
-    never_closed = F.when(record_no == F.col("records_in_file"), place)
+    `record_no` is the record's first line, counted from 0. A file's date is the last YYYY-MM-DD in
+    its path, or else the day it was last written.
 
-    pieces = F.sort_array(F.collect_list(F.struct(place, "text")))
-    record_text = F.regexp_replace(F.array_join(pieces["text"], "\n"), r"\r\z", "")
-    return (
-        placed.groupBy(
-            "file_name", "file_date", record_no.alias("record_no"), never_closed.alias("loose")
-        )
-        .agg(record_text.alias("record_text"))
-        .drop("loose")
+    A stray opening quote spoils only its own line. A quote is stray if what follows does not close
+    it properly, or only beyond the limit on a record's size, or only by making a record of the
+    wrong width out of a line that has the right width by itself.
+    """
+    lines = materialize(_split_lines(spark, paths))
+    chained = _follow_quotes(lines.drop("fields", "text"), Window.partitionBy("block"), "line")
+    blocks = materialize(_block_starts(chained))
+    members = materialize(_multi_line_members(chained, blocks))
+
+    numbered = (
+        lines.join(broadcast_if_few(blocks.select("block", "shift")), "block")
+        .withColumn("record_no", F.col("line") + F.col("shift"))
+        .withColumn("record_text", F.coalesce("text", F.array_join("fields", ",")))
     )
+    # Few lines of longer records are as wide as a header, and few other lines are not. Looking up
+    # the two kinds apart keeps one side of each join small, so the bulk of the text never moves.
+    narrowest = blocks.agg(F.min("header_width")).first()[0] or 0
+    is_wide = ~F.col("broken") & (F.col("width") >= narrowest)
+
+    def matched(how: str) -> DataFrame:
+        return union_all(
+            numbered.where(kind).join(members.where(kind).select("line", "head"), "line", how)
+            for kind in (is_wide, ~is_wide)
+        )
+
+    columns = [*ORIGIN, "record_text", "fields", "broken"]
+    gathered = materialize(with_fields(_join_lines(matched("inner"))))
+    return matched("left_anti").select(columns).unionByName(gathered)
 
 
 def _file_columns() -> list[Column]:
@@ -70,58 +99,105 @@ def _file_columns() -> list[Column]:
     return [path.alias("file_name"), F.coalesce(named_day, written_day).alias("file_date")]
 
 
-def _lines_in_blocks(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read lines, each with the number of records that end before it in its block."""
-    text = spark.read.options(**_LISTING_OPTIONS).text([*map(escape_glob, paths)], lineSep="\n")
-    lines = text.select(
+def _split_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Read lines as records, with what each would do to a quoted field that reaches into it."""
+    reader = spark.read.options(pathGlobFilter=_CSV_GLOB, recursiveFileLookup=True)
+    lines = reader.text([*map(escape_glob, paths)], lineSep="\n").select(
         *_file_columns(),
-        F.col("_metadata.file_block_start").alias("block"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("line"),
-        F.col("value").alias("text"),
-        (~F.col("value").rlike(_CLOSED_FROM_OUTSIDE)).alias("open_if_outside"),
-        (~F.col("value").rlike(_CLOSED_FROM_INSIDE)).alias("open_if_inside"),
+        F.col("value").endswith("\r").alias("had_return"),
+        F.expr(r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS record_text"),
     )
-    in_block = Window.partitionBy(*_BLOCK).orderBy("line")
-    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
-    return _follow_quotes(lines, in_block).withColumns(
-        {
-            f"ends_if_{start}": F.count_if(~F.col(f"open_if_{start}")).over(earlier)
-            for start in ("outside", "inside")
-        }
+    text = F.col("record_text")
+    resumed = F.concat(F.lit('"'), text)
+    opens = F.col("broken") & text.rlike(_OPEN)
+    effect = (
+        F.when(~text.contains('"') | resumed.rlike(_OPEN), "continues")
+        .when(resumed.rlike(_CLOSED), "closes")
+        .otherwise("breaks")
+    )
+    # A line that breaks the open field is read afresh.
+    stays_open = F.expr("if(effect = 'breaks', open_if_outside, effect != 'closes')")
+    inner_width = F.when(F.col("effect") != "breaks", F.array_size(raw_fields(resumed)))
+    return (
+        with_fields(lines)
+        .withColumns({"open_if_outside": opens, "effect": effect})
+        .withColumns(
+            {
+                "open_if_inside": stays_open,
+                "width": F.array_size("fields"),
+                "inner_width": F.when(text.contains('"'), inner_width),
+                "bytes": F.octet_length(text) + 1,
+                "text": F.when(F.col("broken"), text),
+            }
+        )
+        .drop("record_text")
     )
 
 
 def _block_starts(lines: DataFrame) -> DataFrame:
-    """Tell for each block whether it starts inside quotes, and how many records end before it."""
-    blocks = lines.groupBy(*_BLOCK).agg(
+    """Tell for each block whether it starts inside quotes, and what `shift` numbers its lines."""
+    blocks = lines.groupBy("block", "file_name", "offset").agg(
         F.max_by("open_if_outside", "line").alias("open_if_outside"),
         F.max_by("open_if_inside", "line").alias("open_if_inside"),
-        F.count_if(~F.col("open_if_outside")).alias("if_outside"),
-        F.count_if(~F.col("open_if_inside")).alias("if_inside"),
+        F.min_by("width", "line").alias("first_width"),
+        F.min("line").alias("first_line"),
+        F.count("*").alias("lines"),
     )
-    whole_file = Window.partitionBy("file_name")
-    in_file = whole_file.orderBy("block")
-    ends = F.when(F.col("starts_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
-    return (
-        _follow_quotes(blocks, in_file)
-        .withColumn("starts_inside", F.lag("open_if_outside", default=False).over(in_file))
-        .select(
-            *_BLOCK,
-            "starts_inside",
-            (F.sum(ends).over(in_file) - ends).alias("records_before"),
-            F.sum(ends).over(whole_file).alias("records_in_file"),
-        )
+    in_file = Window.partitionBy("file_name").orderBy("offset")
+    return _follow_quotes(blocks, Window.partitionBy("file_name"), "offset").select(
+        "block",
+        F.lag("open_if_outside", default=False).over(in_file).alias("starts_inside"),
+        (F.sum("lines").over(in_file) - F.col("lines") - F.col("first_line")).alias("shift"),
+        F.first("first_width").over(in_file).alias("header_width"),
     )
 
 
-def _follow_quotes(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
+def _multi_line_members(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Return the lines of records that have several, with the number of the first as `head`."""
+    in_block = Window.partitionBy("block").orderBy("line")
+    inside = F.coalesce(F.lag("ends_open").over(in_block), "starts_inside")
+    candidates = materialize(
+        lines.join(blocks, "block")
+        .withColumn("ends_open", F.expr("if(starts_inside, open_if_inside, open_if_outside)"))
+        .withColumn("resumes", inside & (F.col("effect") != "breaks"))
+        .where("resumes OR ends_open")
+        .withColumn("number", F.col("line") + F.col("shift"))
+    )
+    own_head = F.when(~F.col("resumes"), F.col("number"))
+    headed = with_running(candidates, "file_name", ["number"], {"head": max_before(own_head)})
+    headed = materialize(headed.withColumn("head", F.coalesce(own_head, "head")))
+
+    limit = int(lines.sparkSession.conf.get(RECORD_LIMIT_SETTING, str(DEFAULT_RECORD_LIMIT)))
+    closes = "resumes AND effect = 'closes'"
+    records = headed.groupBy("file_name", "head").agg(
+        F.expr(f"bool_or({closes}) AND sum(bytes) <= {limit} AS closed"),
+        F.expr("sum(if(resumes, inner_width, width)) = max(header_width) AS fits"),
+        F.expr(f"bool_or({closes} AND NOT broken AND width = header_width) AS takes_a_record"),
+    )
+    real = records.where("closed AND (fits OR NOT takes_a_record)")
+    members = headed.join(real, ["file_name", "head"], "left_semi")
+    return members.select("line", "head", "broken", "width")
+
+
+def _join_lines(members: DataFrame) -> DataFrame:
+    written = F.expr(r"if(had_return, concat(record_text, '\r'), record_text) AS text")
+    pieces = F.sort_array(F.collect_list(F.struct("record_no", written)))
+    text = F.regexp_replace(F.array_join(pieces["text"], "\n"), r"\r\z", "")
+    records = members.groupBy("file_name", "file_date", "head").agg(text.alias("record_text"))
+    return records.withColumnRenamed("head", "record_no")
+
+
+def _follow_quotes(pieces: DataFrame, group: WindowSpec, order: str) -> DataFrame:
     """Chain pieces of text, so that `open_if_*` refer to how the first piece starts.
 
     A piece keeps the state, flips it, or forces one whatever came before. So the state after it
     is the last forced one, flipped once for every flip since.
     """
     if_outside, if_inside = F.col("open_if_outside"), F.col("open_if_inside")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = group.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     forced = F.when(if_outside == if_inside, if_outside.cast("int") - F.col("flips"))
 
     def open_from(state: int) -> Column:

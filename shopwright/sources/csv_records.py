@@ -8,70 +8,61 @@ missing value, so delivered records are split with a pattern instead.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.errors import CsvLayoutError
 from shopwright.functions.rows import first_that_applies, quoted
 from shopwright.functions.text import parse_decimal, parse_integer
 from shopwright.operators.joins import lookup
 from shopwright.operators.sizing import use_all_cores
 from shopwright.schema import Dataset
+from shopwright.sources.scratch import materialize
 
 # Field contents that stand for a missing value.
 MISSING_WORDS = ("", "NA", "N/A", "NULL", "null", "NaN", "None")
 
-# The rest of a quoted field after its opening quote, closing quote included.
-QUOTED_REST = r'(?:[^"]++|"")*+"'
-_NEXT_FIELD = rf'\G("{QUOTED_REST}|(?!")[^,]*+),'
-
-# Files with more different headers than this are not deliveries of one table.
-MOST_LAYOUTS = 1_000
+# What may stand between a field's quotes, and a whole well-formed field.
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+FIELD = rf'(?:"{QUOTED_TEXT}"|(?!")[^,]*+)'
 
 ORIGIN = ("file_name", "file_date", "record_no")
 _FAULT = ("record_fault", "record_text")
 
 
-def parse_records(records: DataFrame, expected: Sequence[str]) -> DataFrame:
-    """Split data records into text columns, named by the header of their file.
+def parse_records(
+    records: DataFrame, expected: Sequence[str], *, further_columns: bool = False
+) -> DataFrame:
+    """Split data records into the `expected` text columns.
+
+    Each file is judged by itself. If its header names just these columns, in any order or case, its
+    fields are taken by name. With `further_columns` the header may name more, which are added.
+    Under any other header, or none, a record must have exactly the expected fields, in order.
 
-    Files may order their columns differently or have further ones. Every record gives a row
-    with its origin; a malformed one has `record_fault` and `record_text` instead of values.
-    The `expected` columns are assumed if there is no header at all.
+    Every record gives a row with its origin; a malformed one has `record_fault` and `record_text`
+    instead of values.
     """
-    headers = records.where("record_no = 0").select(
-        "file_name", F.transform(_raw_fields(), _unquote).alias("header")
-    )
-    layouts = _layouts(headers) or [list(expected)]
-    names = list(dict.fromkeys(name for layout in layouts for name in layout))
-    for group in (*layouts, [*{*names, *expected}, *ORIGIN, *_FAULT]):
-        _require_distinct(group)
-
-    data = use_all_cores(records.where("record_no > 0"), "file_name", "record_no")
-    if len(layouts) == 1:
-        width = F.lit(len(names))
-        places = range(len(names))
-    else:
-        data = lookup(data, headers, "file_name", spread_by="record_no")
-        width = F.coalesce(F.array_size("header"), F.lit(0))
-        places = [(F.array_position("header", name) - 1).cast("int") for name in names]
+    layouts = _unusual_layouts(records, expected, further_columns)
+    data, names = records.where("record_no > 0"), list(expected)
+    if "fields" not in data.columns:
+        data = with_fields(use_all_cores(data, "file_name", "record_no"))
+    width, places = F.lit(len(names)), range(len(names))
+    if not layouts.isEmpty():
+        layouts = materialize(layouts)
+        names += _further_names(layouts, expected)
+        data = lookup(data, layouts.drop("header"), "file_name", spread_by="record_no")
+        layout = F.coalesce("layout", F.lit(list(expected)))
+        width = F.array_size(layout)
+        places = [F.array_position(layout, F.lower(F.lit(name))).cast("int") - 1 for name in names]
 
-    # Exploding an array of one splits each record once; a later filter would otherwise be
-    # pushed below the split and repeat it.
-    split = data.withColumn("raw", F.explode(F.array(_raw_fields())))
     fault = first_that_applies(
-        [
-            ("broken_quoting", F.array_join("raw", ",") != F.col("record_text")),
-            ("field_count", F.array_size("raw") != width),
-        ]
+        [("broken_quoting", F.col("broken")), ("field_count", F.array_size("fields") != width)]
     )
     sound = F.col("record_fault").isNull()
     return (
-        split.withColumn("record_fault", fault)
-        .withColumn("values", F.when(sound, F.transform(F.transform("raw", _unquote), _present)))
+        data.withColumn("record_fault", fault)
+        .withColumn("values", F.when(sound, F.transform(F.transform("fields", _unquote), _present)))
         .select(
             *ORIGIN,
             "record_fault",
@@ -81,6 +72,19 @@ def parse_records(records: DataFrame, expected: Sequence[str]) -> DataFrame:
     )
 
 
+def raw_fields(text: Column) -> Column:
+    """Return a record's fields as written, up to the first one with broken quoting."""
+    return F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(rf"\G({FIELD}),"), 1)
+
+
+def with_fields(records: DataFrame) -> DataFrame:
+    """Add the raw `fields` of each `record_text`, and whether its quoting is `broken`."""
+    # Exploding an array of one splits each record once; a later filter would otherwise be
+    # pushed below the split and repeat it.
+    split = records.withColumn("fields", F.explode(F.array(raw_fields(F.col("record_text")))))
+    return split.withColumn("broken", F.array_join("fields", ",") != F.col("record_text"))
+
+
 def well_formed(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Return the values of the well-formed records, with the origin columns in `keep`."""
     unwanted = [name for name in (*ORIGIN, *_FAULT) if name not in keep]
@@ -95,24 +99,18 @@ def malformed(parsed: DataFrame) -> DataFrame:
 def with_declared_types(values: DataFrame, declared: Dataset) -> DataFrame:
     """Put the declared columns first and read their numbers; further columns stay text.
 
-    An unreadable number is null, as is a declared column that the files lack.
+    An unreadable number is null.
     """
     readers = {"bigint": parse_integer, "double": parse_decimal}
-    typed = {}
-    for field in declared.fields:
-        if field.name not in values.columns:
-            typed[field.name] = F.lit(None).cast(field.type)
-        elif field.type in readers:
-            typed[field.name] = readers[field.type](F.col(field.name))
+    typed = {
+        field.name: readers[field.type](F.col(field.name))
+        for field in declared.fields
+        if field.type in readers
+    }
     further = [quoted(name) for name in values.columns if name not in declared.columns]
     return values.withColumns(typed).select(*declared.columns, *further)
 
 
-def _raw_fields() -> Column:
-    """Return a record's fields as written, up to the first one with broken quoting."""
-    return F.regexp_extract_all(F.concat("record_text", F.lit(",")), F.lit(_NEXT_FIELD), 1)
-
-
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
@@ -122,16 +120,23 @@ def _present(value: Column) -> Column:
     return F.when(~value.isin(*MISSING_WORDS), value)
 
 
-def _layouts(headers: DataFrame) -> list[list[str]]:
-    """Return the distinct headers, in the order of the first file that has each."""
-    distinct = headers.groupBy("header").agg(F.min("file_name").alias("first_file"))
-    layouts = [row.header for row in distinct.orderBy("first_file").take(MOST_LAYOUTS + 1)]
-    if len(layouts) > MOST_LAYOUTS:
-        raise CsvLayoutError(f"The files have over {MOST_LAYOUTS} different headers.")
-    return layouts
+def _unusual_layouts(records: DataFrame, expected: Sequence[str], further: bool) -> DataFrame:
+    """Return the usable headers other than the expected one, also in lower case as `layout`."""
+    headers = records.where("record_no = 0").select(
+        "file_name", F.transform(raw_fields(F.col("record_text")), _unquote).alias("header")
+    )
+    layout, usual = F.col("layout"), F.lit(list(expected))
+    others = F.array_size(F.array_except(layout, F.lit([*expected, *ORIGIN, *_FAULT])))
+    return (
+        headers.withColumn("layout", F.expr("transform(header, name -> lower(name))"))
+        .where((layout != usual) & (F.array_size(F.array_except(usual, layout)) == 0))
+        .where(F.array_size(layout) == len(expected) + (others if further else 0))
+    )
 
 
-def _require_distinct(names: list[str]) -> None:
-    clashing = sorted(name for name, count in Counter(map(str.lower, names)).items() if count > 1)
-    if clashing:
-        raise CsvLayoutError(f"Column names are repeated, reserved or vary in case: {clashing}")
+def _further_names(layouts: DataFrame, expected: Sequence[str]) -> list[str]:
+    """Return the further columns, as spelt and ordered by the first file that has each."""
+    named = layouts.select("file_name", F.posexplode("header").alias("place", "name"))
+    further = named.where(~F.lower("name").isin(*expected)).groupBy(F.lower("name"))
+    firsts = further.agg(F.min(F.struct("file_name", "place", "name")).alias("first"))
+    return [row.first.name for row in firsts.orderBy("first").collect()]

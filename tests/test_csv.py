@@ -3,6 +3,7 @@
 import csv
 import gzip
 from datetime import date
+from itertools import accumulate
 from pathlib import Path
 from random import Random
 
@@ -10,12 +11,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shopwright.errors import CsvLayoutError
 from shopwright.shop import LISTING_RECORDS
+from shopwright.sources import csv_files
 from shopwright.sources.csv_export import save_csv
-from shopwright.sources.csv_files import list_csv_files, read_csv_records
+from shopwright.sources.csv_files import RECORD_LIMIT_SETTING, list_csv_files, read_csv_records
 from shopwright.sources.csv_records import malformed, parse_records, well_formed
-from shopwright.sources.scratch import scratch_path
+from shopwright.sources.scratch import materialize, scratch_path
 from tests.building import csv_file, frame
 from tests.comparing import rows_of, values_of
 
@@ -31,9 +32,9 @@ def in_quotes(text):
     return '"' + text.replace('"', '""') + '"'
 
 
-def parse(spark, *files):
+def parse(spark, *files, **options):
     records = [tuple(record.values()) for file in files for record in file]
-    return parse_records(frame(spark, records, LISTING_RECORDS.ddl), ["a", "b"])
+    return parse_records(frame(spark, records, LISTING_RECORDS.ddl), ["a", "b"], **options)
 
 
 def test_fields_follow_the_dialect(spark):
@@ -61,22 +62,41 @@ def test_malformed_records_are_kept_whole_with_their_fault(spark):
 def test_each_file_is_read_by_its_own_header(spark):
     first = csv_file("f1", DAY, "1,2", "1,2,3", header="a,b")
     second = csv_file("f2", DAY, "4,5,6", header='b,"size (cm.)",a')
-    values = well_formed(parse(spark, first, second))
+    values = well_formed(parse(spark, first, second, further_columns=True))
     assert values.columns == ["a", "b", "size (cm.)"]
     assert rows_of(values) == [("1", "2", None), ("6", "4", "5")]
 
 
-@pytest.mark.parametrize("header", ["a,a", "A,b", "a,record_no"])
-def test_ambiguous_headers_are_refused(spark, header):
-    with pytest.raises(CsvLayoutError):
-        parse(spark, csv_file("f", DAY, header=header))
+@pytest.mark.parametrize("further", [False, True])
+def test_without_a_usable_header_a_record_needs_exactly_the_expected_fields(spark, further):
+    headers = ["a", "a,a", "a,b,A", "a,b,record_no", "x,y,z", *(f"other{n}" for n in range(1_100))]
+    files = [csv_file(f"f{n}", DAY, "1", "1,2", "1,2,3", header=h) for n, h in enumerate(headers)]
+    files += [csv_file("headerless", DAY, "1,2")[1:], csv_file("turned", DAY, "2,1", header="B,a")]
+    parsed = parse(spark, *files, further_columns=further)
+    assert rows_of(well_formed(parsed)) == [("1", "2")] * len(files)
+    assert malformed(parsed).count() == 2 * len(headers)
 
 
-@pytest.mark.parametrize("block_bytes", [61, 1_000_000])
-def test_files_are_cut_into_the_same_records_whatever_the_block_size(
-    spark, configure, tmp_path, block_bytes
-):
-    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
+def test_further_fields_are_malformed_unless_they_are_asked_for(spark):
+    parsed = parse(spark, csv_file("f", DAY, "1,2,3", header="a,b,c"))
+    assert rows_of(malformed(parsed), "record_text", "record_fault") == [("1,2,3", "field_count")]
+
+
+@pytest.fixture(params=[61, 1_000_000])
+def any_blocks(request, configure, monkeypatch):
+    """Read CSV files, but not the tables made from them, in blocks of so many bytes."""
+    split_lines = csv_files._split_lines
+
+    def split_in_blocks(spark, paths):
+        configure({"spark.sql.files.maxPartitionBytes": request.param})
+        lines = materialize(split_lines(spark, paths))
+        configure({"spark.sql.files.maxPartitionBytes": "128m"})
+        return lines
+
+    monkeypatch.setattr(csv_files, "_split_lines", split_in_blocks)
+
+
+def test_files_are_cut_into_the_same_records_whatever_the_block_size(spark, tmp_path, any_blocks):
     random = Random(1)
     records = [
         ",".join(random.choice([in_quotes(random_text(random)), '5" nail', ""]) for _ in range(3))
@@ -85,14 +105,37 @@ def test_files_are_cut_into_the_same_records_whatever_the_block_size(
     records.insert(70, in_quotes("a long review\n" * 30 + '"\n"\n'))
     (tmp_path / "listings.csv").write_text("\n".join(records), newline="")
     found = read_csv_records(spark, [str(tmp_path)])
-    assert rows_of(found, "record_no", "record_text") == list(enumerate(records))
+    first_lines = accumulate((record.count("\n") + 1 for record in records), initial=0)
+    assert rows_of(found, "record_no", "record_text") == list(zip(first_lines, records))
+
+
+def test_a_stray_quote_costs_one_record_whatever_follows(spark, configure, tmp_path, any_blocks):
+    configure({RECORD_LIMIT_SETTING: 500})
+    lines, expected = ["a,b"], []
+    for gap, closing, values in [
+        (20, '3,"quoted"', ("3", "quoted")),
+        (20, '4,"two\nlines"', ("4", "two\nlines")),
+        (0, '5,7" nail', ("5", '7" nail')),
+        (20, '6,nail 7"', ("6", 'nail 7"')),
+        (200, '7",nail', ('7"', "nail")),
+        (20, '8,""', ("8", None)),
+    ]:
+        lines += ['"stray,1', *["2,x"] * gap, closing]
+        expected += [*[("2", "x")] * gap, values]
+    (tmp_path / "f.csv").write_text("\n".join(lines))
+    parsed = parse_records(read_csv_records(spark, [str(tmp_path)]), ["a", "b"])
+    assert [row[1:] for row in rows_of(well_formed(parsed, keep=["record_no"]))] == expected
+    assert values_of(malformed(parsed), "record_text") == ['"stray,1'] * 6
 
 
-def test_an_unclosed_quote_does_not_swallow_the_rest_of_its_file(spark, tmp_path):
-    (tmp_path / "f.csv").write_text('a,b\n1,"open\n2,x\n3,y\n')
-    parsed = parse_records(read_csv_records(spark, [str(tmp_path)]), ["a", "b"])
-    assert rows_of(well_formed(parsed)) == [("2", "x"), ("3", "y")]
-    assert values_of(malformed(parsed), "record_text") == ['1,"open']
+def test_file_names_match_in_any_case_and_other_files_are_reported(spark, tmp_path, caplog):
+    (tmp_path / "a.csv").write_text("a")
+    (tmp_path / "B.CSV").write_text("b")
+    (tmp_path / "c.Csv.GZ").write_bytes(gzip.compress(b"c"))
+    (tmp_path / "d.tsv").write_text("d")
+    assert list_csv_files(spark, str(tmp_path)).count() == 3
+    assert "d.tsv" in caplog.text
+    assert values_of(read_csv_records(spark, [str(tmp_path)]), "record_text") == ["a", "b", "c"]
 
 
 def test_compressed_files_with_odd_names_and_windows_line_ends(spark, tmp_path):
@@ -103,7 +146,7 @@ def test_compressed_files_with_odd_names_and_windows_line_ends(spark, tmp_path):
 
     [(name, day)] = rows_of(list_csv_files(spark, str(tmp_path)))
     assert day == DAY
-    assert rows_of(read_csv_records(spark, [name])) == [
+    assert rows_of(read_csv_records(spark, [name]), *LISTING_RECORDS.columns) == [
         (name, DAY, 0, "a,b"),
         (name, DAY, 1, '1,"x\r\ny"'),
     ]
