@@ -9,9 +9,9 @@ in parallel passes:
    settles most requests at once.
 2. A request is surely granted if it fits even when every open request before it is granted,
    and surely refused if it needs more than is left. This takes one running sum per resource.
-3. Where each request waits for the one before it, step 2 is slow. The earliest open claims
-   depend on no others, so a bounded number of them is then settled in turn by one task. The
-   same step ends the work, once so few claims are left.
+3. Where requests wait for each other in chains, step 2 stalls. The open requests are then split
+   into queues that share no resource, and the queues are served side by side, a bounded number of
+   each one's earliest claims at a time.
 """
 
 from __future__ import annotations
@@ -25,14 +25,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopwright.operators.components import connected_components
 from shopwright.operators.joins import lookup, union_all
 from shopwright.operators.running import count_before, sum_before, with_running
-from shopwright.operators.sizing import group_limit, materialize_if_large
+from shopwright.operators.sizing import group_limit, materialize_if_large, shuffle_partitions
+from shopwright.shipping import ship_library
 from shopwright.sources.scratch import materialize
 
 # The order in which requests are served.
 TURN = ("sent_at", "request_id")
 
+# A pass has stalled if it leaves more than this share of the claims open.
+_STALLED_SHARE = 0.9
+
 log = logging.getLogger(__name__)
 
 
@@ -90,23 +95,23 @@ def _oversubscribed(claims: DataFrame, resource: str) -> DataFrame:
 
 def _settle(claims: DataFrame) -> DataFrame:
     """Decide all contested claims and return the ids of the refused requests."""
-    limit = group_limit(claims.sparkSession)
-    decided, stalled, open_count = [], False, claims.count()
-    while open_count > limit:
-        log.info("Pass %d: %d contested claims are open.", len(decided) + 1, open_count)
-        verdicts = materialize(_serve_earliest(claims, limit) if stalled else _sure_cases(claims))
-        decided.append(verdicts)
-        undecided = materialize(_still_open(claims, verdicts))
-        claims = materialize(_oversubscribed(undecided, "resource"))
+    refused = [claims.select("request_id").limit(0)]
+    stalled, open_count = False, claims.count()
+    while open_count:
+        log.info("Pass %d: %d contested claims are open.", len(refused), open_count)
+        verdicts = _serve_queues(claims) if stalled else _sure_cases(claims, open_count)
+        verdicts = materialize(verdicts)
+        refused.append(verdicts.where("NOT granted").select("request_id"))
+        claims = materialize(_still_open(claims, verdicts))
         count_earlier, open_count = open_count, claims.count()
-        stalled = not stalled and count_earlier - open_count < limit
-    decided.append(materialize(_serve_in_turn(claims, last_is_cut=False)))
-    return union_all(decided).where("NOT granted").select("request_id")
+        stalled = not stalled and open_count > count_earlier * _STALLED_SHARE
+    return union_all(refused)
 
 
-def _sure_cases(claims: DataFrame) -> DataFrame:
+def _sure_cases(claims: DataFrame, count: int) -> DataFrame:
     """Decide the requests whose fate no open request can change. The earliest is always one."""
-    queued = with_running(claims, "resource", TURN, {"ahead": sum_before(F.col("amount"))})
+    ahead = sum_before(F.expr("if(amount > capacity, 0, amount)"))
+    queued = with_running(claims, "resource", TURN, {"ahead": ahead}, count)
     return (
         queued.groupBy("request_id")
         .agg(
@@ -134,21 +139,35 @@ def _still_open(claims: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
-def _serve_earliest(claims: DataFrame, count: int) -> DataFrame:
-    numbered = with_running(claims, None, [*TURN, "resource"], {"place": count_before()})
-    return _serve_in_turn(numbered.where(F.col("place") < count), last_is_cut=True)
+def _serve_queues(claims: DataFrame) -> DataFrame:
+    """Decide the earliest requests of every queue, the queues being spread over the tasks."""
+    spark = claims.sparkSession
+    hubs = materialize(claims.groupBy("resource").agg(F.min("request_id").alias("other")))
+    links = lookup(claims, hubs, "resource").selectExpr("request_id AS node", "other")
+    queues = connected_components(links.where("node != other")).toDF("request_id", "queue")
+    queued = lookup(claims, materialize(queues), "request_id")
+    queued = materialize(queued.withColumn("queue", F.coalesce("queue", "request_id")))
 
+    numbered = with_running(queued, "queue", [*TURN, "resource"], {"place": count_before()})
+    earliest = numbered.where(F.col("place") <= group_limit(spark))
+    ship_library(spark)
+    return (
+        earliest.withColumn("is_cut", F.col("place") == group_limit(spark))
+        .repartition(shuffle_partitions(spark), "queue")
+        .sortWithinPartitions("queue", "place")
+        .select("queue", "request_id", "resource", "amount", "capacity", "is_cut")
+        .mapInArrow(_serve_in_turn, "request_id bigint, granted boolean")
+    )
 
-def _serve_in_turn(claims: DataFrame, last_is_cut: bool) -> DataFrame:
-    """Decide a bounded set of claims one request at a time.
 
-    If `last_is_cut`, some claims of the last request may be absent, and it is left open.
-    """
-
-    def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in batch.to_pylist())
+def _serve_in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Decide one request after the other. One whose claims may be cut off is left open."""
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, queue in groupby(rows, itemgetter("queue")):
         left, verdicts = {}, []
-        for request_id, wanted in groupby(rows, itemgetter("request_id")):
+        for request_id, (*wanted,) in groupby(queue, itemgetter("request_id")):
+            if wanted[-1]["is_cut"]:
+                break
             after = {
                 claim["resource"]: left.get(claim["resource"], claim["capacity"]) - claim["amount"]
                 for claim in wanted
@@ -157,11 +176,5 @@ def _serve_in_turn(claims: DataFrame, last_is_cut: bool) -> DataFrame:
             if granted:
                 left.update(after)
             verdicts.append({"request_id": request_id, "granted": granted})
-        complete = verdicts[:-1] if last_is_cut else verdicts
-        if complete:
-            yield pa.RecordBatch.from_pylist(complete)
-
-    in_turn = claims.repartition(1).sortWithinPartitions(*TURN)
-    return in_turn.select("request_id", "resource", "amount", "capacity").mapInArrow(
-        serve, "request_id bigint, granted boolean"
-    )
+        if verdicts:
+            yield pa.RecordBatch.from_pylist(verdicts)

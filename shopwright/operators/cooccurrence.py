@@ -1,22 +1,28 @@
 """Each item's most frequent partners, counted exactly over baskets of any size.
 
-Small baskets list their pairs, which bounds the work per row. Large baskets never do: they only
-nominate the few pairs that could still reach a top list, and are then probed for each pair that
-is in the running.
+Small baskets list their pairs, which bounds the work per row. Large baskets do not. Items that are
+in the very same large baskets form one *class*, so a lone giant basket or a standing order shrinks
+to a single class. The classes are dealt to blocks, a task counts the baskets that two blocks share,
+and only the counts that can reach a top list leave that task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import ceil, sqrt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwright.operators.joins import lookup
 from shopwright.operators.ranking import top_per_group
-from shopwright.operators.running import count_before, sum_before, with_running
+from shopwright.operators.sizing import shuffle_partitions
 from shopwright.sources.scratch import materialize
 
 LARGEST_SMALL_BASKET = 256
 
+_CLASSES_PER_BLOCK = 1_000
+_BOTH_WAYS = "stack(2, item, partner, partner, item) AS (item, partner)"
+
 
 def top_partners(
     members: DataFrame, count: int, largest_small: int = LARGEST_SMALL_BASKET
@@ -30,18 +36,13 @@ def top_partners(
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > largest_small))
     if large.isEmpty():
-        pairs = _count_in_small(members)
+        pairs = _count_in_small(members).where("shared >= 2").selectExpr(_BOTH_WAYS, "shared")
     else:
         listed = materialize(_count_in_small(lookup(members, large, "basket", "left_anti")))
-        bulk = materialize(lookup(members, large, "basket", "inner"))
-        running = listed.select("item", "partner").union(_nominate(bulk, count))
-        both = listed.unionByName(_count_in_large(running, bulk))
-        pairs = both.groupBy("item", "partner").agg(F.sum("shared").alias("shared"))
+        bulk = materialize(lookup(members, large, "basket", "left_semi"))
+        pairs = _add_large(listed, bulk, count).where("shared >= 2")
 
-    both_ways = pairs.where("shared >= 2").selectExpr(
-        "stack(2, item, partner, partner, item) AS (item, partner)", "shared"
-    )
-    leading = top_per_group(both_ways, ["item"], [F.desc("shared"), "partner"], count)
+    leading = top_per_group(pairs, ["item"], [F.desc("shared"), "partner"], count)
     return leading.join(members.groupBy("item").agg(F.count("*").alias("baskets")), "item")
 
 
@@ -56,42 +57,82 @@ def _count_in_small(members: DataFrame) -> DataFrame:
     )
 
 
-def _nominate(bulk: DataFrame, count: int) -> DataFrame:
-    """List the pairs that may reach a top list through large baskets alone.
+def _add_large(listed: DataFrame, bulk: DataFrame, count: int) -> DataFrame:
+    """Return, both ways, the full counts of the listed pairs and of all others that may lead.
 
-    Look at such a pair in the smallest basket that it shares. Both items are in a larger basket
-    too, so the largest basket nominates nothing. And items that are in the same larger baskets
-    do equally well with any partner, so only the first `count` + 1 of them can win a tie. The
-    sum of 64-bit hashes serves as the signature of a set of baskets.
+    A pair that is in no small basket can lead only if it does so by large baskets alone. Its
+    partner is then one of the first `count` + 1 items of one of the best `count` + 1 classes.
     """
-    larger = {
-        "larger_baskets": count_before(),
-        "signature": sum_before(F.xxhash64("basket").cast("decimal(20,0)")),
-    }
-    signed = with_running(bulk, "item", [F.desc("size"), "basket"], larger)
-    signed = materialize(signed.where("larger_baskets > 0").select("basket", "item", "signature"))
-    leaders = top_per_group(signed, ["basket", "signature"], ["item"], count + 1)
-    pairs = lookup(signed, leaders.selectExpr("basket", "item AS partner"), "basket", "inner")
-    return pairs.where("item != partner").selectExpr(
-        "least(item, partner) AS item", "greatest(item, partner) AS partner"
+    classes = _classes(bulk)
+    by_class = lookup(listed, classes, "item")
+    by_class = lookup(by_class, classes.toDF("partner", "other"), "partner", origin=listed)
+    by_class = materialize(by_class)
+    asked = by_class.select("class", "other").dropna().distinct()
+    firsts = classes.where("item = class")
+    members = lookup(bulk, firsts, "item", "inner")
+    counts = materialize(_count_classes(members, asked, firsts.count(), count))
+
+    pair = F.concat_ws(":", "class", "other").alias("pair")
+    answers = counts.where("asked").select(pair, "in_large")
+    completed = lookup(by_class.select("*", pair), answers, "pair").selectExpr(
+        _BOTH_WAYS, "shared + coalesce(in_large, 0) AS shared"
     )
 
+    leaders = top_per_group(classes, ["class"], ["item"], count + 1)
+    leaders = materialize(leaders.selectExpr("class AS other", "item AS partner"))
+    best = materialize(top_per_group(counts, ["class"], [F.desc("in_large"), "other"], count + 1))
+    offers = top_per_group(
+        lookup(best, leaders, "other"), ["class"], [F.desc("in_large"), "partner"], count + 1
+    )
+    unlisted = lookup(classes, materialize(offers), "class", "inner").where("item != partner")
+    both = completed.union(unlisted.select("item", "partner", "in_large"))
+    return both.groupBy("item", "partner").agg(F.max("shared").alias("shared"))
+
+
+def _classes(bulk: DataFrame) -> DataFrame:
+    """Give each `item` its `class`: the smallest item with the same baskets, by a 128-bit hash."""
+    halves = [F.bit_xor(F.xxhash64("basket", F.lit(half))) for half in (0, 1)]
+    signed = materialize(bulk.groupBy("item").agg(F.concat_ws(":", *halves).alias("signature")))
+    smallest = signed.groupBy("signature").agg(F.min("item").alias("class"))
+    return materialize(lookup(signed, smallest, "signature").select("item", "class"))
+
 
-def _count_in_large(pairs: DataFrame, bulk: DataFrame) -> DataFrame:
-    """Count the large baskets of each pair, by walking those of its rarer item."""
-    pairs = materialize(pairs.distinct())
-    reach = bulk.groupBy("item").count()
-    known = lookup(pairs, reach.toDF("item", "item_reach"), "item", "inner")
-    known = lookup(known, reach.toDF("partner", "partner_reach"), "partner", "inner", origin=pairs)
-    oriented = known.selectExpr(
-        "if(item_reach <= partner_reach, item, partner) AS rarer",
-        "if(item_reach <= partner_reach, partner, item) AS other",
+def _count_classes(members: DataFrame, asked: DataFrame, classes: int, count: int) -> DataFrame:
+    """Count, as `in_large`, the baskets that a `class` shares with an `other` or with itself.
+
+    Returns the pairs that are `asked` for, and each class's best `count` + 1 in every block.
+    """
+    partitions = shuffle_partitions(members.sparkSession)
+    blocks = ceil(max(classes / _CLASSES_PER_BLOCK, 3 * sqrt(partitions)))
+    block, other_block = (F.pmod(F.hash(name), F.lit(blocks)) for name in ("class", "other"))
+    parts = members.groupBy("basket", block.alias("block"))
+    parts = materialize(parts.agg(F.collect_list("class").alias("ones")))
+    meetings = parts.join(parts.toDF("basket", "other_block", "others"), "basket")
+    questions = asked.select(
+        F.least(block, other_block),
+        F.greatest(block, other_block),
+        F.array(F.least("class", "other")),
+        F.array(F.greatest("class", "other")),
+        F.lit(0),
     )
-    # Either side of these joins may have hot keys, so adaptive execution is left to split them.
-    return (
-        oriented.join(bulk.selectExpr("basket", "item AS rarer"), "rarer")
-        .join(bulk.selectExpr("basket", "item AS other"), ["basket", "other"], "left_semi")
-        .selectExpr("least(rarer, other) AS item", "greatest(rarer, other) AS partner")
-        .groupBy("item", "partner")
-        .agg(F.count("*").alias("shared"))
+    tile = ["block", "other_block"]
+    # All steps after this shuffle group by the tile, and so stay within its task.
+    tiles = (
+        meetings.where("block <= other_block")
+        .select(*tile, "ones", "others", F.lit(1).alias("baskets"))
+        .union(questions)
+        .repartition(partitions, *tile)
+    )
+    counted = (
+        tiles.select(*tile, "baskets", "others", F.explode("ones").alias("one"))
+        .select(*tile, "baskets", "one", F.explode("others").alias("two"))
+        .where("block != other_block OR one < two")
+        .groupBy(*tile, F.least("one", "two").alias("low"), F.greatest("one", "two").alias("high"))
+        .agg(F.sum("baskets").alias("in_large"), F.expr("bool_or(baskets = 0) AS asked"))
+        .selectExpr(*tile, "stack(2, low, high, high, low) AS (class, other)", "in_large", "asked")
     )
+    in_tile = Window.partitionBy(*tile, "class").orderBy(F.desc("in_large"), "other")
+    kept = counted.withColumn("place", F.row_number().over(in_tile))
+    kept = kept.where(F.col("asked") | (F.col("place") <= count + 1)).drop(*tile, "place")
+    own = members.groupBy("class").count().select("class", "class", "count", F.lit(True))
+    return kept.union(own)

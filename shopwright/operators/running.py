@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shopwright.operators.sizing import find_hot_keys, shuffle_partitions
+from shopwright.operators.sizing import find_hot_keys, group_limit, shuffle_partitions
 from shopwright.sources.scratch import materialize
 
 Order = Sequence[str | Column]
@@ -44,16 +44,21 @@ def max_before(value: Column) -> Running:
 
 
 def with_running(
-    rows: DataFrame, group: str | None, order: Order, columns: Mapping[str, Running]
+    rows: DataFrame,
+    group: str | None,
+    order: Order,
+    columns: Mapping[str, Running],
+    row_count: int | None = None,
 ) -> DataFrame:
     """Add aggregates over the rows that precede each row in its group.
 
-    `order` must have no ties within a group. Without a `group`, all rows are one sequence.
+    `order` must have no ties within a group. Without a `group`, all rows are one sequence. A
+    known `row_count` saves looking for large groups where there can be none.
     """
     if group is None:
         return _in_slices(rows, [], order, columns)
-    hot = find_hot_keys(rows, group)
-    if not hot:
+    few = row_count is not None and row_count <= group_limit(rows.sparkSession)
+    if few or not (hot := find_hot_keys(rows, group)):
         return _in_one_window(rows, group, order, columns)
     ordinary = _in_one_window(rows.where(~hot.holds_row()), group, order, columns)
     return ordinary.unionByName(_in_slices(rows.where(hot.holds_row()), [group], order, columns))

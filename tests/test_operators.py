@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from shopwright.operators import cooccurrence
+from shopwright.operators import admission, cooccurrence
 from shopwright.operators.admission import refused_requests
 from shopwright.operators.components import connected_components
 from shopwright.operators.intake import conform
@@ -138,6 +138,22 @@ def test_admission_gets_through_a_chain_in_which_each_request_waits_for_the_last
     assert refused == list(range(1, 1_000, 2))
 
 
+def test_independent_chains_are_served_side_by_side_in_one_pass(spark, configure, monkeypatch):
+    configure({GROUP_LIMIT_SETTING: 200})
+    serve, tasks = admission._serve_queues, []
+
+    def serve_and_count(claims):
+        verdicts = serve(claims)
+        tasks.append(verdicts.select(F.spark_partition_id()).distinct().count())
+        return verdicts
+
+    monkeypatch.setattr(admission, "_serve_queues", serve_and_count)
+    requests = [{n: 1, n + 20: 1} for n in range(2_000)]
+    capacities = dict.fromkeys(range(2_020), 1)
+    assert refused_by_spark(spark, requests, capacities) == refused_one_by_one(requests, capacities)
+    assert tasks == [4]
+
+
 def test_components_join_long_chains_stars_and_cycles(spark):
     chain = [(node, node + 1) for node in range(400)]
     star = [(2**62, leaf) for leaf in range(1_000, 1_200)]
@@ -155,17 +171,25 @@ def members_of(spark, baskets):
     return materialize(frame(spark, rows, "basket bigint, item bigint"))
 
 
-@pytest.mark.parametrize("largest_small", [1, 6, 100])
-def test_top_partners_are_exact_whichever_baskets_count_as_large(spark, largest_small):
+@pytest.mark.parametrize(
+    ("largest_small", "items", "large_sizes"),
+    [
+        *((limit, 90, [80, 70, 70, 30, 12, 9]) for limit in (1, 6, 100)),
+        (256, 1_000, range(280, 320)),
+    ],
+)
+def test_top_partners_are_exact_whichever_baskets_count_as_large(
+    spark, largest_small, items, large_sizes
+):
     random = Random(largest_small)
-    sizes = [80, 70, 70, 30, 12, 9, *(random.randint(1, 6) for _ in range(40))]
-    baskets = [random.sample(range(90), size) for size in sizes]
+    sizes = [*large_sizes, *(random.randint(1, 6) for _ in range(40))]
+    baskets = [random.sample(range(items), size) for size in sizes]
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     reach = Counter(item for basket in baskets for item in basket)
 
     expected = []
     for item in sorted(reach):
-        ranking = sorted((-n, other) for (one, other), n in shared.items() if one == item and n > 1)
+        ranking = sorted((-n, other) for other in reach if (n := shared[item, other]) > 1)
         for position, (n, other) in enumerate(ranking[:3], start=1):
             expected.append((item, position, other, -n, reach[item]))
     found = cooccurrence.top_partners(members_of(spark, baskets), 3, largest_small)
