@@ -15,9 +15,8 @@ from shopwright.shop import LINES, ORDERS, PRODUCTS
 from shopwright.sources.scratch import materialize
 from shopwright.sources.tables import Source, read_tables
 
-# How far back the level, and the rhythm and growth, look.
-LEVEL_WEEKS = 12
-PATTERN_WEEKS = 104
+# In the level, each week weighs this much of the one after it. No week is left out.
+WEEKLY_DECAY = 0.88
 
 
 def forecast_category_demand(spark: SparkSession, source: Source, *, days: int = 28) -> DataFrame:
@@ -32,7 +31,9 @@ def forecast_category_demand(spark: SparkSession, source: Source, *, days: int =
     daily = materialize(sold.groupBy("category", "day").agg(F.sum("quantity").alias("units")))
     past = daily.where("day < 0")
 
-    recent_units = F.sum(F.when(F.col("day") >= -7 * LEVEL_WEEKS, F.col("units")).otherwise(0))
+    # The sum is taken in decimals, so that it does not depend on the order of rows.
+    weighted = F.col("units") * F.pow(F.lit(WEEKLY_DECAY), F.expr("(-1 - day) DIV 7"))
+    recent_units = F.sum(weighted.cast("decimal(38,15)")).cast("double")
     shares = F.lit(daily_shares(_shop_history(past), days))
     return (
         past.groupBy("category")
@@ -49,22 +50,29 @@ def forecast_category_demand(spark: SparkSession, source: Source, *, days: int =
 
 
 def daily_shares(history: np.ndarray, days: int) -> list[float]:
-    """Forecast each coming day as a share of the units sold in the last `LEVEL_WEEKS`.
+    """Forecast each coming day as a share of the past units, weighted by `day_weights`.
 
     `history` holds the shop's units per day, up to the day before the first forecast.
     """
     weeks = history[len(history) % 7 :].reshape(-1, 7)
-    recent = history[-7 * LEVEL_WEEKS :]
-    if len(weeks) < 2 or recent.sum() <= 0:
-        return [1 / max(len(recent), 1)] * days
+    weights = day_weights(len(history))
+    level = weights @ history
+    if len(weeks) < 2 or level <= 0:
+        return [1 / max(float(weights.sum()), 1)] * days
 
     # The median of the slopes between distant weeks is not moved by a festive season.
     totals, gap = weeks.sum(axis=1), len(weeks) // 2
     growth_per_day = np.median(totals[gap:] - totals[:-gap]) / gap / 7**2
 
     ahead = np.arange(days)
-    trend = recent.mean() + growth_per_day * (ahead + (len(recent) + 1) / 2)
-    return (np.maximum(trend, 0) * _weekly_rhythm(weeks)[ahead % 7] / recent.sum()).tolist()
+    mean_age = np.average(np.arange(len(history), 0, -1), weights=weights)
+    trend = level / weights.sum() + growth_per_day * (ahead + mean_age)
+    return (np.maximum(trend, 0) * _weekly_rhythm(weeks)[ahead % 7] / level).tolist()
+
+
+def day_weights(days: int) -> np.ndarray:
+    """Return the weight in the level of each of so many past days, oldest first."""
+    return WEEKLY_DECAY ** (np.arange(days)[::-1] // 7)
 
 
 def _weekly_rhythm(weeks: np.ndarray) -> np.ndarray:
@@ -77,7 +85,6 @@ def _weekly_rhythm(weeks: np.ndarray) -> np.ndarray:
 
 
 def _shop_history(past: DataFrame) -> np.ndarray:
-    """Fetch the shop's units per day, for at most `PATTERN_WEEKS`."""
-    totals = past.where(F.col("day") >= -7 * PATTERN_WEEKS).groupBy("day").agg(F.sum("units"))
-    units = dict(totals.collect())
+    """Fetch the shop's units for every past day, which is one number per day of the calendar."""
+    units = dict(past.groupBy("day").agg(F.sum("units")).collect())
     return np.array([units.get(day, 0) for day in range(min(units, default=0), 0)], dtype=float)

@@ -34,25 +34,29 @@ def estimate_ratings(spark: SparkSession, source: Source, *, folds: int = 3) ->
     The estimate is a ridge regression on the words of the review, plus the amount by which the
     seller's other listings beat that regression. Listings are dealt into folds by their id, and
     each fold's model is fitted on the others, so it has seen no row of a listing it estimates.
+    A listing collected with several reviews or sellers is an example for each such version. These
+    share the weight of one listing, and their estimates are averaged.
     """
     listings = read_table(spark, source, LISTINGS).where("listing_id IS NOT NULL")
-    examples = materialize(
-        _descriptions(listings)
-        .join(_known_ratings(listings), "listing_id", "left")
-        .withColumn("fold", F.pmod(F.xxhash64("listing_id"), F.lit(folds)))
-    )
+    versions = materialize(_descriptions(listings))
+    weights = versions.groupBy("listing_id").agg((1 / F.count("*")).alias("weight"))
+    known = materialize(weights.join(_known_ratings(listings), "listing_id", "left"))
+    fold = F.pmod(F.xxhash64("listing_id"), F.lit(folds))
+    examples = materialize(lookup(versions, known, "listing_id").withColumn("fold", fold))
     fits = [partial(_predict_from_words, examples, number) for number in range(folds)]
     predicted = materialize(union_all(run_together(spark, fits)))
 
-    surplus = F.col("known_rating") - F.col("prediction")
+    surplus = F.expr("sum(weight * (known_rating - prediction))")
     effects = (
-        predicted.where("NOT held_out")
+        predicted.where("NOT held_out AND known_rating IS NOT NULL")
         .groupBy("model_and_seller")
-        .agg((F.sum(surplus) / (F.count(surplus) + SELLER_PENALTY)).alias("effect"))
+        .agg((surplus / (F.sum("weight") + SELLER_PENALTY)).alias("effect"))
     )
-    estimate = f"greatest(prediction + coalesce(effect, 0), {LOWEST_RATING})"
-    return lookup(predicted.where("held_out"), effects, "model_and_seller").selectExpr(
-        "listing_id", "known_rating", f"least({estimate}, {HIGHEST_RATING}) AS estimated_rating"
+    estimate = f"greatest(avg(prediction + coalesce(effect, 0)), {LOWEST_RATING})"
+    return (
+        lookup(predicted.where("held_out"), effects, "model_and_seller")
+        .groupBy("listing_id", "known_rating")
+        .agg(F.expr(f"least({estimate}, {HIGHEST_RATING}) AS estimated_rating"))
     )
 
 
@@ -63,15 +67,14 @@ def _known_ratings(listings: DataFrame) -> DataFrame:
 
 
 def _descriptions(listings: DataFrame) -> DataFrame:
-    """Pick one seller and one review for each listing, and turn the review into `features`."""
+    """List the distinct reviews and sellers of each listing, with the review as `features`."""
 
     def given(name: str) -> Column:
-        return F.coalesce(F.max(F.nullif(name, F.lit(TEXT_PLACEHOLDERS[name]))), F.lit(""))
+        return F.coalesce(F.nullif(name, F.lit(TEXT_PLACEHOLDERS[name])), F.lit(""))
 
-    described = listings.groupBy("listing_id").agg(
-        given("what_customers_said").alias("review"), given("seller_name").alias("seller_name")
-    )
-    described = use_all_cores(described)
+    review, seller = given("what_customers_said"), given("seller_name")
+    described = listings.select("listing_id", review.alias("review"), seller.alias("seller_name"))
+    described = use_all_cores(described.distinct())
     for step in (
         RegexTokenizer(inputCol="review", outputCol="words", pattern=r"[\s.,;!?]+"),
         HashingTF(inputCol="words", outputCol="word_counts", numFeatures=WORD_SLOTS),
@@ -88,6 +91,7 @@ def _predict_from_words(examples: DataFrame, fold: int) -> DataFrame:
     if size:
         ridge = LinearRegression(
             labelCol="known_rating",
+            weightCol="weight",
             solver="normal",
             regParam=WORD_PENALTY / size,
             standardization=False,
@@ -98,6 +102,7 @@ def _predict_from_words(examples: DataFrame, fold: int) -> DataFrame:
     return predicted.selectExpr(
         "listing_id",
         "known_rating",
+        "weight",
         "prediction",
         f"fold = {fold} AS held_out",
         f"concat('{fold}:', seller_name) AS model_and_seller",

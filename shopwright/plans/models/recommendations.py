@@ -19,9 +19,6 @@ from shopwright.shop import SHOP_TABLES
 from shopwright.sources.scratch import materialize
 from shopwright.sources.tables import Source, read_tables
 
-# The model is each product's nearest neighbours, by the number of orders they share.
-NEIGHBOURS = 10
-
 # Added to a product's baskets, so that a few chance meetings of rare products weigh little.
 PRIOR_BASKETS = 10
 
@@ -29,12 +26,18 @@ _RANKS_PER_PAGE = 1_000
 
 
 def recommend_products(
-    spark: SparkSession, source: Source, *, before: date = date(2025, 1, 1), count: int = 10
+    spark: SparkSession,
+    source: Source,
+    *,
+    before: date = date(2025, 1, 1),
+    count: int = 10,
+    neighbours: int = 10,
 ) -> DataFrame:
     """Recommend to each buyer products that others, but not they, bought before a day.
 
-    Each product of theirs votes for its neighbours, by the share of its baskets that hold them.
-    The products with the most buyers fill any places that are left.
+    The model is each product's nearest `neighbours`, by the orders they share among all purchases.
+    Each product of a buyer votes for these, by the share of its baskets that hold them. The
+    products with the most buyers fill any places that are left.
     """
     customers, products, orders, lines = read_tables(spark, source, *SHOP_TABLES)
     earlier = orders.where(F.col("order_date") < before)
@@ -45,9 +48,8 @@ def recommend_products(
     )
     owned = materialize(purchases.select("customer_id", "item").distinct())
 
-    suggestions = run_together(
-        spark, [partial(_votes, purchases, owned), partial(_best_sellers_for, owned, count)]
-    )
+    votes = partial(_votes, purchases, owned, neighbours)
+    suggestions = run_together(spark, [votes, partial(_best_sellers_for, owned, count)])
     evidence = union_all([*suggestions, owned.withColumn("owned", F.lit(True))])
     candidates = evidence.groupBy("customer_id", "item").agg(
         F.sum("vote").alias("score"), F.min("rank").alias("rank"), F.max("owned").alias("owned")
@@ -57,11 +59,11 @@ def recommend_products(
     return chosen.selectExpr("customer_id", "position", "item AS product_id")
 
 
-def _votes(purchases: DataFrame, owned: DataFrame) -> DataFrame:
+def _votes(purchases: DataFrame, owned: DataFrame, neighbours: int) -> DataFrame:
     # Votes are whole millionths, so that their sum does not depend on the order of rows.
     vote = (F.col("shared") * 1e6 / (F.col("baskets") + PRIOR_BASKETS)).cast("bigint")
-    neighbours = top_partners(purchases.select("basket", "item"), NEIGHBOURS)
-    weights = materialize(neighbours.select("item", "partner", vote.alias("vote")))
+    nearest = top_partners(purchases.select("basket", "item"), neighbours)
+    weights = materialize(nearest.select("item", "partner", vote.alias("vote")))
     votes = lookup(use_all_cores(owned, "customer_id"), weights, "item", "inner", origin=owned)
     return votes.selectExpr("customer_id", "partner AS item", "vote")
 

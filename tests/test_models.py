@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopwright.plans.models.cancellations import cancellation_risk
-from shopwright.plans.models.demand import LEVEL_WEEKS, daily_shares, forecast_category_demand
+from shopwright.plans.models.demand import daily_shares, day_weights, forecast_category_demand
 from shopwright.plans.models.ratings import estimate_ratings
 from shopwright.plans.models.recommendations import recommend_products
 from shopwright.plans.models.segments import customer_segments
@@ -129,11 +129,35 @@ def test_the_forecast_ignores_its_horizon(spark, awkward_shop):
     assert set(values_of(plain.groupBy("category").count(), "count")) == {28}
 
 
+def test_the_forecast_uses_sales_of_any_age(spark, shop_with):
+    days = [date(2022, 1, 3), date(2024, 9, 2), date(2025, 3, 31)]
+    source = shop_with(
+        shop_products=[product(1)],
+        shop_orders=[order(n, order_date=day) for n, day in enumerate(days)],
+        shop_order_items=[line(0, 0, 1), line(1, 1, 1)],
+    )
+    busier = altered(spark, source, LINES, "quantity", "if(order_id = 0, 1000, quantity)")
+    low, high = (
+        min(values_of(forecast_category_demand(spark, tables), "forecast_units"))
+        for tables in (source, busier)
+    )
+    assert 0 < low < high
+
+
+def test_every_review_of_a_listing_bears_on_its_estimate(spark, shop_with):
+    reviews = [(n, *[(1.0, "awful"), (5.0, "lovely")][n % 2]) for n in range(60)]
+    reviews += [(-1, None, "awful"), (-1, None, "lovely")]
+    columns = ("listing_id", "rating", "what_customers_said")
+    source = shop_with(raw_listings=[dict(zip(columns, row)) for row in reviews])
+    estimates = dict(rows_of(estimate_ratings(spark, source), "listing_id", "estimated_rating"))
+    assert estimates[0] + 1 < estimates[-1] < estimates[1] - 1
+
+
 def test_daily_shares_continue_growth_and_rhythm_but_not_a_festival():
     days = np.arange(528)
     demand = (500 + days) * np.array([1, 1, 1, 1, 1, 2, 2])[days % 7]
     history = demand[:500] * np.where((days[:500] > 300) & (days[:500] < 320), 3, 1)
-    forecast = np.array(daily_shares(history, 28)) * history[-7 * LEVEL_WEEKS :].sum()
+    forecast = np.array(daily_shares(history, 28)) * (day_weights(500) @ history)
     assert forecast == pytest.approx(demand[500:], rel=0.01)
 
 
