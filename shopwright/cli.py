@@ -14,14 +14,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from shopwright.errors import ShopwrightError
-from shopwright.plans.analytics import baskets, customers, orders, products
-from shopwright.plans.changes import batches, inserts, loading, placement, revenue, stock
+from shopwright.plans.analytics import baskets, customers, orders, prices, products
+from shopwright.plans.changes import batches, inserts, loading, placement, revenue, stock, upkeep
 from shopwright.plans.listings import deliveries, incremental, reports, views
 from shopwright.plans.models import cancellations, demand, ratings, recommendations, segments
 from shopwright.plans.quality import checks, summary
 from shopwright.plans.sales import adhoc, questions, report
 from shopwright.session import start_session
-from shopwright.streaming import cleaning, ordering, stock_levels, totals
+from shopwright.streaming import cleaning, ordering, status_totals, stock_levels, totals
 
 Job = Callable[..., DataFrame]
 
@@ -29,10 +29,10 @@ JOB_MODULES = (
     *(deliveries, incremental, views, reports),
     *(questions, report, adhoc),
     *(checks, summary),
-    *(loading, inserts, stock, placement, batches, revenue),
-    *(orders, products, customers, baskets),
+    *(loading, inserts, stock, placement, batches, revenue, upkeep),
+    *(orders, products, prices, customers, baskets),
     *(cancellations, ratings, segments, recommendations, demand),
-    *(cleaning, totals, stock_levels, ordering),
+    *(cleaning, status_totals, totals, stock_levels, ordering),
 )
 
 log = logging.getLogger("shopwright")

@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.operators.sizing import (
@@ -79,6 +79,12 @@ def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return table
 
 
+def within_range(rows: DataFrame, key: str) -> Column:
+    """Return a filter for the range of these rows' keys, which lets a scan skip older files."""
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    return F.col(key).between(lowest, highest)
+
+
 def flag_listed(
     rows: DataFrame, keys: DataFrame, key: str, flag: str, origin: DataFrame
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """What the analyses return, stated independently in DuckDB SQL for the tests to compare."""
 
+from shopwright.plans.quality.equivalent_sql import SENT_ROWS
+
 _NET = "quantity * unit_price * (100 - coalesce(discount_pct, 0)) * 0.01"
 
 SOLD_LINES = f"""
@@ -198,3 +200,18 @@ SELECT array_to_string(ids, ',') AS product_ids, len(ids)::INTEGER AS set_size,
     count(*) AS basket_count, count(*) / (FROM total) AS support
 FROM occurrences WHERE len(ids) > 1 GROUP BY ids
 """
+
+PRICE_HISTORY = f"""
+WITH {SENT_ROWS},
+prices AS (
+    SELECT product_id, unit_price, sent_at AS valid_from
+    FROM sent_products WHERE NOT (lacks_value OR fails_check)
+    QUALIFY request_id = max(request_id) OVER (PARTITION BY product_id, sent_at)
+    UNION ALL SELECT product_id, unit_price, NULL FROM shop_products),
+changes AS (
+    SELECT * FROM prices QUALIFY unit_price IS DISTINCT FROM
+        lag(unit_price) OVER (PARTITION BY product_id ORDER BY valid_from NULLS FIRST))
+SELECT product_id, row_number() OVER in_time AS period_number, unit_price::DOUBLE AS unit_price,
+    valid_from, lead(valid_from) OVER in_time AS valid_to
+FROM changes WINDOW in_time AS (PARTITION BY product_id ORDER BY valid_from NULLS FIRST)
+"""

@@ -59,7 +59,8 @@ def category_brand_sales(spark: SparkSession, source: Source) -> DataFrame:
         [("total", F.grouping("category") == 1), ("category", F.grouping("brand") == 1)], "brand"
     )
     totals = (
-        sold.withColumn("net_amount", net_amount())
+        sold.groupBy("order_id", "category", "brand")
+        .agg(F.sum("quantity").alias("quantity"), F.sum(net_amount()).alias("net_amount"))
         .rollup("category", "brand")
         .agg(
             level.alias("level"),

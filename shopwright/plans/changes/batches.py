@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,14 @@ from shopwright.plans.changes.delivery import (
     OUT_OF_STOCK,
     Delivery,
     commit_orders,
+    order_requests,
     screen,
+    unjudged,
 )
 from shopwright.plans.changes.stock import with_demand
 from shopwright.shop import LINE_FEED, LINES, ORDER_FEED, ORDERS, PRODUCTS, SHOP_TABLES
 from shopwright.sources.scratch import materialize
-from shopwright.sources.snapshots import Changes, Snapshot, open_target
+from shopwright.sources.snapshots import Snapshot, no_rows, open_target
 from shopwright.sources.tables import read_tables
 
 # The tables that an order changes, each with the column that its control total sums.
@@ -39,19 +42,24 @@ class Attempt:
 
 
 def attempt_order_batch(
-    spark: SparkSession, source: str, target: str | None = None, *, feeds: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    feeds: str | None = None,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Commit a delivery exactly as sent, or on any violation leave the shop tables unchanged.
 
-    The reasons for a refusal go to `batch_violations`. Returns for each table whether the batch
-    was accepted, its number of bad rows, and the table's control totals afterwards.
+    Orders are dated `as_of`, or else by the day they were sent. `batch_violations` holds the
+    reasons for the latest refusal. Returns for each table whether the batch was accepted, its
+    number of bad rows, and the table's control totals afterwards.
     """
     headers, lines = read_tables(spark, feeds or source, ORDER_FEED, LINE_FEED)
-    attempt = apply_batch(
-        open_target(spark, source, target),
-        materialize_if_large(distinct_requests(headers, ORDER_FEED)),
-        materialize_if_large(distinct_requests(lines, LINE_FEED)),
-    )
+    headers = materialize_if_large(order_requests(headers, as_of))
+    lines = materialize_if_large(distinct_requests(lines, LINE_FEED))
+    whole = Delivery(headers.selectExpr("*", "string(NULL) AS fault", "true AS eligible"), lines)
+    attempt = apply_batch(open_target(spark, source, target), headers, lines, whole)
     bad_rows = attempt.violations.where("rule_no = 1").select("table_name")
     totals = _control_totals(attempt.shop, bad_rows, "bad_rows")
     accepted = F.lit(attempt.accepted).alias("accepted")
@@ -59,16 +67,40 @@ def attempt_order_batch(
 
 
 def commit_screened_batch(
-    spark: SparkSession, source: str, target: str | None = None, *, feeds: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    feeds: str | None = None,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Set aside faulty and contested requests, and commit all others as one batch.
 
     There are no turns: all requests that compete for a key, or for too little stock, go to
-    `refused_orders` and `refused_order_items`. A replay finds its keys stored and adds nothing.
-    Returns each table's number of changed rows and its control totals afterwards.
+    `refused_orders` and `refused_order_items`. Orders are dated `as_of`, or else by the day they
+    were sent. A request is decided once, so a replay writes nothing at all. Returns each table's
+    number of changed rows and its control totals afterwards.
+    """
+    shop, changed = open_target(spark, source, target), no_rows(spark, "table_name string")
+    if sent := unjudged(shop, *read_tables(spark, feeds or source, ORDER_FEED, LINE_FEED)):
+        shop, changed = _commit_uncontested(shop, screen(shop, *sent, as_of))
+    totals = _control_totals(shop, changed, "changed_rows")
+    return totals.select("table_name", "row_count", "changed_rows", "max_key", "total")
+
+
+def apply_batch(shop: Snapshot, headers: DataFrame, lines: DataFrame, origin: Delivery) -> Attempt:
+    """Validate the state that new orders and lines would lead to, and commit it if it is sound.
+
+    The decisions on the delivery that they come from are committed with them.
     """
-    shop = open_target(spark, source, target)
-    delivery = screen(shop, *read_tables(spark, feeds or source, ORDER_FEED, LINE_FEED))
+    violations = materialize(_violations(shop, headers, lines))
+    if violations.isEmpty():
+        return Attempt(True, commit_orders(shop, headers, lines, origin.logs(shop)), violations)
+    return Attempt(False, shop.commit(overwrite={"batch_violations": violations}), violations)
+
+
+def _commit_uncontested(shop: Snapshot, delivery: Delivery) -> tuple[Snapshot, DataFrame]:
+    """Return the shop afterwards, and the `table_name` of each changed row."""
     # A request with a stored key still contests its other keys.
     well_formed = delivery.requests(f"fault IS NULL OR fault = '{DUPLICATE_KEY}'")
     delivery = _refuse_rivals(delivery, well_formed.key_claims(), DUPLICATE_KEY)
@@ -76,27 +108,15 @@ def commit_screened_batch(
 
     batch = delivery.sound()
     headers, lines = batch.headers, materialize(batch.lines.select("request_id", *LINES.columns))
-    attempt = apply_batch(shop, headers, lines, delivery.quarantine())
+    attempt = apply_batch(shop, headers, lines, delivery)
     if not attempt.accepted:
         raise DataQualityError(f"The screened batch breaks rules; see {shop.folder} for which.")
 
     products = lines.select("product_id").distinct()
-    changed = union_all(
+    return attempt.shop, union_all(
         rows.select(F.lit(table.name).alias("table_name"))
         for table, rows in ((ORDERS, headers), (LINES, lines), (PRODUCTS, products))
     )
-    totals = _control_totals(attempt.shop, changed, "changed_rows")
-    return totals.select("table_name", "row_count", "changed_rows", "max_key", "total")
-
-
-def apply_batch(
-    shop: Snapshot, headers: DataFrame, lines: DataFrame, logs: Changes | None = None
-) -> Attempt:
-    """Validate the state that new orders and lines would lead to, and commit it if it is sound."""
-    violations = materialize(_violations(shop, headers, lines))
-    if violations.isEmpty():
-        return Attempt(True, commit_orders(shop, headers, lines, logs or {}), violations)
-    return Attempt(False, shop.commit(append={"batch_violations": violations}), violations)
 
 
 def _violations(shop: Snapshot, headers: DataFrame, lines: DataFrame) -> DataFrame:

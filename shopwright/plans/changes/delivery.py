@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from shopwright.functions.rows import first_that_applies
 from shopwright.operators.admission import TURN, contested_claims
 from shopwright.operators.constraints import is_invalid
 from shopwright.operators.intake import conform, distinct_requests
-from shopwright.operators.joins import flag_taken, flag_unknown, lookup
+from shopwright.operators.joins import flag_listed, flag_taken, flag_unknown, lookup, within_range
 from shopwright.plans.changes.stock import lowered_stock
 from shopwright.shop import CUSTOMERS, LINE_FEED, LINES, ORDER_FEED, ORDERS, PRODUCTS
 from shopwright.sources.scratch import materialize
@@ -23,8 +24,18 @@ UNKNOWN_PARENT = "unknown_parent"
 DUPLICATE_KEY = "duplicate_key"
 OUT_OF_STOCK = "out_of_stock"
 
-# Why a line is refused that belongs to no request.
+# Why a line is refused that belongs to no request, or to one that was decided without it.
 NO_HEADER = "no_header"
+LATE_LINE = "late_line"
+
+# What the shop remembers of each request, and of each line, so as to judge it only once.
+DECISIONS = "order_decisions"
+JUDGED_LINES = "judged_lines"
+COMMITTED = "committed"
+_DECISION_COLUMNS = (
+    "sent_at timestamp, request_id bigint, order_id bigint, order_date date, eligible boolean, "
+    "outcome string"
+)
 
 
 @dataclass(frozen=True)
@@ -48,8 +59,8 @@ class Requests:
 class Delivery:
     """All distinct headers and lines that were sent. They belong together by `request_id`.
 
-    A header's `fault` is null as long as nothing speaks against the request. Lines carry the
-    `stock_qty` of their product.
+    A header's `fault` is null as long as nothing speaks against the request, and it is `eligible`
+    if nothing did before it met its rivals. Lines carry the `stock_qty` of their product.
     """
 
     headers: DataFrame
@@ -69,20 +80,57 @@ class Delivery:
         headers = marked.withColumn("fault", F.coalesce("fault", "reason")).drop("reason")
         return Delivery(materialize(headers), self.lines)
 
-    def quarantine(self) -> dict[str, DataFrame]:
-        """Return the refused headers, and the lines that are refused or have no header."""
+    def logs(self, shop: Snapshot) -> dict[str, DataFrame]:
+        """Return the rows to add to the shop's quarantines and to its record of decisions."""
         faults = self.headers.selectExpr("request_id", "fault", "true AS has_header")
-        lines = lookup(self.lines, faults, "request_id").selectExpr(
-            *LINE_FEED.columns, f"if(has_header, fault, '{NO_HEADER}') AS fault"
-        )
-        headers = self.headers.select(*ORDER_FEED.columns, "fault")
+        lines = lookup(self.lines, faults, "request_id").withColumn("late", F.lit(False))
+        if shop.has(DECISIONS):
+            earlier = decisions_of(shop).where(within_range(self.lines, "request_id"))
+            known = earlier.select("request_id").distinct()
+            lines = flag_listed(lines.drop("late"), known, "request_id", "late", self.lines)
+        fault = f"if(has_header, fault, if(late, '{LATE_LINE}', '{NO_HEADER}')) AS fault"
+        verdict = "eligible", f"coalesce(fault, '{COMMITTED}') AS outcome"
+        refused = "fault IS NOT NULL"
         return {
-            "refused_orders": headers.where("fault IS NOT NULL"),
-            "refused_order_items": lines.where("fault IS NOT NULL"),
+            "refused_orders": self.headers.select(*ORDER_FEED.columns, "fault").where(refused),
+            "refused_order_items": lines.selectExpr(*LINE_FEED.columns, fault).where(refused),
+            DECISIONS: self.headers.selectExpr(*TURN, "order_id", "order_date", *verdict),
+            JUDGED_LINES: self.lines.select("request_id", _line_hash()),
         }
 
 
-def screen(shop: Snapshot, sent_headers: DataFrame, sent_lines: DataFrame) -> Delivery:
+def decisions_of(shop: Snapshot) -> DataFrame:
+    """Return the `outcome` of every request that has been decided in this shop."""
+    return shop.read_or_empty(DECISIONS, _DECISION_COLUMNS)
+
+
+def unjudged(
+    shop: Snapshot, headers: DataFrame, lines: DataFrame
+) -> tuple[DataFrame, DataFrame] | None:
+    """Return the undecided headers with all their lines, and any other lines not seen before.
+
+    Returns None for a mere replay, which has neither.
+    """
+    if not shop.has(DECISIONS):
+        return headers, lines
+    decided = decisions_of(shop).where(within_range(headers, "request_id"))
+    headers = materialize(headers.distinct().join(decided, list(TURN), "left_anti"))
+    judged = shop.read(JUDGED_LINES).where(within_range(lines, "request_id"))
+    settled = lookup(judged, headers.select("request_id"), "request_id", "left_anti")
+    hashed = lines.distinct().select("*", _line_hash())
+    lines = materialize(hashed.join(settled, judged.columns, "left_anti").drop("line_hash"))
+    return None if headers.isEmpty() and lines.isEmpty() else (headers, lines)
+
+
+def order_requests(sent_headers: DataFrame, as_of: date | None) -> DataFrame:
+    """Return each header once, dated `as_of` or else by the UTC day it was sent on."""
+    requests = distinct_requests(sent_headers, ORDER_FEED)
+    return requests.withColumn("order_date", F.lit(as_of)) if as_of else requests
+
+
+def screen(
+    shop: Snapshot, sent_headers: DataFrame, sent_lines: DataFrame, as_of: date | None = None
+) -> Delivery:
     """Judge each request by itself against the rules and the stored tables."""
     stock = shop.read(PRODUCTS).select("product_id", "stock_qty")
     lines = lookup(distinct_requests(sent_lines, LINE_FEED), stock, "product_id", origin=sent_lines)
@@ -98,7 +146,7 @@ def screen(shop: Snapshot, sent_headers: DataFrame, sent_lines: DataFrame) -> De
         (F.bool_or("item_stored") | repeats_item).alias("duplicate_item"),
     )
 
-    requests = distinct_requests(sent_headers, ORDER_FEED)
+    requests = order_requests(sent_headers, as_of)
     headers = requests.join(line_findings, "request_id", "left")
     headers = flag_unknown(headers, shop.read(CUSTOMERS), "customer_id", "stranger", sent_headers)
     headers = flag_taken(headers, shop.read(ORDERS), "order_id", "order_stored", sent_headers)
@@ -110,7 +158,8 @@ def screen(shop: Snapshot, sent_headers: DataFrame, sent_lines: DataFrame) -> De
             (DUPLICATE_KEY, F.expr("order_stored OR duplicate_item")),
         ]
     )
-    return Delivery(materialize(headers.select(*requests.columns, fault.alias("fault"))), lines)
+    judged = headers.select(*requests.columns, fault.alias("fault"))
+    return Delivery(materialize(judged).withColumn("eligible", F.isnull("fault")), lines)
 
 
 def commit_orders(shop: Snapshot, headers: DataFrame, lines: DataFrame, logs: Changes) -> Snapshot:
@@ -120,3 +169,10 @@ def commit_orders(shop: Snapshot, headers: DataFrame, lines: DataFrame, logs: Ch
         append={**added, **logs},
         overwrite={PRODUCTS.name: lowered_stock(shop.read(PRODUCTS), lines)},
     )
+
+
+def _line_hash() -> Column:
+    """Tell apart the lines of one request, whether or not defaults have been supplied."""
+    omitted = {name: F.when(~F.col(flag), F.col(name)) for name, flag in LINE_FEED.omitted.items()}
+    values = [omitted.get(name, F.col(name)) for name in LINE_FEED.columns]
+    return F.xxhash64(*values, *map(F.isnull, values)).alias("line_hash")

@@ -4,7 +4,7 @@ Jobs whose requests take turns for several things at once have no such statement
 their requests one at a time instead.
 """
 
-from shopwright.plans.quality.equivalent_sql import SENT_ROWS, clashes, unknown
+from shopwright.plans.quality.equivalent_sql import SENT_ROWS, SPELLING_VARIANTS, clashes, unknown
 
 _ORDER_COLUMNS = "order_id, customer_id, order_date, status, total_amount::DOUBLE AS total_amount"
 _PRODUCT_COLUMNS = (
@@ -147,3 +147,41 @@ SELECT order_date, status, count(*) AS order_count, sum(total_amount)::DOUBLE AS
     count(*) FILTER (is_new) AS new_orders
 FROM counted GROUP BY order_date, status
 """
+
+STALE_ORDER_CANCELLATIONS = """
+WITH stale AS (
+    SELECT order_id FROM shop_orders WHERE status = 'Pending' AND order_date < DATE '2025-03-01'),
+returned AS (
+    SELECT order_id, product_id, quantity, stock_qty
+    FROM shop_order_items JOIN stale USING (order_id) JOIN shop_products USING (product_id)
+    WHERE quantity > 0)
+SELECT 'shop_orders' AS table_name, order_id AS row_key,
+    coalesce(sum(quantity), 0)::BIGINT AS units, 'Cancelled' AS status, NULL::BIGINT AS stock_qty
+FROM stale LEFT JOIN returned USING (order_id) GROUP BY order_id
+UNION ALL
+SELECT 'shop_products', product_id, sum(quantity)::BIGINT, NULL, (stock_qty + sum(quantity))::BIGINT
+FROM returned GROUP BY product_id, stock_qty
+"""
+
+REPAIR_LOG = f"""
+WITH cells(table_name, row_key, column_name, spelling) AS (
+    SELECT 'shop_customers', customer_id, unnest(['city', 'state']), unnest([city, state])
+    FROM shop_customers
+    UNION ALL
+    SELECT 'shop_products', product_id, unnest(['category', 'brand']), unnest([category, brand])
+    FROM shop_products),
+remaining AS (SELECT order_id FROM shop_orders SEMI JOIN shop_customers USING (customer_id))
+SELECT table_name, row_key, column_name, 'respelled' AS action, spelling AS old_value,
+    usual_spelling AS new_value
+FROM cells JOIN ({SPELLING_VARIANTS}) USING (column_name, spelling)
+UNION ALL
+SELECT 'shop_orders', order_id, 'customer_id', 'removed', customer_id::VARCHAR, NULL
+FROM shop_orders ANTI JOIN remaining USING (order_id)
+UNION ALL
+SELECT 'shop_order_items', item_id, 'order_id', 'removed', order_id::VARCHAR, NULL
+FROM shop_order_items ANTI JOIN remaining USING (order_id)
+UNION ALL
+SELECT 'shop_order_items', item_id, 'product_id', 'removed', product_id::VARCHAR, NULL
+FROM shop_order_items SEMI JOIN remaining USING (order_id)
+ANTI JOIN shop_products USING (product_id)
+"""

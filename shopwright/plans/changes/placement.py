@@ -2,43 +2,86 @@
 
 from __future__ import annotations
 
+from datetime import UTC, date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwright.operators.admission import refused_requests
+from shopwright.functions.money import decimals_as_double
+from shopwright.operators.admission import TURN, refused_requests
+from shopwright.operators.joins import join_parents, lookup
 from shopwright.plans.changes.delivery import (
+    COMMITTED,
+    DECISIONS,
     DUPLICATE_KEY,
     OUT_OF_STOCK,
     Delivery,
     commit_orders,
+    decisions_of,
     screen,
+    unjudged,
 )
-from shopwright.shop import LINE_FEED, ORDER_FEED, ORDERS
-from shopwright.sources.snapshots import open_target
+from shopwright.shop import LINE_FEED, LINES, ORDER_FEED, ORDERS, PRODUCTS
+from shopwright.sources.scratch import materialize, scratch_scope
+from shopwright.sources.snapshots import Snapshot, open_target
 from shopwright.sources.tables import read_tables
 
 
 def place_orders(
-    spark: SparkSession, source: str, target: str | None = None, *, feeds: str | None = None
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    feeds: str | None = None,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Place every sent order as its own transaction, and return the outcome of each.
 
     Outcomes are those of running the transactions one at a time in the order they were sent. A
     refused one takes no key and no stock, and goes to `refused_orders` and `refused_order_items`.
-    Committed orders are read back by key. A rerun finds their keys stored and refuses them.
+    Committed orders are dated `as_of`, or else by the day they were sent, and are read back by key.
+    A request is decided once: a replay changes nothing and returns the outcomes on record.
     """
-    shop = open_target(spark, source, target)
-    sent = read_tables(spark, feeds or source, ORDER_FEED, LINE_FEED)
-    delivery = serve_in_turn(screen(shop, *sent))
-    placed = delivery.sound()
-    shop = commit_orders(shop, placed.headers, placed.lines, delivery.quarantine())
+    shop, decisions = _place(spark, source, target, feeds, as_of)
+    committed = F.col("outcome") == COMMITTED
+    stored = shop.read(ORDERS).join(decisions.where(committed).drop("order_date"), "order_id")
+    columns = ["request_id", "order_id", "order_date", "outcome"]
+    return stored.select(columns).union(decisions.where(~committed).select(columns))
+
+
+def book_orders_on_day(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    feeds: str | None = None,
+    as_of: date = date(2025, 5, 1),
+) -> DataFrame:
+    """Place the sent orders under one date, and read them back with their lines and stock left.
+
+    An order without lines gives one row. A replay, on whatever day, changes no date.
+    """
+    shop, decisions = _place(spark, source, target, feeds, as_of)
+    booked = decisions.where(F.col("outcome") == COMMITTED).select("order_id")
+    orders = materialize(shop.read(ORDERS).join(booked, "order_id", "left_semi"))
+    lines = shop.read(LINES)
+    stock = shop.read(PRODUCTS).selectExpr("product_id", "stock_qty AS stock_left")
+    ordered = join_parents(lines, orders, "order_id", keep="parents")
+    columns = dict.fromkeys([*ORDERS.columns, *LINES.columns, "stock_left"])
+    return decimals_as_double(lookup(ordered, stock, "product_id", origin=lines).select(*columns))
+
 
-    columns = ["request_id", "order_id", "order_date"]
-    stored = shop.read(ORDERS).join(placed.headers.select("request_id", "order_id"), "order_id")
-    refused = delivery.headers.where("fault IS NOT NULL")
-    return stored.selectExpr(*columns, "'committed' AS outcome").union(
-        refused.select(*columns, "fault")
-    )
+def book_orders(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    feeds: str | None = None,
+    as_of: date | None = None,
+) -> DataFrame:
+    """Book the sent orders as `book_orders_on_day` does, by default under today's date in UTC."""
+    day = as_of or datetime.now(UTC).date()
+    return book_orders_on_day(spark, source, target, feeds=feeds, as_of=day)
 
 
 def serve_in_turn(delivery: Delivery) -> Delivery:
@@ -48,3 +91,20 @@ def serve_in_turn(delivery: Delivery) -> Delivery:
     lost_key = F.arrays_overlap("beaten_to", F.lit(["order_id", "item_id"]))
     reason = F.when(lost_key, DUPLICATE_KEY).otherwise(OUT_OF_STOCK)
     return delivery.refuse(refused.select("request_id", reason.alias("reason")))
+
+
+def _place(
+    spark: SparkSession, source: str, target: str | None, feeds: str | None, as_of: date | None
+) -> tuple[Snapshot, DataFrame]:
+    """Return the shop after a delivery, and the decisions on all requests of that delivery."""
+    shop = open_target(spark, source, target)
+    is_first = not shop.has(DECISIONS)
+    headers, lines = read_tables(spark, feeds or source, ORDER_FEED, LINE_FEED)
+    with scratch_scope(spark):
+        if sent := unjudged(shop, headers, lines):
+            delivery = serve_in_turn(screen(shop, *sent, as_of))
+            placed = delivery.sound()
+            shop = commit_orders(shop, placed.headers, placed.lines, delivery.logs(shop))
+    if is_first:
+        return shop, decisions_of(shop)
+    return shop, decisions_of(shop).join(headers.select(*TURN).distinct(), list(TURN), "left_semi")

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from shopwright.functions.money import decimals_as_double
 from shopwright.operators.constraints import is_invalid
 from shopwright.operators.intake import conform, with_defaults
-from shopwright.operators.joins import narrowed
+from shopwright.operators.joins import narrowed, union_all
 from shopwright.operators.ranking import first_per_group
 from shopwright.shop import ORDER_FEED, ORDERS
+from shopwright.sources.files import escape_glob
 from shopwright.sources.keyed import KeyedTable
-from shopwright.sources.scratch import materialize
+from shopwright.sources.scratch import materialize, scratch_scope
 from shopwright.sources.snapshots import Snapshot, open_target
 from shopwright.sources.tables import read_table
 
@@ -25,6 +26,13 @@ DAILY_REVENUE = KeyedTable(
     "new_orders bigint",
 )
 
+_MEASURES = ("order_count", "total_revenue", "new_orders")
+_COUNTED = "counted_orders"
+_FILE_TOTALS = "order_file_totals"
+_FILE_IDENTITY = (
+    "concat_ws(' ', _metadata.file_path, unix_millis(_metadata.file_modification_time)) AS file"
+)
+
 
 def refresh_daily_revenue(
     spark: SparkSession,
@@ -37,49 +45,67 @@ def refresh_daily_revenue(
 ) -> DataFrame:
     """Merge a delivery of order headers into `daily_revenue`, and return that table.
 
-    The first run starts from a summary of the stored orders. The delivery is the feed, or the
-    part of it received in the given period. A late order corrects the day it was sent on; days
-    without new orders are not written again. Counted orders are recorded in `counted_orders`,
-    so a repeated delivery or a restart counts none twice.
+    The table holds every stored order once, as it is stored now, and each sent order for as long
+    as it is not stored. The delivery is the feed, or the part of it received in the given period.
+    A late order corrects the day it was sent on; days that do not change are not written again.
+
+    Sent orders are recorded in `counted_orders`, so a repeated delivery or a restart counts none
+    twice. The totals of each file of stored orders are kept in `order_file_totals`, so that only
+    new files have to be summarised.
     """
     tables = open_target(spark, source, target)
-    if not tables.has(DAILY_REVENUE.name):
-        tables = DAILY_REVENUE.upsert(tables, _summed(_as_totals(tables.read(ORDERS), new=False)))
-
     delivery = read_table(spark, feeds or source, ORDER_FEED)
     if received_from:
         delivery = delivery.where(F.col("received_at") >= received_from)
     if received_before:
         delivery = delivery.where(F.col("received_at") < received_before)
-    fresh = materialize(_uncounted_orders(tables, delivery))
-
-    key = list(DAILY_REVENUE.key)
-    touched = DAILY_REVENUE.read(tables).join(fresh.select(*key).distinct(), key, "left_semi")
-    corrected = _summed(touched.unionByName(_as_totals(fresh, new=True)))
-    tables = DAILY_REVENUE.upsert(tables, corrected, append={"counted_orders": fresh})
-    return decimals_as_double(DAILY_REVENUE.read(tables))
+    with scratch_scope(spark):
+        tables = _merge(tables, delivery)
+    return decimals_as_double(DAILY_REVENUE.read(tables).where("order_count > 0"))
 
 
-def _uncounted_orders(tables: Snapshot, delivery: DataFrame) -> DataFrame:
-    """Return the first usable header of each order that is neither stored nor counted."""
+def _merge(tables: Snapshot, delivery: DataFrame) -> Snapshot:
+    counted = tables.read_or_empty(_COUNTED, ORDERS.ddl)
     usable = with_defaults(delivery, ORDER_FEED).where(~is_invalid(ORDERS))
-    first = first_per_group(usable, ["order_id"], ["received_at", "request_id"])
-    counted = tables.read(ORDERS).unionByName(tables.read_or_empty("counted_orders", ORDERS.ddl))
+    first = conform(first_per_group(usable, ["order_id"], ["received_at", "request_id"]), ORDERS)
     known = narrowed(counted.select("order_id"), delivery, "order_id")
-    return conform(first.join(known, "order_id", "left_anti"), ORDERS)
+    fresh = materialize(first.join(known, "order_id", "left_anti"))
+    sent = counted.unionByName(fresh)
+    stored_ids = narrowed(tables.read(ORDERS).select("order_id"), sent, "order_id")
+    unstored = _as_totals(sent.join(stored_ids, "order_id", "left_anti"), new=True)
+
+    old_files, new_files = _file_totals(tables)
+    before = DAILY_REVENUE.read(tables)
+    # A day and status whose orders have all moved to another is written once more, with zeros.
+    zeros = before.withColumns(dict.fromkeys(_MEASURES, F.lit(0)))
+    now = _summed(union_all([old_files, new_files, unstored, zeros]))
+    logs = {_COUNTED: fresh, _FILE_TOTALS: new_files}
+    return DAILY_REVENUE.upsert(tables, now.subtract(before), append=logs)
+
+
+def _file_totals(tables: Snapshot) -> tuple[DataFrame, DataFrame]:
+    """Return the totals of the stored orders by file: those on record, and those of new files."""
+    spark, orders = tables.spark, tables.read(ORDERS)
+    known = tables.read_or_empty(_FILE_TOTALS, f"file string, {DAILY_REVENUE.ddl}")
+    if tables.has(_FILE_TOTALS):
+        files = spark.read.format("binaryFile").load(tables.paths(ORDERS.name))
+        files = files.select("path", F.expr(_FILE_IDENTITY))
+        known = known.join(files, "file", "left_semi")
+        # Only names are fetched, from a listing that Spark holds in memory for any file scan.
+        unread = files.join(known.select("file").distinct(), "file", "left_anti").collect()
+        paths = [escape_glob(row.path) for row in unread]
+        orders = spark.read.schema(ORDERS.ddl).parquet(*paths) if paths else orders.limit(0)
+    by_file = _as_totals(orders.selectExpr("*", _FILE_IDENTITY), new=False)
+    return known, materialize(_summed(by_file, "file"))
 
 
 def _as_totals(orders: DataFrame, new: bool) -> DataFrame:
-    return orders.select(
-        *DAILY_REVENUE.key,
-        F.lit(1).alias("order_count"),
-        F.col("total_amount").alias("total_revenue"),
-        F.lit(int(new)).alias("new_orders"),
-    )
+    values = F.lit(1), F.col("total_amount"), F.lit(int(new))
+    return orders.withColumns(dict(zip(_MEASURES, values)))
 
 
-def _summed(totals: DataFrame) -> DataFrame:
-    return totals.groupBy(*DAILY_REVENUE.key).agg(
+def _summed(totals: DataFrame, *also_by: str) -> DataFrame:
+    return totals.groupBy(*also_by, *DAILY_REVENUE.key).agg(
         F.sum("order_count").alias("order_count"),
         F.sum("total_revenue").cast("decimal(38,2)").alias("total_revenue"),
         F.sum("new_orders").alias("new_orders"),

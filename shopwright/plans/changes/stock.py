@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopwright.functions.counts import exact_sum, saturated
 from shopwright.functions.rows import row_digest
+from shopwright.operators.joins import lookup
 from shopwright.shop import LINE_FEED, PRODUCTS
 from shopwright.sources.scratch import materialize
 from shopwright.sources.snapshots import open_target
@@ -13,14 +15,14 @@ from shopwright.sources.tables import read_table
 
 
 def with_demand(products: DataFrame, lines: DataFrame) -> DataFrame:
-    """Add each product's `demand`: its summed quantity, which is added up before the join."""
-    demand = lines.groupBy("product_id").agg(F.sum("quantity").alias("demand"))
+    """Add each product's `demand`: its exactly summed quantity, added up before the join."""
+    demand = lines.groupBy("product_id").agg(exact_sum("quantity").alias("demand"))
     return products.join(demand, "product_id", "left").fillna({"demand": 0})
 
 
 def lowered_stock(products: DataFrame, lines: DataFrame) -> DataFrame:
     """Return the catalogue after these lines have been taken from stock."""
-    left = F.col("stock_qty") - F.col("demand")
+    left = (F.col("stock_qty") - F.col("demand")).cast("bigint")
     return with_demand(products, lines).withColumn("stock_qty", left).drop("demand")
 
 
@@ -29,9 +31,10 @@ def decrement_stock(
 ) -> DataFrame:
     """Lower each product's stock by the quantity sent for it, unless it would go negative.
 
-    Returns every product's stock before and after. The lines are recorded in `stock_lines` with
-    the new stock, and recorded lines are skipped: so neither a restart nor a feed that has grown
-    since the last run lowers stock twice.
+    Returns every product's stock before and after; a demand beyond 64 bits shows as the largest
+    number. Applied lines are recorded in `stock_lines` with the new stock and skipped from then on,
+    so neither a restart nor a feed that has grown lowers stock twice. Refused lines stay due, and
+    `refused_demand` lists their products until a run finds enough stock for them.
     """
     tables = open_target(spark, source, target)
     sent = read_table(spark, feeds or source, LINE_FEED).where("quantity > 0")
@@ -39,13 +42,19 @@ def decrement_stock(
     seen = tables.read_or_empty("stock_lines", lines.schema).select("digest")
     lines = materialize(lines.distinct().join(seen, "digest", "left_anti"))
 
-    movements = with_demand(tables.read(PRODUCTS), lines).selectExpr(
-        "*",
-        "demand > greatest(stock_qty, 0) AS refused",
-        "if(refused, stock_qty, stock_qty - demand) AS stock_after",
+    movements = materialize(
+        with_demand(tables.read(PRODUCTS), lines).selectExpr(
+            "*",
+            "demand > greatest(stock_qty, 0) AS refused",
+            "if(refused, stock_qty, bigint(stock_qty - demand)) AS stock_after",
+        )
     )
     catalogue = movements.withColumn("stock_qty", F.col("stock_after")).select(*PRODUCTS.columns)
-    tables.commit(overwrite={PRODUCTS.name: catalogue}, append={"stock_lines": lines})
-    return movements.selectExpr(
-        "product_id", "stock_qty AS stock_before", "demand", "refused", "stock_after"
+    refusals = movements.where("refused").select("product_id", "stock_qty", "demand")
+    served = movements.where("demand > 0 AND NOT refused").select("product_id")
+    tables.commit(
+        overwrite={PRODUCTS.name: catalogue, "refused_demand": refusals},
+        append={"stock_lines": lookup(lines, served, "product_id", "left_semi")},
     )
+    before = F.col("stock_qty").alias("stock_before")
+    return movements.select("product_id", before, saturated("demand"), "refused", "stock_after")

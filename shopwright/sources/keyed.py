@@ -30,11 +30,13 @@ class KeyedTable:
 
     def upsert(self, tables: Snapshot, rows: DataFrame, append: Changes | None = None) -> Snapshot:
         """Commit rows with distinct keys, along with any rows to `append` to other tables."""
-        revised = rows.withColumn("revision", F.lit(tables.version + 1))
-        if len(tables.paths(self.name)) < CHANGES_BEFORE_REWRITE:
+        revision = len(tables.paths(self.name)) if tables.has(self.name) else 0
+        revised = rows.withColumn("revision", F.lit(revision))
+        if revision < CHANGES_BEFORE_REWRITE:
             return tables.commit(append={self.name: revised, **(append or {})})
         current = self._latest(tables.read(self.name).unionByName(revised))
-        return tables.commit(append=append, overwrite={self.name: current})
+        rewritten = {self.name: current.withColumn("revision", F.lit(0))}
+        return tables.commit(append=append, overwrite=rewritten)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return first_per_group(rows, self.key, [F.desc("revision")])

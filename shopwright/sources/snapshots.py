@@ -13,7 +13,7 @@ plain folder of `<table>.parquet` files or folders is version 0.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from uuid import uuid4
@@ -72,6 +72,21 @@ class Snapshot:
         """Read a table that a job keeps for itself, and may not have written yet."""
         return self.read(name) if self.has(name) else no_rows(self.spark, schema)
 
+    def read_added(self, table: Dataset, known_paths: Collection[str]) -> DataFrame:
+        """Read the rows of a table that lie in other folders than the known ones."""
+        paths = sorted(set(self.paths(table.name)).difference(known_paths))
+        reader = self.spark.read.schema(table.ddl)
+        return reader.parquet(*paths) if paths else no_rows(self.spark, table.ddl)
+
+    def without(self, names: Collection[str]) -> Snapshot:
+        """Return this snapshot as if no change had ever written these tables."""
+        return replace(self, tables={n: f for n, f in self.tables.items() if n not in names})
+
+    def with_tables_of(self, other: Snapshot, names: Collection[str]) -> Snapshot:
+        """Return this snapshot with some tables as they are in another of the same `base`."""
+        taken = {name: files for name, files in other.tables.items() if name in names}
+        return replace(self, tables={**self.without(names).tables, **taken})
+
     def marked(self, name: str, value: int) -> Snapshot:
         """Return this snapshot with a mark that its `commit` will publish."""
         return replace(self, marks={**self.marks, name: value})
@@ -127,12 +142,18 @@ def open_target(spark: SparkSession, source: str, target: str | None) -> Snapsho
     """Open the tables that a job is about to change.
 
     A target without versions starts from the tables in `source`, which are neither copied nor
-    changed. One with versions goes on from its latest. No target means a scratch folder.
+    changed. One with versions goes on from its latest, and sees the tables that it has never
+    changed as they now are in `source`. No target means a scratch folder.
     """
     snapshot = open_snapshot(spark, target or scratch_path(spark, "tables"))
-    if snapshot.version:
+    if Location(spark, source).uri == snapshot.folder:
         return snapshot
-    return replace(open_snapshot(spark, source), folder=snapshot.folder, version=0, marks={})
+    origin = open_snapshot(spark, source)
+    if not snapshot.version:
+        return replace(origin, folder=snapshot.folder, version=0, marks={})
+    own = f"{snapshot.folder}/data/"
+    borrowed = [name for name in origin.tables if not snapshot.paths(name)[-1].startswith(own)]
+    return snapshot.with_tables_of(origin, borrowed)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

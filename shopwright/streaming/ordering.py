@@ -10,10 +10,18 @@ from pyspark.sql import functions as F
 from shopwright.functions.rows import first_that_applies
 from shopwright.operators.constraints import row_faults
 from shopwright.operators.intake import with_defaults
-from shopwright.operators.joins import flag_taken, lookup, narrowed, union_all
-from shopwright.plans.changes.delivery import commit_orders, screen
+from shopwright.operators.joins import flag_taken, lookup, union_all, within_range
+from shopwright.plans.changes.delivery import (
+    COMMITTED,
+    DUPLICATE_KEY,
+    Delivery,
+    commit_orders,
+    decisions_of,
+    screen,
+    unjudged,
+)
 from shopwright.plans.changes.placement import serve_in_turn
-from shopwright.shop import CUSTOMERS, LINE_FEED, ORDER_FEED, ORDERS
+from shopwright.shop import CUSTOMERS, LINE_FEED, LINES, ORDER_FEED, ORDERS
 from shopwright.sources.scratch import materialize
 from shopwright.sources.snapshots import Snapshot, no_rows, open_snapshot, open_target
 from shopwright.sources.tables import read_table
@@ -23,7 +31,7 @@ _VERDICTS = (
     "request_id bigint, order_id bigint, order_date date, status string, first_name string, "
     "last_name string, verdict string"
 )
-_DECISIONS = "request_id bigint, order_id bigint, eligible boolean, committed boolean"
+_ROUTES = ("passed_headers", "quarantined_headers")
 
 # The mark that remembers which version of the tables the order stream started from.
 _FIRST_VERSION = "orders_first_version"
@@ -42,10 +50,10 @@ def check_order_stream(
     Returns the verdict on every request so far, with the name of its customer.
     """
     headers = first_arrivals(read_stream(spark, feeds or source, ORDER_FEED), key=["request_id"])
-    tables = commit_each_batch(headers, _route, source, target, name="order_checks", every=every)
-    routed = union_all(
-        tables.read_or_empty(name, _VERDICTS) for name in ("passed_headers", "quarantined_headers")
+    tables = commit_each_batch(
+        headers, _route, source, target, name="order_checks", every=every, outputs=_ROUTES
     )
+    routed = union_all(tables.read_or_empty(name, _VERDICTS) for name in _ROUTES)
     return routed.select(*no_rows(spark, _VERDICTS).columns)
 
 
@@ -59,18 +67,23 @@ def place_order_stream(
 ) -> DataFrame:
     """Place each arriving order whole or not at all, never overselling and never twice.
 
-    A request's lines must have arrived before its header. Each batch is served in the order it
-    was sent, against the tables as the last batch left them. Returns `order_decisions`, which
-    tells for every request whether it `committed`, and whether it was `eligible`: sound by itself
-    against the tables as they were before the stream first ran.
+    A request consists of its header and the lines that have arrived by then. A line that comes
+    later goes to `refused_order_items` as a "late_line". Each batch is served in the order it was
+    sent, against the tables as the last batch left them. Returns for every request whether it
+    `committed`, and whether it was `eligible`: sound by itself, with keys that were free before
+    the stream first ran.
     """
-    shop = open_target(spark, source, target)
+    shop, feeds = open_target(spark, source, target), feeds or source
     if _FIRST_VERSION not in shop.marks:
         shop = shop.marked(_FIRST_VERSION, shop.version + 1).commit()
-    headers = read_stream(spark, feeds or source, ORDER_FEED)
-    place = partial(_place, feeds=feeds or source)
-    shop = commit_each_batch(headers, place, source, shop.folder, name="orders", every=every)
-    return shop.read_or_empty("order_decisions", _DECISIONS)
+    arrivals = union_all(
+        read_stream(spark, feeds, feed).withColumn("feed", F.lit(feed.name))
+        for feed in (ORDER_FEED, LINE_FEED)
+    )
+    place = partial(_place, feeds=feeds)
+    shop = commit_each_batch(arrivals, place, source, shop.folder, name="orders", every=every)
+    committed = (F.col("outcome") == COMMITTED).alias("committed")
+    return decisions_of(shop).select("request_id", "order_id", "eligible", committed)
 
 
 def _route(tables: Snapshot, batch: DataFrame) -> Snapshot:
@@ -90,27 +103,42 @@ def _route(tables: Snapshot, batch: DataFrame) -> Snapshot:
 
 
 def _place(shop: Snapshot, batch: DataFrame, feeds: str) -> Snapshot:
-    headers, lines = _new_requests(shop, batch, feeds)
-    screened = alone = screen(shop, headers, lines)
-    if shop.version > shop.marks[_FIRST_VERSION]:
-        at_first = open_snapshot(shop.spark, shop.folder, shop.marks[_FIRST_VERSION])
-        alone = screen(at_first, headers, lines)
+    sent = unjudged(shop, *_due_rows(shop, materialize(batch, shop.spark), feeds))
+    if not sent:
+        return shop
+    at_first = open_snapshot(shop.spark, shop.folder, shop.marks[_FIRST_VERSION])
+    screened = screen(shop.with_tables_of(at_first, [ORDERS.name, LINES.name]), *sent)
+    if shop.tables != at_first.tables:
+        screened = _refuse_keys_taken_since(at_first, shop, screened)
     served = serve_in_turn(screened)
-
-    eligibility = alone.headers.selectExpr("request_id", "fault IS NULL AS eligible")
-    decisions = served.headers.join(eligibility, "request_id").selectExpr(
-        "request_id", "order_id", "eligible", "fault IS NULL AS committed"
-    )
     placed = served.sound()
-    logs = {**served.quarantine(), "order_decisions": decisions}
-    return commit_orders(shop, placed.headers, placed.lines, logs)
+    return commit_orders(shop, placed.headers, placed.lines, served.logs(shop))
+
 
+def _due_rows(shop: Snapshot, batch: DataFrame, feeds: str) -> tuple[DataFrame, DataFrame]:
+    """Return a batch's headers with their lines, and its lines that belong to decided requests.
 
-def _new_requests(shop: Snapshot, batch: DataFrame, feeds: str) -> tuple[DataFrame, DataFrame]:
-    """Return the batch's headers that no earlier batch has brought, and their lines."""
-    decided = shop.read_or_empty("order_decisions", _DECISIONS).select("request_id")
-    fresh = batch.distinct().join(narrowed(decided, batch, "request_id"), "request_id", "left_anti")
-    headers = materialize(fresh, shop.spark)
-    sent, wanted = read_table(shop.spark, feeds, LINE_FEED), headers.select("request_id")
-    lines = lookup(sent.distinct(), wanted, "request_id", "left_semi", origin=sent)
+    Its other lines wait in the feed for their header.
+    """
+    headers, arrived = (
+        batch.where(F.col("feed") == feed.name).select(feed.columns)
+        for feed in (ORDER_FEED, LINE_FEED)
+    )
+    nearby = read_table(shop.spark, feeds, LINE_FEED).where(within_range(headers, "request_id"))
+    decided = decisions_of(shop).where(within_range(arrived, "request_id"))
+    lines = union_all(
+        lookup(rows, requests.select("request_id").distinct(), "request_id", "left_semi")
+        for rows, requests in ((nearby.distinct(), headers), (arrived.distinct(), decided))
+    )
     return headers, materialize(lines)
+
+
+def _refuse_keys_taken_since(at_first: Snapshot, shop: Snapshot, delivery: Delivery) -> Delivery:
+    """Refuse the requests with a key in the rows that the shop has gained since `at_first`."""
+    losers = []
+    for table, rows in ((ORDERS, delivery.headers), (LINES, delivery.lines)):
+        added = shop.read_added(table, at_first.paths(table.name))
+        nearby = added.where(within_range(rows, table.key))
+        flagged = flag_taken(rows, nearby, table.key, "taken", rows)
+        losers.append(flagged.where("taken").select("request_id"))
+    return delivery.refuse(union_all(losers).distinct().withColumn("reason", F.lit(DUPLICATE_KEY)))

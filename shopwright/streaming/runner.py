@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
@@ -43,12 +43,22 @@ def read_stream(spark: SparkSession, source: str, table: Dataset) -> DataFrame:
     """Follow a table's files with its declared schema."""
     if table.name in open_snapshot(spark, source).tables:
         raise ShopwrightError(f"{table.name} in {source} has versions; a stream needs plain files.")
+    return read_plain_files(spark, source, table)
+
+
+def read_plain_files(spark: SparkSession, source: str, table: Dataset) -> DataFrame:
+    """Follow the files in a table's plain folder, whatever later versions have made of it."""
     files_per_batch = spark.conf.get(FILES_PER_BATCH_SETTING, str(DEFAULT_FILES_PER_BATCH))
     reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", files_per_batch)
     # A plain path would have to be a folder; a pattern matches a single file as well.
     return reader.parquet(f"{escape_glob(source)}/{table.name}[.]parquet")
 
 
+def read_versions(spark: SparkSession, source: str) -> DataFrame:
+    """Follow a folder of tables, with one row and no columns for each version that it publishes."""
+    return spark.readStream.text(f"{escape_glob(source)}/versions/*.json").select()
+
+
 def first_arrivals(*file_streams: DataFrame, key: Sequence[str]) -> DataFrame:
     """Merge streams and pass on one row for each key, however far apart its copies arrive.
 
@@ -82,18 +92,24 @@ def commit_each_batch(
     *,
     name: str,
     every: str | None,
+    outputs: Collection[str] = (),
     mode: str = "append",
 ) -> Snapshot:
     """Run a stream whose batches change tables, and return the tables as it leaves them.
 
     `apply` makes one commit on the snapshot that it is given. The batch's number is published
-    with that commit, so a batch that Spark repeats after a stop is not applied again.
+    with that commit, so a batch that Spark repeats after a stop is not applied again. The tables
+    in `outputs` start empty in a new target, as the checkpoint does, even if the source has them.
     """
     spark = rows.sparkSession
     target = target or scratch_path(spark, name)
 
-    def on_batch(batch: DataFrame, number: int) -> None:
+    def current() -> Snapshot:
         tables = open_target(spark, source, target)
+        return tables if name in tables.marks else tables.without(outputs)
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        tables = current()
         if tables.marks.get(name, -1) >= number:
             # The batch must still run, to bring the stream's own state up to date.
             batch.write.format("noop").mode("append").save()
@@ -102,7 +118,7 @@ def commit_each_batch(
             apply(tables.marked(name, number), batch)
 
     run_stream(spark, rows.writeStream.outputMode(mode).foreachBatch(on_batch), target, name, every)
-    return open_target(spark, source, target)
+    return current()
 
 
 @contextmanager

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopwright.functions.counts import UNITS, exact_sum, saturated
 from shopwright.operators.joins import lookup, narrowed
 from shopwright.operators.running import sum_before, with_running
 from shopwright.shop import LINE_FEED, PRODUCTS
@@ -16,10 +17,13 @@ from shopwright.streaming.runner import commit_each_batch, first_arrivals, read_
 STOCK_LEVELS = KeyedTable(
     "stock_levels",
     key=("product_id",),
-    ddl="product_id bigint, stock_qty bigint, demand bigint, remaining bigint, "
+    ddl=f"product_id bigint, stock_qty bigint, demand {UNITS}, remaining {UNITS}, "
     "oversold_at timestamp",
 )
 
+_LOG = "demand_log"
+_LOG_BUCKETS = 4_096
+
 
 def track_stock_levels(
     spark: SparkSession,
@@ -31,29 +35,47 @@ def track_stock_levels(
 ) -> DataFrame:
     """Keep each ordered product's demand, remaining stock and moment of overselling up to date.
 
-    A late line can move that moment back. So quantities are logged in `demand_log` by the
-    instant they were received, and the log is consulted for oversold products only.
+    A late line can move that moment back. So the lines are kept in `demand_log`, sorted by a bucket
+    of their product. A batch reads only the buckets of the products whose moment it sets or moves,
+    if any. Sums beyond 64 bits are returned as the nearest number that fits.
     """
     sent = read_stream(spark, feeds or source, LINE_FEED)
     lines = first_arrivals(sent.where("quantity > 0"), key=LINE_FEED.columns)
-    tables = commit_each_batch(lines, _apply, source, target, name=STOCK_LEVELS.name, every=every)
-    return STOCK_LEVELS.read(tables)
+    name = STOCK_LEVELS.name
+    tables = commit_each_batch(
+        lines, _apply, source, target, name=name, every=every, outputs=[name, _LOG]
+    )
+    return STOCK_LEVELS.read(tables).select(
+        "product_id", "stock_qty", saturated("demand"), saturated("remaining"), "oversold_at"
+    )
 
 
 def _apply(tables: Snapshot, batch: DataFrame) -> Snapshot:
-    lines = materialize(batch.select("product_id", "received_at", "quantity"), tables.spark)
-    added = lines.groupBy("product_id").agg(F.sum("quantity").alias("added"))
-    so_far = narrowed(STOCK_LEVELS.read(tables).select("product_id", "demand"), lines, "product_id")
+    bucket = F.pmod(F.hash("product_id"), F.lit(_LOG_BUCKETS)).alias("bucket")
+    lines = materialize(batch.select("product_id", bucket, "received_at", "quantity"), tables.spark)
+    added = lines.groupBy("product_id", "bucket").agg(
+        exact_sum("quantity").alias("added"), F.min("received_at").alias("earliest")
+    )
+    so_far = STOCK_LEVELS.read(tables).withColumnRenamed("stock_qty", "earlier_stock")
     levels = materialize(
-        added.join(tables.read(PRODUCTS), "product_id")
-        .join(so_far, "product_id", "left")
-        .selectExpr("product_id", "stock_qty", "coalesce(demand, 0) + added AS demand")
+        added.join(tables.read(PRODUCTS).select("product_id", "stock_qty"), "product_id")
+        .join(narrowed(so_far, lines, "product_id"), "product_id", "left")
+        .withColumn("demand", F.expr("coalesce(demand, 0) + added"))
         .withColumn("remaining", F.col("stock_qty") - F.col("demand"))
+        .withColumn(
+            "oversold_at",
+            F.expr("if(earliest >= oversold_at AND stock_qty = earlier_stock, oversold_at, NULL)"),
+        )
     )
-    log = lines.unionByName(tables.read_or_empty("demand_log", lines.schema))
-    moments = _overselling_moments(log, levels.where("remaining < 0"))
-    changed = levels.join(moments, "product_id", "left")
-    return STOCK_LEVELS.upsert(tables, changed, append={"demand_log": lines})
+    unknown = F.expr("remaining < 0 AND oversold_at IS NULL")
+    buckets = [row.bucket for row in levels.where(unknown).select("bucket").distinct().collect()]
+    if buckets:
+        logged = tables.read_or_empty(_LOG, lines.schema).where(F.col("bucket").isin(buckets))
+        moments = _overselling_moments(lines.unionByName(logged), levels.where(unknown))
+        found = levels.where(unknown).drop("oversold_at").join(moments, "product_id")
+        levels = levels.where(~unknown).unionByName(found)
+    changed = levels.select("product_id", "stock_qty", "demand", "remaining", "oversold_at")
+    return STOCK_LEVELS.upsert(tables, changed, append={_LOG: lines.sortWithinPartitions("bucket")})
 
 
 def _overselling_moments(log: DataFrame, oversold: DataFrame) -> DataFrame:
@@ -61,7 +83,7 @@ def _overselling_moments(log: DataFrame, oversold: DataFrame) -> DataFrame:
     instants = materialize(
         lookup(log, oversold.select("product_id", "stock_qty"), "product_id", "inner")
         .groupBy("product_id", "stock_qty", "received_at")
-        .agg(F.sum("quantity").alias("quantity"))
+        .agg(exact_sum("quantity").alias("quantity"))
     )
     earlier = {"earlier": sum_before(F.col("quantity"))}
     return (

@@ -1,4 +1,4 @@
-"""Running totals of orders and order requests."""
+"""Running totals of order requests."""
 
 from __future__ import annotations
 
@@ -7,16 +7,10 @@ from pyspark.sql import functions as F
 
 from shopwright.functions.money import decimals_as_double, gross_amount
 from shopwright.functions.rows import first_that_applies
-from shopwright.shop import LINE_FEED, ORDER_FEED, ORDERS
+from shopwright.shop import LINE_FEED, ORDER_FEED
 from shopwright.sources.keyed import KeyedTable
 from shopwright.streaming.runner import commit_each_batch, first_arrivals, read_stream
 
-STATUS_TOTALS = KeyedTable(
-    "status_totals",
-    key=("status",),
-    ddl="status string, order_count bigint, total_revenue double, latest_order_date date",
-)
-
 HOURLY_REQUESTS = KeyedTable(
     "hourly_requests",
     key=("hour_start",),
@@ -31,19 +25,6 @@ REQUEST_MATCHES = KeyedTable(
 )
 
 
-def track_revenue_by_status(
-    spark: SparkSession, source: str, target: str | None = None, *, every: str | None = None
-) -> DataFrame:
-    """Keep the number of orders, their revenue and the latest date per status up to date."""
-    by_status = read_stream(spark, source, ORDERS).groupBy("status")
-    totals = by_status.agg(
-        F.count("*").alias("order_count"),
-        F.sum("total_amount").alias("total_revenue"),
-        F.max("order_date").alias("latest_order_date"),
-    )
-    return _keep_current(STATUS_TOTALS, totals, source, target, every)
-
-
 def track_hourly_requests(
     spark: SparkSession, source: str, target: str | None = None, *, every: str | None = None
 ) -> DataFrame:
@@ -101,6 +82,13 @@ def _keep_current(
     """Write the groups that each batch changes to a keyed table, and return its current rows."""
     rows = decimals_as_double(totals)
     tables = commit_each_batch(
-        rows, table.upsert, source, target, name=table.name, every=every, mode="update"
+        rows,
+        table.upsert,
+        source,
+        target,
+        name=table.name,
+        every=every,
+        outputs=[table.name],
+        mode="update",
     )
     return table.read(tables)

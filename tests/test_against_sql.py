@@ -4,9 +4,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from shopwright.plans.analytics import baskets, customers, orders, products
+from shopwright.plans.analytics import baskets, customers, orders, prices, products
 from shopwright.plans.analytics import equivalent_sql as analytics_sql
-from shopwright.plans.changes import batches, inserts, loading, revenue, stock
+from shopwright.plans.changes import batches, inserts, loading, revenue, stock, upkeep
 from shopwright.plans.changes import equivalent_sql as changes_sql
 from shopwright.plans.listings import deliveries, incremental, reports, views
 from shopwright.plans.listings import equivalent_sql as listings_sql
@@ -14,7 +14,7 @@ from shopwright.plans.quality import checks, summary
 from shopwright.plans.quality import equivalent_sql as quality_sql
 from shopwright.plans.sales import adhoc, questions, report
 from shopwright.plans.sales import equivalent_sql as sales_sql
-from shopwright.streaming import cleaning, ordering, stock_levels, totals
+from shopwright.streaming import cleaning, ordering, status_totals, stock_levels, totals
 from shopwright.streaming import equivalent_sql as streaming_sql
 from tests.comparing import assert_matches_sql
 
@@ -22,6 +22,7 @@ STATEMENTS = {
     deliveries.clean_listing_files: listings_sql.CLEANED_LISTING_FILES,
     deliveries.profile_listing_files: listings_sql.LISTING_FILE_PROFILE,
     deliveries.infer_listing_schema: listings_sql.INFERRED_LISTING_SCHEMA,
+    deliveries.preview_listings: listings_sql.FIRST_LISTINGS,
     deliveries.load_listing_files: listings_sql.LOADED_LISTING_FILES,
     incremental.load_new_listing_files: listings_sql.LISTING_LOAD_HISTORY,
     views.export_listings: listings_sql.EXPORTED_LISTINGS,
@@ -89,6 +90,9 @@ STATEMENTS = {
     batches.commit_screened_batch: changes_sql.TOTALS_AFTER_SCREENED_BATCH,
     batches.attempt_order_batch: changes_sql.TOTALS_AFTER_BATCH_ATTEMPT,
     revenue.refresh_daily_revenue: changes_sql.DAILY_REVENUE,
+    upkeep.cancel_stale_orders: changes_sql.STALE_ORDER_CANCELLATIONS,
+    upkeep.repair_shop_tables: changes_sql.REPAIR_LOG,
+    prices.product_price_history: analytics_sql.PRICE_HISTORY,
     orders.build_sales_facts: analytics_sql.SALES_FACTS,
     orders.reconcile_order_totals: analytics_sql.RECONCILED_ORDER_TOTALS,
     orders.monthly_revenue_trend: analytics_sql.MONTHLY_REVENUE_TREND,
@@ -106,7 +110,7 @@ STATEMENTS = {
     baskets.bought_together: analytics_sql.BOUGHT_TOGETHER,
     baskets.frequent_baskets: analytics_sql.FREQUENT_BASKETS,
     cleaning.clean_listing_stream: streaming_sql.CLEANED_LISTINGS,
-    totals.track_revenue_by_status: streaming_sql.STATUS_TOTALS,
+    status_totals.track_revenue_by_status: streaming_sql.STATUS_TOTALS,
     totals.track_hourly_requests: streaming_sql.HOURLY_REQUESTS,
     totals.match_headers_and_lines: streaming_sql.REQUEST_MATCHES,
     stock_levels.track_stock_levels: streaming_sql.STOCK_LEVELS,

@@ -1,6 +1,6 @@
 """Jobs that change the tables: their outcomes, what they write, and what a rerun does."""
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
@@ -10,11 +10,12 @@ from shopwright.plans.changes import equivalent_sql
 from shopwright.plans.changes.batches import attempt_order_batch, commit_screened_batch
 from shopwright.plans.changes.inserts import insert_products, register_customers, upsert_products
 from shopwright.plans.changes.loading import bulk_append, dated_orders, load_shop_tables
-from shopwright.plans.changes.placement import place_orders
+from shopwright.plans.changes.placement import book_orders, book_orders_on_day, place_orders
 from shopwright.plans.changes.revenue import refresh_daily_revenue
 from shopwright.plans.changes.stock import decrement_stock
+from shopwright.plans.changes.upkeep import cancel_stale_orders, repair_shop_tables
 from shopwright.plans.quality.summary import quality_gate
-from shopwright.shop import CUSTOMERS, LINE_FEED, LINES, ORDERS, PRODUCTS
+from shopwright.shop import CUSTOMERS, LINE_FEED, LINES, ORDER_FEED, ORDERS, PRODUCTS
 from shopwright.sources.files import Location
 from shopwright.sources.snapshots import open_snapshot, open_target
 from tests.building import START, customer, deliver, line, order, product, sent
@@ -109,6 +110,65 @@ def test_an_order_is_applied_once_despite_a_stop_and_a_replay(
     assert rows_of(placed, "order_date", "status") == [(START.date(), "Pending")]
 
 
+@pytest.mark.parametrize("job", [place_orders, commit_screened_batch])
+def test_a_replay_publishes_nothing_and_a_grown_feed_only_what_is_new(
+    spark, shop_with_order, target, job
+):
+    def refusals():
+        job(spark, shop_with_order, target)
+        tables = open_snapshot(spark, target)
+        names = ("refused_orders", "refused_order_items")
+        return tables.version, *(rows_of(tables.read(n), "request_id", "fault") for n in names)
+
+    omitted = sent(5, line(5, 5, 2, discount_pct=None), discount_omitted=True)
+    deliver(shop_with_order, ORDER_FEED, [sent(5, order(5, customer_id=404))])
+    deliver(shop_with_order, LINE_FEED, [omitted, sent(6, line(6, 6, 2))])
+    refused = [(5, "unknown_parent")]
+    assert refusals() == refusals() == (1, refused, [*refused, (6, "no_header")])
+
+    deliver(shop_with_order, ORDER_FEED, [sent(6, order(6))])
+    deliver(shop_with_order, LINE_FEED, [sent(1, line(7, 2, 2))])
+    assert refusals() == (2, refused, [(1, "late_line"), *refused, (6, "no_header")])
+    assert state_of(open_snapshot(spark, target)) == ([1, 2, 6], [1, 2, 3, 6], {1: 0, 2: 9})
+
+
+def test_booked_orders_are_those_placed_one_by_one_with_their_lines(spark, awkward_shop):
+    outcomes, shop = place_one_by_one(awkward_shop)
+    expected = {
+        (order_id, date(2025, 5, 1), item.get("item_id"), shop.stock.get(item.get("product_id")))
+        for request_id, order_id, _, outcome in outcomes
+        if outcome == "committed"
+        for item in shop.lines[request_id] or [{}]
+    }
+    booked = book_orders_on_day(spark, awkward_shop)
+    assert rows_of(booked, "order_id", "order_date", "item_id", "stock_left") == sorted(expected)
+
+
+def test_orders_are_booked_today_and_a_later_replay_changes_no_date(spark, shop_with_order, target):
+    earliest = datetime.now(UTC).date()
+    booked = rows_of(book_orders(spark, shop_with_order, target))
+    assert [row[:2] + row[3:] for row in booked] == [
+        (2, 1, "Pending", 100, 2, 1, 4, 100, 0, 0),
+        (2, 1, "Pending", 100, 3, 1, 6, 100, 0, 0),
+    ]
+    assert earliest <= booked[0][2] <= datetime.now(UTC).date()
+    assert rows_of(book_orders(spark, shop_with_order, target, as_of=date.max)) == booked
+
+
+@pytest.mark.parametrize("job", [place_orders, commit_screened_batch, attempt_order_batch])
+def test_an_order_job_dates_new_orders_as_of_a_given_day(spark, shop_with_order, target, job):
+    job(spark, shop_with_order, target, as_of=date(2030, 1, 1))
+    dates = values_of(open_snapshot(spark, target).read(ORDERS), "order_date")
+    assert dates == [order(1)["order_date"], date(2030, 1, 1)]
+
+
+def test_a_demand_beyond_64_bits_is_refused_and_reported(spark, shop_with_order):
+    deliver(shop_with_order, LINE_FEED, [sent(1, line(4, 2, 1, quantity=2**63 - 1))])
+    attempt = attempt_order_batch(spark, shop_with_order)
+    assert ("shop_products", False, 1) in rows_of(attempt, "table_name", "accepted", "bad_rows")
+    assert (1, 10, 2**63 - 1, True, 10) in rows_of(decrement_stock(spark, shop_with_order))
+
+
 def test_one_violation_rolls_back_the_whole_batch(spark, shop_with_order, target):
     deliver(shop_with_order, LINE_FEED, [sent(1, line(1, 2, 1, unit_price=0))])
     result = attempt_order_batch(spark, shop_with_order, target)
@@ -175,6 +235,84 @@ def test_each_line_lowers_stock_once_even_as_the_feed_grows(spark, shop_with, ta
     ]
 
 
+def test_refused_demand_is_remembered_and_applies_after_a_restock(spark, shop_with, target):
+    source = shop_with(
+        shop_products=[product(1)],
+        incoming_order_items=[sent(1, line(1, 1, 1, quantity=11))],
+        incoming_products=[sent(1, product(1, stock_qty=20))],
+    )
+    for _ in range(2):
+        assert rows_of(decrement_stock(spark, source, target)) == [(1, 10, 11, True, 10)]
+        assert rows_of(open_snapshot(spark, target).read("refused_demand")) == [(1, 10, 11)]
+    upsert_products(spark, source, target)
+    assert rows_of(decrement_stock(spark, source, target)) == [(1, 20, 11, False, 9)]
+    assert open_snapshot(spark, target).read("refused_demand").isEmpty()
+
+
+@pytest.mark.parametrize("in_place", [True, False])
+def test_daily_revenue_follows_the_stored_orders(spark, shop_with_order, tmp_path, in_place):
+    shop, stored_day = shop_with_order, order(1)["order_date"]
+    target = shop if in_place else str(tmp_path / "daily 100%")
+
+    def refreshed(**period):
+        return rows_of(refresh_daily_revenue(spark, shop, target, **period))
+
+    assert refreshed(received_before=START) == [(stored_day, "Delivered", 1, 100, 0)]
+    place_orders(spark, shop, shop)
+    deliver(shop, ORDERS, [order(9)])
+    delivered = (stored_day, "Delivered", 2, 200, 0)
+    assert refreshed() == [delivered, (START.date(), "Pending", 1, 100, 0)]
+
+    deliver(shop, ORDER_FEED, [sent(2, order(3, status="Pending"))])
+    assert refreshed() == [delivered, (START.date(), "Pending", 2, 200, 1)]
+    place_orders(spark, shop, shop)
+    cancel_stale_orders(spark, shop, shop, before=date.max)
+    assert refreshed() == [delivered, (START.date(), "Cancelled", 2, 200, 0)]
+
+
+def test_stale_orders_give_their_units_back_once(spark, shop_with, target):
+    source = shop_with(
+        shop_products=[product(1), product(2)],
+        shop_orders=[
+            *(order(key, status="Pending") for key in (1, 2)),
+            order(3, status="Pending", order_date=date(2025, 3, 1)),
+            order(4, status="Cancelled"),
+        ],
+        shop_order_items=[
+            *(line(1, 1, 1, quantity=2), line(2, 1, 1, quantity=3), line(3, 1, 404)),
+            *(line(4, 3, 2), line(5, 4, 2)),
+        ],
+    )
+    assert rows_of(cancel_stale_orders(spark, source, target)) == [
+        ("shop_orders", 1, 5, "Cancelled", None),
+        ("shop_orders", 2, 0, "Cancelled", None),
+        ("shop_products", 1, 5, None, 15),
+    ]
+    assert cancel_stale_orders(spark, source, target).isEmpty()
+    tables = open_snapshot(spark, target)
+    assert (tables.version, state_of(tables)[2]) == (1, {1: 15, 2: 10})
+    assert values_of(tables.read(ORDERS).where("status = 'Pending'"), "order_id") == [3]
+
+
+def test_no_order_is_cancelled_if_a_stock_would_overflow(spark, shop_with, target):
+    source = shop_with(
+        shop_products=[product(1, stock_qty=2**63 - 1)],
+        shop_orders=[order(1, status="Pending")],
+        shop_order_items=[line(1, 1, 1)],
+    )
+    assert rows_of(cancel_stale_orders(spark, source, target)) == []
+    assert open_snapshot(spark, target).version == 0
+
+
+def test_a_repaired_copy_keeps_what_it_removed_and_needs_no_repair(spark, awkward_shop, target):
+    assert not repair_shop_tables(spark, awkward_shop, target).isEmpty()
+    assert repair_shop_tables(spark, target).isEmpty()
+    original, copy = open_snapshot(spark, awkward_shop), open_snapshot(spark, target)
+    for table in (ORDERS, LINES):
+        removed = copy.read(f"removed_{table.name}").drop("broken_reference")
+        assert rows_of(copy.read(table).union(removed)) == rows_of(original.read(table))
+
+
 def test_daily_revenue_is_the_same_however_the_feed_is_cut(spark, awkward_shop, target):
     later = START + timedelta(hours=3)
     for start, end in [(None, START), (START, later), (START, later), (later, None)]:

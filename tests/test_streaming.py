@@ -1,27 +1,28 @@
 """Streams give the same result whatever the arrival order, batch sizes and restarts."""
 
 import threading
+from datetime import date
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from shopwright.errors import ShopwrightError
+from shopwright.plans.changes.loading import load_shop_tables
+from shopwright.plans.changes.placement import place_orders
+from shopwright.plans.changes.upkeep import cancel_stale_orders
 from shopwright.shop import LINE_FEED, LINES, LISTINGS, ORDER_FEED, ORDERS, PRODUCTS
 from shopwright.sources.files import Location
-from shopwright.sources.snapshots import open_snapshot
+from shopwright.sources.snapshots import Snapshot, open_snapshot
 from shopwright.streaming import equivalent_sql as sql
 from shopwright.streaming.cleaning import clean_listing_stream
 from shopwright.streaming.ordering import check_order_stream, place_order_stream
 from shopwright.streaming.runner import FILES_PER_BATCH_SETTING
+from shopwright.streaming.status_totals import track_revenue_by_status
 from shopwright.streaming.stock_levels import track_stock_levels
-from shopwright.streaming.totals import (
-    match_headers_and_lines,
-    track_hourly_requests,
-    track_revenue_by_status,
-)
+from shopwright.streaming.totals import match_headers_and_lines, track_hourly_requests
 from tests.awkward import awkward_tables
-from tests.building import deliver, line, product, sent
+from tests.building import customer, deliver, line, order, product, sent
 from tests.comparing import assert_matches_sql, rows_of, values_of
 from tests.serial import SerialShop, in_turn
 
@@ -101,6 +102,88 @@ def test_streamed_orders_never_clash_and_leave_no_room_for_another(spark, run_in
     assert tables.read("refused_orders").count() == len(headers) - len(winners)
 
 
+@pytest.fixture
+def live_shop(shop_with):
+    """A shop with one stored order, and a sound request for 6 of 10 units."""
+    return shop_with(
+        shop_customers=[customer(1)],
+        shop_products=[product(1)],
+        shop_orders=[order(1)],
+        incoming_orders=[sent(1, order(2, status="Pending"))],
+        incoming_order_items=[sent(1, line(1, 2, 1, quantity=6))],
+    )
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        track_stock_levels,
+        check_order_stream,
+        track_revenue_by_status,
+        track_hourly_requests,
+        place_order_stream,
+    ],
+)
+def test_a_stream_gives_the_same_rows_in_place_and_then_in_a_new_target(spark, live_shop, job):
+    in_place = rows_of(job(spark, live_shop, live_shop))
+    assert len(in_place) == 1
+    assert rows_of(job(spark, live_shop)) == in_place
+
+
+@pytest.mark.parametrize("loaded", [False, True])
+def test_revenue_follows_orders_that_jobs_place_and_cancel(spark, live_shop, tmp_path, loaded):
+    shop = target = live_shop
+    if loaded:
+        shop, target = str(tmp_path / "shop"), str(tmp_path / "totals")
+        load_shop_tables(spark, live_shop, shop)
+
+    def counts():
+        return dict(rows_of(track_revenue_by_status(spark, shop, target), "status", "order_count"))
+
+    assert counts() == {"Delivered": 1}
+    for placed in (1, 2):
+        place_orders(spark, shop, shop, feeds=live_shop)
+        assert counts() == {"Delivered": 1, "Pending": placed}
+        deliver(live_shop, ORDER_FEED, [sent(2, order(3, status="Pending"))])
+    cancel_stale_orders(spark, shop, shop, before=date.max)
+    assert counts() == {"Delivered": 1, "Cancelled": 2}
+
+    version = open_snapshot(spark, target).version
+    assert counts() == {"Delivered": 1, "Cancelled": 2}
+    assert open_snapshot(spark, target).version == version
+
+
+def test_a_line_after_its_header_is_quarantined_and_one_before_it_waits(spark, live_shop, target):
+    place_order_stream(spark, live_shop, target)
+    repeated, late = sent(1, line(1, 2, 1, quantity=6)), sent(1, line(2, 2, 1))
+    deliver(live_shop, LINE_FEED, [repeated, late, sent(2, line(3, 3, 1))])
+    place_order_stream(spark, live_shop, target)
+    deliver(live_shop, LINE_FEED, [late])
+    deliver(live_shop, ORDER_FEED, [sent(2, order(3)), sent(3, order(2))])
+    decisions = place_order_stream(spark, live_shop, target)
+    assert rows_of(decisions) == [(1, 2, True, True), (2, 3, True, True), (3, 2, True, False)]
+
+    tables = open_snapshot(spark, target)
+    assert rows_of(tables.read("refused_order_items"), "item_id", "fault") == [(2, "late_line")]
+    assert values_of(tables.read(LINES), "item_id") == [1, 3]
+    assert values_of(tables.read(PRODUCTS), "stock_qty") == [3]
+
+
+def test_stock_levels_go_on_past_64_bits_without_rereading_the_log(
+    spark, live_shop, target, monkeypatch
+):
+    deliver(live_shop, LINE_FEED, [sent(2, line(2, 2, 1, quantity=2**63 - 1))])
+    [first] = rows_of(track_stock_levels(spark, live_shop, target))
+    assert first[2:4] == (2**63 - 1, 5 - 2**63)
+
+    read, names = Snapshot.read_or_empty, []
+    monkeypatch.setattr(Snapshot, "read_or_empty", lambda *a: names.append(a[1]) or read(*a))
+    deliver(live_shop, LINE_FEED, [sent(3, line(3, 2, 1, quantity=9))])
+    levels = track_stock_levels(spark, live_shop, target)
+    assert rows_of(levels) == [(1, 10, 2**63 - 1, -(2**63), first[-1])]
+    assert set(names) == {"stock_levels"}
+
+
 def test_a_late_line_moves_the_moment_of_overselling_back(spark, shop_with, target):
     early, middle, last = (sent(n, line(n, n, 1, quantity=6)) for n in (1, 2, 3))
     source = shop_with(shop_products=[product(1)], incoming_order_items=[middle, last])
@@ -120,10 +203,10 @@ def test_a_stream_may_start_before_its_first_file(spark, tmp_path, target, job):
 
 
 def test_a_stream_refuses_a_table_whose_files_it_would_not_see(spark, empty_shop, target):
-    orders = open_snapshot(spark, empty_shop).read(ORDERS)
-    open_snapshot(spark, target).commit(append={ORDERS.name: orders})
+    headers = open_snapshot(spark, empty_shop).read(ORDER_FEED)
+    open_snapshot(spark, target).commit(append={ORDER_FEED.name: headers})
     with pytest.raises(ShopwrightError, match="plain files"):
-        track_revenue_by_status(spark, target)
+        track_hourly_requests(spark, target)
 
 
 def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, empty_shop):

@@ -1,4 +1,4 @@
-"""A made-up shop of 41 rows, with every standing question answered by hand."""
+"""The 41-row sample shop of FIXTURES.md, with the known answer to every standing question."""
 
 from datetime import date
 
