@@ -27,19 +27,22 @@ SENTENCE_ENDS = b".!?\"')"
 
 # The features of a line, each with the weight towards content that it has before any training.
 PRIOR_WEIGHTS = {
-    "constant": 0.5,
+    "constant": 1.5,
     "log_words": 1.0,
-    "ends_sentence": 1.0,
+    "is_fragment": -1.0,
     "symbols_per_word": -16.0,
     "exclamations_per_word": -4.0,
     "capital_share": -6.0,
     "digit_share": -6.0,
     "punctuation_share": -4.0,
-    "repeated_word_share": -6.0,
+    "excess_repetition": -6.0,
     "is_repeated_line": -2.0,
 }
 UNTRAINED = ChainCrf(np.array(list(PRIOR_WEIGHTS.values())), np.array([[1.0, -1.0], [-1.0, 1.0]]))
 
+# A line shorter than this that ends no sentence is a fragment, like an entry of a menu.
+_FRAGMENT_WORDS = 6
+_RUN_LINES = 2
 _CHAIN_LINES = 32
 _PRIOR_WEIGHT = 1.0
 
@@ -73,9 +76,9 @@ def fit_line_model(
 ) -> ChainCrf:
     """Train the line labeller on documents (`doc_id`, `text`) and labels (`doc_id`, `quality`).
 
-    A line takes its document's label, content for a quality above 0. The documents are strung
-    together in random order, which shows the model where content begins and ends. Null labels are
-    ignored, and of conflicting ones the lowest counts. Without labels the prior is returned.
+    A line takes its document's label, content for a quality above 0. Short runs of lines are
+    strung together in random order, so that content and boilerplate alternate as on a page. Null
+    labels are ignored, and of conflicting ones the lowest counts. Without any, the prior stays.
 
     Args:
         max_documents, max_lines: bounds on the sample, which is chosen by a hash of the id.
@@ -90,8 +93,8 @@ def fit_line_model(
         "lines array<array<double>>",
     )
     lines = sample.select("doc_id", "content", F.posexplode("lines").alias("place", "features"))
-    lines = lines.orderBy(F.xxhash64("doc_id"), "doc_id", "place", "features").limit(max_lines)
-    lines = lines.toArrow()
+    run = F.expr(f"xxhash64(doc_id, place DIV {_RUN_LINES})")
+    lines = lines.orderBy(run, "doc_id", "place", "features").limit(max_lines).toArrow()
     lines = lines[: len(lines) // _CHAIN_LINES * _CHAIN_LINES]
     features = pc.list_flatten(lines["features"]).to_numpy()
     return UNTRAINED.fitted(
@@ -186,13 +189,14 @@ def _measure_lines(texts: pa.Array) -> tuple[dict[str, np.ndarray], Ragged]:
     features = {
         "constant": np.ones(len(n_words)),
         "log_words": np.log(np.minimum(n_words, 50)),
-        "ends_sentence": np.isin(last_bytes, list(SENTENCE_ENDS)),
+        "is_fragment": (n_words < _FRAGMENT_WORDS) & ~np.isin(last_bytes, list(SENTENCE_ENDS)),
         "symbols_per_word": np.minimum(kinds[_Kind.SYMBOL] / n_words, 1),
         "exclamations_per_word": np.minimum(kinds[_Kind.EXCLAMATION] / n_words, 1),
         "capital_share": kinds[_Kind.CAPITAL] / np.maximum(chars, 1),
         "digit_share": kinds[_Kind.DIGIT] / np.maximum(chars, 1),
         "punctuation_share": kinds[_Kind.PUNCTUATION] / np.maximum(chars, 1),
-        "repeated_word_share": counts["n_repeat_words"] / n_words,
+        # Long texts repeat many triples by chance, so only a share beyond half counts.
+        "excess_repetition": np.maximum(2 * counts["n_repeat_words"] / n_words - 1, 0),
         "is_repeated_line": seen_before,
     }
     matrix = np.column_stack([features[name] for name in PRIOR_WEIGHTS])

@@ -88,7 +88,11 @@ def test_odd_texts_have_the_counts_of_plain_python(spark):
 
 def test_held_out_documents_are_judged_as_labelled(spark, medium_shop):
     docs, labels = (corpus_table(spark, medium_shop, name) for name in ("documents", "labels"))
-    judged = assess_quality(docs, fit_line_model(docs, labels.where("doc_id % 2 = 0")))
+    model = fit_line_model(docs, labels.where("doc_id % 2 = 0"))
+    unpunctuated = "\n".join(prose(Random(line), 12) for line in range(9))
+    assert values_of(assess_quality(documents(spark, [unpunctuated]), model), "kept") == [True]
+
+    judged = assess_quality(docs, model)
     held_out = judged.join(labels.where("doc_id % 2 = 1"), "doc_id").where("NOT base_failed")
     outcomes = Counter(rows_of(held_out, "quality", "kept"))
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
