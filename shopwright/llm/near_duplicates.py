@@ -35,6 +35,7 @@ from shopwright.llm.support.identity import one_row_per_id, with_components, wit
 from shopwright.llm.support.tasks import Columns, map_sorted_groups, with_computed
 from shopwright.llm.support.words import Words
 from shopwright.operators.joins import lookup
+from shopwright.operators.sizing import broadcast_if_few
 from shopwright.sources.scratch import materialize
 
 # A longer set counts as several documents when blocks are filled.
@@ -86,11 +87,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     sketches = materialize(sketches.drop("text"))
     rows = with_originals(sketches.drop("bands"))
 
-    distinct = sketches.join(rows.where("id != original"), "id", "left_anti")
+    copies = broadcast_if_few(rows.where("id != original").select("id"))
+    distinct = sketches.join(copies, "id", "left_anti")
     memberships = distinct.where("n_shingles > 0").select(F.explode("bands").alias("bucket"), "id")
     members = _neighbourhoods(shared_buckets(memberships))
+    candidates = broadcast_if_few(materialize(members.select("id").distinct()))
     sets = with_computed(
-        docs.join(materialize(members.select("id").distinct()), "id", "left_semi"),
+        docs.join(candidates, "id", "left_semi"),
         "text",
         lambda texts: {"shingles": shingle_sets(texts, similarity.shingle_words).to_lists()},
         "shingles array<long>",
@@ -105,7 +108,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Keep, with all columns, the document with the smallest id of each group."""
     docs = one_row_per_id(docs, "doc_id", "text")
     surplus = near_duplicate_classes(docs, similarity).where("NOT kept").select("doc_id")
-    return docs.join(materialize(surplus), "doc_id", "left_anti").select(docs["*"])
+    kept = docs.join(broadcast_if_few(materialize(surplus)), "doc_id", "left_anti")
+    return kept.select(docs["*"])
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
@@ -190,8 +194,9 @@ def _links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
         thinned = _thin_crowds(members, crowded, sets, similarity)
         members = materialize(roomy.unionByName(thinned.select(members.columns)))
 
+    dealt = broadcast_if_few(materialize(tiles(members, similarity.block_size).drop("bucket")))
     compared = map_sorted_groups(
-        tiles(members, similarity.block_size).join(sets.select("id", "shingles"), "id"),
+        sets.select("id", "shingles").join(dealt, "id"),
         "tile",
         TILE_ORDER,
         partial(_link_tile, similarity=similarity),

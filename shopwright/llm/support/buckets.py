@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.operators.joins import lookup
+from shopwright.operators.sizing import has_few_values
 from shopwright.sources.scratch import materialize
 
 # The order in which `pairs_of_tile` expects the rows of a tile.
@@ -28,6 +29,8 @@ def shared_buckets(memberships: DataFrame) -> DataFrame:
     buckets = memberships.groupBy("bucket").agg(F.count("*").alias("size"), *members)
     alike = buckets.where("size > 1").groupBy("size", "half_0", "half_1")
     kept = materialize(alike.agg(F.min("bucket").alias("bucket")).select("bucket", "size"))
+    if has_few_values(kept):
+        return materialize(memberships.join(F.broadcast(kept), "bucket"))
     return materialize(lookup(memberships, kept, "bucket", "inner", spread_by="id", narrow=False))
 
 
