@@ -99,6 +99,8 @@ def _settle(claims: DataFrame) -> DataFrame:
     stalled, open_count = False, claims.count()
     while open_count:
         log.info("Pass %d: %d contested claims are open.", len(refused), open_count)
+        if stalled and "queue" not in claims.columns:
+            claims = _with_queues(claims)
         verdicts = _serve_queues(claims) if stalled else _sure_cases(claims, open_count)
         verdicts = materialize(verdicts)
         refused.append(verdicts.where("NOT granted").select("request_id"))
@@ -110,17 +112,12 @@ def _settle(claims: DataFrame) -> DataFrame:
 
 def _sure_cases(claims: DataFrame, count: int) -> DataFrame:
     """Decide the requests whose fate no open request can change. The earliest is always one."""
-    ahead = sum_before(F.expr("if(amount > capacity, 0, amount)"))
-    queued = with_running(claims, "resource", TURN, {"ahead": ahead}, count)
-    return (
-        queued.groupBy("request_id")
-        .agg(
-            F.expr("bool_and(ahead + amount <= capacity) AS granted"),
-            F.expr("bool_or(amount > capacity) AS hopeless"),
-        )
-        .where("granted OR hopeless")
-        .drop("hopeless")
-    )
+    hopeless = claims.where("amount > capacity").select("request_id").distinct()
+    hopeful = lookup(claims, hopeless, "request_id", "left_anti")
+    queued = with_running(hopeful, "resource", TURN, {"ahead": sum_before(F.col("amount"))}, count)
+    fits = F.expr("bool_and(ahead + amount <= capacity) AS granted")
+    sure = queued.groupBy("request_id").agg(fits).where("granted")
+    return sure.union(hopeless.withColumn("granted", F.lit(False)))
 
 
 def _still_open(claims: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -139,15 +136,18 @@ def _still_open(claims: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
-def _serve_queues(claims: DataFrame) -> DataFrame:
-    """Decide the earliest requests of every queue, the queues being spread over the tasks."""
-    spark = claims.sparkSession
+def _with_queues(claims: DataFrame) -> DataFrame:
+    """Add a `queue` that is the same for all requests that resources tie together."""
     hubs = materialize(claims.groupBy("resource").agg(F.min("request_id").alias("other")))
     links = lookup(claims, hubs, "resource").selectExpr("request_id AS node", "other")
     queues = connected_components(links.where("node != other")).toDF("request_id", "queue")
     queued = lookup(claims, materialize(queues), "request_id")
-    queued = materialize(queued.withColumn("queue", F.coalesce("queue", "request_id")))
+    return materialize(queued.withColumn("queue", F.coalesce("queue", "request_id")))
+
 
+def _serve_queues(queued: DataFrame) -> DataFrame:
+    """Decide the earliest requests of every queue, the queues being spread over the tasks."""
+    spark = queued.sparkSession
     numbered = with_running(queued, "queue", [*TURN, "resource"], {"place": count_before()})
     earliest = numbered.where(F.col("place") <= group_limit(spark))
     ship_library(spark)
