@@ -107,7 +107,14 @@ def _count_classes(members: DataFrame, asked: DataFrame, classes: int, count: in
     block, other_block = (F.pmod(F.hash(name), F.lit(blocks)) for name in ("class", "other"))
     parts = members.groupBy("basket", block.alias("block"))
     parts = materialize(parts.agg(F.collect_list("class").alias("ones")))
-    meetings = parts.join(parts.toDF("basket", "other_block", "others"), "basket")
+    # Block numbers are paired first, so that no task handles all parts of a giant basket.
+    numbers = parts.drop("ones")
+    meetings = (
+        numbers.join(numbers.toDF("basket", "other_block"), "basket")
+        .where("block <= other_block")
+        .join(parts, ["basket", "block"])
+        .join(parts.toDF("basket", "other_block", "others"), ["basket", "other_block"])
+    )
     questions = asked.select(
         F.least(block, other_block),
         F.greatest(block, other_block),
@@ -118,8 +125,7 @@ def _count_classes(members: DataFrame, asked: DataFrame, classes: int, count: in
     tile = ["block", "other_block"]
     # All steps after this shuffle group by the tile, and so stay within its task.
     tiles = (
-        meetings.where("block <= other_block")
-        .select(*tile, "ones", "others", F.lit(1).alias("baskets"))
+        meetings.select(*tile, "ones", "others", F.lit(1).alias("baskets"))
         .union(questions)
         .repartition(partitions, *tile)
     )
