@@ -7,7 +7,7 @@ recent level, while the weekly rhythm and the growth are estimated from the whol
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.plans.analytics.sold import sold_lines
@@ -15,8 +15,8 @@ from shopwright.shop import LINES, ORDERS, PRODUCTS
 from shopwright.sources.scratch import materialize
 from shopwright.sources.tables import Source, read_tables
 
-# In the level, each week weighs this much of the one after it. No week is left out.
-WEEKLY_DECAY = 0.88
+# The age in weeks at which sales count half in the level. Older ones fade fast, but never vanish.
+HALF_WEIGHT_WEEKS = 9
 
 
 def forecast_category_demand(spark: SparkSession, source: Source, *, days: int = 28) -> DataFrame:
@@ -32,7 +32,7 @@ def forecast_category_demand(spark: SparkSession, source: Source, *, days: int =
     past = daily.where("day < 0")
 
     # The sum is taken in decimals, so that it does not depend on the order of rows.
-    weighted = F.col("units") * F.pow(F.lit(WEEKLY_DECAY), F.expr("(-1 - day) DIV 7"))
+    weighted = F.col("units") * _week_weight(F.expr("(-1 - day) DIV 7"))
     recent_units = F.sum(weighted.cast("decimal(38,15)")).cast("double")
     shares = F.lit(daily_shares(_shop_history(past), days))
     return (
@@ -72,7 +72,11 @@ def daily_shares(history: np.ndarray, days: int) -> list[float]:
 
 def day_weights(days: int) -> np.ndarray:
     """Return the weight in the level of each of so many past days, oldest first."""
-    return WEEKLY_DECAY ** (np.arange(days)[::-1] // 7)
+    return _week_weight(np.arange(days)[::-1] // 7)
+
+
+def _week_weight(age: Column | np.ndarray) -> Column | np.ndarray:
+    return 1 / (1 + (age / HALF_WEIGHT_WEEKS) ** 4)
 
 
 def _weekly_rhythm(weeks: np.ndarray) -> np.ndarray:
