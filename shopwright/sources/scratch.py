@@ -17,6 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from shopwright.errors import ShopwrightError
 from shopwright.sources.files import OwnFolder
 
+_WRITE_OPTIONS = {
+    # Building dictionaries would double the time to write, for a table that is read a few times.
+    "parquet.enable.dictionary": False,
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+}
+
 _application_folders: dict[str, str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -39,8 +45,7 @@ def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFra
     """
     spark = session or rows.sparkSession
     path = scratch_path(spark, "table")
-    # Building dictionaries would double the time to write, for a table that is read a few times.
-    rows.write.option("parquet.enable.dictionary", False).parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

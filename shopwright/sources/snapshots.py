@@ -8,13 +8,16 @@ knows of, and then publishes one small numbered file that lists the folders of e
 
 A job that stops half way has published nothing, and appending never rewrites stored rows. A
 plain folder of `<table>.parquet` files or folders is version 0.
+
+So that these files stay small, each lists only what its tables have gained since an earlier
+version: the one whose number is its own without the lowest set bit.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
 from uuid import uuid4
 
@@ -24,6 +27,7 @@ from pyspark.sql.types import StructType
 from shopwright.errors import ConcurrentChangeError, ShopwrightError
 from shopwright.schema import Dataset
 from shopwright.session import run_together
+from shopwright.shop import SHOP_TABLES
 from shopwright.sources.files import Location
 from shopwright.sources.scratch import scratch_path
 
@@ -121,7 +125,11 @@ class Snapshot:
         return self.paths(name)
 
     def _publish(self) -> None:
-        tables = {name: asdict(files) for name, files in self.tables.items()}
+        earlier, tables = _earlier_paths(self.spark, self.folder, self.version), {}
+        for name, files in self.tables.items():
+            known = earlier.get(name, [])
+            kept = len(known) if files.paths[: len(known)] == known else 0
+            tables[name] = {"kept": kept, "paths": files.paths[kept:], "schema": files.schema}
         text = json.dumps({"base": self.base, "tables": tables, "marks": self.marks})
         if not _version_file(self.spark, self.folder, self.version).publish_text(text):
             raise ConcurrentChangeError(f"Version {self.version} of {self.folder} already exists.")
@@ -134,7 +142,10 @@ def open_snapshot(spark: SparkSession, folder: str, version: int | None = None)
     if version == 0:
         return Snapshot(spark, folder, base=folder)
     saved = json.loads(_version_file(spark, folder, version).read_text())
-    tables = {name: TableFiles(**files) for name, files in saved["tables"].items()}
+    earlier, tables = _earlier_paths(spark, folder, version), {}
+    for name, files in saved["tables"].items():
+        kept = earlier.get(name, [])[: files.get("kept", 0)]
+        tables[name] = TableFiles(kept + files["paths"], files["schema"])
     return Snapshot(spark, folder, saved["base"], version, tables, saved["marks"])
 
 
@@ -142,8 +153,8 @@ def open_target(spark: SparkSession, source: str, target: str | None) -> Snapsho
     """Open the tables that a job is about to change.
 
     A target without versions starts from the tables in `source`, which are neither copied nor
-    changed. One with versions goes on from its latest, and sees the tables that it has never
-    changed as they now are in `source`. No target means a scratch folder.
+    changed. One with versions goes on from its latest. As long as it has changed none of the shop
+    tables, it keeps seeing them as they now are in `source`. No target means a scratch folder.
     """
     snapshot = open_snapshot(spark, target or scratch_path(spark, "tables"))
     if Location(spark, source).uri == snapshot.folder:
@@ -151,9 +162,11 @@ def open_target(spark: SparkSession, source: str, target: str | None) -> Snapsho
     origin = open_snapshot(spark, source)
     if not snapshot.version:
         return replace(origin, folder=snapshot.folder, version=0, marks={})
-    own = f"{snapshot.folder}/data/"
-    borrowed = [name for name in origin.tables if not snapshot.paths(name)[-1].startswith(own)]
-    return snapshot.with_tables_of(origin, borrowed)
+    data = f"{snapshot.folder}/data/"
+    own = {name for name, files in snapshot.tables.items() if files.paths[-1].startswith(data)}
+    if origin.base != snapshot.base or any(table.name in own for table in SHOP_TABLES):
+        return snapshot
+    return snapshot.with_tables_of(origin, origin.tables.keys() - own)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -161,6 +174,11 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def _earlier_paths(spark: SparkSession, folder: str, version: int) -> dict[str, list[str]]:
+    earlier = open_snapshot(spark, folder, version & (version - 1))
+    return {name: files.paths for name, files in earlier.tables.items()}
+
+
 def _version_file(spark: SparkSession, folder: str, version: int) -> Location:
     return Location(spark, f"{folder}/versions/{version:010d}.json")
 

@@ -57,7 +57,7 @@ def _update(tables: Snapshot, plain_totals: DataFrame, source: str) -> Snapshot:
         last_version = tables.marks.get(_SOURCE_VERSION)
         seen = open_snapshot(spark, source, last_version).paths(ORDERS.name) if last_version else []
         placed = tables.read_or_empty(_PLACED_TOTALS, _COLUMNS)
-        if not now.issuperset(seen):
+        if not seen or not now.issuperset(seen):
             placed, seen = placed.limit(0), []
         if now != set(seen):
             added = _as_totals(shop.read_added(ORDERS, plain.union(seen)))

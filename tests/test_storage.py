@@ -35,6 +35,17 @@ def test_every_version_stays_readable(spark, target):
     assert values_of(tables.read("log"), "id") == [0, 1, 2, 3, 4]
     assert values_of(tables.read("last"), "id") == [4]
     assert values_of(open_snapshot(spark, target, version=2).read("log"), "id") == [0, 1]
+    assert max(Path(target).glob("versions/*.json")).read_text().count("/data/log/") == 1
+
+
+def test_a_target_follows_its_source_until_it_changes_a_shop_table(spark, shop_with, target):
+    source = shop_with(shop_products=[product(1)])
+    products = open_snapshot(spark, source).read(PRODUCTS)
+    for name, expected in (("report", 2), (PRODUCTS.name, 1)):
+        open_target(spark, source, target).commit(overwrite={name: products})
+        open_snapshot(spark, source).commit(append={PRODUCTS.name: products, "log": products})
+        tables = open_target(spark, source, target)
+        assert (tables.read(PRODUCTS).count(), tables.read("log").count()) == (expected, 1)
 
 
 def test_a_failed_write_changes_no_table(spark, target):
