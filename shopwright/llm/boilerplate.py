@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.llm.support.identity import one_row_per_id
-from shopwright.llm.support.words import WORD_CHARACTER
 from shopwright.operators.joins import lookup
 from shopwright.operators.sizing import broadcast_if_few
 from shopwright.sources.scratch import materialize
 
+_WORD_CHARACTER = r"[^\x20\x09-\x0D]"
+
 
 def host_of(url: str | Column) -> Column:
     """Return a URL's host in lower case and without "www.", or null if it has none."""
@@ -42,7 +43,7 @@ def drop_boilerplate_lines(
     site, split = F.xxhash64(host).alias("site"), F.split("text", "\n")
     lines = materialize(
         pages.select("doc_id", site, F.posexplode(split).alias("place", "line"))
-        .where(F.col("line").rlike(WORD_CHARACTER))
+        .where(F.col("line").rlike(_WORD_CHARACTER))
         .withColumn("line", F.xxhash64("site", "line"))
     )
     totals = materialize(pages.groupBy(site).agg(F.count("*").alias("site_pages")))

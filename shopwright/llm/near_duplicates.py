@@ -61,6 +61,10 @@ class Similarity:
     band_width: int = 4
     block_size: int = 256
 
+    def __post_init__(self) -> None:
+        if not 0 < 2 * self.bands * self.band_width <= 1 << _ROUND_BITS:
+            raise ValueError(f"A sketch has from 1 to {1 << _ROUND_BITS - 1} bins.")
+
     def reached(self, common, size, other_size):
         """Tell, for columns or arrays, whether sets of these sizes have enough in common."""
         ratio = Fraction(self.threshold).limit_denominator()

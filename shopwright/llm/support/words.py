@@ -9,8 +9,6 @@ import pyarrow as pa
 
 from shopwright.llm.support.arrays import Ragged, dense_ids, offsets_of
 
-WORD_CHARACTER = r"[^\x20\x09-\x0D]"
-
 
 @dataclass(frozen=True)
 class Words:
