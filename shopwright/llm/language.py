@@ -91,7 +91,8 @@ def fit_language_model(
         max_examples: the bound on the sample of distinct, whole texts. The languages take turns
             in filling it, each in the order of a hash of the text, up to `MOST_PER_LANGUAGE`.
         landmarks, landmark_chars: how many examples also serve as landmarks, and how long a
-            landmark may be. They bound the size of the model.
+            landmark may be. They bound the size of the model. Landmarks are whole texts, unless a
+            language has too few short ones.
         ridge: the penalty on the norm of each regression function.
     """
     keyed = examples.where(F.isnotnull("lang") & _has_letter()).select(
@@ -102,8 +103,10 @@ def fit_language_model(
     chosen = turns.orderBy("position", "lang").limit(max_examples)
     sample = materialize(keyed.join(F.broadcast(chosen), ["lang", "key"]).distinct())
 
-    basis = sample.select("position", "lang", F.left("text", F.lit(landmark_chars)).alias("text"))
-    basis = basis.orderBy("position", "lang").limit(landmarks).toArrow()["text"].combine_chunks()
+    short_first = [F.length("text") > landmark_chars, "key"]
+    basis = top_per_group(sample, ["lang"], short_first, landmarks).orderBy("position", "lang")
+    basis = basis.limit(landmarks).select(F.left("text", F.lit(landmark_chars)))
+    basis = basis.toArrow()[0].combine_chunks()
     if not len(basis):
         return LanguageModel((UNDETERMINED,), np.zeros(0, np.int64), np.zeros((0, 1), np.float32))
     points = Landmarks.of(basis)
