@@ -19,7 +19,7 @@ from shopwright.llm.pieces import encode_texts
 from shopwright.llm.quality import drop_low_quality, fit_line_model
 from shopwright.llm.queries import MIXTURE, corpus_table
 from shopwright.session import start_session
-from shopwright.sources.scratch import materialize
+from shopwright.sources.scratch import scratch_path, scratch_scope
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,8 +59,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each one's result is written and read again."""
     docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
