@@ -128,6 +128,28 @@ def test_a_stray_quote_costs_one_record_whatever_follows(spark, configure, tmp_p
     assert values_of(malformed(parsed), "record_text") == ['"stray,1'] * 6
 
 
+def test_arbitrary_quotes_give_the_records_of_reading_line_by_line(spark, tmp_path, any_blocks):
+    def width(text):
+        try:
+            rows = list(csv.reader((text + "\n").splitlines(keepends=True), strict=True))
+        except csv.Error:
+            return None
+        return max(len(rows[0]), 1) if len(rows) == 1 else None
+
+    random = Random(3)
+    lines = ["a,b", *("".join(random.choices('x,"', k=random.randint(0, 5))) for _ in range(400))]
+    expected, start = [], 0
+    while start < len(lines):
+        ends = (end for end in range(start, len(lines)) if width("\n".join(lines[start : end + 1])))
+        end = next(ends, start)
+        if width(lines[end]) == 2 != width("\n".join(lines[start : end + 1])):
+            end = start
+        expected.append((start, "\n".join(lines[start : end + 1])))
+        start = end + 1
+    (tmp_path / "f.csv").write_text("\n".join(lines) + "\n")
+    assert rows_of(read_csv_records(spark, [str(tmp_path)]), "record_no", "record_text") == expected
+
+
 def test_file_names_match_in_any_case_and_other_files_are_reported(spark, tmp_path, caplog):
     (tmp_path / "a.csv").write_text("a")
     (tmp_path / "B.CSV").write_text("b")
