@@ -8,17 +8,22 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shopwright.llm.support.arrays import Ragged, changes
+from shopwright.operators.sizing import shuffle_partitions
 from shopwright.shipping import ship_library
 
 # A piece holds this many bytes or list elements, plus at most one row. Rows are never cut.
 PIECE_SIZE = 1 << 20
 
+# Spark's default of 64 MB is held several times over, outside the heap and in each worker.
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * PIECE_SIZE
+
 # Columns by name, each an Arrow array, a numpy array or a list.
 Columns = Mapping[str, object]
 
@@ -34,13 +39,14 @@ def with_computed(
 
     Only that column travels to Python.
     """
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = _arrow_schema(schema)
 
     def each_piece(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for piece in _slices(batch, piece_size):
                 yield _record_batch(compute(batch[piece]), fields).to_struct_array()
+        _release_memory()
 
     # Were it declared deterministic, Spark would run it once more for a filter on its result.
     function = F.arrow_udf(each_piece, schema).asNondeterministic()
@@ -53,11 +59,14 @@ def map_partitions(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn each partition's stream of batches into rows of `schema`."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     fields = _arrow_schema(schema)
-    return rows.mapInArrow(
-        lambda batches: (_record_batch(columns, fields) for columns in compute(batches)), schema
-    )
+
+    def each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_record_batch(columns, fields) for columns in compute(batches))
+        _release_memory()
+
+    return rows.mapInArrow(each_batch, schema)
 
 
 def map_sorted_groups(
@@ -74,7 +83,7 @@ def map_sorted_groups(
     groups at a time, until they have that size.
     """
     # An explicit count keeps Spark from merging partitions that are small but costly to process.
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     grouped = rows.repartition(partitions, key).sortWithinPartitions(key, *order)
     return map_partitions(
         grouped, lambda batches: map(compute, _whole_groups(batches, key, block_bytes)), schema
@@ -88,6 +97,19 @@ def pieces_of(
     return (batch[piece] for batch in batches for piece in _slices(batch[column], piece_size))
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and have batches sent in small portions unless the session says how."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back to the system, since a worker lives on after its task."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _slices(values: pa.Array, piece_size: int) -> Iterator[slice]:
     is_list = pa.types.is_list(values.type) or pa.types.is_large_list(values.type)
     starts = (Ragged.of_lists if is_list else Ragged.of_bytes)(values).offsets[:-1]
