@@ -103,8 +103,8 @@ def _commit_uncontested(shop: Snapshot, delivery: Delivery) -> tuple[Snapshot, D
     """Return the shop afterwards, and the `table_name` of each changed row."""
     # A request with a stored key still contests its other keys.
     well_formed = delivery.requests(f"fault IS NULL OR fault = '{DUPLICATE_KEY}'")
-    delivery = _refuse_rivals(delivery, well_formed.key_claims(), DUPLICATE_KEY)
-    delivery = _refuse_rivals(delivery, delivery.sound().stock_claims(), OUT_OF_STOCK)
+    delivery = _refuse_rivals(delivery, well_formed.claims(stock=False), DUPLICATE_KEY)
+    delivery = _refuse_rivals(delivery, delivery.sound().claims(keys=False), OUT_OF_STOCK)
 
     batch = delivery.sound()
     headers, lines = batch.headers, materialize(batch.lines.select("request_id", *LINES.columns))

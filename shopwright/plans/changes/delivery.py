@@ -4,16 +4,25 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.functions.rows import first_that_applies
 from shopwright.operators.admission import TURN, contested_claims
 from shopwright.operators.constraints import is_invalid
 from shopwright.operators.intake import conform, distinct_requests
-from shopwright.operators.joins import flag_listed, flag_taken, flag_unknown, lookup, within_range
+from shopwright.operators.joins import (
+    flag_listed,
+    flag_taken,
+    flag_unknown,
+    lookup,
+    union_all,
+    within_range,
+)
 from shopwright.plans.changes.stock import lowered_stock
+from shopwright.session import run_together
 from shopwright.shop import CUSTOMERS, LINE_FEED, LINES, ORDER_FEED, ORDERS, PRODUCTS
 from shopwright.sources.scratch import materialize
 from shopwright.sources.snapshots import Changes, Snapshot
@@ -45,14 +54,13 @@ class Requests:
     headers: DataFrame
     lines: DataFrame
 
-    def key_claims(self) -> DataFrame:
-        """Return the claims on order ids and item ids that are wanted more than once."""
-        orders = contested_claims(self.headers, "order_id")
-        return orders.union(contested_claims(self.lines, "item_id"))
-
-    def stock_claims(self) -> DataFrame:
-        """Return the claims on products whose stock is less than their demand."""
-        return contested_claims(self.lines, "product_id", "quantity", "stock_qty")
+    def claims(self, *, keys: bool = True, stock: bool = True) -> DataFrame:
+        """Return the claims on ids wanted more than once, and on stock short of its demand."""
+        kinds = [(self.headers, "order_id"), (self.lines, "item_id")] if keys else []
+        if stock:
+            kinds.append((self.lines, "product_id", "quantity", "stock_qty"))
+        searches = [partial(contested_claims, *kind) for kind in kinds]
+        return union_all(run_together(self.headers.sparkSession, searches))
 
 
 @dataclass(frozen=True)

@@ -86,8 +86,7 @@ def book_orders(
 
 def serve_in_turn(delivery: Delivery) -> Delivery:
     """Refuse the requests that find a key taken, or too little stock, when their turn comes."""
-    sound = delivery.sound()
-    refused = refused_requests(sound.key_claims().union(sound.stock_claims()))
+    refused = refused_requests(delivery.sound().claims())
     lost_key = F.arrays_overlap("beaten_to", F.lit(["order_id", "item_id"]))
     reason = F.when(lost_key, DUPLICATE_KEY).otherwise(OUT_OF_STOCK)
     return delivery.refuse(refused.select("request_id", reason.alias("reason")))
