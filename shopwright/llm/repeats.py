@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -52,6 +53,7 @@ _ANCHORS_PER_REGION = 64
 _SEPARATOR_BYTES = 4
 
 _HASHED_AT_ONCE = 1 << 17
+_PACKED_PIECES = 256
 _FRAGMENTS_PER_SHARD = 250_000
 _SAMPLE_ONE_IN = 64
 _MOST_HOT_ANCHORS = 200_000
@@ -168,13 +170,15 @@ def _fragments(docs: pa.RecordBatch, window: int) -> dict[str, np.ndarray]:
     A fragment can repeat itself only if its anchor `recurs` within it.
     """
     texts = Ragged.of_bytes(docs["text"])
-    hashes, covered = mix(octets_at(texts.values)), 8
+    substrings, covered = octets_at(texts.values) * GOLDEN, 8
     while covered < _anchor_length(window):
-        hashes, covered = mix(hashes[:-covered] * GOLDEN + hashes[covered:]), 2 * covered
-    substrings = hashes
-    while covered < window:
-        step = min(covered - _anchor_length(window) + 1, window - covered)
-        hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
+        substrings = mix(substrings[:-covered]) + substrings[covered:]
+        covered *= 2
+    reach = window - covered
+    hashes = _sliding(np.minimum, substrings, reach + 1)
+    # A substring is some window's anchor if it equals the highest anchor of the windows around it.
+    highest = _sliding(np.maximum, np.pad(hashes, reach), reach + 1)[: len(substrings)]
+    occurrences = substrings[substrings == highest]
 
     windows = np.maximum(texts.lengths - window + 1, 0)
     cuts = np.zeros(len(texts.values) + 1, bool)
@@ -189,17 +193,24 @@ def _fragments(docs: pa.RecordBatch, window: int) -> dict[str, np.ndarray]:
     starts = places - texts.offsets[owners]
     whole = starts < windows[owners]
     places, counts = places[whole], counts[whole]
-    inside = ranges(places, counts + window - _anchor_length(window))
-    is_anchor = substrings[inside.values] == hashes[places].repeat(inside.lengths)
     return {
         "anchor": hashes[places].view(np.int64),
         "id": docs["id"].to_numpy()[owners[whole]],
         "start": starts[whole].astype(np.int32),
         "count": counts.astype(np.int16),
-        "recurs": Ragged(is_anchor, inside.offsets).sums() > 1,
+        "recurs": np.isin(hashes[places], occurrences[~changes(occurrences)]),
     }
 
 
+def _sliding(extreme: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """Return the minimum or maximum of each `width` consecutive values."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = extreme(values[:-step], values[step:]), covered + step
+    return values
+
+
 def _hashed(*columns: np.ndarray) -> np.ndarray:
     """Hash rows of integers to non-negative integers."""
     hashes = np.zeros(len(columns[0]), np.uint64)
@@ -209,10 +220,9 @@ def _hashed(*columns: np.ndarray) -> np.ndarray:
 
 
 def _fragments_by_shard(batches: Iterator[pa.RecordBatch], layout: _Layout) -> Iterator[Columns]:
-    """Pack each batch's fragments into one row per shard. Those of hot anchors go to any shard."""
-    for batch in batches:
-        divided = pieces_of([batch], "text", _HASHED_AT_ONCE)
-        pieces = [_fragments(piece, layout.window) for piece in divided]
+    """Pack many fragments into one row per shard. Those of hot anchors go to any shard."""
+    divided = pieces_of(batches, "text", _HASHED_AT_ONCE)
+    for pieces in batched((_fragments(piece, layout.window) for piece in divided), _PACKED_PIECES):
         found = {name: np.concatenate([piece[name] for piece in pieces]) for name in pieces[0]}
         hot = layout.estimated_bytes(found["anchor"]) > 0
         shards = _hashed(found["anchor"], found["id"] * hot) % layout.shards
@@ -264,12 +274,12 @@ def _cut_stretches(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[C
         gaps = starts - offsets_of(counts)[:-1]
         firsts = np.flatnonzero(changes(owners, routes, gaps, starts // _FRAGMENT_WINDOWS))
         lengths = np.add.reduceat(counts, firsts) + window - 1
-        places = ranges(texts.offsets[owners[firsts]] + starts[firsts], lengths)
+        places, content = texts.offsets[owners[firsts]] + starts[firsts], texts.values.tobytes()
         yield {
             "route": routes[firsts],
             "id": docs["id"].take(owners[firsts]),
             "start": starts[firsts],
-            "text": Ragged(texts.values[places.values], places.offsets).to_binary(),
+            "text": [content[start:end] for start, end in zip(places, places + lengths)],
         }
 
 
@@ -317,8 +327,9 @@ def _remove(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Columns]
         apart = changes(owners) | (starts > np.roll(ends, 1))
         owners, starts, ends = owners[apart], starts[apart], ends[np.roll(apart, -1)]
 
-        keep = np.ones(len(texts.values), bool)
-        keep[ranges(starts, ends - starts).values] = False
+        borders = np.column_stack([starts, ends]).ravel()
+        lengths = np.diff(borders, prepend=0, append=len(texts.values))
+        keep = np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)
         spans = pa.StructArray.from_arrays(
             [starts - texts.offsets[owners], ends - texts.offsets[owners]], ["start", "end"]
         )

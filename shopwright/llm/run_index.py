@@ -46,6 +46,7 @@ class RunLengthIndex:
 
     Attributes:
         run_starts: the first row of each run.
+        start_bits, starts_before: the same as a bit per row, and the bits set before each word.
         destinations: the row of the suffix that starts one byte before that of a run's first row.
         earlier_ends: for each run, the suffix sampled at the end of the previous run of its symbol,
             or of the last run of the next smaller symbol.
@@ -54,6 +55,8 @@ class RunLengthIndex:
 
     text: np.ndarray
     run_starts: np.ndarray
+    start_bits: np.ndarray
+    starts_before: np.ndarray
     destinations: np.ndarray
     earlier_ends: np.ndarray
     lane_rows: np.ndarray
@@ -64,7 +67,10 @@ class RunLengthIndex:
         suffixes = suffix_array(text)
         size = len(suffixes)
         transform = np.append(np.int16(-1), text)[suffixes]
-        starts = np.flatnonzero(changes(transform))
+        is_start = np.append(changes(transform), np.zeros(-size % 64, bool))
+        starts = np.flatnonzero(is_start)
+        bits = np.packbits(is_start, bitorder="little").view("<u8")
+        runs = starts, bits, offsets_of(np.bitwise_count(bits))
         lengths = np.diff(starts, append=size)
         by_symbol = np.argsort(transform[starts], kind="stable")
         destinations, earlier_ends = np.empty_like(starts), np.empty_like(starts)
@@ -74,7 +80,7 @@ class RunLengthIndex:
         rows = np.empty_like(suffixes)
         rows[suffixes] = np.arange(size)
         lane_rows = rows[np.arange(_LANE, size + _LANE, _LANE) % size]
-        return cls(text, starts, destinations, earlier_ends, lane_rows, suffixes[lane_rows - 1])
+        return cls(text, *runs, destinations, earlier_ends, lane_rows, suffixes[lane_rows - 1])
 
     def matching_statistics(self, limit: int) -> tuple[np.ndarray, np.ndarray]:
         """Match each position of the text against all suffixes that sort before its own.
@@ -96,7 +102,8 @@ class RunLengthIndex:
         rows, pointers = self.lane_rows, self.lane_pointers
         streamed = np.empty((_LANE, len(rows)), np.int64)
         for step in reversed(range(_LANE)):
-            runs = self.run_starts.searchsorted(rows, "right") - 1
+            up_to_row = self.start_bits[rows >> 6] << (~rows & 63).view(np.uint64)
+            runs = self.starts_before[rows >> 6] + np.bitwise_count(up_to_row) - 1
             depths = rows - self.run_starts[runs]
             streamed[step] = pointers = np.where(depths, pointers, self.earlier_ends[runs]) - 1
             rows = self.destinations[runs] + depths
