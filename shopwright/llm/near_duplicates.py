@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopwright.llm.crowds import hub_links, settle_families, thin_crowds
 from shopwright.llm.support.arrays import (
     GOLDEN,
     Ragged,
@@ -76,7 +77,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     A document's set holds its distinct shingles, with A to Z in lower case. A text of fewer words
     is one shingle, and a null or wordless text has none and is linked with nothing. Shingles are
-    compared by 64-bit hashes. Texts are read whole, and other columns are ignored.
+    compared by 64-bit hashes. Texts are read whole, and other columns are ignored. Rows without an
+    id are left out, and of several rows with one id the greatest text counts.
 
     Returns per document `doc_id`, `n_shingles`, `component_id` (the smallest id of its group) and
     `kept` (whether that is its own).
@@ -193,47 +195,22 @@ def _links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataF
         F.sum("load").alias("total"), F.min("size").alias("least_size")
     )
     crowded = materialize(totals.where(F.col("total") > similarity.block_size))
-    if not crowded.isEmpty():
-        roomy = lookup(members, crowded, "bucket", "left_anti", spread_by="id")
-        thinned = _thin_crowds(members, crowded, sets, similarity)
-        members = materialize(roomy.unionByName(thinned.select(members.columns)))
+    if crowded.isEmpty():
+        return _links_in_tiles(members, sets, similarity)
+    thinned = thin_crowds(members, crowded, sets, similarity.reached)
+    members = settle_families(thinned, sets, similarity.reached, similarity.block_size)
+    return _links_in_tiles(members, sets, similarity).union(hub_links(thinned))
 
+
+def _links_in_tiles(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     dealt = broadcast_if_few(materialize(tiles(members, similarity.block_size).drop("bucket")))
-    compared = map_sorted_groups(
+    return map_sorted_groups(
         sets.select("id", "shingles").join(dealt, "id"),
         "tile",
         TILE_ORDER,
         partial(_link_tile, similarity=similarity),
         "node long, other long",
     )
-    return compared.union(members.where("settled AND id != bucket").select("id", "bucket"))
-
-
-def _thin_crowds(
-    members: DataFrame, crowded: DataFrame, sets: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Spare crowded neighbourhoods most comparisons, in linear time and without losing a link.
-
-    Members that are linked with the hub are settled. A member is left out if so many of its
-    shingles are its alone that even the best conceivable partner would fall short.
-    """
-    crowd = materialize(lookup(members, crowded, "bucket", "inner", spread_by="id"))
-    sets = materialize(sets.join(crowd, "id", "left_semi").drop("size"))
-    holders = sets.select("id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    unique = holders.agg(F.min("id").alias("id"), F.count("*").alias("n")).where("n = 1")
-    unique = unique.groupBy("id").agg(F.count("*").alias("n_unique"))
-
-    at_best = F.col("size") - F.coalesce("n_unique", F.lit(0))
-    hopeful = crowd.join(unique, "id", "left").where(
-        similarity.reached(at_best, F.col("size"), F.greatest(at_best, "least_size"))
-    )
-    hubs = sets.toDF("bucket", "hub_shingles").join(crowded, "bucket", "left_semi")
-    beside_hub = lookup(
-        hopeful.join(sets, "id"), materialize(hubs), "bucket", spread_by="id", origin=crowd
-    )
-    common = F.array_size(F.array_intersect("shingles", "hub_shingles")).cast("long")
-    linked = similarity.reached(F.col("common"), F.col("size"), F.array_size("hub_shingles"))
-    return beside_hub.withColumn("common", common).withColumn("settled", linked)
 
 
 def _link_tile(tile: pa.RecordBatch, similarity: Similarity) -> Columns:

@@ -49,6 +49,19 @@ def sketches_of(sets, bins=128):
     return similarity_sketches(Ragged(np.concatenate(sets), offsets_of([*map(len, sets)])), bins)
 
 
+@pytest.fixture
+def dealt(monkeypatch):
+    """The rows that each search deals to tiles, and so has to compare."""
+    noted = []
+
+    def noting_tiles(*arguments):
+        noted.append(tiles(*arguments))
+        return noted[-1]
+
+    monkeypatch.setattr(near_duplicates, "tiles", noting_tiles)
+    return noted
+
+
 def test_the_sample_corpus_is_grouped_as_by_all_pairs(spark, medium_shop):
     texts = {row["doc_id"]: row["text"] for row in sample_rows(medium_shop, "documents")}
     assert rows_of(near_duplicate_documents(spark, medium_shop)) == by_all_pairs(texts)
@@ -73,14 +86,7 @@ def test_crowds_chains_odd_texts_and_the_exact_threshold(spark, as_if_large):
     assert [row[1::2] for row in found[-3:]] == [(100, True), (75, False), (74, True)]
 
 
-def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    dealt = []
-
-    def noting_tiles(*arguments):
-        dealt.append(tiles(*arguments))
-        return dealt[-1]
-
-    monkeypatch.setattr(near_duplicates, "tiles", noting_tiles)
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, dealt):
     random = Random(1)
     base = prose(random, 200)
     texts = [edited(random, base, 2) for _ in range(3_000)]
@@ -89,6 +95,30 @@ def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkey
     assert dealt[0].count() < len(texts)
 
 
+def test_the_copies_of_related_templates_are_not_compared_with_each_other(spark, dealt):
+    random = Random(2)
+    common = prose(random, 160)
+    templates = [f"{common} {prose(random, 40)}" for _ in range(3)]
+    texts = [edited(random, template, 1) for template in templates for _ in range(700)]
+    classes = near_duplicate_classes(documents(spark, texts), Similarity(block_size=32))
+    assert rows_of(classes.groupBy("component_id").count()) == [(0, 700), (700, 700), (1_400, 700)]
+    # Small neighbourhoods remain. Comparing two crowds would deal each text to over 20 tiles.
+    assert dealt[0].count() < 5 * len(texts)
+
+
+def test_one_link_between_the_edges_of_two_crowds_joins_them(spark, as_if_large):
+    random = Random(3)
+    common, endings = prose(random, 160), [prose(random, 40) for _ in range(3)]
+    texts = [f"{common} {ending} {prose(random, 1)}" for ending in endings for _ in range(40)]
+    # These two are linked with each other, and each with one crowd only.
+    halves = [" ".join(ending.split()[:20]) for ending in endings]
+    texts += [f"{common} {endings[0]} {halves[1]}", f"{common} {endings[1]} {halves[0]}"]
+    found = rows_of(near_duplicate_classes(documents(spark, texts), Similarity(block_size=8)))
+    assert found == by_all_pairs(dict(enumerate(texts)))
+    assert [doc for doc, *_, kept in found if kept] == [0, 80]
+    assert sum(kept for *_, kept in by_all_pairs(dict(enumerate(texts[:-1])))) == 3
+
+
 def test_every_bin_is_filled_and_a_sketch_depends_on_its_set_alone():
     random = np.random.default_rng(0)
     sets = [random.integers(2**62, size=size) for size in (1, 2, 7, 128, 5_000)]
