@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwright.llm.support.arrays import Ragged, changes, octets_at, offsets_of, overlaps
@@ -90,9 +90,9 @@ def fit_language_model(
     Args:
         max_examples: the bound on the sample of distinct, whole texts. The languages take turns
             in filling it, each in the order of a hash of the text, up to `MOST_PER_LANGUAGE`.
-        landmarks, landmark_chars: how many examples also serve as landmarks, and how long a
-            landmark may be. They bound the size of the model. Landmarks are whole texts, unless a
-            language has too few short ones.
+        landmarks, landmark_chars: how many examples also serve as landmarks, and the length that
+            is allowed for each. They bound the size of the model. Landmarks are never cut: a
+            language with too few short texts gets fewer and longer ones, but at least its shortest.
         ridge: the penalty on the norm of each regression function.
     """
     keyed = examples.where(F.isnotnull("lang") & _has_letter()).select(
@@ -103,10 +103,7 @@ def fit_language_model(
     chosen = turns.orderBy("position", "lang").limit(max_examples)
     sample = materialize(keyed.join(F.broadcast(chosen), ["lang", "key"]).distinct())
 
-    short_first = [F.length("text") > landmark_chars, "key"]
-    basis = top_per_group(sample, ["lang"], short_first, landmarks).orderBy("position", "lang")
-    basis = basis.limit(landmarks).select(F.left("text", F.lit(landmark_chars)))
-    basis = basis.toArrow()[0].combine_chunks()
+    basis = _landmark_texts(sample, landmarks, landmark_chars)
     if not len(basis):
         return LanguageModel((UNDETERMINED,), np.zeros(0, np.int64), np.zeros((0, 1), np.float32))
     points = Landmarks.of(basis)
@@ -146,6 +143,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_computed(docs, text, predict, "lang_pred string, score double", _SCORED_AT_ONCE)
 
 
+def _landmark_texts(sample: DataFrame, count: int, chars_each: int) -> pa.Array:
+    """Let the languages take turns at choosing texts, each until it has used up its characters."""
+    length = F.length("text")
+    turns = top_per_group(sample, ["lang"], [F.greatest(length, F.lit(chars_each)), "key"], count)
+    language = Window.partitionBy("lang")
+    used = F.sum(length).over(language.orderBy("position"))
+    fits = used <= F.count("*").over(language) * chars_each
+    chosen = turns.orderBy("position", "lang").limit(count).withColumn("fits", fits)
+    chosen = chosen.where("fits OR position = 1").select("key", "text").toArrow()
+    return chosen.sort_by("key")["text"].combine_chunks()
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 

@@ -84,6 +84,15 @@ def test_texts_without_letters_are_undetermined_and_a_rare_language_is_learnt(sp
     assert len(found) == 2 * len(expected)
 
 
+def test_a_language_with_only_long_texts_gets_its_shortest_one_whole_as_landmark(spark):
+    long = [("0 " * 50 + "кошка и собака", "ru"), ("0 " * 60 + "кошка и ёж", "ru")]
+    examples = frame(spark, [EXAMPLES[0], *long], "text string, lang string")
+    model = fit_language_model(examples, landmark_chars=40)
+    assert np.array_equal(model.grams, Landmarks.of(pa.array([EXAMPLES[0][0], long[0][0]])).grams)
+    found = identify_languages(documents(spark, ["собака"]), model)
+    assert rows_of(found, "lang_pred") == [("ru",)]
+
+
 def test_without_examples_every_text_is_undetermined(spark):
     model = fit_language_model(frame(spark, EXAMPLES[3:], "text string, lang string"))
     found = identify_languages(documents(spark, ["hello"]), model)
