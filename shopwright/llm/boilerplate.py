@@ -36,7 +36,8 @@ def drop_boilerplate_lines(
         min_pages: a line on fewer pages stays, so that small sites do not lose all their text.
         with_counts: whether to add `n_lines`, the lines that a page had, and `n_dropped`.
 
-    Returns all pages and columns, with the remaining `text`. That may be empty.
+    Returns all pages and columns, with the remaining `text`. That may be empty. A page is known by
+    its id: rows without one are left out, and of several rows with one id the greatest text counts.
     """
     host = F.col(host) if isinstance(host, str) else host
     pages = one_row_per_id(pages, "doc_id", "text", host)

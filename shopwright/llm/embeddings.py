@@ -44,7 +44,8 @@ def embedding_classes(
 
     Cosines are taken in double precision, and no pair below the threshold is linked. Vectors that
     are null, empty or zero, or hold a null or non-finite component, link with nothing, and neither
-    do vectors of different lengths. Other columns are ignored.
+    do vectors of different lengths. Other columns are ignored. Rows without an id are left out, and
+    of several rows with one id the greatest vector counts.
 
     Args:
         recall: the share of pairs right at the threshold to be found. It is higher above it.

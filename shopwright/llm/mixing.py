@@ -33,11 +33,14 @@ def plan_mixture(
     size, and what it cannot give is shared again among the others. A source is taken in whole
     epochs and then in the order of a seeded hash of the ids, up to its target rounded to a word;
     so one document of it may be taken in part. Null is a source like any other, one without a
-    weight gives nothing, and a null text has no words. Other columns are ignored.
+    weight gives nothing, and a null text has no words. Other columns are ignored. Rows without an
+    id are left out, and of several rows with one id the greatest text counts.
 
     Returns per document `doc_id`, `source`, `size`, `source_size`, `target` (that of its source)
     and `taken`, in which repeats count.
     """
+    if not weights:
+        raise ValueError("A mixture needs at least one weight.")
     if min(weights.values() if isinstance(weights, Mapping) else weights) < 0 or volume < 0:
         raise ValueError("Weights and the volume cannot be negative.")
     docs = one_row_per_id(docs.select("doc_id", "source", "text"), "doc_id", "text", "source")

@@ -94,5 +94,11 @@ def test_named_weights_are_followed_as_far_as_the_epochs_allow(spark, volume, ta
     assert rows_of(plan, "doc_id", "taken") == list(enumerate(taken))
 
 
+@pytest.mark.parametrize("weights", [(), {}, (1, -1), {"a": -1}])
+def test_missing_or_negative_weights_are_refused(spark, weights):
+    with pytest.raises(ValueError, match="(?i)weight"):
+        plan_mixture(frame(spark, [], "doc_id long, source string, text string"), weights)
+
+
 def test_no_documents_make_no_mixture(spark):
     assert mix_sources(frame(spark, [], DOCS), **MIXTURE).isEmpty()
