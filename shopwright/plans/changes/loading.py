@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from shopwright.operators.constraints import list_violations, with_violations
 from shopwright.operators.intake import conform, distinct_requests
 from shopwright.operators.joins import union_all
 from shopwright.operators.sizing import materialize_if_large
+from shopwright.schema import Table
+from shopwright.session import run_together
 from shopwright.shop import ORDER_FEED, ORDERS, SHOP_TABLES, feed_for
 from shopwright.sources.scratch import materialize, scratch_path
 from shopwright.sources.snapshots import Snapshot, open_snapshot, open_target
@@ -22,18 +25,15 @@ from shopwright.sources.tables import Source, read_shop, read_table, register_sh
 def load_shop_tables(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Create the four typed tables from a source, validate them and register them for SQL.
 
-    Every row is loaded; those that break a rule are also listed in `load_violations`. A load
+    Every row is loaded; those that break a rule are also listed in `load_violations`. The source
+    is read once, and the rules are checked on the written rows before these are published. A load
     replaces the tables, so running it twice loads no row twice. Returns one row per table.
     """
     given = read_shop(spark, source)
     shop = {table.name: conform(given[table.name], table) for table in SHOP_TABLES}
-    keys = {table.name: shop[table.name].select(table.key).distinct() for table in SHOP_TABLES}
-    violations = union_all(
-        list_violations(with_violations(shop[table.name], table, keys), table, table.name)
-        for table in SHOP_TABLES
-    )
-    tables = open_snapshot(spark, target or scratch_path(spark, "shop"))
-    loaded = tables.commit(overwrite={**shop, "load_violations": violations})
+    written = open_snapshot(spark, target or scratch_path(spark, "shop")).staged(overwrite=shop)
+    checks = [partial(_stored_violations, written, table) for table in SHOP_TABLES]
+    loaded = written.commit(overwrite={"load_violations": union_all(run_together(spark, checks))})
     register_shop(spark, loaded.folder)
     return _load_summary(loaded)
 
@@ -86,6 +86,12 @@ def dated_orders(spark: SparkSession, source: Source, *, as_of: date | None = No
     return headers.select("request_id", "order_id", day.alias("order_date")).distinct()
 
 
+def _stored_violations(shop: Snapshot, table: Table) -> DataFrame:
+    parents = table.parents.values()
+    keys = {parent.name: shop.read(parent).select(parent.key).distinct() for parent in parents}
+    return list_violations(with_violations(shop.read(table), table, keys), table, table.name)
+
+
 def _load_summary(loaded: Snapshot) -> DataFrame:
     sizes = union_all(
         loaded.read(table).agg(

@@ -103,6 +103,15 @@ class Snapshot:
         Raises `ConcurrentChangeError` if this snapshot is no longer the latest, because the
         changes were worked out from rows that may be out of date.
         """
+        changed = self.staged(append=append, overwrite=overwrite)
+        successor = replace(changed, version=self.version + 1)
+        successor._publish()
+        return successor
+
+    def staged(
+        self, *, append: Changes | None = None, overwrite: Changes | None = None
+    ) -> Snapshot:
+        """Write changes, and return a snapshot that has them and whose `commit` publishes them."""
         append, overwrite = append or {}, overwrite or {}
         tables, writes = dict(self.tables), []
         for name, rows in {**append, **overwrite}.items():
@@ -111,10 +120,7 @@ class Snapshot:
             tables[name] = TableFiles([*kept, path], rows.schema.jsonValue())
             writes.append(partial(rows.write.parquet, path))
         run_together(self.spark, writes)
-
-        successor = replace(self, version=self.version + 1, tables=tables)
-        successor._publish()
-        return successor
+        return replace(self, tables=tables)
 
     def _paths_to_extend(self, name: str, rows: DataFrame) -> list[str]:
         if not self.has(name):

@@ -3,6 +3,7 @@
 from datetime import UTC, date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopwright.errors import DataQualityError
 from shopwright.functions.money import decimals_as_double
@@ -18,6 +19,7 @@ from shopwright.plans.quality.summary import quality_gate
 from shopwright.shop import CUSTOMERS, LINE_FEED, LINES, ORDER_FEED, ORDERS, PRODUCTS
 from shopwright.sources.files import Location
 from shopwright.sources.snapshots import open_snapshot, open_target
+from shopwright.sources.tables import read_shop
 from tests.building import START, customer, deliver, line, order, product, sent
 from tests.comparing import assert_matches_sql, rows_of, values_of
 from tests.serial import distinct_rows, place_one_by_one, register_one_by_one
@@ -56,6 +58,18 @@ BEFORE = ([1], [1], {1: 10, 2: 10})
 AFTER = ([1, 2], [1, 2, 3], {1: 0, 2: 10})
 
 
+def test_a_load_judges_the_rows_that_it_wrote_even_if_the_source_changes(spark, small_shop, target):
+    source = read_shop(spark, small_shop)
+    at_each_read = F.expr("if(double(reflect('java.lang.Math', 'random')) < 0.5, -1, 1)")
+    source[PRODUCTS.name] = source[PRODUCTS.name].withColumn("stock_qty", at_each_read)
+    load_shop_tables(spark, source, target)
+
+    loaded = open_snapshot(spark, target)
+    negative = values_of(loaded.read(PRODUCTS).where("stock_qty < 0"), "product_id")
+    assert values_of(loaded.read("load_violations").where("rule = 'check'"), "row_key") == negative
+    assert negative and loaded.version == 1
+
+
 def test_placing_equals_running_the_transactions_one_by_one(spark, medium_shop):
     assert rows_of(place_orders(spark, medium_shop)) == place_one_by_one(medium_shop)[0]
 
