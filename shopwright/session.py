@@ -24,6 +24,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs of many steps would otherwise evict generated code and compile it again.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Let equal steps share their compiled code, whatever their place in a plan or their stream.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
