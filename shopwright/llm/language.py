@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shopwright.llm.support.arrays import Ragged, changes, octets_at, offsets_of, overlaps
 from shopwright.llm.support.tasks import Columns, with_computed
+from shopwright.operators.joins import lookup
 from shopwright.operators.ranking import top_per_group
 from shopwright.operators.sizing import use_all_cores
 from shopwright.sources.scratch import materialize
@@ -26,7 +27,7 @@ from shopwright.sources.scratch import materialize
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
 
-# Up to this count Spark thins out a language's examples before it gathers them in one task.
+# The most examples that one language gives to the sample.
 MOST_PER_LANGUAGE = 1000
 
 _GRAM_BITS = 8 * LONGEST_GRAM
@@ -98,9 +99,7 @@ def fit_language_model(
     keyed = examples.where(F.isnotnull("lang") & _has_letter()).select(
         F.xxhash64("text", "lang").alias("key"), "lang", F.make_valid_utf8("text").alias("text")
     )
-    keys = keyed.select("lang", "key").distinct()
-    turns = top_per_group(keys, ["lang"], ["key"], MOST_PER_LANGUAGE)
-    chosen = turns.orderBy("position", "lang").limit(max_examples)
+    chosen = _lowest_keys(keyed).orderBy("position", "lang").limit(max_examples)
     sample = materialize(keyed.join(F.broadcast(chosen), ["lang", "key"]).distinct())
 
     basis = _landmark_texts(sample, landmarks, landmark_chars)
@@ -143,6 +142,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_computed(docs, text, predict, "lang_pred string, score double", _SCORED_AT_ONCE)
 
 
+def _lowest_keys(keyed: DataFrame) -> DataFrame:
+    """Return the `MOST_PER_LANGUAGE` lowest keys of each language, with their `position`.
+
+    Hashes are spread evenly, so a key's value tells its rank closely. Only the keys expected within
+    twice the wanted rank are sorted, however large the language is.
+    """
+    keys = materialize(keyed.select("lang", "key").distinct())
+    counted = lookup(keys, materialize(keys.groupBy("lang").count()), "lang", spread_by="key")
+    expected_rank = (F.col("key") / 2.0**64 + 0.5) * F.col("count")
+    low = counted.where(expected_rank <= 2 * MOST_PER_LANGUAGE).drop("count")
+    return top_per_group(low, ["lang"], ["key"], MOST_PER_LANGUAGE)
+
+
 def _landmark_texts(sample: DataFrame, count: int, chars_each: int) -> pa.Array:
     """Let the languages take turns at choosing texts, each until it has used up its characters."""
     length = F.length("text")

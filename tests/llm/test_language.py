@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shopwright.llm import language
 from shopwright.llm.language import (
     LONGEST_GRAM,
     Landmarks,
@@ -15,6 +16,7 @@ from shopwright.llm.language import (
     identify_languages,
 )
 from shopwright.llm.queries import corpus_table, document_languages
+from shopwright.operators.ranking import top_per_group
 from tests.building import frame
 from tests.comparing import rows_of
 from tests.llm.corpus import documents, sample_rows, sample_texts
@@ -93,6 +95,12 @@ def test_a_language_with_only_long_texts_gets_its_shortest_one_whole_as_landmark
     assert rows_of(found, "lang_pred") == [("ru",)]
 
 
+def test_thinning_a_large_language_chooses_the_same_examples_as_sorting_it(spark):
+    keyed = spark.range(50_000).selectExpr("if(id < 5, 'a', 'b') AS lang", "xxhash64(id) AS key")
+    expected = top_per_group(keyed, ["lang"], ["key"], language.MOST_PER_LANGUAGE)
+    assert rows_of(language._lowest_keys(keyed)) == rows_of(expected)
+
+
 def test_without_examples_every_text_is_undetermined(spark):
     model = fit_language_model(frame(spark, EXAMPLES[3:], "text string, lang string"))
     found = identify_languages(documents(spark, ["hello"]), model)
