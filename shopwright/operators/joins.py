@@ -37,6 +37,7 @@ def lookup(
     spread_by: str | None = None,
     origin: DataFrame | None = None,
     narrow: bool = True,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join rows, whose keys may be skewed, to a table that has few rows per key.
 
@@ -51,18 +52,21 @@ def lookup(
             saves computing `rows` twice.
         narrow: whether a few rows may filter the table first. Turn it off for exploded rows,
             whose number the planner underestimates.
+        tasks: how many tasks share the join. Give it where rows have several matches each, as
+            Spark would size the tasks for the rows that go in.
     """
     origin = rows if origin is None else origin
+    varying = [spread_by] if spread_by else rows.columns
     if narrow:
         table = narrowed(table, origin, key)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), key, how)
+        return _in_tasks(rows, tasks, *varying).join(F.broadcast(table), key, how)
     if fits_broadcast(table, parts=shuffle_partitions(rows.sparkSession)):
         table = table.hint("shuffle_hash")
     hot = find_hot_keys(origin, key)
     if not hot:
-        return rows.join(table, key, how)
-    return _salted_join(rows, table, hot, how, [spread_by] if spread_by else rows.columns)
+        return _in_tasks(rows, tasks, key).join(_in_tasks(table, tasks, key), key, how)
+    return _salted_join(rows, table, hot, how, varying, tasks)
 
 
 def narrowed(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
@@ -143,16 +147,24 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
+def _in_tasks(rows: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
 def _salted_join(
-    rows: DataFrame, table: DataFrame, hot: HotKeys, how: str, spread_by: list[str]
+    rows: DataFrame,
+    table: DataFrame,
+    hot: HotKeys,
+    how: str,
+    spread_by: list[str],
+    tasks: int | None,
 ) -> DataFrame:
     groups = ceil(hot.most_rows / group_limit(rows.sparkSession))
     salts = min(groups * _SALTS_PER_GROUP, _MOST_SALTS)
     is_hot = hot.holds_row()
     own_salt = F.when(is_hot, F.pmod(F.xxhash64(*spread_by), F.lit(salts))).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return (
-        rows.withColumn("_salt", own_salt.cast("int"))
-        .join(table.withColumn("_salt", F.explode(every_salt)), [hot.column, "_salt"], how)
-        .drop("_salt")
-    )
+    keys = [hot.column, "_salt"]
+    salted = _in_tasks(rows.withColumn("_salt", own_salt.cast("int")), tasks, *keys)
+    repeated = _in_tasks(table.withColumn("_salt", F.explode(every_salt)), tasks, *keys)
+    return salted.join(repeated, keys, how).drop("_salt")

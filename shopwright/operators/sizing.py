@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from shopwright.sources.scratch import materialize
 GROUP_LIMIT_SETTING = "spark.shopwright.maxGroupRows"
 DEFAULT_GROUP_LIMIT = 100_000
 
+# A task that holds its rows in memory is given as many as this many groups at the limit have.
+_GROUPS_PER_TASK = 10
+
 # Any key beyond the most frequent ones holds under 1/MOST_HOT_KEYS of the rows.
 MOST_HOT_KEYS = 10_000
 
@@ -35,6 +39,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """Return enough tasks to use all cores, and to keep each one's share of these rows bounded.
+
+    Spark sizes a task by its compressed input, which says little about rows that then multiply.
+    """
+    needed = ceil(row_count / (group_limit(spark) * _GROUPS_PER_TASK))
+    return max(needed, spark.sparkContext.defaultParallelism)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Return the planner's size estimate, which it derives from the files behind the rows."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

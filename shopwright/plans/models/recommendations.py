@@ -12,7 +12,7 @@ from shopwright.operators.cooccurrence import top_partners
 from shopwright.operators.joins import lookup, union_all
 from shopwright.operators.ranking import top_per_group
 from shopwright.operators.running import count_before, with_running
-from shopwright.operators.sizing import use_all_cores
+from shopwright.operators.sizing import find_hot_keys, tasks_for
 from shopwright.plans.analytics.sold import sold_lines
 from shopwright.session import run_together
 from shopwright.shop import SHOP_TABLES
@@ -48,27 +48,45 @@ def recommend_products(
     )
     owned = materialize(purchases.select("customer_id", "item").distinct())
 
-    votes = partial(_votes, purchases, owned, neighbours)
-    suggestions = run_together(spark, [votes, partial(_best_sellers_for, owned, count)])
-    evidence = union_all([*suggestions, owned.withColumn("owned", F.lit(True))])
-    candidates = evidence.groupBy("customer_id", "item").agg(
-        F.sum("vote").alias("score"), F.min("rank").alias("rank"), F.max("owned").alias("owned")
-    )
+    owned_count = owned.count()
+    most_votes, most_fillers = owned_count * neighbours, owned_count + customers.count() * count
+    votes = partial(_votes, purchases, owned, neighbours, tasks_for(spark, most_votes))
+    fillers = partial(_best_sellers_for, owned, count, tasks_for(spark, most_fillers))
+    suggestions = run_together(spark, [votes, fillers])
+    tasks = tasks_for(spark, most_votes + most_fillers + owned_count)
+    candidates = _candidates(union_all(suggestions), owned, tasks)
     best_first = [F.desc_nulls_last("score"), F.asc_nulls_last("rank"), "item"]
     chosen = top_per_group(candidates.where("owned IS NULL"), ["customer_id"], best_first, count)
     return chosen.selectExpr("customer_id", "position", "item AS product_id")
 
 
-def _votes(purchases: DataFrame, owned: DataFrame, neighbours: int) -> DataFrame:
+def _candidates(suggestions: DataFrame, owned: DataFrame, tasks: int) -> DataFrame:
+    """Sum up, for each customer and item, its `score`, its `rank` and whether it is `owned`.
+
+    Rows are moved first and added up afterwards, since few of them meet before that. A customer
+    stays in one task, which passes on only their best items, unless they own too much for one.
+    """
+    evidence = union_all([suggestions, owned.withColumn("owned", F.lit(True))])
+    together = ["customer_id"]
+    if hot := find_hot_keys(owned, "customer_id"):
+        evidence = evidence.withColumn("piece", F.when(hot.holds_row(), F.col("item")))
+        together.append("piece")
+    by_item = evidence.repartition(tasks, *together).groupBy(*together, "item")
+    return by_item.agg(
+        F.sum("vote").alias("score"), F.min("rank").alias("rank"), F.max("owned").alias("owned")
+    )
+
+
+def _votes(purchases: DataFrame, owned: DataFrame, neighbours: int, tasks: int) -> DataFrame:
     # Votes are whole millionths, so that their sum does not depend on the order of rows.
     vote = (F.col("shared") * 1e6 / (F.col("baskets") + PRIOR_BASKETS)).cast("bigint")
     nearest = top_partners(purchases.select("basket", "item"), neighbours)
     weights = materialize(nearest.select("item", "partner", vote.alias("vote")))
-    votes = lookup(use_all_cores(owned, "customer_id"), weights, "item", "inner", origin=owned)
+    votes = lookup(owned, weights, "item", "inner", tasks=tasks)
     return votes.selectExpr("customer_id", "partner AS item", "vote")
 
 
-def _best_sellers_for(owned: DataFrame, count: int) -> DataFrame:
+def _best_sellers_for(owned: DataFrame, count: int, tasks: int) -> DataFrame:
     """List for each customer so many best sellers that `count` of them must be new to them."""
     buyers = owned.groupBy("item").agg(F.count("*").alias("buyers"))
     ranking = with_running(buyers, None, [F.desc("buyers"), "item"], {"rank": count_before()})
@@ -76,7 +94,7 @@ def _best_sellers_for(owned: DataFrame, count: int) -> DataFrame:
     # The long list of a customer who owns very much is made in pages, by several tasks.
     depths = owned.groupBy("customer_id").agg((F.count("*") + count - 1).alias("last"))
     first = F.explode(F.sequence(F.lit(0), "last", F.lit(_RANKS_PER_PAGE))).alias("first")
-    pages = depths.select("*", first).repartition("customer_id", "first")
+    pages = depths.select("*", first).repartition(tasks, "customer_id", "first")
     ranks = F.sequence("first", F.least("last", F.col("first") + _RANKS_PER_PAGE - 1))
     wanted = pages.select("customer_id", F.explode(ranks).alias("rank"))
     return lookup(wanted, materialize(ranking.select("rank", "item")), "rank", "inner")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from contextlib import redirect_stdout
 from datetime import datetime
 from io import StringIO
@@ -11,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
@@ -47,6 +49,11 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    sizes = Counter(rows.select("*", F.spark_partition_id()).toArrow()[-1].to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

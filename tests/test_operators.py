@@ -19,7 +19,7 @@ from shopwright.operators.sizing import GROUP_LIMIT_SETTING
 from shopwright.shop import ORDERS
 from shopwright.sources.scratch import materialize
 from tests.building import START, frame
-from tests.comparing import plan_of, rows_of, values_of
+from tests.comparing import largest_task_share, plan_of, rows_of, values_of
 
 
 @pytest.fixture
@@ -40,11 +40,6 @@ def skewed_rows(spark, count):
     return spark.range(count).withColumn("key", key)
 
 
-def largest_task_share(rows):
-    sizes = Counter(rows.select("*", F.spark_partition_id()).toArrow()[-1].to_pylist())
-    return max(sizes.values()) / sizes.total()
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, as_if_large, how):
     rows = skewed_rows(spark, 300)
@@ -60,6 +55,16 @@ def test_a_lookup_spreads_hot_and_null_keys_over_tasks(spark, many_tasks):
     assert largest_task_share(lookup(rows, table, "key")) < 0.1
 
 
+@pytest.mark.parametrize("threshold, limit", [("10MB", 500), (-1, 500), (-1, 100_000)])
+def test_a_lookup_runs_in_the_tasks_asked_for(spark, configure, threshold, limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": threshold, GROUP_LIMIT_SETTING: limit})
+    rows = skewed_rows(spark, 3_000)
+    table = spark.range(6_000).selectExpr("id DIV 2 AS key", "id AS value")
+    found = lookup(rows, table, "key", tasks=23)
+    assert len(set(values_of(found.withColumn("task", F.spark_partition_id()), "task"))) == 23
+    assert rows_of(found) == rows_of(rows.join(table, "key", "left"))
+
+
 def test_a_few_rows_narrow_a_large_table_before_it_is_moved(spark):
     table = materialize(spark.range(600_000).toDF("key"))
     found = lookup(frame(spark, [(5,), (5,), (-1,)], "key bigint"), table, "key", "inner")
