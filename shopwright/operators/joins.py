@@ -138,8 +138,12 @@ def join_parents(children: DataFrame, parents: DataFrame, key: str, keep: str) -
     matched = lookup(children, parents, key, how)
     if keep == "children":
         return matched
-    childless = parents.join(children.select(key).distinct(), key, "left_anti")
-    return union_all([matched, childless])
+    keys = children.select(key).distinct()
+    # Bare keys compress so well that Spark would otherwise merge millions of them into one task.
+    tasks = None if fits_broadcast(keys) else shuffle_partitions(parents.sparkSession)
+    # An anti join would be moved ahead of the repartitioning, and so escape it.
+    flagged = _in_tasks(parents, tasks, key).join(keys.withColumn("_met", F.lit(True)), key, "left")
+    return union_all([matched, flagged.where(F.isnull("_met")).drop("_met")])
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

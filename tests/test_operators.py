@@ -12,7 +12,7 @@ from shopwright.operators.admission import refused_requests
 from shopwright.operators.components import connected_components
 from shopwright.operators.intake import conform
 from shopwright.operators.itemsets import frequent_itemsets
-from shopwright.operators.joins import lookup
+from shopwright.operators.joins import join_parents, lookup
 from shopwright.operators.ranking import top_with_ties
 from shopwright.operators.running import count_before, max_before, sum_before, with_running
 from shopwright.operators.sizing import GROUP_LIMIT_SETTING
@@ -65,6 +65,15 @@ def test_a_lookup_runs_in_the_tasks_asked_for(spark, configure, threshold, limit
     assert rows_of(found) == rows_of(rows.join(table, "key", "left"))
 
 
+@pytest.mark.parametrize("keep, how", [("parents", "right"), ("both", "full")])
+def test_childless_parents_are_sought_in_many_tasks(spark, configure, keep, how):
+    configure({"spark.sql.shuffle.partitions": 32, "spark.sql.autoBroadcastJoinThreshold": -1})
+    children, parents = skewed_rows(spark, 150), spark.range(3_000).toDF("key")
+    joined = join_parents(children, parents, "key", keep)
+    assert largest_task_share(joined) < 0.1
+    assert rows_of(joined) == rows_of(children.join(parents, "key", how))
+
+
 def test_a_few_rows_narrow_a_large_table_before_it_is_moved(spark):
     table = materialize(spark.range(600_000).toDF("key"))
     found = lookup(frame(spark, [(5,), (5,), (-1,)], "key bigint"), table, "key", "inner")
