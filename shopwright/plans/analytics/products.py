@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopwright.functions.money import decimals_as_double, discount_amount, net_amount
@@ -10,6 +10,7 @@ from shopwright.functions.rows import first_that_applies, names_where
 from shopwright.operators.joins import lookup
 from shopwright.operators.ranking import top_per_group
 from shopwright.operators.running import count_before, sum_before, with_running
+from shopwright.operators.sizing import find_hot_keys, tasks_for
 from shopwright.plans.analytics.sold import in_live_orders, sold_lines
 from shopwright.shop import LINES, ORDERS, PRODUCTS, SHOP_TABLES
 from shopwright.sources.scratch import materialize
@@ -52,24 +53,45 @@ def price_leakage(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def category_brand_sales(spark: SparkSession, source: Source) -> DataFrame:
-    """Total orders, units and net value by category and brand, by category, and overall."""
+    """Total orders, units and net value by category and brand, by category, and overall.
+
+    An order is counted at its first line in each group. Such counts add up, so that no task has
+    to remember the orders it has seen.
+    """
     lines, orders, products = read_tables(spark, source, LINES, ORDERS, PRODUCTS)
     sold = sold_lines(lines, orders, products, of_product=("category", "brand"))
+    keys = ["order_id", "category", "brand"]
+    sums = [F.sum(name).alias(name) for name in ("units", "net_amount")]
+    sold = sold.select(*keys, F.col("quantity").alias("units"), net_amount().alias("net_amount"))
+    if hot := find_hot_keys(lines, "order_id"):
+        # An order too large for one task first shrinks to a row per category and brand.
+        shrunk = sold.where(hot.holds_row()).groupBy(*keys).agg(*sums)
+        sold = sold.where(~hot.holds_row()).union(shrunk)
+
+    firsts = {"in_total": keys[:1], "in_category": keys[:2], "in_brand": keys}
     level = first_that_applies(
         [("total", F.grouping("category") == 1), ("category", F.grouping("brand") == 1)], "brand"
     )
     totals = (
-        sold.groupBy("order_id", "category", "brand")
-        .agg(F.sum("quantity").alias("quantity"), F.sum(net_amount()).alias("net_amount"))
+        sold.repartition(tasks_for(spark, lines.count()), "order_id")
+        .withColumns({name: _is_first_line_of(group) for name, group in firsts.items()})
+        .groupBy("category", "brand")
+        .agg(*sums, *(F.count_if(name).alias(name) for name in firsts))
         .rollup("category", "brand")
-        .agg(
-            level.alias("level"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.sum("quantity").alias("units"),
-            F.sum("net_amount").cast("double").alias("net_amount"),
-        )
+        .agg(level.alias("level"), *sums, *(F.sum(name).alias(name) for name in firsts))
     )
-    return totals.select("level", "category", "brand", "order_count", "units", "net_amount")
+    order_count = F.expr(
+        "CASE level WHEN 'total' THEN in_total WHEN 'category' THEN in_category ELSE in_brand END"
+    ).alias("order_count")
+    return decimals_as_double(
+        totals.select("level", "category", "brand", order_count, "units", "net_amount")
+    )
+
+
+def _is_first_line_of(group: list[str]) -> Column:
+    in_order = Window.partitionBy("order_id").orderBy("category", "brand")
+    values = F.struct(*group)
+    return ~values.eqNullSafe(F.lag(values).over(in_order))
 
 
 def top_products_by_state(spark: SparkSession, source: Source, *, count: int = 5) -> DataFrame:

@@ -1,6 +1,11 @@
 """How jobs divide and move their rows, on made-up shops under limits lowered to match."""
 
+import re
+
+import pytest
+
 from shopwright.operators.sizing import GROUP_LIMIT_SETTING
+from shopwright.plans.analytics.products import category_brand_sales
 from shopwright.plans.models.recommendations import recommend_products
 from tests.building import customer, line, order, product
 from tests.comparing import largest_task_share, plan_of, rows_of
@@ -32,3 +37,28 @@ def test_a_buyer_too_large_for_one_task_gets_the_same_products(spark, shop_with,
     found = recommend_products(spark, source)
     assert "piece" in plan_of(found)
     assert rows_of(found) == expected
+
+
+@pytest.mark.parametrize("limit, tasks", [(5, 13), (100_000, 8)])
+def test_orders_count_once_per_level_in_bounded_tasks(spark, shop_with, configure, limit, tasks):
+    configure({GROUP_LIMIT_SETTING: limit})
+    labels = [("Toys", "A"), ("Toys", "B"), ("Books", "A"), (None, None)]
+    bought = [(1, n % 3) for n in range(600)] + [(2, 0), (2, 1), (2, 0), (3, 3), (3, 3)]
+    source = shop_with(
+        shop_products=[product(n, category=c, brand=b) for n, (c, b) in enumerate(labels)],
+        shop_orders=[order(n) for n in (1, 2, 3)],
+        shop_order_items=[line(n, *ids) for n, ids in enumerate(bought)],
+    )
+    sales = category_brand_sales(spark, source)
+    assert re.search(rf"\(order_id#\w+, {tasks}\), REPARTITION_BY_NUM", plan_of(sales))
+    assert "count(distinct" not in plan_of(sales)
+    assert rows_of(sales) == [
+        ("brand", "Books", "A", 1, 200, 20_000),
+        ("brand", "Toys", "A", 2, 202, 20_200),
+        ("brand", "Toys", "B", 2, 201, 20_100),
+        ("brand", None, None, 1, 2, 200),
+        ("category", "Books", None, 1, 200, 20_000),
+        ("category", "Toys", None, 2, 403, 40_300),
+        ("category", None, None, 1, 2, 200),
+        ("total", None, None, 3, 605, 60_500),
+    ]
