@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from shopwright.functions.dates import month_start
 from shopwright.functions.money import decimals_as_double, gross_amount, net_amount, price_tier
 from shopwright.functions.rows import first_that_applies
 from shopwright.operators.joins import lookup
+from shopwright.operators.labels import code_labels
+from shopwright.session import run_together
 from shopwright.shop import CANCELLED, CUSTOMERS, DELIVERED, LINES, ORDERS, SHOP_TABLES
 from shopwright.sources.monthly import MONTH, save_by_month
 from shopwright.sources.scratch import scratch_path
@@ -28,22 +31,30 @@ QUANTILE_ACCURACY = 10_000
 def build_sales_facts(spark: SparkSession, source: Source, target: str | None = None) -> DataFrame:
     """Write and return `sales_facts`: each line with its order, customer and product.
 
-    The table is divided by month. Orphans stay, with nulls for what is unknown.
+    The table is divided by month. Orphans stay, with nulls for what is unknown. Lines travel
+    narrow: they get their labels and amounts only in the task that writes them.
     """
     customers, products, orders, lines = read_tables(spark, source, *SHOP_TABLES)
     buyers = customers.select("customer_id", "state", "is_premium")
-    headers = lookup(orders, buyers, "customer_id", spread_by="order_id").select(
-        "order_id", "order_date", "status", *buyers.columns
-    )
     tier = price_tier(F.col("unit_price")).alias("price_tier")
     goods = products.select("product_id", "category", "brand", tier)
+    keyed = [(buyers, "customer_id"), (goods, "product_id")]
+    buyer_codes, goods_codes = run_together(spark, [partial(code_labels, *pair) for pair in keyed])
+
+    of_order = ["order_id", "order_date", "status"]
+    headers = lookup(orders, buyer_codes.table, "customer_id", spread_by="order_id")
+    headers = headers.select(*of_order, *buyer_codes.table.columns)
+    facts = lookup(lines, goods_codes.table, "product_id", spread_by="item_id")
+    facts = lookup(facts, headers, "order_id", spread_by="item_id", origin=lines)
+
+    def widen(rows: DataFrame) -> DataFrame:
+        amounts = [gross_amount().alias("gross_amount"), net_amount().alias("net_amount")]
+        columns = ["item_id", *of_order, *buyers.columns, *goods.columns, "quantity", *amounts]
+        labelled = goods_codes.decode(buyer_codes.decode(rows))
+        return decimals_as_double(labelled.select(*columns, MONTH))
 
-    wide = lookup(lines, headers, "order_id", spread_by="item_id")
-    wide = lookup(wide, goods, "product_id", spread_by="item_id", origin=lines)
-    amounts = [gross_amount().alias("gross_amount"), net_amount().alias("net_amount")]
-    facts = wide.select("item_id", *headers.columns, *goods.columns, "quantity", *amounts)
     target = target or scratch_path(spark, "facts")
-    return save_by_month(decimals_as_double(facts), "order_date", target, "sales_facts").drop(MONTH)
+    return save_by_month(facts, "order_date", target, "sales_facts", widen).drop(MONTH)
 
 
 def reconcile_order_totals(spark: SparkSession, source: Source) -> DataFrame:

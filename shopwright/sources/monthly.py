@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -13,14 +14,21 @@ from shopwright.sources.tables import save_table
 MONTH = "month"
 
 
-def save_by_month(rows: DataFrame, day: str, target: str, name: str) -> DataFrame:
+def save_by_month(
+    rows: DataFrame,
+    day: str,
+    target: str,
+    name: str,
+    widen: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Write output `name` divided by the month of column `day`, and read it back.
 
     Undated rows get a folder of their own. Rebalancing splits a crowded month over many tasks
-    and merges quiet ones, so that files come out at an even size.
+    and merges quiet ones, so that files come out at an even size. `widen` runs after that, so
+    that the columns it derives are never shuffled. It must keep the month.
     """
-    dated = rows.withColumn(MONTH, month_start(F.col(day)))
-    return save_table(dated.hint("rebalance", MONTH), target, name, divided_by=MONTH)
+    dated = rows.withColumn(MONTH, month_start(F.col(day))).hint("rebalance", MONTH)
+    return save_table(widen(dated) if widen else dated, target, name, divided_by=MONTH)
 
 
 def days_between(monthly: DataFrame, day: str, first_day: date, last_day: date) -> DataFrame:

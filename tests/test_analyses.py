@@ -1,15 +1,18 @@
 """Analyses of tiny made-up shops, with answers worked out by hand."""
 
+import re
 from datetime import date
 
 from shopwright.plans.analytics.customers import cohort_retention
-from shopwright.plans.analytics.orders import monthly_revenue_trend
+from shopwright.plans.analytics.orders import build_sales_facts, monthly_revenue_trend
 from shopwright.plans.analytics.prices import product_price_history
 from shopwright.plans.analytics.products import stock_cover
 from shopwright.plans.listings.reports import seller_scorecard
 from shopwright.plans.quality.checks import spelling_variants
+from shopwright.sources import monthly
+from shopwright.sources.tables import save_table
 from tests.building import customer, line, order, product, sent
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 
 
 def test_a_cohort_counts_its_idle_members_and_only_their_later_live_orders(spark, shop_with):
@@ -102,3 +105,27 @@ def test_equal_prices_share_a_period_and_a_returning_price_starts_another(spark,
         (1, 3, 100, rose, None),
         (2, 1, 100, None, None),
     ]
+
+
+def test_facts_get_their_labels_and_amounts_after_the_last_shuffle(spark, shop_with, monkeypatch):
+    shuffled = []
+
+    def watched(rows, *where, **options):
+        shuffled.extend(re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(rows)))
+        return save_table(rows, *where, **options)
+
+    monkeypatch.setattr(monthly, "save_table", watched)
+    source = shop_with(
+        shop_customers=[customer(1, is_premium=None)],
+        shop_products=[product(1)],
+        shop_orders=[order(1), order(2, 404)],
+        shop_order_items=[line(1, 1, 1, discount_pct=10), line(2, 2, 404), line(3, 404, 1)],
+    )
+    day = date(2024, 8, 1)
+    assert rows_of(build_sales_facts(spark, source)) == [
+        (1, 1, day, "Delivered", 1, "Goa", None, 1, "Toys", "Brand", "Budget", 1, 100, 90),
+        (2, 2, day, "Delivered", 404, None, None, 404, None, None, None, 1, 100, 100),
+        (3, 404, None, None, None, None, None, 1, "Toys", "Brand", "Budget", 1, 100, 100),
+    ]
+    assert "month" in shuffled[-1]
+    assert not re.search("state|category|brand|price_tier|amount", " ".join(shuffled))
