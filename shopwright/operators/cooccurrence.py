bought_together: count pairs in tasks of bounded size

Symptom: bought_together spilled to disk on large shops while it listed and counted product pairs.
Evidence: Tasks were sized by compressed bytes, then multiplied baskets into pairs and held them all in hash tables; on 4.3 million lines these were the largest tasks, at 84 and 71 MB.
Fix: top_partners measures how many pairs there will be and deals rows to that many tasks before grouping them; pairs of popular products are still added up before they move.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 595 -> 652 s, shuffle 1.74 -> 1.78 GB, spill 0.02 -> 0.00 GB, read 0.84 -> 1.33 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 633 -> 633 MB; at 6 GB of input CPU 3128 -> 2914 s, shuffle 18.25 -> 19.16 GB, spill 4.58 -> 0.00 GB, read 8.13 -> 12.85 GB, longest task 21 -> 12 s, peak JVM execution memory of a task 705 -> 570 MB; with hot keys, at 1 GB of input CPU 954 -> 901 s, shuffle 2.63 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 2.53 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 638 -> 364 MB.

@@ -8,14 +8,15 @@ and only the counts that can reach a top list leave that task.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from math import ceil, sqrt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from shopwright.operators.joins import lookup
 from shopwright.operators.ranking import top_per_group
-from shopwright.operators.sizing import shuffle_partitions
+from shopwright.operators.sizing import HotKeys, find_hot_keys, shuffle_partitions, tasks_for
 from shopwright.sources.scratch import materialize
 
 LARGEST_SMALL_BASKET = 256
@@ -23,6 +24,9 @@ LARGEST_SMALL_BASKET = 256
 _CLASSES_PER_BLOCK = 1_000
 _BOTH_WAYS = "stack(2, item, partner, partner, item) AS (item, partner)"
 
+# A task may hold a row that it groups in its partial totals, its final totals and a sort.
+_COPIES_WHILE_GROUPING = 3
+
 
 def top_partners(
     members: DataFrame, count: int, largest_small: int = LARGEST_SMALL_BASKET
@@ -33,12 +37,14 @@ def top_partners(
     `partner`, `shared`, `position` and the item's number of `baskets`; ties go to the smaller
     partner. `largest_small` chooses the method for a basket, and has no effect on the result.
     """
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    large = materialize(sizes.where(F.col("size") > largest_small))
+    large, small_rows = _measure_baskets(members, largest_small)
+    popular = find_hot_keys(members, "item")
     if large.isEmpty():
-        pairs = _count_in_small(members).where("shared >= 2").selectExpr(_BOTH_WAYS, "shared")
+        listed = _count_in_small(members, small_rows, popular)
+        pairs = listed.where("shared >= 2").selectExpr(_BOTH_WAYS, "shared")
     else:
-        listed = materialize(_count_in_small(lookup(members, large, "basket", "left_anti")))
+        small = lookup(members, large, "basket", "left_anti")
+        listed = materialize(_count_in_small(small, small_rows, popular))
         bulk = materialize(lookup(members, large, "basket", "left_semi"))
         pairs = _add_large(listed, bulk, count).where("shared >= 2")
 
@@ -46,17 +52,53 @@ def top_partners(
     return leading.join(members.groupBy("item").agg(F.count("*").alias("baskets")), "item")
 
 
-def _count_in_small(members: DataFrame) -> DataFrame:
-    """Count the baskets of each pair, smaller item first."""
-    baskets = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+def _measure_baskets(members: DataFrame, largest_small: int) -> tuple[DataFrame, int]:
+    """Return the large baskets, and how many items and pairs the small ones hold together."""
+    giants = find_hot_keys(members, "basket")
+    sizes = _group_in_tasks(members.where(~giants.holds_row()), members.count(), "basket").count()
+    if giants:
+        sizes = sizes.union(members.where(giants.holds_row()).groupBy("basket").count())
+
+    size = F.col("count")
+    # Each large basket keeps a row of its own, and all small ones share the row without a name.
+    name = F.when(size > largest_small, F.col("basket")).alias("basket")
+    summary = materialize(sizes.groupBy(name).agg(F.sum(size * (size + 1) / 2).alias("rows")))
+    small = summary.where("basket IS NULL").first()
+    return summary.select("basket").dropna(), int(small.rows) if small else 0
+
+
+def _count_in_small(members: DataFrame, rows: int, popular: HotKeys) -> DataFrame:
+    """Count the baskets of each pair, smaller item first, in tasks sized for so many `rows`.
+
+    Only two popular items can share more baskets than a task should read. Their pairs are counted
+    before they are moved.
+    """
+    tasks = tasks_for(members.sparkSession, rows)
+    both_popular = popular.holds_row() & replace(popular, column="partner").holds_row()
+    ordinary = _pairs(members, tasks).where(~both_popular)
+    counts = _group_in_tasks(ordinary, rows, "item", "partner").count()
+    if popular:
+        frequent = _pairs(members.where(popular.holds_row()), tasks)
+        counts = counts.union(frequent.groupBy("item", "partner").count())
+    return counts.withColumnRenamed("count", "shared")
+
+
+def _pairs(members: DataFrame, tasks: int) -> DataFrame:
+    """List the pairs of each basket, smaller item first."""
+    before = Window.partitionBy("basket").orderBy("item").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        baskets.selectExpr("items", "posexplode(items) AS (index, item)")
-        .selectExpr("item", "explode(slice(items, index + 2, size(items))) AS partner")
-        .groupBy("item", "partner")
-        .agg(F.count("*").alias("shared"))
+        members.repartition(tasks, "basket")
+        .select(F.collect_list("item").over(before).alias("smaller"), "item")
+        .selectExpr("explode(smaller) AS item", "item AS partner")
     )
 
 
+def _group_in_tasks(rows: DataFrame, row_count: int, *keys: str) -> GroupedData:
+    """Group rows by keys that seldom repeat, moving them first so that no task holds many keys."""
+    tasks = tasks_for(rows.sparkSession, row_count * _COPIES_WHILE_GROUPING)
+    return rows.repartition(tasks, *keys).groupBy(*keys)
+
+
 def _add_large(listed: DataFrame, bulk: DataFrame, count: int) -> DataFrame:
     """Return, both ways, the full counts of the listed pairs and of all others that may lead.
 
@@ -86,7 +128,8 @@ def _add_large(listed: DataFrame, bulk: DataFrame, count: int) -> DataFrame:
     )
     unlisted = lookup(classes, materialize(offers), "class", "inner").where("item != partner")
     both = completed.union(unlisted.select("item", "partner", "in_large"))
-    return both.groupBy("item", "partner").agg(F.max("shared").alias("shared"))
+    most_rows = 2 * listed.count() + (count + 1) * classes.count()
+    return _group_in_tasks(both, most_rows, "item", "partner").agg(F.max("shared").alias("shared"))
 
 
 def _classes(bulk: DataFrame) -> DataFrame:

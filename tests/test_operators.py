@@ -1,5 +1,6 @@
 """The distributed operators against brute force, on inputs that force their large-data paths."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
 from random import Random
@@ -210,6 +211,34 @@ def test_top_partners_are_exact_whichever_baskets_count_as_large(
     assert rows_of(found, "item", "position", "partner", "shared", "baskets") == expected
 
 
+@pytest.mark.parametrize(("size", "tasks"), [(5, 9), (20, 32)])
+def test_pairs_are_counted_in_as_many_tasks_as_their_number_needs(spark, configure, size, tasks):
+    configure({GROUP_LIMIT_SETTING: 20})
+    baskets = [range(first, first + size) for first in range(0, 200, size)]
+    plan = plan_of(cooccurrence.top_partners(members_of(spark, baskets), 3))
+    assert re.search(rf"\(item#\w+, partner#\w+, {tasks}\), REPARTITION_BY_NUM", plan)
+    assert not re.search(r"\(item#\w+, partner#\w+, \d+\), ENSURE_REQUIREMENTS", plan)
+
+
+@pytest.mark.parametrize(("limit", "largest_small"), [(1, 256), (3, 256), (3, 3), (100, 256)])
+def test_top_partners_with_nulls_and_repeats_are_the_same_whatever_is_hot(
+    spark, configure, limit, largest_small
+):
+    configure({GROUP_LIMIT_SETTING: limit})
+    baskets = {1: [1, 2, 3, None], 2: [1, 2, None], 3: [1, 2], None: [1, 3, 5, 6], 4: [4, 4, 5]}
+    rows = [(basket, item) for basket, items in baskets.items() for item in items]
+    members = materialize(frame(spark, rows, "basket bigint, item bigint"))
+    found = cooccurrence.top_partners(members, 3, largest_small)
+    assert rows_of(found, "item", "position", "partner", "shared", "baskets") == [
+        (1, 1, 2, 3, 4),
+        (1, 2, 3, 2, 4),
+        (2, 1, 1, 3, 3),
+        (3, 1, 1, 2, 2),
+        (4, 1, 5, 2, 2),
+        (5, 1, 4, 2, 2),
+    ]
+
+
 def test_giant_baskets_do_not_list_their_billions_of_pairs(spark):
     giants = materialize(spark.range(180_000).selectExpr("id % 3 AS basket", "id DIV 3 AS item"))
     found = materialize(cooccurrence.top_partners(giants, 2))
