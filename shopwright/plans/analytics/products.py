category_brand_sales: shuffle the lines twice instead of three times

Symptom: category_brand_sales shuffled 296 MB for 57 MB of input.
Evidence: Lines moved by order (88 MB), by product (74 MB) and by order again (123 MB), the last time with text labels and a wide decimal.
Fix: Lines meet their product first and carry a number for its category and brand; they are joined to their order, labelled and counted in one task, while oversized orders are still spread out and shrunk first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 497 -> 361 s, shuffle 3.05 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.76 -> 0.57 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 302 -> 194 MB; at 6 GB of input CPU 2002 -> 1674 s, shuffle 18.54 -> 10.09 GB, spill 0.00 -> 0.00 GB, read 4.59 -> 4.67 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 336 -> 268 MB; with hot keys, at 1 GB of input CPU 524 -> 458 s, shuffle 2.78 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.18 -> 1.08 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 235 -> 152 MB.

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopwright.functions.money import decimals_as_double, discount_amount, net_amount
 from shopwright.functions.rows import first_that_applies, names_where
 from shopwright.operators.joins import lookup
+from shopwright.operators.labels import code_labels
 from shopwright.operators.ranking import top_per_group
 from shopwright.operators.running import count_before, sum_before, with_running
 from shopwright.operators.sizing import find_hot_keys, tasks_for
@@ -56,26 +60,39 @@ def category_brand_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Total orders, units and net value by category and brand, by category, and overall.
 
     An order is counted at its first line in each group. Such counts add up, so that no task has
-    to remember the orders it has seen.
+    to remember the orders it has seen. Lines travel narrow: they get their labels and amounts in
+    the task where they meet their order, and are counted there.
     """
     lines, orders, products = read_tables(spark, source, LINES, ORDERS, PRODUCTS)
-    sold = sold_lines(lines, orders, products, of_product=("category", "brand"))
+    brands = code_labels(products.select("product_id", "category", "brand"), "product_id")
+    labels = tuple(brands.table.drop("product_id").columns)
+    # Beside its lines, a task holds each order id twice to drop repeats, and once to join it.
+    tasks = tasks_for(spark, lines.count() + 3 * orders.count())
     keys = ["order_id", "category", "brand"]
     sums = [F.sum(name).alias(name) for name in ("units", "net_amount")]
-    sold = sold.select(*keys, F.col("quantity").alias("units"), net_amount().alias("net_amount"))
-    if hot := find_hot_keys(lines, "order_id"):
+    firsts = {"in_total": keys[:1], "in_category": keys[:2], "in_brand": keys}
+
+    def sales_of(some_lines: DataFrame) -> DataFrame:
+        sold = sold_lines(some_lines, orders, brands.table, of_product=labels, order_tasks=tasks)
+        amounts = [F.col("quantity").alias("units"), net_amount().alias("net_amount")]
+        return brands.decode(sold).select(*keys, *amounts)
+
+    def with_firsts(sales: DataFrame) -> DataFrame:
+        flags = {name: _is_first_line_of(group) for name, group in firsts.items()}
+        return sales.repartition(tasks, "order_id").withColumns(flags)
+
+    hot = find_hot_keys(lines, "order_id")
+    sales = with_firsts(sales_of(lines.where(~hot.holds_row())))
+    if hot:
         # An order too large for one task first shrinks to a row per category and brand.
-        shrunk = sold.where(hot.holds_row()).groupBy(*keys).agg(*sums)
-        sold = sold.where(~hot.holds_row()).union(shrunk)
+        shrunk = sales_of(lines.where(hot.holds_row())).groupBy(*keys).agg(*sums)
+        sales = sales.union(with_firsts(shrunk))
 
-    firsts = {"in_total": keys[:1], "in_category": keys[:2], "in_brand": keys}
     level = first_that_applies(
         [("total", F.grouping("category") == 1), ("category", F.grouping("brand") == 1)], "brand"
     )
     totals = (
-        sold.repartition(tasks_for(spark, lines.count()), "order_id")
-        .withColumns({name: _is_first_line_of(group) for name, group in firsts.items()})
-        .groupBy("category", "brand")
+        sales.groupBy("category", "brand")
         .agg(*sums, *(F.count_if(name).alias(name) for name in firsts))
         .rollup("category", "brand")
         .agg(level.alias("level"), *sums, *(F.sum(name).alias(name) for name in firsts))
@@ -90,8 +107,7 @@ def category_brand_sales(spark: SparkSession, source: Source) -> DataFrame:
 
 def _is_first_line_of(group: list[str]) -> Column:
     in_order = Window.partitionBy("order_id").orderBy("category", "brand")
-    values = F.struct(*group)
-    return ~values.eqNullSafe(F.lag(values).over(in_order))
+    return ~reduce(and_, (F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in group))
 
 
 def top_products_by_state(spark: SparkSession, source: Source, *, count: int = 5) -> DataFrame:

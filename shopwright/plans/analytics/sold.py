@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.operators.joins import lookup
+from shopwright.operators.sizing import fits_broadcast
 from shopwright.shop import CANCELLED
 
 
@@ -14,11 +15,24 @@ def live(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("status") != CANCELLED)
 
 
-def in_live_orders(lines: DataFrame, orders: DataFrame, *columns: str | Column) -> DataFrame:
-    """Keep the lines of live orders, adding these columns of the order."""
+def in_live_orders(
+    lines: DataFrame,
+    orders: DataFrame,
+    *columns: str | Column,
+    origin: DataFrame | None = None,
+    tasks: int | None = None,
+) -> DataFrame:
+    """Keep the lines of live orders, adding these columns of the order.
+
+    `origin` and `tasks` are those of `lookup`. Each of these tasks holds its share of the orders.
+    """
     headers = live(orders).select("order_id", *columns)
     how = "inner" if columns else "left_semi"
-    return lookup(lines, headers, "order_id", how, spread_by="item_id")
+    if tasks and not columns and not fits_broadcast(headers):
+        # Unlike a semi join, which Spark runs as early as it can, this one stays in these tasks.
+        headers = headers.repartition(tasks, "order_id").distinct().hint("shuffle_hash")
+        how = "inner"
+    return lookup(lines, headers, "order_id", how, spread_by="item_id", origin=origin, tasks=tasks)
 
 
 def sold_lines(
@@ -28,13 +42,19 @@ def sold_lines(
     *,
     of_order: tuple[str | Column, ...] = (),
     of_product: tuple[str | Column, ...] = (),
+    order_tasks: int | None = None,
 ) -> DataFrame:
-    """Return the sold lines, with the chosen columns of their order and their product."""
-    return lookup(
-        in_live_orders(lines, orders, *of_order),
-        products.select("product_id", *of_product),
-        "product_id",
-        "inner" if of_product else "left_semi",
-        spread_by="item_id",
-        origin=lines,
-    )
+    """Return the sold lines, with the chosen columns of their order and their product.
+
+    Give `order_tasks` if the lines will next be dealt by order to so many tasks. Orders are then
+    joined last, in those very tasks, which saves a shuffle of the lines.
+    """
+
+    def with_product(rows: DataFrame) -> DataFrame:
+        stored = products.select("product_id", *of_product)
+        how = "inner" if of_product else "left_semi"
+        return lookup(rows, stored, "product_id", how, spread_by="item_id", origin=lines)
+
+    if not order_tasks:
+        return with_product(in_live_orders(lines, orders, *of_order))
+    return in_live_orders(with_product(lines), orders, *of_order, origin=lines, tasks=order_tasks)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from contextlib import redirect_stdout
 from datetime import datetime
@@ -49,6 +50,12 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_columns(frame: DataFrame) -> list[set[str]]:
+    """Return the names of the columns that each shuffle in a frame's plan moves."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(frame))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def largest_task_share(rows: DataFrame) -> float:
     sizes = Counter(rows.select("*", F.spark_partition_id()).toArrow()[-1].to_pylist())
     return max(sizes.values()) / sizes.total()

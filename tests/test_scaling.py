@@ -8,7 +8,9 @@ from shopwright.operators.sizing import GROUP_LIMIT_SETTING
 from shopwright.plans.analytics.products import category_brand_sales
 from shopwright.plans.models.recommendations import recommend_products
 from tests.building import customer, line, order, product
-from tests.comparing import largest_task_share, plan_of, rows_of
+from tests.comparing import largest_task_share, plan_of, rows_of, shuffled_columns
+
+BROADCAST_SETTING = "spark.sql.autoBroadcastJoinThreshold"
 
 
 def shop_of_baskets(shop_with, buyers):
@@ -62,3 +64,40 @@ def test_orders_count_once_per_level_in_bounded_tasks(spark, shop_with, configur
         ("category", None, None, 1, 2, 200),
         ("total", None, None, 3, 605, 60_500),
     ]
+
+
+def test_brand_sales_move_lines_twice_and_without_labels_or_amounts(spark, shop_with, configure):
+    configure({BROADCAST_SETTING: "2k"})
+    source = shop_with(
+        shop_products=[product(n) for n in range(3_000)],
+        shop_orders=[order(n) for n in range(3_000)],
+        shop_order_items=[line(n, n // 2, n % 3_000) for n in range(6_000)],
+    )
+    sales = category_brand_sales(spark, source)
+    of_lines = [moved for moved in shuffled_columns(sales) if moved > {"order_id"}]
+    assert len(of_lines) == 2
+    assert not set.union(*of_lines) & {"category", "brand", "net_amount"}
+    assert rows_of(sales.where("level = 'total'")) == [("total", None, None, 3_000, 6_000, 600_000)]
+
+
+@pytest.mark.parametrize("threshold, limit", [("10m", 100), ("10m", 3), (-1, 100), (-1, 3)])
+def test_brand_sales_with_null_and_repeated_keys(spark, shop_with, configure, threshold, limit):
+    configure({BROADCAST_SETTING: threshold, GROUP_LIMIT_SETTING: limit})
+    bought = [(1, 1), (1, 2), (1, None), (1, 404), (2, 1), (3, 1), (4, 1), (None, 1), (404, 1)]
+    source = shop_with(
+        shop_products=[product(1), *[product(2, brand=None)] * 2, product(None)],
+        shop_orders=[
+            *(order(1), order(1), order(2), order(2, status="Cancelled")),
+            *(order(3, status="Cancelled"), order(4, status=None), order(None)),
+        ],
+        shop_order_items=[
+            *(line(n, *ids) for n, ids in enumerate(bought)),
+            *(line(None, 2, 1, quantity=None), line(0, 2, 1, discount_pct=None)),
+        ],
+    )
+    assert rows_of(category_brand_sales(spark, source)) == [
+        ("brand", "Toys", "Brand", 2, 3, 300),
+        ("brand", "Toys", None, 1, 2, 200),
+        ("category", "Toys", None, 2, 5, 500),
+        ("total", None, None, 2, 5, 500),
+    ]
