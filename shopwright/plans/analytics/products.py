top_products_by_state: total and name the sales after one shuffle

Symptom: top_products_by_state shuffled 205 MB for 62 MB of input.
Evidence: After meeting their orders, sales moved three more times: for distinct buyers (62 MB), for totals (34 MB) and for the join to the catalogue (20 MB).
Fix: Sold lines are dealt by product once, with a number for their state, and one task totals, names and ranks them; products too large for a task are still added up by many.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 481 -> 448 s, shuffle 1.98 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.86 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 772 -> 369 MB; at 6 GB of input CPU 1640 -> 1330 s, shuffle 12.32 -> 8.48 GB, spill 0.02 -> 0.00 GB, read 2.87 -> 5.13 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 889 -> 604 MB; with hot keys, at 1 GB of input CPU 442 -> 466 s, shuffle 1.75 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.99 GB, longest task 12 -> 5 s, peak JVM execution memory of a task 772 -> 302 MB.

@@ -111,22 +111,53 @@ def _is_first_line_of(group: list[str]) -> Column:
 
 
 def top_products_by_state(spark: SparkSession, source: Source, *, count: int = 5) -> DataFrame:
-    """Find the products that sell the most units in each state and category."""
+    """Find the products that sell the most units in each state and category.
+
+    Sold lines are dealt by product once. The same task adds them up, joins them to the catalogue
+    and passes on only its leading products.
+    """
     customers, products, orders, lines = read_tables(spark, source, *SHOP_TABLES)
-    states = customers.select("customer_id", "state")
-    placed = lookup(orders, states, "customer_id", "inner", spread_by="order_id")
-    sales = (
-        in_live_orders(lines, placed, "customer_id", "state")
-        .groupBy("state", "product_id")
-        .agg(F.sum("quantity").alias("units"), F.count_distinct("customer_id").alias("buyers"))
-        .join(products.select("product_id", "product_name", "category"), "product_id")
-    )
-    best = top_per_group(sales, ["state", "category"], [F.desc("units"), "product_id"], count)
-    return best.select(
+    states = code_labels(customers.select("customer_id", "state"), "customer_id")
+    (state,) = states.table.drop("customer_id").columns
+    placed = lookup(orders, states.table, "customer_id", "inner", spread_by="order_id")
+    sold = in_live_orders(lines, placed, "customer_id", state)
+    named = products.select("product_id", "product_name", "category")
+    keys = ["product_id", state]
+
+    hot = find_hot_keys(lines, "product_id")
+    # A task sorts its lines and then their totals, which with a name are about twice as wide.
+    tasks = tasks_for(spark, 3 * lines.count() + products.count())
+    by_product = sold.where(~hot.holds_row()).repartition(tasks, "product_id")
+    sales = _units_and_buyers(by_product, keys).join(named, "product_id")
+    if hot:
+        # A product with too many lines for one task is added up by many.
+        totals = [F.sum("quantity").alias("units"), F.count_distinct("customer_id").alias("buyers")]
+        spread = sold.where(hot.holds_row()).groupBy(*keys).agg(*totals)
+        sales = sales.union(spread.join(named, "product_id"))
+
+    best = top_per_group(sales, [state, "category"], [F.desc("units"), "product_id"], count)
+    return states.decode(best).select(
         "state", "category", "position", "product_id", "product_name", "units", "buyers"
     )
 
 
+def _units_and_buyers(sold: DataFrame, keys: list[str]) -> DataFrame:
+    """Total the `units` and distinct `buyers` of each group of lines, which all have a customer.
+
+    The rank of a group's last customer is its number of buyers. That takes one sort, where a
+    distinct count would keep four hash tables in the same task.
+    """
+    by_customer = Window.partitionBy(*keys).orderBy("customer_id")
+    so_far = by_customer.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = sold.select(
+        *keys,
+        F.sum("quantity").over(so_far).alias("units"),
+        F.dense_rank().over(by_customer).cast("bigint").alias("buyers"),
+        F.lead("customer_id").over(by_customer).alias("next_buyer"),
+    )
+    return running.where(F.isnull("next_buyer")).drop("next_buyer")
+
+
 def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
     """Rank the catalogue by net sales, and split it into the vital few, the middle and the tail."""
     lines, orders, products = read_tables(spark, source, LINES, ORDERS, PRODUCTS)

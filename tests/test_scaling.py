@@ -5,7 +5,7 @@ import re
 import pytest
 
 from shopwright.operators.sizing import GROUP_LIMIT_SETTING
-from shopwright.plans.analytics.products import category_brand_sales
+from shopwright.plans.analytics.products import category_brand_sales, top_products_by_state
 from shopwright.plans.models.recommendations import recommend_products
 from tests.building import customer, line, order, product
 from tests.comparing import largest_task_share, plan_of, rows_of, shuffled_columns
@@ -101,3 +101,41 @@ def test_brand_sales_with_null_and_repeated_keys(spark, shop_with, configure, th
         ("category", "Toys", None, 2, 5, 500),
         ("total", None, None, 2, 5, 500),
     ]
+
+
+@pytest.mark.parametrize("limit, tasks", [(20, 19), (100_000, 8)])
+def test_state_sales_are_totalled_and_named_in_one_shuffle(
+    spark, shop_with, configure, limit, tasks
+):
+    configure({BROADCAST_SETTING: -1, GROUP_LIMIT_SETTING: limit})
+    best = top_products_by_state(spark, shop_of_baskets(shop_with, range(400)))
+    assert re.search(rf"\(product_id#\w+, {tasks}\), REPARTITION_BY_NUM", plan_of(best))
+    assert [moved for moved in shuffled_columns(best) if moved > {"state", "product_id"}] == [
+        {"state", "product_id", "customer_id", "quantity"},
+        {"state", "product_id", "units", "buyers", "product_name", "category"},
+    ]
+
+
+@pytest.mark.parametrize("threshold, limit", [("10m", 100), ("10m", 3), (-1, 100), (-1, 3)])
+def test_top_products_with_null_and_repeated_keys(spark, shop_with, configure, threshold, limit):
+    configure({BROADCAST_SETTING: threshold, GROUP_LIMIT_SETTING: limit})
+    bought = [*((n, 1) for n in (1, 1, 2, 3, 4, 5, 6, 7, None)), (1, 2), (1, None), (1, 404)]
+    source = shop_with(
+        shop_customers=[customer(1), *[customer(2)] * 2, customer(3, state=None), customer(None)],
+        shop_products=[product(1), *[product(2)] * 2, product(3, category=None), product(None)],
+        shop_orders=[
+            *(order(1, 1), order(2, 1), order(2, 1), order(3, 2), order(4, 3)),
+            *(order(5, None), order(6, 404), order(7, 1, status=None), order(None, 1)),
+        ],
+        shop_order_items=[
+            *(line(n, *ids) for n, ids in enumerate(bought)),
+            *(line(None, 1, 3, quantity=None), line(0, 3, 2, quantity=None)),
+        ],
+    )
+    assert rows_of(top_products_by_state(spark, source)) == [
+        ("Goa", "Toys", 1, 1, "Product 1", 6, 2),
+        ("Goa", "Toys", 2, 2, "Product 2", 1, 2),
+        ("Goa", "Toys", 3, 2, "Product 2", 1, 2),
+        ("Goa", None, 1, 3, "Product 3", None, 1),
+        (None, "Toys", 1, 1, "Product 1", 1, 1),
+    ]
